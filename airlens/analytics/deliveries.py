@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.functions.payload import is_json_object
+from airlens.functions.payload import is_json_object, json_shape
 from airlens.functions.times import utc_day
 from airlens.operators.conform import keyed_exports
 from airlens.operators.payloads import spread
+from airlens.operators.selection import union_all
 from airlens.operators.series import Series
 from airlens.schemas import EXPORT_ORDER, GOLD_KEY, MEASURES, POLLUTANTS
 from airlens.session import checkpoint
@@ -90,32 +91,37 @@ def heavy_hitters(exports: DataFrame, min_share: float = 0.025) -> DataFrame:
 
 
 def payload_fields(raw_responses: DataFrame) -> DataFrame:
-    """Every field and JSON type that occurs in the stored payloads, whether it is ``known`` or not."""
-
-    def fields(value: str, prefix: str) -> str:
-        entries = f"map_entries(coalesce(try_cast({value} AS map<string, variant>), map()))"
-        return f"transform({entries}, e -> struct('{prefix}' || e.key AS path, {_json_type('e.value')} AS json_type))"
-
-    def member(value: str, name: str, data_type: str = "variant") -> str:
-        return f"try_variant_get({value}, '$.{name}', '{data_type}')"
-
-    item_fields = ", ".join(
-        [fields("item", "list."), *[fields(member("item", name), f"list.{name}.") for name in ("main", "components")]]
-    )
-    items = f"coalesce({member('body', 'list', 'array<variant>')}, array())"
-    everything = f"concat({fields('body', '')}, flatten(transform({items}, item -> concat({item_fields}))))"
+    """Every field and JSON type that occurs in the stored payloads, whether it is ``known`` or not.
 
+    With their values blanked, nearly all items of a payload look alike. They are counted by that shape
+    first, and only the few different shapes are taken apart.
+    """
     payloads = spread(raw_responses.select("id", "fetched_at", "payload_json"), "id")
-    bodies = payloads.select("id", "fetched_at", F.when(is_json_object(), F.try_parse_json("payload_json")).alias("body"))
-    found = bodies.selectExpr("id", "fetched_at", f"inline({everything})")
-    per_response = found.groupBy("id", "fetched_at", "path", "json_type").count()
-    inventory = per_response.groupBy("path", "json_type").agg(
-        F.sum("count").alias("occurrences"), F.count("*").alias("responses"), F.min("fetched_at").alias("first_fetched_at")
+    shapes = payloads.select("id", "fetched_at", F.when(is_json_object(), json_shape()).alias("shape"))
+    top = _members(shapes.selectExpr("*", "'' AS prefix"))
+    items = "if(path = 'list' AND shape LIKE '[%', from_json(shape, 'array<string>'), NULL)"
+    # The items stay attached to their top-level field, so that one pass over the payloads yields both.
+    opened = top.selectExpr("id", "fetched_at", "path", "left(shape, 1) AS shape", f"posexplode_outer({items}) AS (place, item)")
+    counted = opened.groupBy("id", "fetched_at", "path", "shape", "item").agg(
+        F.expr("count_if(coalesce(place, 0) = 0) AS fields"), F.count("*").alias("items")
+    )
+    counted = checkpoint(counted)
+
+    of_items = _members(counted.selectExpr("id", "fetched_at", "items AS fields", "item AS shape", "'list.' AS prefix"))
+    nested = of_items.filter("path IN ('list.main', 'list.components')").withColumn("prefix", F.expr("path || '.'"))
+    fields = union_all([counted.drop("item", "items"), of_items, _members(nested.drop("path"))])
+    json_type = """CASE left(shape, 1) WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '' THEN 'string'
+                   WHEN '0' THEN 'number' ELSE if(shape IS NULL, 'null', 'boolean') END AS json_type"""
+    inventory = fields.groupBy("path", F.expr(json_type)).agg(
+        F.sum("fields").alias("occurrences"),
+        F.count_distinct("id").alias("responses"),
+        F.min("fetched_at").alias("first_fetched_at"),
     )
     return inventory.withColumn("known", F.col("path").isin(*KNOWN_PATHS))
 
 
-def _json_type(value: str) -> str:
-    names = {"OBJE": "object", "ARRA": "array", "STRI": "string", "BOOL": "boolean", "VOID": "null"}
-    branches = " ".join(f"WHEN '{start}' THEN '{name}'" for start, name in names.items())
-    return f"CASE left(schema_of_variant({value}), 4) {branches} ELSE 'number' END"
+def _members(values: DataFrame) -> DataFrame:
+    """One row per member of each ``shape`` that is an object, with its own shape and a ``path`` after ``prefix``."""
+    carried = [name for name in values.columns if name not in ("shape", "prefix")]
+    members = "explode(if(shape LIKE '{%', from_json(shape, 'map<string, string>'), NULL))"
+    return values.selectExpr(*carried, "prefix", members).selectExpr(*carried, "prefix || key AS path", "value AS shape")

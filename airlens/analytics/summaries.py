@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.functions.numbers import non_negative, units_sql
 from airlens.functions.scoring import AQI_CATEGORIES, RISK_WEIGHTS, UNKNOWN_CATEGORY, is_poor, is_rated, risk_score
 from airlens.functions.times import hour_number, utc_day
 from airlens.operators.conform import without_failed_readings
@@ -114,25 +115,25 @@ def correlations(gold: DataFrame) -> DataFrame:
     serves all 28 pairs, each of which pools the groups that hold both of its members.
     """
     pairs = list(combinations(POLLUTANTS, 2))
+    readings = gold.select("country_code", *[non_negative(units_sql(name)).alias(name) for name in POLLUTANTS])
     present = F.expr(" + ".join(f"if({name} IS NULL, 0, {2**bit})" for bit, name in enumerate(POLLUTANTS)))
-    moments = ["count(*) AS n", *[f"covar_pop({a}, {b}) AS {a}_with_{b}" for a, b in pairs]]
-    moments += [
-        f"struct(avg({name}) AS mean, var_pop({name}) AS var, min({name}) AS low, max({name}) AS high) AS {name}"
+    sums = ["count(*) AS n", *[f"sum({a} * {b}) AS {a}_times_{b}" for a, b in pairs]]
+    sums += [
+        f"struct(sum({name}) AS total, sum({name} * {name}) AS squares, min({name}) AS low, max({name}) AS high) AS {name}"
         for name in POLLUTANTS
     ]
-    groups = without_failed_readings(gold).groupBy("country_code", present.alias("present")).agg(*map(F.expr, moments))
-
-    cells = ", ".join(f"'{a}', '{b}', {a}, {b}, {a}_with_{b}" for a, b in pairs)
-    keys = ["country_code", "pollutant_a", "pollutant_b"]
-    parts = groups.selectExpr("country_code", "n", f"stack({len(pairs)}, {cells}) AS (pollutant_a, pollutant_b, a, b, cov)")
-    parts = parts.selectExpr(*keys, "cov", *[f"if(cov IS NULL, NULL, {name}) AS {name}" for name in "nab"])
-    # A pair has at most one row for each of the 256 sets of pollutants.
-    pooled = f"OVER (PARTITION BY {', '.join(keys)})"
-    parts = parts.selectExpr("*", *[f"{x}.mean - sum(n * {x}.mean) {pooled} / sum(n) {pooled} AS {x}_off" for x in "ab"])
-    spreads = " * ".join(f"sum(n * ({x}.var + {x}_off * {x}_off))" for x in "ab")
+    groups = readings.groupBy("country_code", present.alias("present")).agg(*map(F.expr, sums))
+
+    cells = ", ".join(f"'{a}', '{b}', {a}, {b}, {a}_times_{b}" for a, b in pairs)
+    parts = groups.selectExpr("country_code", "n", f"stack({len(pairs)}, {cells}) AS (pollutant_a, pollutant_b, a, b, ab)")
+    parts = parts.withColumns({name: F.expr(f"if(ab IS NULL, NULL, {name})") for name in ("n", "a", "b")})
+    covariance = "sum(n) * sum(ab) - sum(a.total) * sum(b.total)"
+    variances = " * ".join(f"(sum(n) * sum({x}.squares) - sum({x}.total) * sum({x}.total))" for x in "ab")
     both_vary = " AND ".join(f"min({x}.low) < max({x}.high)" for x in "ab")
-    correlation = f"CASE WHEN {both_vary} THEN try_divide(sum(n * (cov + a_off * b_off)), sqrt({spreads})) END"
-    return parts.groupBy(*keys).agg(F.expr("coalesce(sum(n), 0) AS pairs"), F.expr(f"{correlation} AS correlation"))
+    correlation = f"CASE WHEN {both_vary} AND {variances} > 0 THEN ({covariance}) / sqrt({variances}) END"
+    return parts.groupBy("country_code", "pollutant_a", "pollutant_b").agg(
+        F.expr("coalesce(sum(n), 0) AS pairs"), F.expr(f"{correlation} AS correlation")
+    )
 
 
 def pollutant_quantiles(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.analytics.spatial import current_places
-from airlens.functions.numbers import non_negative
+from airlens.functions.numbers import non_negative, units_sql
 from airlens.functions.scoring import is_poor
 from airlens.functions.times import DEFAULT_HISTORY_HOURS, HOUR_MICROS, hour_number, hour_start, hours_between
 from airlens.operators.conform import without_failed_readings
@@ -73,7 +73,7 @@ def spikes(gold: DataFrame, factor: int = 3, hours: int = 24, min_values: int =
     """PM2.5 readings above ``factor`` times the median of the hours before, compared as exact decimals."""
     readings = gold.select("geo_id", "ts", non_negative("pm2_5").alias("pm2_5")).filter("pm2_5 IS NOT NULL")
     # Whole ten-thousandths are exact like the stored decimals, and much cheaper to collect and sort.
-    readings = readings.withColumn("units", F.expr("bigint(rint(double(pm2_5) * 1e4D))"))
+    readings = readings.withColumn("units", F.expr(units_sql("pm2_5")).cast("bigint"))
 
     def baseline(window):
         return {"baseline": F.collect_list("units").over(window.rangeBetween(-hours * HOUR_MICROS, -1))}

@@ -1,6 +1,6 @@
 """Rounding rules, and the rules that tell a measurement from a fault."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from airlens.schemas import COORDINATE_TYPE
@@ -33,6 +33,24 @@ def stored_coordinate(name: str) -> Column:
     return F.expr(f"try_cast({name} AS {COORDINATE_TYPE})")
 
 
+def units_sql(name: str) -> str:
+    """SQL for a measure in whole ten-thousandths. Doubles add up whole numbers exactly, and fast."""
+    return f"rint(double({name}) * 1e4D)"
+
+
+def exact_mean(name: str, over: WindowSpec | None = None) -> Column:
+    """The mean of the values as they are written in decimal, rounded half-up to four decimals.
+
+    A plain mean of doubles can land on the wrong side of a rounding tie. Here each value is split into
+    its :func:`units_sql` and six further digits, so that only whole numbers are added up.
+    """
+    units = units_sql(name)
+    further = f"if({units} / 1e4D = double({name}), 0D, rint((double({name}) * 1e4D - {units}) * 1e6D))"
+    parts = [F.sum(F.expr(units)), F.sum(F.expr(further)), F.count(name)]
+    whole, fraction, count = parts if over is None else [part.over(over) for part in parts]
+    return F.round((whole + fraction / 1e6) / count) / 1e4
+
+
 def round_binary(name: str, digits: int) -> Column:
     """Round a double by its exact binary value, true ties to even, as Python's ``round`` does.
 

@@ -10,6 +10,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def item_schema(pollutants: Sequence[str], leaf: str = "double") -> str:
@@ -44,6 +45,14 @@ def record_count(payload: str = "payload_json") -> Column:
     return F.expr(f"coalesce(array_size({_item_texts(payload)}), 0)")
 
 
+def json_shape(payload: str = "payload_json") -> Column:
+    """Valid JSON with its keys kept, every number turned into 0 and every string value emptied."""
+    # Each match starts where the last one ended and steps over whole strings, so it never looks inside one.
+    no_strings = F.regexp_replace(payload, rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}', '$1""')
+    no_numbers = F.regexp_replace(no_strings, rf'\G(?<kept>(?:[^"\d-]++|{_STRING})*+)[\d-][\d.eE+-]*+', "${kept}0")
+    return F.ltrim(no_numbers, F.lit(" \t\r\n"))
+
+
 def lenient_items(payload: str, pollutants: Sequence[str]) -> Column:
     """A body's items, each read on its own so that one odd item cannot spoil the others.
 

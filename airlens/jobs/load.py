@@ -30,13 +30,17 @@ class GoldLoad(NamedTuple):
     loaded_at: datetime
     last_id_before: int
 
-    def with_action(self, gold: DataFrame) -> DataFrame:
-        """Tell for each row of gold whether this load ``inserted``, ``updated`` or ``kept`` it."""
-        # Only an older row that carries the load's time needs its key looked up.
-        maybe_updated = (F.col("id") <= self.last_id_before) & (F.col("updated_at") == self.loaded_at)
-        looked_up = gold.filter(maybe_updated).join(self.keys.withColumn("action", F.lit("updated")), list(GOLD_KEY), "left")
-        plain = gold.filter(~maybe_updated).selectExpr("*", f"if(id > {self.last_id_before}, 'inserted', 'kept') AS action")
-        return plain.unionByName(looked_up.fillna({"action": "kept"}))
+    def with_action(self, gold: DataFrame, time_is_unique: bool = True) -> DataFrame:
+        """Tell for each row of gold whether this load ``inserted``, ``updated`` or ``kept`` it.
+
+        Ids and times suffice for that, unless an earlier load had the same time; then keys are looked up.
+        """
+        if time_is_unique:
+            marked = gold.withColumn("_loaded", F.col("updated_at") == self.loaded_at)
+        else:
+            marked = gold.join(self.keys.withColumn("_loaded", F.lit(True)), list(GOLD_KEY), "left")
+        action = f"CASE WHEN id > {self.last_id_before} THEN 'inserted' WHEN _loaded THEN 'updated' ELSE 'kept' END"
+        return marked.withColumn("action", F.expr(action)).drop("_loaded")
 
 
 class Destination(NamedTuple):
@@ -58,10 +62,13 @@ def conform_exports(warehouse: Warehouse, exports: DataFrame, load: str) -> Data
 
     Storable rows are written to ``conformed_rows``. The others are quarantined as they came.
     """
-    checked = checkpoint(conform.with_problem(exports.distinct()))
-    export_parquet(conform.to_gold_types(conform.accepted_rows(checked)), warehouse.folder(f"conformed_rows/load={load}"))
-    warehouse.quarantine(conform.refused_rows(checked), "exported_rows", load)
-    return conform.to_gold_types(checked)
+    checked = conform.with_problem(exports).distinct()
+    accepted, refused = conform.to_gold_types(conform.accepted_rows(checked)), checkpoint(conform.refused_rows(checked))
+    folder = warehouse.folder(f"conformed_rows/load={load}")
+    export_parquet(accepted, folder)
+    warehouse.quarantine(refused, "exported_rows", load)
+    written = warehouse.spark.read.schema(accepted.schema).parquet(folder)
+    return written.unionByName(conform.to_gold_types(refused), allowMissingColumns=True)
 
 
 def merge_exports(

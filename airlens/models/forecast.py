@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions.numbers import MEASURE_LIMIT
@@ -35,11 +35,16 @@ def forecast_cases(gold: DataFrame) -> DataFrame:
     horizon = HORIZON_HOURS * HOUR_MICROS
 
     def history(window):
-        def ending_at_horizon(hours: int):
-            return window.rangeBetween(-horizon - (hours - 1) * HOUR_MICROS, -horizon)
-
-        features = {name: F.avg("level").over(ending_at_horizon(hours)) for name, hours in FEATURE_HOURS.items()}
-        return {"baseline": F.max("actual").over(ending_at_horizon(1)), **features}
+        def total(aggregate: Column, hours: int) -> Column:
+            # A difference of running totals costs the same for a week as for an hour; a sliding frame does not.
+            until, before = (window.rangeBetween(Window.unboundedPreceding, -end) for end in (horizon, horizon + hours * HOUR_MICROS))
+            return aggregate.over(until) - F.coalesce(aggregate.over(before), F.lit(0))
+
+        features = {
+            name: F.try_divide(total(F.sum("level"), hours), total(F.count("level"), hours))
+            for name, hours in FEATURE_HOURS.items()
+        }
+        return {"baseline": F.max("actual").over(window.rangeBetween(-horizon, -horizon)), **features}
 
     reach = HORIZON_HOURS + max(FEATURE_HOURS.values())
     return look_back_hours(readings, ["geo_id"], reach, history).filter("baseline IS NOT NULL")

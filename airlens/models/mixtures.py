@@ -26,11 +26,14 @@ def log_readings(gold: DataFrame) -> DataFrame:
 
 def principal_components(gold: DataFrame, count: int = 3) -> DataFrame:
     """Loadings of the leading components of the correlation matrix; no rows if a pollutant never varies."""
-    all_vary = " AND ".join(f"min({name}) < max({name})" for name in POLLUTANTS)
-    varies, entries = log_readings(gold).selectExpr(all_vary, _upper_triangle("covar_pop({a}, {b})")).first()
+    readings = log_readings(gold)
+    # Measured from one of the readings, sums of products lose no digits, and are 0 for a constant pollutant.
+    origin = readings.first() or dict.fromkeys(POLLUTANTS, 0.0)
+    offsets = readings.selectExpr(*[f"{name} - {origin[name]!r}D AS {name}" for name in POLLUTANTS])
+    means, products = _moments(offsets)
+    covariance = products - np.outer(means, means)
     loadings = []
-    if varies:
-        covariance = _symmetric(entries)
+    if (np.diag(covariance) > 0).all():
         spread = np.sqrt(np.diag(covariance))
         variances, vectors = np.linalg.eigh(covariance / np.outer(spread, spread))
         for component in range(1, count + 1):
@@ -51,8 +54,7 @@ def unusual_readings(gold: DataFrame, count: int = 100) -> DataFrame:
     residuals = lookup(readings, means, ["geo_id"]).selectExpr(
         *GOLD_KEY, *[f"{name} - mean_{name} AS {name}" for name in POLLUTANTS]
     )
-    rows, sums = residuals.selectExpr("count(*)", _upper_triangle("coalesce(sum({a} * {b}), 0D)")).first()
-    variances, vectors = np.linalg.eigh(_symmetric(sums) / max(rows, 1))
+    variances, vectors = np.linalg.eigh(_moments(residuals)[1])
     if variances[0] <= max(variances[-1] * _RELATIVE_NOISE, _ABSOLUTE_NOISE):
         scored = residuals.selectExpr(*GOLD_KEY, "0D AS score").limit(0)
     else:
@@ -62,11 +64,11 @@ def unusual_readings(gold: DataFrame, count: int = 100) -> DataFrame:
     return first_rows(scored, [F.desc("score"), *GOLD_KEY], count)
 
 
-def _upper_triangle(entry: str) -> str:
-    return f"array({', '.join(entry.format(a=a, b=b) for a, b in combinations_with_replacement(POLLUTANTS, 2))})"
-
-
-def _symmetric(upper_triangle: list[float]) -> np.ndarray:
-    matrix = np.zeros((len(POLLUTANTS), len(POLLUTANTS)))
-    matrix[np.triu_indices_from(matrix)] = upper_triangle
-    return matrix + np.triu(matrix, 1).T
+def _moments(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of the pollutant vectors and their mean outer product; zeros if there are no rows."""
+    terms = [*POLLUTANTS, *(f"{a} * {b}" for a, b in combinations_with_replacement(POLLUTANTS, 2))]
+    count, *sums = rows.selectExpr("count(*)", *[f"coalesce(sum({term}), 0D)" for term in terms]).first()
+    means, upper_triangle = np.split(np.array(sums) / max(count, 1), [len(POLLUTANTS)])
+    products = np.zeros((len(POLLUTANTS), len(POLLUTANTS)))
+    products[np.triu_indices_from(products)] = upper_triangle
+    return means, products + np.triu(products, 1).T

@@ -62,6 +62,11 @@ def to_gold_types(batch: DataFrame) -> DataFrame:
     )
 
 
+def with_doubles(rows: DataFrame) -> DataFrame:
+    """The way back from :func:`to_gold_types`: every decimal column as a double."""
+    return rows.selectExpr(*[f"double({name}) AS {name}" if kind.startswith("decimal") else name for name, kind in rows.dtypes])
+
+
 def without_failed_readings(rows: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:
     """Turn the pollutants into doubles, and the negative ones, which mark failed readings, into null."""
     return rows.withColumns({name: non_negative(f"double({name})") for name in pollutants})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airlens.functions.sphere import distance_sql
 from airlens.operators.selection import first_per_key
-from airlens.session import checkpoint
+from airlens.session import checkpoint, shuffle_partitions
 
 TILE_POINTS = 48
 _USUAL_FANOUT = 4
@@ -54,7 +54,9 @@ def nearest_neighbours(
     distance = distance_sql(axes, [f"_point_{name}" for name in axes])
 
     def search(bounded: DataFrame, reach: str) -> DataFrame:
-        routed = bounded.withColumn("_reach", F.expr(reach))
+        # Queries are few bytes and much work, so they must not be gathered into tasks by their size.
+        routed = bounded.repartition(shuffle_partitions(bounded.sparkSession), F.xxhash64("query_id"))
+        routed = routed.withColumn("_reach", F.expr(reach))
         for cut in cuts:
             routed = _descend(routed, cut)
         pairs = routed.join(tiled, "_tile").withColumn("distance", F.expr(distance))

@@ -1,12 +1,12 @@
 """The transform stage: responses become deduplicated hourly rows with rolling mean, category and risk."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
+from airlens.functions.numbers import exact_mean
 from airlens.functions.scoring import RISK_WEIGHTS, aqi_category, risk_score
 from airlens.operators.payloads import read_items, rejected_items, spread, usable_items
 from airlens.operators.selection import first_per_key, keep_greatest
@@ -83,8 +83,7 @@ def with_rolling_mean(rows: DataFrame, per: Sequence[str] = (), length: int = RO
     """Add ``pm2_5_24h_avg``, over this and the location's previous rows. A null takes a slot."""
 
     def rolling_mean(window):
-        frame = window.rowsBetween(1 - length, 0)
-        return {"pm2_5_24h_avg": _exact_pm25_mean(rows, lambda value: F.avg(value).over(frame))}
+        return {"pm2_5_24h_avg": exact_mean("pm2_5", window.rowsBetween(1 - length, 0))}
 
     return Series.of(rows, [*per, "geo_id"], ["ts"]).look_back(length - 1, rolling_mean).to_frame()
 
@@ -92,16 +91,5 @@ def with_rolling_mean(rows: DataFrame, per: Sequence[str] = (), length: int = RO
 def score_latest(rows: DataFrame, length: int = ROLLING_ROWS) -> DataFrame:
     """Each location's newest row with all derived columns, without scoring the history behind it."""
     recent = first_per_key(rows, ["geo_id"], [F.desc("ts")], length, "_age").drop("_age")
-    mean = _exact_pm25_mean(rows, F.avg).alias("pm2_5_24h_avg")
+    mean = exact_mean("pm2_5").alias("pm2_5_24h_avg")
     return with_risk(keep_greatest(recent, ["geo_id"], ["ts"], mean))
-
-
-def _exact_pm25_mean(rows: DataFrame, average: Callable[[Column], Column]) -> Column:
-    """Average in decimal, since a binary mean can land on the wrong side of a rounding tie."""
-    value = F.col("pm2_5")
-    if isinstance(rows.schema["pm2_5"].dataType, DecimalType):
-        return F.round(average(value), 4).cast("double")
-    exact = F.round(average(value.try_cast("decimal(28,16)")), 4).cast("double")
-    # A reading too large for that decimal must not drop out of the mean unnoticed.
-    has_outsized = average(F.when(F.abs(value) >= 1e12, 1)).isNotNull()
-    return F.when(has_outsized, F.round(average(value), 4)).otherwise(exact)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlens.jobs.settings import RunSettings
 from airlens.operators.cities import read_records
+from airlens.operators.conform import with_doubles
 from airlens.operators.transform import name_responses
 from airlens.schemas import CITIES, CITY_CSV_LINES, GEOCODE_RESPONSES, HISTORY_RESPONSES, RAW_RESPONSES, TableSpec
 from airlens.sources.city_files import land_city_lines
@@ -19,10 +20,7 @@ AS_OF = datetime(2025, 3, 13, 6, 30, tzinfo=UTC)
 
 def report(rows: DataFrame, *columns: str) -> DataFrame:
     """The given columns, or all, with stored decimals as doubles."""
-    types = dict(rows.dtypes)
-    return rows.selectExpr(
-        *[f"double({name}) AS {name}" if types[name].startswith("decimal") else name for name in columns or types]
-    )
+    return with_doubles(rows.selectExpr(*columns) if columns else rows)
 
 
 def listed_records(spark: SparkSession, data_dir: str) -> DataFrame:
