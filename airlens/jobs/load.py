@@ -99,20 +99,19 @@ def publish(
         raise NoPublishTarget("No publish target is enabled")
     conform.require_columns(batch, [*conform.REQUIRED_COLUMNS, "aqi_category"])
     columns = [name for name in BATCH_COLUMNS if name in batch.columns]
-    checked = conform.to_gold_types(conform.with_problem(batch.select(*columns)))
+    checked = conform.with_problem(batch.select(*columns))
     spark, name = warehouse.spark, warehouse.gold_table
     destinations, gold_load = [], None
 
-    if targets.table:
-        last_id_before = warehouse.gold.last_id()
-        checked = warehouse.gold.with_new_ids(checked)
-        gold_load = _upsert_gold(warehouse, conform.accepted_rows(checked), as_utc(loaded_at), last_id_before)
-        destinations.append(Destination("table", name, warehouse.gold.read))
-    else:
-        checked = checkpoint(checked)
+    last_id_before = warehouse.gold.last_id() if targets.table else None
+    checked = warehouse.gold.with_new_ids(checked) if targets.table else checkpoint(checked)
     warehouse.quarantine(conform.refused_rows(checked).drop("id"), "scored_rows", load)
-    rows = conform.accepted_rows(checked).select(*columns)
+    storable = conform.to_gold_types(conform.accepted_rows(checked))
+    rows = storable.drop("id")
 
+    if targets.table:
+        gold_load = _upsert_gold(warehouse, storable, as_utc(loaded_at), last_id_before)
+        destinations.append(Destination("table", name, warehouse.gold.read))
     for target, root, template in (
         ("parquet", targets.parquet_dir, ""),
         ("object_store", targets.object_store_root, targets.object_path_template),

@@ -72,7 +72,8 @@ def fit(
 def apportion(levels: DataFrame, model: SourceModel) -> DataFrame:
     """Per location and source, its ``share`` and the µg/m³ of each pollutant that it accounts for.
 
-    ``misfit`` is the part of the location's levels that no mix of the sources explains.
+    ``misfit`` is the part of the location's levels that no mix of the sources explains. Both it and the
+    shares are null for a location that has no pollution on record.
     """
     sources, profiles, units = model.sources, model.profiles, model.units
 

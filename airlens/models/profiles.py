@@ -36,7 +36,8 @@ def cluster_locations(gold: DataFrame, kinds: int = 5, starts: int = 2) -> DataF
     Gives each location's ``cluster``, that cluster's size and the ``distance`` to its mean profile.
     """
     places = checkpoint(profiles(gold))
-    if places.isEmpty():
+    # k-means needs two different profiles to start from.
+    if not places.selectExpr(" OR ".join(f"min({name}) < max({name})" for name in POLLUTANTS)).first()[0]:
         members = places.withColumn("cluster", F.lit(0))
     else:
         vectors = VectorAssembler(inputCols=list(POLLUTANTS), outputCol="features").transform(places)

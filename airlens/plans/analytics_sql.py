@@ -214,7 +214,11 @@ API_RETRY_REPORT = f"""
           WHERE lat IS NOT NULL AND lon IS NOT NULL AND start_epoch IS NOT NULL AND end_epoch IS NOT NULL)
     GROUP BY lat, lon, start_epoch, end_epoch"""
 
-# What the two estimating queries approximate.
+# The exact figures that the estimating queries are held against.
+SORTED_POLLUTANT_VALUES = f"""
+    SELECT country_code, pollutant, list(level ORDER BY level) AS levels
+    FROM (UNPIVOT {VALID_READINGS} ON {each_pollutant("{p}")} INTO NAME pollutant VALUE level) GROUP BY ALL"""
+
 EXACT_DAILY_COVERAGE = f"""
     SELECT coalesce(day::VARCHAR, 'all') AS period, count(*) AS row_count, count(DISTINCT geo_id) AS locations,
            count(DISTINCT (geo_id, ts)) AS location_hours

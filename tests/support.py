@@ -1,15 +1,19 @@
 """Building small tables, and comparing results."""
 
+import io
+import json
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from airlens import schemas
 from airlens.schemas import TableSpec
@@ -49,9 +53,53 @@ def table(spark: SparkSession, spec: TableSpec, rows: Iterable[Mapping], **defau
     return spark.createDataFrame(cells, spec.ddl)
 
 
+def observations(spark: SparkSession, rows: Iterable[Mapping], **defaults) -> DataFrame:
+    place = {"geo_id": "aby", "city_id": 1, "city": "Aby", "country_code": "SE", "lat": 1, "lon": 2}
+    return table(spark, schemas.OBSERVATIONS, rows, **{**place, **defaults})
+
+
+def item(at_hour: float, aqi: int | None = None, **components: float) -> dict:
+    return {"dt": int(hour(at_hour).timestamp()), "main": {"aqi": aqi}, "components": components}
+
+
+def payload(*items: dict) -> str:
+    return json.dumps({"list": items})
+
+
+def write_data_folder(spark: SparkSession, folder: Path, tables: Mapping[str, DataFrame]) -> str:
+    """A data folder with the given tables, and all others empty."""
+    for spec in DATA_TABLES:
+        rows = tables[spec.name] if spec.name in tables else table(spark, spec, [])
+        pq.write_table(rows.toArrow(), folder / f"{spec.name}.parquet")
+    return str(folder)
+
+
+def evaluate(spark: SparkSession, expression: Column, schema: str, samples: Iterable) -> list:
+    """The expression's value for each sample: a tuple, or a plain value for a single column."""
+    rows = [(place, *(sample if isinstance(sample, tuple) else [sample])) for place, sample in enumerate(samples)]
+    results = spark.createDataFrame(rows, f"place int, {schema}").select("place", expression.alias("result"))
+    return [row["result"] for row in records(results, "place")]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+def stopping(owner: object, method: str):
+    """While active, the job stops where it would call this method."""
+    return mock.patch.object(owner, method, side_effect=Stopped)
+
+
 def records(rows: DataFrame, *order: str) -> list[dict]:
     """The rows as dicts, with times in UTC whatever the machine's zone."""
-    return (rows.orderBy(*order) if order else rows).toArrow().to_pylist()
+    found = rows.toArrow().to_pylist()
+    return sorted(found, key=lambda row: [(row[name] is not None, row[name]) for name in order])
 
 
 def values(rows: DataFrame, *columns: str) -> list:
