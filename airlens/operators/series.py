@@ -1,9 +1,9 @@
 """Ordered computations that stay parallel when one key holds a large share of the rows.
 
-A window partitioned by a key puts all rows of that key into one task. :class:`Series` measures the
-largest key first. If it is small, the operations below are plain windows. If not, or if there is no key
-at all, the rows are cut into ordered slices of equal size; each slice is computed on its own and is
-handed only the little it must know about the slices before it.
+A window partitioned by a key puts all rows of that key into one task. :class:`Series` therefore counts
+the keys first. Ordinary keys get plain windows. A hot key, or a whole table that has no key, is cut into
+ordered slices of equal size; each slice is computed on its own and is handed only the little it must
+know about the slices before it.
 """
 
 import math
@@ -18,11 +18,12 @@ from airlens.operators.joins import lookup
 from airlens.operators.selection import first_per_key
 from airlens.session import checkpoint, shuffle_partitions
 
-# A key is hot if it has more rows than this setting and more than one task's fair share.
+# A key is hot if it has more rows than this setting and more than half of a task's fair share.
 HOT_KEY_ROWS_SETTING = "spark.airlens.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 _SLICE = "_slice"
+_SLICES_PER_TASK = 4
 _SPANS_PER_BLOCK = 7
 # Weights inside one decay epoch span this many powers of ten, which a double holds with room to spare.
 _EPOCH_DECADES = 200
@@ -48,11 +49,15 @@ class Series:
         If ``rows`` is costly to compute, checkpoint it, or pass cheaper rows that have at least as many
         of each key as ``sized_like``.
         """
-        if keys and not _has_hot_key(rows if sized_like is None else sized_like, keys):
-            return cls(rows, tuple(keys), tuple(order), is_sliced=False)
-        # Range bounds come from a sample; the checkpoint makes every later pass see the same slices.
-        sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(checkpoint(sliced), tuple(keys), tuple(order), is_sliced=True)
+        keys, order = tuple(keys), tuple(order)
+        if not keys:
+            return cls(_as_slices(rows.repartitionByRange(*order)), keys, order, is_sliced=True)
+        hot_keys = _hot_keys(rows if sized_like is None else sized_like, keys)
+        if hot_keys is None:
+            return cls(rows, keys, order, is_sliced=False)
+        hot, ordinary = (lookup(rows, F.broadcast(hot_keys), keys, how) for how in ("left_semi", "left_anti"))
+        slices = hot.repartitionByRange(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), *keys, *order)
+        return cls(_as_slices(slices).unionByName(ordinary, allowMissingColumns=True), keys, order, is_sliced=True)
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop(_SLICE)
@@ -69,7 +74,7 @@ class Series:
         """Add the sum of ``amount``, which is never null, over this and all preceding rows."""
         rows = self.rows.withColumn(name, F.sum(amount).over(_so_far(self._within_piece)))
         if self.is_sliced:
-            totals = self.rows.groupBy(*self._piece).agg(F.sum(amount).alias("_total"))
+            totals = _sliced_only(self.rows).groupBy(*self._piece).agg(F.sum(amount).alias("_total"))
             totals = totals.withColumn("_reached", F.sum("_total").over(_so_far(self._across_pieces)))
             rows = self._with_carry(rows, totals).withColumn(name, F.expr(f"{name} + coalesce(_carry, 0)"))
         return replace(self, rows=rows.drop("_carry"))
@@ -84,7 +89,7 @@ class Series:
         rows = self.rows.withColumns({"_amount": amount, "_step": steps})
         rows = _with_decayed_sum(rows, self._piece, self.order, name, decay)
         if self.is_sliced:
-            ends = rows.groupBy(*self._piece).agg(
+            ends = _sliced_only(rows).groupBy(*self._piece).agg(
                 F.max("_step").alias("_steps"), F.max_by(name, "_step").alias("_amount")
             )
             ends = ends.withColumn("_step", F.sum("_steps").over(_so_far(self._across_pieces)))
@@ -114,7 +119,8 @@ class Series:
 
     def _rows_before_each_piece(self, count: int) -> DataFrame:
         others = [name for name in self.rows.columns if name not in (*self._piece, *self.order)]
-        last_rows = first_per_key(self.rows, self._piece, [F.desc(name) for name in self.order], count, "_n")
+        backwards = [F.desc(name) for name in self.order]
+        last_rows = first_per_key(_sliced_only(self.rows), self._piece, backwards, count, "_from_end")
         tails = last_rows.groupBy(*self._piece).agg(
             F.collect_list(F.struct(*self.order, *others)).alias("_tail")
         )
@@ -165,11 +171,23 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))
 
 
-def _has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hot keys, if there are any. By their definition there are fewer than two per task."""
     spark = rows.sparkSession
-    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    largest, total = sizes.selectExpr("coalesce(max(_size), 0)", "coalesce(sum(_size), 0)").first()
     floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    return total is not None and largest > max(floor, total / shuffle_partitions(spark))
+    limit = max(floor, total // (2 * shuffle_partitions(spark)))
+    return checkpoint(sizes.filter(f"_size > {limit}").drop("_size")) if largest > limit else None
+
+
+def _as_slices(ranges: DataFrame) -> DataFrame:
+    # Range bounds come from a sample; the checkpoint makes every later pass see the same slices.
+    return checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _sliced_only(rows: DataFrame) -> DataFrame:
+    return rows.filter(f"{_SLICE} IS NOT NULL")
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

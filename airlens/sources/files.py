@@ -8,17 +8,27 @@ from pyspark.sql import SparkSession
 class Location:
     """A path on any Hadoop file system: local, HDFS or an object store."""
 
-    def __init__(self, spark: SparkSession, uri: str):
-        self.spark = spark
-        self.uri = uri.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
-        self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    def __init__(self, uri: str, path, file_system):
+        self.uri = uri
+        self._path = path
+        self._file_system = file_system
+
+    @staticmethod
+    def at(spark: SparkSession, uri: str) -> "Location":
+        path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        return Location(uri.rstrip("/"), path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()))
+
+    def __add__(self, suffix: str) -> "Location":
+        return Location(self.uri + suffix, self._path.suffix(suffix), self._file_system)
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri}/{name}")
+        return self + f"/{name}"
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
 
-    def exists(self, child: str | None = None) -> bool:
-        return self._file_system.exists(self._path.suffix(f"/{child}") if child else self._path)
+    def has(self, name: str) -> bool:
+        return (self / name).exists()
 
     def children(self) -> list["Location"]:
         if not self.exists():
@@ -48,7 +58,8 @@ class OwnFolder(Location):
     """A folder with a fresh random name. Being ours alone, it is the only kind that can be discarded."""
 
     def __init__(self, parent: Location):
-        super().__init__(parent.spark, f"{parent.uri}/{uuid.uuid4().hex}")
+        fresh = parent / uuid.uuid4().hex
+        super().__init__(fresh.uri, fresh._path, fresh._file_system)
 
     def discard(self) -> None:
         self._file_system.delete(self._path, True)

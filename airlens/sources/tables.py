@@ -61,9 +61,9 @@ class ParquetTable:
         self.path = path.rstrip("/")
         self._initial_path = initial_path
         self._ids_in_use = ids_in_use
-        self._folder = Location(spark, self.path)
-        self._staging = Location(spark, f"{self.path}.staging")
-        self._sequence = Location(spark, f"{self.path}.last_id")
+        self._folder = Location.at(spark, self.path)
+        self._staging = self._folder + ".staging"
+        self._sequence = self._folder + ".last_id"
 
     def read(self, days: Days = None) -> DataFrame:
         """The stored rows. With ``days``, no other folder is even listed."""
@@ -75,7 +75,7 @@ class ParquetTable:
             rows = reader.parquet(self.path)
         else:
             folders = [f"{DAY_FOLDER}={day}" for day in days]
-            rows = reader.parquet(*[f"{self.path}/{name}" for name in folders if self._folder.exists(name)])
+            rows = reader.parquet(*[f"{self.path}/{name}" for name in folders if self._folder.has(name)])
         return rows.selectExpr(*self.spec.columns)
 
     def days_of(self, rows: DataFrame) -> Days:
@@ -123,7 +123,7 @@ class ParquetTable:
 
     def recover(self) -> bool:
         """Finish a write that was stopped while copying, and tell whether there was one."""
-        unfinished = [one for one in self._staging.children() if one.exists(_READY) and not one.exists(_APPLIED)]
+        unfinished = [one for one in self._staging.children() if one.has(_READY) and not one.has(_APPLIED)]
         for staged in unfinished:
             self._apply(staged)
             log.warning("Finished a stopped write to %s; %s is no longer needed", self.path, staged.uri)
@@ -164,7 +164,7 @@ class ParquetTable:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
         # A dynamic overwrite passes over a day that has no rows left, so such a day is emptied by name.
         for folder in (f"{DAY_FOLDER}={day}" for day in days or []):
-            if self._folder.exists(folder) and not staged.exists(folder):
+            if self._folder.has(folder) and not staged.has(folder):
                 self.read([]).write.mode("overwrite").parquet(f"{self.path}/{folder}")
         (staged / _APPLIED).write_text("")
 

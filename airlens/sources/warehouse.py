@@ -26,7 +26,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.gold_table = gold_table
-        self._initial = Location(spark, initial_dir) if initial_dir else None
+        self._initial = Location.at(spark, initial_dir) if initial_dir else None
         if self._initial and not self._initial.exists():
             raise FileNotFoundError(f"No such data folder: {initial_dir}")
 
@@ -60,7 +60,7 @@ class Warehouse:
         return self.table(schemas.GOLD)
 
     def table(self, spec: TableSpec) -> ParquetTable:
-        has_initial = self._initial and self._initial.exists(f"{spec.name}.parquet")
+        has_initial = self._initial and self._initial.has(f"{spec.name}.parquet")
 
         def referenced_ids() -> list[DataFrame]:
             # A new row must not adopt the orphans of one that is gone.

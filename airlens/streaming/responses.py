@@ -110,7 +110,7 @@ def maintain_api_health(warehouse: Warehouse, answers: DataFrame, every: str | N
     one_day = timedelta(days=1)
 
     def update(batch: DataFrame, _load: str) -> None:
-        touched = absorb(calls, batch, DataFrame.distinct)
+        touched = absorb(calls, batch.filter("fetched_at IS NOT NULL"), DataFrame.distinct)
         # A window can begin before midnight and hold calls from after it.
         changed = sorted({*touched, *(day - one_day for day in touched)})
         windows = call_windows(calls.read(sorted({*changed, *(day + one_day for day in changed)})))

@@ -14,6 +14,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from airlens import schemas
 from airlens.schemas import TableSpec
@@ -49,8 +51,8 @@ def table(spark: SparkSession, spec: TableSpec, rows: Iterable[Mapping], **defau
             return Decimal(str(value))
         return float(value) if data_type == "double" else value
 
-    cells = [[cell({**defaults, **row}.get(name), kind) for name, kind in spec.columns.items()] for row in rows]
-    return spark.createDataFrame(cells, spec.ddl)
+    cells = [{name: cell({**defaults, **row}.get(name), kind) for name, kind in spec.columns.items()} for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(cells, to_arrow_schema(StructType.fromDDL(spec.ddl))))
 
 
 def observations(spark: SparkSession, rows: Iterable[Mapping], **defaults) -> DataFrame:

@@ -65,8 +65,8 @@ def test_the_json_export_spells_out_nulls_and_replaces_the_last_one(spark, tmp_p
 
 def test_the_series_export_is_in_order_across_its_files(spark, tmp_path, either_layout):
     keys = sorted([("hot", n) for n in range(200)] + [(name, n) for name in ("A", "é", "z") for n in range(3)])
-    export_series(observations(spark, [{"geo_id": name, "ts": hour(n)} for name, n in keys[::-1]]), str(tmp_path / "out"))
-    written = [row for part in sorted((tmp_path / "out").glob("part-*")) for row in pq.read_table(part).to_pylist()]
+    export_series(observations(spark, [{"geo_id": name, "ts": hour(n)} for name, n in keys[::-1]]), str(tmp_path))
+    written = [row for part in sorted((tmp_path / "series").glob("part-*")) for row in pq.read_table(part).to_pylist()]
     assert [(row["position"], row["geo_id"], row["series_position"]) for row in written] == [
         (position, name, n + 1) for position, (name, n) in enumerate(keys, start=1)
     ]
