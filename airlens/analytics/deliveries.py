@@ -57,9 +57,8 @@ def snapshots_by_day(exports: DataFrame) -> DataFrame:
     until = F.coalesce(F.lead("since").over(by_day) - 1, news.agg(F.max("since")).scalar())
     known = news.withColumns({"reading": F.max("reading").over(by_day), "until": until})
     fields = [f"reading.{name}" for name in ("ts", "exported_at", "aqi", "pm2_5")]
-    return known.selectExpr("explode(sequence(unix_date(since), unix_date(until))) AS day", "geo_id", *fields).withColumn(
-        "day", F.date_from_unix_date("day")
-    )
+    days = known.withColumn("day", F.expr("explode(sequence(unix_date(since), unix_date(until)))"))
+    return days.selectExpr("date_from_unix_date(day) AS day", "geo_id", *fields)
 
 
 def estimate_coverage(exports: DataFrame) -> DataFrame:
@@ -101,7 +100,9 @@ def payload_fields(raw_responses: DataFrame) -> DataFrame:
     top = _members(shapes.selectExpr("*", "'' AS prefix"))
     items = "if(path = 'list' AND shape LIKE '[%', from_json(shape, 'array<string>'), NULL)"
     # The items stay attached to their top-level field, so that one pass over the payloads yields both.
-    opened = top.selectExpr("id", "fetched_at", "path", "left(shape, 1) AS shape", f"posexplode_outer({items}) AS (place, item)")
+    opened = top.selectExpr(
+        "id", "fetched_at", "path", "left(shape, 1) AS shape", f"posexplode_outer({items}) AS (place, item)"
+    )
     counted = opened.groupBy("id", "fetched_at", "path", "shape", "item").agg(
         F.expr("count_if(coalesce(place, 0) = 0) AS fields"), F.count("*").alias("items")
     )
@@ -124,4 +125,5 @@ def _members(values: DataFrame) -> DataFrame:
     """One row per member of each ``shape`` that is an object, with its own shape and a ``path`` after ``prefix``."""
     carried = [name for name in values.columns if name not in ("shape", "prefix")]
     members = "explode(if(shape LIKE '{%', from_json(shape, 'map<string, string>'), NULL))"
-    return values.selectExpr(*carried, "prefix", members).selectExpr(*carried, "prefix || key AS path", "value AS shape")
+    opened = values.selectExpr(*carried, "prefix", members)
+    return opened.selectExpr(*carried, "prefix || key AS path", "value AS shape")

@@ -15,8 +15,8 @@ from airlens.session import checkpoint
 def daily_reliability(runs: DataFrame, events: DataFrame) -> DataFrame:
     """Outcomes of each UTC day's runs, how many recovered from a failure, and how long successes took."""
     took = F.when(F.col("status") == SUCCEEDED, seconds_between("started_at", "finished_at"))
-    states = with_state(runs, events).select(utc_day("started_at").alias("day"), "status", "ever_failed", took.alias("seconds"))
-    states = checkpoint(states)
+    states = with_state(runs, events).withColumns({"day": utc_day("started_at"), "seconds": took})
+    states = checkpoint(states.select("day", "status", "ever_failed", "seconds"))
     counts = {
         "runs": "true",
         "succeeded": f"status = '{SUCCEEDED}'",
@@ -57,5 +57,7 @@ def freshness(cities: DataFrame, gold: DataFrame, stale_after_hours: int = DEFAU
     report = active_cities(cities).drop("state").join(seen, "city_id", "left").fillna(0, ["locations"])
     lagging = report.withColumn("newest", gold.agg(F.max("ts")).scalar())
     lagging = lagging.withColumn("hours_behind", hours_between("last_ts", "newest")).drop("newest")
-    status = f"CASE WHEN last_ts IS NULL THEN 'never' WHEN hours_behind > {stale_after_hours} THEN 'stale' ELSE 'fresh' END"
+    status = f"""CASE WHEN last_ts IS NULL THEN 'never'
+                      WHEN hours_behind > {stale_after_hours} THEN 'stale'
+                      ELSE 'fresh' END"""
     return lagging.withColumn("status", F.expr(status))

@@ -118,14 +118,13 @@ def correlations(gold: DataFrame) -> DataFrame:
     readings = gold.select("country_code", *[non_negative(units_sql(name)).alias(name) for name in POLLUTANTS])
     present = F.expr(" + ".join(f"if({name} IS NULL, 0, {2**bit})" for bit, name in enumerate(POLLUTANTS)))
     sums = ["count(*) AS n", *[f"sum({a} * {b}) AS {a}_times_{b}" for a, b in pairs]]
-    sums += [
-        f"struct(sum({name}) AS total, sum({name} * {name}) AS squares, min({name}) AS low, max({name}) AS high) AS {name}"
-        for name in POLLUTANTS
-    ]
+    own = "struct(sum({0}) AS total, sum({0} * {0}) AS squares, min({0}) AS low, max({0}) AS high) AS {0}"
+    sums += [own.format(name) for name in POLLUTANTS]
     groups = readings.groupBy("country_code", present.alias("present")).agg(*map(F.expr, sums))
 
     cells = ", ".join(f"'{a}', '{b}', {a}, {b}, {a}_times_{b}" for a, b in pairs)
-    parts = groups.selectExpr("country_code", "n", f"stack({len(pairs)}, {cells}) AS (pollutant_a, pollutant_b, a, b, ab)")
+    per_pair = f"stack({len(pairs)}, {cells}) AS (pollutant_a, pollutant_b, a, b, ab)"
+    parts = groups.selectExpr("country_code", "n", per_pair)
     parts = parts.withColumns({name: F.expr(f"if(ab IS NULL, NULL, {name})") for name in ("n", "a", "b")})
     covariance = "sum(n) * sum(ab) - sum(a.total) * sum(b.total)"
     variances = " * ".join(f"(sum(n) * sum({x}.squares) - sum({x}.total) * sum({x}.total))" for x in "ab")
@@ -141,8 +140,9 @@ def pollutant_quantiles(
 ) -> DataFrame:
     """Approximate median and extremes of every pollutant, from mergeable sketches of bounded size."""
     shares = ", ".join(map(str, QUANTILES.values()))
+    accuracy = round(1 / rank_error)
     sketches = [
-        f"struct(count({name}) AS n, percentile_approx({name}, array({shares}), {round(1 / rank_error)}) AS at) AS {name}"
+        f"struct(count({name}) AS n, percentile_approx({name}, array({shares}), {accuracy}) AS at) AS {name}"
         for name in POLLUTANTS
     ]
     wide = without_failed_readings(gold).groupBy(*by).agg(*map(F.expr, sketches))

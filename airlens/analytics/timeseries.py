@@ -118,7 +118,8 @@ def fill_gaps(gold: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     anchors = anchors.groupBy("geo_id", "hour").agg(F.max("pm2_5").alias("pm2_5"))
     spans = Series.of(anchors, ["geo_id"], ["hour"], sized_like=hours).look_back(1, previous).to_frame()
     # Two steps, so that a gap of centuries after a stray timestamp never becomes one huge array.
-    chunks = spans.selectExpr("*", f"explode(sequence(coalesce(from_hour + 1, hour), hour, {_HOURS_PER_CHUNK})) AS chunk")
+    starts = f"sequence(coalesce(from_hour + 1, hour), hour, {_HOURS_PER_CHUNK})"
+    chunks = spans.selectExpr("*", f"explode({starts}) AS chunk")
     grid = chunks.selectExpr("*", f"explode(sequence(chunk, least(hour, chunk + {_HOURS_PER_CHUNK - 1}))) AS at")
     between = "from_value + (pm2_5 - from_value) * (at - from_hour) / (hour - from_hour)"
     value = f"CASE WHEN at = hour THEN pm2_5 WHEN hour - from_hour <= {max_gap_hours} THEN {between} END"

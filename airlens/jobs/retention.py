@@ -52,10 +52,14 @@ def purge(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         if table is gold:
             marked = marked.withColumn("raw_response_id", F.expr("if(action IS NULL, raw_response_id, NULL)"))
         table.overwrite(marked.filter("action IS DISTINCT FROM 'deleted'"), days)
-    return union_all(changes.selectExpr(f"'{table.spec.name}' AS table_name", "id", "action") for table, changes in steps)
+    return union_all(
+        changes.selectExpr(f"'{table.spec.name}' AS table_name", "id", "action") for table, changes in steps
+    )
 
 
-def _changes(table: ParquetTable, delete: dict[str, DataFrame], unlink: dict[str, DataFrame] | None = None) -> DataFrame:
+def _changes(
+    table: ParquetTable, delete: dict[str, DataFrame], unlink: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """The table's rows with a column that holds one of the ids given for it, and what happens to them."""
     rows, action = table.read(), "CASE"
     for outcome, doomed in (("deleted", delete), ("unlinked", unlink or {})):
@@ -80,7 +84,7 @@ def archive_responses(warehouse: Warehouse, keep_for: timedelta = timedelta(hour
     cutoff = responses.selectExpr(f"max(unix_micros(fetched_at)) - {keep_for // timedelta(microseconds=1)}").scalar()
     links = warehouse.gold.read().filter("raw_response_id IS NOT NULL")
     references = links.groupBy(F.col("raw_response_id").alias("id")).agg(F.count("*").alias("gold_rows"))
-    counted = responses.select("id", "fetched_at", "request_end_utc").join(references, "id", "left").fillna(0, ["gold_rows"])
+    counted = responses.select("id", "fetched_at", "request_end_utc").join(references, "id", "left").fillna(0)
     is_due = (F.unix_micros("fetched_at") < cutoff) & (F.col("gold_rows") == 0)
     decisions = checkpoint(counted.withColumn("action", F.when(is_due, "archived").otherwise("kept")))
 

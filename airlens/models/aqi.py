@@ -25,7 +25,8 @@ def _with_features(rows: DataFrame) -> DataFrame:
 def fit(labelled: DataFrame) -> DecisionTreeClassificationModel | None:
     """A decision tree, as the index is the worst of several bands of concentration. None without rows."""
     # Candidate splits are drawn task by task; a fixed layout makes the tree depend on these rows alone.
-    laid_out = labelled.repartition(shuffle_partitions(labelled.sparkSession), *GOLD_KEY).sortWithinPartitions(*GOLD_KEY)
+    tasks = shuffle_partitions(labelled.sparkSession)
+    laid_out = labelled.repartition(tasks, *GOLD_KEY).sortWithinPartitions(*GOLD_KEY)
     training = checkpoint(laid_out.select("aqi", *POLLUTANTS))
     if training.isEmpty():
         return None
@@ -35,7 +36,8 @@ def fit(labelled: DataFrame) -> DecisionTreeClassificationModel | None:
 
 def impute(gold: DataFrame, test_hours: int = DEFAULT_HISTORY_HOURS) -> DataFrame:
     """Predict the index of unrated rows (``impute``) and of the rated rows held back for a ``test``."""
-    measured = without_failed_readings(gold.select(*GOLD_KEY, "aqi", *POLLUTANTS)).dropna("all", subset=list(POLLUTANTS))
+    readings = without_failed_readings(gold.select(*GOLD_KEY, "aqi", *POLLUTANTS))
+    measured = readings.dropna("all", subset=list(POLLUTANTS))
     rows = with_age(measured, gold).withColumn("aqi", F.when(is_rated(), F.col("aqi")))
     model = fit(rows.filter(f"aqi IS NOT NULL AND age_hours >= {test_hours}"))
     unseen = _with_features(rows.filter(f"aqi IS NULL OR age_hours < {test_hours}"))

@@ -37,7 +37,8 @@ def forecast_cases(gold: DataFrame) -> DataFrame:
     def history(window):
         def total(aggregate: Column, hours: int) -> Column:
             # A difference of running totals costs the same for a week as for an hour; a sliding frame does not.
-            until, before = (window.rangeBetween(Window.unboundedPreceding, -end) for end in (horizon, horizon + hours * HOUR_MICROS))
+            until = window.rangeBetween(Window.unboundedPreceding, -horizon)
+            before = window.rangeBetween(Window.unboundedPreceding, -horizon - hours * HOUR_MICROS)
             return aggregate.over(until) - F.coalesce(aggregate.over(before), F.lit(0))
 
         features = {
@@ -66,4 +67,5 @@ def backtest(gold: DataFrame, test_hours: int = 48) -> DataFrame:
     cases = checkpoint(with_age(forecast_cases(gold), gold))
     model = fit(cases.filter(f"age_hours >= {test_hours + HORIZON_HOURS}"))
     predicted = model.prediction() if model else F.col("baseline")
-    return cases.filter(f"age_hours < {test_hours}").select("geo_id", "ts", "actual", "baseline", predicted.alias("predicted"))
+    held_out = cases.filter(f"age_hours < {test_hours}")
+    return held_out.select("geo_id", "ts", "actual", "baseline", predicted.alias("predicted"))

@@ -14,7 +14,8 @@ from airlens.session import checkpoint
 
 def mean_levels(gold: DataFrame) -> DataFrame:
     """Each location's mean of every pollutant; null for one that it never reports."""
-    return without_failed_readings(gold).groupBy("geo_id").agg(*[F.expr(f"avg({name}) AS {name}") for name in POLLUTANTS])
+    means = [F.expr(f"avg({name}) AS {name}") for name in POLLUTANTS]
+    return without_failed_readings(gold).groupBy("geo_id").agg(*means)
 
 
 def profiles(gold: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def cluster_locations(gold: DataFrame, kinds: int = 5, starts: int = 2) -> DataF
         members = places.withColumn("cluster", F.lit(0))
     else:
         vectors = VectorAssembler(inputCols=list(POLLUTANTS), outputCol="features").transform(places)
-        attempts = [KMeans(k=kinds, seed=seed, maxIter=100, predictionCol="cluster").fit(vectors) for seed in range(starts)]
+        k_means = KMeans(k=kinds, maxIter=100, predictionCol="cluster")
+        attempts = [k_means.setSeed(seed).fit(vectors) for seed in range(starts)]
         best = min(attempts, key=lambda model: model.summary.trainingCost)
         members = best.transform(vectors).drop("features")
     members = checkpoint(members)

@@ -64,7 +64,8 @@ def to_gold_types(batch: DataFrame) -> DataFrame:
 
 def with_doubles(rows: DataFrame) -> DataFrame:
     """The way back from :func:`to_gold_types`: every decimal column as a double."""
-    return rows.selectExpr(*[f"double({name}) AS {name}" if kind.startswith("decimal") else name for name, kind in rows.dtypes])
+    decimals = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
+    return rows.withColumns({name: F.expr(f"double({name})") for name in decimals})
 
 
 def without_failed_readings(rows: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:

@@ -90,7 +90,8 @@ def _adjacent(boxes: DataFrame, within: Sequence[str]) -> DataFrame:
     pairs = boxes.selectExpr(*within, "box._cube AS a_cube", f"explode(array({offsets})) AS shift")
     pairs = pairs.selectExpr(*within, "a_cube", f"struct({shifted}) AS b_cube")
     for end in "ba":
-        pairs = pairs.join(boxes.selectExpr(*within, f"box._cube AS {end}_cube", f"box AS {end}"), [*within, f"{end}_cube"])
+        occupied = boxes.selectExpr(*within, f"box._cube AS {end}_cube", f"box AS {end}")
+        pairs = pairs.join(occupied, [*within, f"{end}_cube"])
     return pairs
 
 

@@ -29,7 +29,8 @@ COUNTRY_DAY_ROLLUP = f"""
 CATEGORY_HOURS = """
     SELECT geo_id, count(*) FILTER (aqi = 1) AS good, count(*) FILTER (aqi = 2) AS fair,
            count(*) FILTER (aqi = 3) AS moderate, count(*) FILTER (aqi = 4) AS poor,
-           count(*) FILTER (aqi = 5) AS very_poor, count(*) FILTER (aqi IS NULL OR aqi NOT BETWEEN 1 AND 5) AS unknown_hours,
+           count(*) FILTER (aqi = 5) AS very_poor,
+           count(*) FILTER (aqi IS NULL OR aqi NOT BETWEEN 1 AND 5) AS unknown_hours,
            coalesce(['Good', 'Fair', 'Moderate', 'Poor', 'Very Poor']
                     [first(aqi ORDER BY n DESC, aqi DESC) FILTER (aqi BETWEEN 1 AND 5)], 'Unknown') AS usual_category
     FROM (SELECT *, count(*) OVER (PARTITION BY geo_id, aqi) AS n FROM observations) GROUP BY geo_id"""
@@ -62,7 +63,8 @@ RISK_DRIVERS = """
 POLLUTANT_CORRELATION = f"WITH readings AS {VALID_READINGS} " + " UNION ALL ".join(
     f"""SELECT country_code, '{a}' AS pollutant_a, '{b}' AS pollutant_b, count(x) AS pairs,
                if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation
-        FROM (SELECT country_code, "{a}" + 0 * "{b}" AS x, "{b}" + 0 * "{a}" AS y FROM readings) GROUP BY country_code"""
+        FROM (SELECT country_code, "{a}" + 0 * "{b}" AS x, "{b}" + 0 * "{a}" AS y FROM readings)
+        GROUP BY country_code"""
     for a, b in combinations(POLLUTANTS, 2)
 )
 
@@ -84,7 +86,9 @@ TREND_72H = f"""
 
 POOR_AIR_EPISODES = f"""
     WITH marked AS (
-        SELECT *, NOT coalesce(lag(aqi) OVER w IN (4, 5) AND epoch_us(ts) - epoch_us(lag(ts) OVER w) <= 36e8, false) AS opens
+        SELECT *,
+               NOT coalesce(lag(aqi) OVER w IN (4, 5) AND epoch_us(ts) - epoch_us(lag(ts) OVER w) <= 36e8, false)
+               AS opens
         FROM {VALID_READINGS} WINDOW w AS (PARTITION BY geo_id ORDER BY ts))
     SELECT geo_id, start_ts, max(ts) AS end_ts, count(*) AS row_count, max(aqi) AS worst_aqi, max(pm2_5) AS peak_pm2_5
     FROM (SELECT *, max(ts) FILTER (opens) OVER (PARTITION BY geo_id ORDER BY ts) AS start_ts
@@ -120,7 +124,8 @@ HOURLY_GAP_FILL = f"""
 
 BACKFILL_PLAN = f"""
     WITH hours AS (SELECT geo_id, {_HOUR} AS h FROM observations),
-    missing AS (SELECT geo_id, unnest(generate_series(min(h), max(h))) AS h FROM hours GROUP BY geo_id EXCEPT FROM hours),
+    missing AS (
+        SELECT geo_id, unnest(generate_series(min(h), max(h))) AS h FROM hours GROUP BY geo_id EXCEPT FROM hours),
     stretches AS (SELECT *, h - row_number() OVER (PARTITION BY geo_id ORDER BY h) AS stretch FROM missing),
     pieces AS (SELECT *, (h - min(h) OVER (PARTITION BY geo_id, stretch)) // 72 AS piece FROM stretches)
     SELECT geo_id, to_timestamp(min(h) * 3600) AS window_start, to_timestamp(max(h) * 3600) AS window_end,
@@ -133,15 +138,17 @@ NEARBY_PM25_ESTIMATE = f"""
                row_number() OVER (PARTITION BY a.city_id ORDER BY {_KM_FROM_A_TO_B}, b.geo_id) AS place
         FROM geocoding_cache a JOIN {_NEWEST} b ON b.city_id <> a.city_id AND b.pm2_5 >= 0 AND {_KM_FROM_A_TO_B} <= 100
         QUALIFY place <= 3)
-    SELECT city_id, count(geo_id)::INTEGER AS neighbours, arg_min(geo_id, place) AS nearest_geo_id, min(km) AS nearest_km,
-           sum(pm2_5 / km / km) / sum(1 / km / km) AS pm2_5_estimate
+    SELECT city_id, count(geo_id)::INTEGER AS neighbours, arg_min(geo_id, place) AS nearest_geo_id,
+           min(km) AS nearest_km, sum(pm2_5 / km / km) / sum(1 / km / km) AS pm2_5_estimate
     FROM geocoding_cache LEFT JOIN near USING (city_id) GROUP BY city_id"""
 
 HOTSPOT_REGIONS = f"""
     WITH RECURSIVE hot AS (
         SELECT day, geo_id, lat, lon
-        FROM (SELECT DISTINCT {_DAY} AS day, geo_id FROM observations WHERE aqi IN (4, 5)) JOIN {_NEWEST} USING (geo_id)),
-    links AS (SELECT day, a.geo_id AS one, b.geo_id AS other FROM hot a JOIN hot b USING (day) WHERE {_KM_FROM_A_TO_B} <= 50),
+        FROM (SELECT DISTINCT {_DAY} AS day, geo_id FROM observations WHERE aqi IN (4, 5))
+        JOIN {_NEWEST} USING (geo_id)),
+    links AS (
+        SELECT day, a.geo_id AS one, b.geo_id AS other FROM hot a JOIN hot b USING (day) WHERE {_KM_FROM_A_TO_B} <= 50),
     reach (day, geo_id, reached) AS (
         SELECT day, geo_id, geo_id FROM hot
         UNION
@@ -150,11 +157,13 @@ HOTSPOT_REGIONS = f"""
 
 LOCATION_IDENTITY_GROUPS = """
     WITH RECURSIVE pairs AS (
-        SELECT DISTINCT * FROM (SELECT city_id, geo_id FROM observations UNION ALL SELECT city_id, geo_id FROM raw_responses)),
+        SELECT DISTINCT *
+        FROM (SELECT city_id, geo_id FROM observations UNION ALL SELECT city_id, geo_id FROM raw_responses)),
     reach (geo_id, reached) AS (
         SELECT geo_id, geo_id FROM pairs
         UNION
-        SELECT r.geo_id, b.geo_id FROM reach r JOIN pairs a ON a.geo_id = r.reached JOIN pairs b ON b.city_id = a.city_id)
+        SELECT r.geo_id, b.geo_id
+        FROM reach r JOIN pairs a ON a.geo_id = r.reached JOIN pairs b ON b.city_id = a.city_id)
     SELECT r.geo_id, min(reached) AS group_id, count(DISTINCT reached) AS group_locations,
            count(DISTINCT city_id) AS group_cities
     FROM reach r JOIN pairs p ON p.geo_id = r.reached GROUP BY r.geo_id"""

@@ -19,7 +19,8 @@ def _cell(name: str) -> str:
 
 
 def same_city(left: str, right: str) -> str:
-    return " AND ".join(f"{left}.{name} IS NOT DISTINCT FROM {right}.{name}" for name in ("city", "country_code", "state"))
+    names = ("city", "country_code", "state")
+    return " AND ".join(f"{left}.{name} IS NOT DISTINCT FROM {right}.{name}" for name in names)
 
 
 HEADERS = f"""(

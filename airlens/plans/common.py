@@ -45,5 +45,6 @@ def land_city_files(warehouse: Warehouse, data_dir: str) -> str:
 
 def landed_settings(warehouse: Warehouse, data_dir: str) -> RunSettings:
     """Land both feeds, and return the settings of a lenient run over them."""
-    geocoder_dir, history_dir = (land_feed(warehouse, data_dir, feed) for feed in (GEOCODE_RESPONSES, HISTORY_RESPONSES))
+    geocoder_dir = land_feed(warehouse, data_dir, GEOCODE_RESPONSES)
+    history_dir = land_feed(warehouse, data_dir, HISTORY_RESPONSES)
     return RunSettings(geocoder_dir, history_dir, strict=False)

@@ -94,7 +94,8 @@ def top_risk_locations(spark: SparkSession, data_dir: str, count: int = 5) -> Da
     """From the raw responses straight to the locations with the highest risk now."""
     items = usable_items(winning_items(stored_responses(spark, data_dir), pollutants=_RISK_POLLUTANTS))
     top = dashboard.top_locations(score_latest(items.select(*_VIEW_COLUMNS)), count=count)
-    return top.select("position", "geo_id", "city", "country_code", "ts", "aqi_category", "pm2_5", "pm2_5_24h_avg", "risk_score")
+    shown = ("aqi_category", "pm2_5", "pm2_5_24h_avg", "risk_score")
+    return top.select("position", "geo_id", "city", "country_code", "ts", *shown)
 
 
 def newest_gold_rows(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

@@ -31,7 +31,8 @@ def _conformed(pollutants: Sequence[str]) -> str:
     measures = {name: _stored(f'b."{name}"', 4, "1e8") for name in pollutants}
     required = ("run_key", "city_id", "ts", "city", "country_code", "lat", "lon", "geo_id")
     offences = [f"WHEN {coordinates.get(name, name)} IS NULL THEN '{name}'" for name in required]
-    offences += [f"""WHEN NOT isnan(b."{name}") AND {value} IS NULL THEN '{name}'""" for name, value in measures.items()]
+    for name, value in measures.items():
+        offences.append(f"""WHEN NOT isnan(b."{name}") AND {value} IS NULL THEN '{name}'""")
     rounded = ", ".join(f'{value} AS "{name}"' for name, value in (coordinates | measures).items())
     return f"(SELECT DISTINCT * REPLACE ({rounded}), CASE {' '.join(offences)} END AS problem FROM batch_rows b)"
 
@@ -49,7 +50,8 @@ GOLD_REPLAY = f"""
     QUALIFY row_number() OVER (PARTITION BY geo_id, ts ORDER BY started_at DESC, r.id DESC) = 1"""
 
 GOLD_RESCORE = f"""
-    SELECT geo_id, ts, aqi, pm2_5::DOUBLE AS pm2_5, pm2_5_24h_avg, aqi_category, risk_score FROM {SCORED_OBSERVATIONS}"""
+    SELECT geo_id, ts, aqi, pm2_5::DOUBLE AS pm2_5, pm2_5_24h_avg, aqi_category, risk_score
+    FROM {SCORED_OBSERVATIONS}"""
 
 OBSERVATIONS_DEDUP = f"""
     SELECT geo_id, ts, row_id, run_key, city_id, exported_at, aqi, {POLLUTANT_VALUES},

@@ -34,7 +34,8 @@ def _column_counts(name: str) -> str:
     value = f'"{name}"' if name in _LIMITS else "0e0"
     return f"""SELECT '{name}' AS column_name, {name in _REQUIRED} AS required, count(*) - count("{name}") AS null_rows,
                       count(*) FILTER (isnan({value})) AS nan_rows,
-                      count(*) FILTER (NOT isnan({value}) AND abs({value}) >= {_LIMITS.get(name, 1)}) AS out_of_range_rows
+                      count(*) FILTER (NOT isnan({value}) AND abs({value}) >= {_LIMITS.get(name, 1)})
+                      AS out_of_range_rows
                FROM batch_rows"""
 
 
@@ -43,8 +44,9 @@ def _surplus(table: str) -> str:
 
 
 CHECK_UNIQUE_KEYS = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, coalesce(sum(n), 0)::BIGINT AS row_count, count(*) FILTER (n > 1) AS duplicate_keys,
-               coalesce(sum(n - 1), 0)::BIGINT AS surplus_rows, coalesce(max(n), 0) AS max_rows_per_key
+    f"""SELECT '{table}' AS table_name, coalesce(sum(n), 0)::BIGINT AS row_count,
+               count(*) FILTER (n > 1) AS duplicate_keys, coalesce(sum(n - 1), 0)::BIGINT AS surplus_rows,
+               coalesce(max(n), 0) AS max_rows_per_key
         FROM (SELECT count(*) AS n FROM {table} GROUP BY {key})"""
     for table, key in _KEYS.items()
 )

@@ -40,7 +40,8 @@ def history_extract(spark: SparkSession, data_dir: str, end: datetime = AS_OF) -
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, RAW_RESPONSES)
-    return spread(raw.selectExpr("id AS raw_response_id", "run_key", "city_id", "geo_id", "payload_json"), "raw_response_id")
+    responses = spread(raw.select("id", "run_key", "city_id", "geo_id", "payload_json"), "id")
+    return responses.withColumnRenamed("id", "raw_response_id")
 
 
 def observations_explode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_raw_responses(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The responses fetched last, with their window and record count."""
-    responses = read_table(spark, data_dir, RAW_RESPONSES).select("id", *RAW_RESPONSES.key, "record_count", "fetched_at")
+    raw = read_table(spark, data_dir, RAW_RESPONSES)
+    responses = raw.select("id", *RAW_RESPONSES.key, "record_count", "fetched_at")
     return first_rows(responses, [F.desc("fetched_at"), F.desc("id")], count)
 
 

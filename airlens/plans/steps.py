@@ -81,7 +81,8 @@ def cities_active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_query_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the geocoder is asked for each city."""
-    return read_table(spark, data_dir, CITIES).select(F.col("id").alias("city_id"), text.geocode_query().alias("query_text"))
+    stored = read_table(spark, data_dir, CITIES)
+    return stored.select(F.col("id").alias("city_id"), text.geocode_query().alias("query_text"))
 
 
 def geocode_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +211,9 @@ def gold_object_store_export(spark: SparkSession, data_dir: str, root: str | Non
 def utc_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run request's time in UTC and in epoch seconds; null if it cannot be read."""
     checked = runs.check_requests(read_table(spark, data_dir, RUN_REQUESTS).distinct())
-    return checked.selectExpr("request_id", "requested_at", "started_at AS utc", "unix_seconds(started_at) AS epoch_seconds")
+    return checked.selectExpr(
+        "request_id", "requested_at", "started_at AS utc", "unix_seconds(started_at) AS epoch_seconds"
+    )
 
 
 def _requested(spark: SparkSession, data_dir: str) -> DataFrame:

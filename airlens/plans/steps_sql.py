@@ -63,18 +63,22 @@ RAW_RESPONSE_APPEND = f"""
     SELECT city_id, {WINDOW_START}, {WINDOW_END}, geo_id, record_count, fetched_at, sha256(payload_json)
     FROM {extracted(ACTIVE)} WHERE outcome = 'fetched'"""
 RAW_BATCH_UNION = f"""
-    SELECT city_id, outcome, geo_id, lat, lon, record_count, fetched_at FROM {extracted(ACTIVE)} WHERE geo_id IS NOT NULL"""
+    SELECT city_id, outcome, geo_id, lat, lon, record_count, fetched_at
+    FROM {extracted(ACTIVE)} WHERE geo_id IS NOT NULL"""
 RAW_RECORD_ENRICH = f"""
-    SELECT run_key, raw_response_id, city_id, city, country_code, geo_id, lat::DOUBLE AS lat, lon::DOUBLE AS lon, fetched_at
+    SELECT run_key, raw_response_id, city_id, city, country_code, geo_id, lat::DOUBLE AS lat, lon::DOUBLE AS lon,
+           fetched_at
     FROM {NAMED_RESPONSES}"""
 PAYLOAD_RECORD_COUNT = f"SELECT id, record_count, {RECORD_COUNT} AS payload_records FROM raw_responses"
 
-OBSERVATIONS_TYPED = f"SELECT raw_response_id, position, {READING} FROM ({items_of(NAMED_RESPONSES)}) WHERE ts IS NOT NULL"
+OBSERVATIONS_TYPED = f"""
+    SELECT raw_response_id, position, {READING} FROM ({items_of(NAMED_RESPONSES)}) WHERE ts IS NOT NULL"""
 PM25_ROLLING_AVG = f"SELECT geo_id, ts, pm2_5::DOUBLE AS pm2_5, {rolling_mean()} AS pm2_5_24h_avg FROM observations"
 AQI_CATEGORY = f"SELECT geo_id, ts, aqi, {CATEGORY} AS aqi_category FROM observations"
 RISK_SCORE = f"SELECT geo_id, ts, {RISK} AS risk_score FROM observations"
 GOLD_LINEAGE_STAMP = f"""
-    SELECT geo_id, ts, (SELECT min(id) FROM etl_runs WHERE run_id = '20250313T063000Z') AS run_key, raw_response_id, city_id
+    SELECT geo_id, ts, (SELECT min(id) FROM etl_runs WHERE run_id = '20250313T063000Z') AS run_key,
+           raw_response_id, city_id
     FROM {BUILT_GOLD}"""
 EXPORTED_BATCH = f"""
     SELECT * REPLACE ({each_pollutant(half_up("{p}", 4) + " AS {p}")}) FROM (SELECT {BATCH_ROW} FROM {BUILT_GOLD})"""

@@ -39,8 +39,8 @@ LATEST_SNAPSHOT_STREAM = f"""
     QUALIFY row_number() OVER (PARTITION BY geo_id ORDER BY ts DESC, exported_at DESC, row_id DESC) = 1"""
 
 COUNTRY_HOURLY_STREAM = f"""
-    SELECT country_code, to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour_start, count(DISTINCT geo_id) AS locations,
-           count(DISTINCT geo_id) FILTER (aqi IN (4, 5)) AS poor_locations,
+    SELECT country_code, to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour_start,
+           count(DISTINCT geo_id) AS locations, count(DISTINCT geo_id) FILTER (aqi IN (4, 5)) AS poor_locations,
            avg(pm2_5) FILTER (pm2_5 >= 0) AS pm2_5_avg, max(pm2_5) FILTER (pm2_5 >= 0) AS pm2_5_max
     FROM (FROM {KEYED_EXPORTS} WHERE country_code IS NOT NULL QUALIFY {IS_CURRENT_EXPORT}) GROUP BY ALL"""
 

@@ -39,7 +39,7 @@ API_CALLS = TableSpec(
 )
 API_HEALTH = TableSpec(
     "api_health",
-    {"window_start": "timestamp", "calls": "bigint", "throttled": "bigint", "failed": "bigint", "over_quota": "boolean"},
+    {"window_start": "timestamp", **dict.fromkeys(["calls", "throttled", "failed"], "bigint"), "over_quota": "boolean"},
     key=("window_start",),
     day_column="window_start",
 )
@@ -73,7 +73,8 @@ def maintain_responses(warehouse: Warehouse, answers: DataFrame, every: str | No
         cities = active_cities(warehouse.cities.read()).join(places, "city_id")
         cities = checkpoint(cities.select("city_id", *place, geo_id().alias("geo_id")))
 
-        timed = at_stored_coordinates(batch).withColumns(dict(zip(window, map(from_epoch, ["start_epoch", "end_epoch"]))))
+        bounds = {"request_start_utc": from_epoch("start_epoch"), "request_end_utc": from_epoch("end_epoch")}
+        timed = at_stored_coordinates(batch).withColumns(bounds)
         is_good = is_good_answer() & F.expr("coalesce(request_start_utc <= request_end_utc, false)")
         judged = checkpoint(timed.withColumn("is_good", is_good))
         good = judged.filter("is_good")

@@ -26,8 +26,14 @@ def lopsided(spark, tmp_path_factory) -> str:
     keys = [("hot", step / 2) for step in draw.sample(range(1100), 700)] + [("hot", 900)]
     keys += [(f"g{number}", step) for number in range(120) for step in draw.sample(range(30), 2)]
     gold = [{"id": n, "geo_id": name, "ts": hour(at), **measures()} for n, (name, at) in enumerate(keys)]
-    exports = [{"row_id": n, "ts": hour(max(0, n - 300) % 9), "exported_at": hour(n % 50), "aqi": n % 7 // 5} for n in range(400)]
-    tables = {OBSERVATIONS.name: observations(spark, gold), BATCH_ROWS.name: table(spark, BATCH_ROWS, exports * 2, geo_id="hot")}
+    exports = [
+        {"row_id": n, "ts": hour(max(0, n - 300) % 9), "exported_at": hour(n % 50), "aqi": n % 7 // 5}
+        for n in range(400)
+    ]
+    tables = {
+        OBSERVATIONS.name: observations(spark, gold),
+        BATCH_ROWS.name: table(spark, BATCH_ROWS, exports * 2, geo_id="hot"),
+    }
     return write_data_folder(spark, tmp_path_factory.mktemp("lopsided"), tables)
 
 
@@ -50,7 +56,8 @@ def test_a_hot_key_changes_no_result(spark, lopsided, either_layout, name):
 
 
 def test_gaps_up_to_six_hours_are_interpolated_and_ends_are_not(spark):
-    filled = values(timeseries.fill_gaps(series(spark, {0: None, 1: 10, 2.5: 99, 3: -1, 7: 70, 14: 0, 15: None})), "ts", "pm2_5")
+    patchy = series(spark, {0: None, 1: 10, 2.5: 99, 3: -1, 7: 70, 14: 0, 15: None})
+    filled = values(timeseries.fill_gaps(patchy), "ts", "pm2_5")
     assert [level for _, level in filled] == [None, 10, 20, 30, 40, 50, 60, 70, *[None] * 6, 0, None]
 
 
@@ -75,12 +82,14 @@ def test_a_spike_must_exceed_three_medians_exactly(spark):
 
 def test_an_episode_ends_at_a_missing_hour_or_any_other_reading(spark):
     episodes = timeseries.poor_episodes(series(spark, {23: 4, 24: 5, 26: 4, 26.5: None, 27: 4}, "aqi"))
-    assert values(episodes, "start_ts", "row_count", "worst_aqi") == [(hour(23), 2, 5), (hour(26), 1, 4), (hour(27), 1, 4)]
+    found = values(episodes, "start_ts", "row_count", "worst_aqi")
+    assert found == [(hour(23), 2, 5), (hour(26), 1, 4), (hour(27), 1, 4)]
 
 
 def test_a_constant_pollutant_has_no_correlation_but_a_tiny_spread_has(spark):
     rows = [{"co": "100.0001", "no": 3, "no2": "0.1"}, {"co": "100.0002", "no": 1, "no2": "0.1"}, {"no2": 7, "o3": 1}]
-    pairs = summaries.correlations(observations(spark, rows)).filter("pollutant_a = 'co' AND pollutant_b IN ('no', 'no2', 'o3')")
+    pairs = summaries.correlations(observations(spark, rows))
+    pairs = pairs.filter("pollutant_a = 'co' AND pollutant_b IN ('no', 'no2', 'o3')")
     assert values(pairs, "pollutant_b", "pairs", "correlation") == [("no", 2, -1.0), ("no2", 2, None), ("o3", 0, None)]
 
 

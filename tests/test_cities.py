@@ -27,11 +27,13 @@ def answer(response_id: int, query: str, at: int, *spots) -> dict:
 
 
 def test_seeding_twice_adds_nothing(warehouse, tmp_path):
-    lines = ["﻿city,country_code,state", "Toronto,CA,ON", "\tToronto ,CA,ON", "Windhoek,NA,01", "Paris,FR", " ,US,", ""]
+    header = "\N{BYTE ORDER MARK}city,country_code,state"
+    lines = [header, "Toronto,CA,ON", "\tToronto ,CA,ON", "Windhoek,NA,01", "Paris,FR", " ,US,", ""]
     path = write(tmp_path / "cities.csv", "\r\n".join(lines))
     assert values(seed_cities(warehouse, path).report, *COUNTS) == [(3, 0, 1)]
     assert values(seed_cities(warehouse, path).report, *COUNTS) == [(0, 3, 1)]
-    assert values(warehouse.cities.read(), *CITY_KEY) == [("Paris", "FR", None), ("Toronto", "CA", "ON"), ("Windhoek", "NA", "01")]
+    stored = values(warehouse.cities.read(), *CITY_KEY)
+    assert stored == [("Paris", "FR", None), ("Toronto", "CA", "ON"), ("Windhoek", "NA", "01")]
 
 
 def test_seeding_reports_bad_files_and_reactivates_nothing(spark, warehouse, tmp_path):
@@ -62,7 +64,8 @@ def test_a_file_that_several_tasks_read_has_one_header(spark, tmp_path):
 
 def test_a_long_file_is_landed_in_parts_that_repeat_the_header(spark, tmp_path):
     texts = ["country_code,city", *(f'XX,"c, {number}"' for number in range(25))]
-    lines = table(spark, CITY_CSV_LINES, [{"line_no": n, "line_text": x} for n, x in enumerate(texts, 1)], file_name="a b/c.csv")
+    rows = [{"line_no": number, "line_text": text} for number, text in enumerate(texts, start=1)]
+    lines = table(spark, CITY_CSV_LINES, rows, file_name="a b/c.csv")
     landed = read_city_lines(spark, land_city_lines(lines, str(tmp_path / "landed"), lines_per_file=10))
     assert landed.select("file_name").distinct().count() == 3
     assert values(cities.read_records(landed), *CITY_KEY) == values(cities.read_records(lines), *CITY_KEY)
@@ -85,7 +88,8 @@ def test_cities_can_be_chosen_by_a_database(spark, warehouse, tmp_path):
 
 def test_the_cache_wins_and_otherwise_only_the_newest_first_candidate_counts(spark):
     names = ["Cached", "Fresh", "Emptied", "Impossible", "Unasked"]
-    stored = table(spark, CITIES, [{"id": n, "city": name} for n, name in enumerate(names)], country_code="XX", is_active=True)
+    rows = [{"id": number, "city": name} for number, name in enumerate(names)]
+    stored = table(spark, CITIES, rows, country_code="XX", is_active=True)
     cache = table(spark, GEOCODING_CACHE, [{"id": 1, "city_id": 0, "lat": 1, "lon": 1, "fetched_at": hour(0)}])
     answers = [
         answer(1, "Cached,XX", 5, (9.0, 9.0)),
@@ -105,9 +109,10 @@ def test_the_cache_wins_and_otherwise_only_the_newest_first_candidate_counts(spa
 
 
 def test_a_refreshed_cache_row_keeps_its_identity(spark, warehouse):
-    warehouse.cities.append(table(spark, CITIES, [{"id": n, "city": name} for n, name in enumerate("ABC")], country_code="XX"))
-    cached = [{"id": 10, "city_id": 0}, {"id": 11, "city_id": 1}]
-    warehouse.geocoding_cache.append(table(spark, GEOCODING_CACHE, cached, lat=1, fetched_at=hour(3), created_at=hour(0)))
+    stored = [{"id": number, "city": name} for number, name in enumerate("ABC")]
+    warehouse.cities.append(table(spark, CITIES, stored, country_code="XX"))
+    cached = [{"id": 10 + city, "city_id": city, "fetched_at": hour(3), "created_at": hour(0)} for city in (0, 1)]
+    warehouse.geocoding_cache.append(table(spark, GEOCODING_CACHE, cached, lat=1))
     rows = [answer(1, "A,XX", 4, (2.0, 2.0)), answer(2, "B,XX", 3, (2.0, 2.0)), answer(3, "C,XX", 1, (2.0, 2.0))]
     answers = table(spark, GEOCODE_RESPONSES, rows)
 

@@ -8,7 +8,8 @@ from tests.support import hour, item, payload
 
 def test_seed_run_export_and_verify(spark, tmp_path, capsys):
     root, fetched_at = str(tmp_path / "warehouse"), "2025-03-01T02:00:05Z"
-    geocoder = {"response_id": 1, "query_text": "Aby,SE", "fetched_at": fetched_at, "candidates": [{"lat": 58.6, "lon": 16.2}]}
+    candidates = [{"lat": 58.6, "lon": 16.2}]
+    geocoder = {"response_id": 1, "query_text": "Aby,SE", "fetched_at": fetched_at, "candidates": candidates}
     history = {
         "response_id": 1,
         "lat": 58.6,

@@ -28,7 +28,8 @@ def test_the_summary_uses_only_newest_rows_and_fills_no_nulls(spark):
         {"city": "Oslo", "ts": hour(2)},
     ]
     (summary,) = records(dashboard.summarize(latest(spark, rows)))
-    assert [summary[name] for name in ("row_count", "location_count", "latest_ts", "average_aqi")] == [4, 3, hour(11), 1.5]
+    assert (summary["row_count"], summary["location_count"]) == (4, 3)
+    assert (summary["latest_ts"], summary["average_aqi"]) == (hour(11), 1.5)
     assert summary["highest_risk"]["city"] == summary["worst_pm25"]["city"] == "Lagos"
 
 
@@ -54,7 +55,8 @@ def test_the_json_export_spells_out_nulls_and_replaces_the_last_one(spark, tmp_p
     export_dashboard(score(observations(spark, rows, city='Å "東"')), str(tmp_path))
     first, second = sorted(exported(tmp_path / "rows"), key=lambda row: row["ts"])
     assert tuple(first) == DASHBOARD_COLUMNS
-    assert [first[name] for name in ("ts", "city", "pm2_5", "co", "aqi")] == ["2025-03-01T00:00:00+00:00", 'Å "東"', 10.002, 1.0, None]
+    assert (first["ts"], first["city"]) == ("2025-03-01T00:00:00+00:00", 'Å "東"')
+    assert (first["pm2_5"], first["co"], first["aqi"]) == (10.002, 1.0, None)
     assert exported(tmp_path / "latest") == [second]
     assert exported(tmp_path / "summary")[0]["highestRiskCity"] == second
 

@@ -19,7 +19,8 @@ LARGE_TABLES = {
 
 @pytest.fixture
 def one_third_hot(spark):
-    return spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 'hot', nullif(string(id % 500), '1')) AS key", "id")
+    key = "if(id % 3 = 0, 'hot', nullif(string(id % 500), '1')) AS key"
+    return spark.range(60_000, numPartitions=8).selectExpr(key, "id")
 
 
 def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, one_third_hot):
@@ -42,7 +43,11 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, one_third_hot):
     [
         (responses.recent_raw_responses, ["TakeOrderedAndProject"], ["payload_json", "Exchange"]),
         (dashboard.recent_observations, ["row_number(), 8, Partial"], ["nh3"]),
-        (dashboard.top_risk_locations, ["partial_max_by", "row_number(), 24, Partial", "TakeOrderedAndProject"], ["request_url"]),
+        (
+            dashboard.top_risk_locations,
+            ["partial_max_by", "row_number(), 24, Partial", "TakeOrderedAndProject"],
+            ["request_url"],
+        ),
         (steps.raw_response_reuse, ["EqualTo(request_end_utc"], ["payload_json"]),
     ],
 )

@@ -18,7 +18,8 @@ def test_binary_rounding_is_that_of_python(spark, digits):
     draw = random.Random(digits)
     ties = [(draw.randrange(-(10**9), 10**9) * 10 + 5) / 10 ** (digits + 1) for _ in range(3000)]
     samples = [10.0015, 1.0005, 0.0625, -0.0625, 0.03125, 0.0, 99999999.9995, *ties]
-    assert evaluate(spark, numbers.round_binary("x", digits), "x double", samples) == [round(x, digits) for x in samples]
+    rounded = evaluate(spark, numbers.round_binary("x", digits), "x double", samples)
+    assert rounded == [round(x, digits) for x in samples]
 
 
 @pytest.mark.parametrize("decimals", [2, 4, 6])
@@ -28,7 +29,8 @@ def test_exact_mean_rounds_decimal_ties_away_from_zero(spark, decimals):
         [Decimal(draw.randrange(-40_000, 400_000) * 25).scaleb(-decimals) for _ in range(draw.randint(1, 24))]
         for _ in range(1500)
     ]
-    rows = spark.createDataFrame([(key, float(x)) for key, group in enumerate(groups) for x in group], "key int, x double")
+    members = [(key, float(x)) for key, group in enumerate(groups) for x in group]
+    rows = spark.createDataFrame(members, "key int, x double")
     means = rows.groupBy("key").agg(numbers.exact_mean("x").alias("mean"))
     expected = [float((sum(group) / len(group)).quantize(Decimal("0.0001"), ROUND_HALF_UP)) for group in groups]
     assert values(means, "key", "mean") == list(enumerate(expected))
@@ -63,7 +65,7 @@ def test_geocode_query_leaves_out_an_empty_state(spark):
 
 
 def test_clean_text_strips_unicode_space_only_at_the_ends(spark):
-    samples = ["\t a  b 　", "NA", "01", "  ", "", None]
+    samples = ["\t a  b\u00a0\u3000", "NA", "01", " \u2003", "", None]
     assert evaluate(spark, text.clean_text("x"), "x string", samples) == ["a  b", "NA", "01", None, None, None]
 
 

@@ -97,7 +97,8 @@ def test_tables_are_upserted_while_exports_hold_the_last_batch(spark, warehouse,
         (3, "object_store", "exports/air_pollution_gold.parquet", 2, 2, 10),
         (4, "database", "air_pollution_gold", 2, 4, 13),
     ]
-    assert tuple(spark.read.parquet(str(tmp_path / "bucket/exports/air_pollution_gold.parquet")).columns) == BATCH_COLUMNS
+    exported = spark.read.parquet(str(tmp_path / "bucket/exports/air_pollution_gold.parquet"))
+    assert tuple(exported.columns) == BATCH_COLUMNS
     assert set(values(published.destinations[-1].read(), "city")) == {PLACE["city"]}
     assert values(warehouse.rejects("scored_rows"), "ts", "pm2_5", "problem") == [(hour(4), 1e12, "pm2_5")]
 

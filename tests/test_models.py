@@ -53,7 +53,7 @@ def test_the_forecast_cannot_see_the_last_day(small_gold):
 
 
 def test_the_forecast_repeats_yesterday_without_training_data_and_copes_with_a_flat_series(spark):
-    short = observations(spark, [{"ts": hour(0), "pm2_5": 4}, {"ts": hour(24), "pm2_5": 9}, {"ts": hour(25), "pm2_5": 1}])
+    short = observations(spark, [{"ts": hour(at), "pm2_5": level} for at, level in {0: 4, 24: 9, 25: 1}.items()])
     assert values(forecast.backtest(short), "actual", "baseline", "predicted") == [(9, 4, 4)]
     flat = observations(spark, [{"ts": hour(number)} for number in range(400)], pm2_5=5)
     assert values(forecast.backtest(flat), "predicted") == pytest.approx([5] * 48, rel=1e-4)
@@ -84,7 +84,8 @@ def test_clusters_are_tight_and_settled(spark, folder, places):
     members = frame(models.location_profile_clusters(spark, folder)).set_index("geo_id").loc[places.index]
     centres = places.groupby(members.cluster).mean()
     nearest = np.linalg.norm(places.to_numpy()[:, None] - centres.to_numpy(), axis=2).min(axis=1)
-    np.testing.assert_allclose(members.distance, np.linalg.norm(places - centres.loc[members.cluster].to_numpy(), axis=1))
+    own_centres = centres.loc[members.cluster].to_numpy()
+    np.testing.assert_allclose(members.distance, np.linalg.norm(places - own_centres, axis=1))
     assert (members.cluster_size == members.groupby("cluster").cluster.transform("size")).all()
     assert (members.distance <= nearest + 1e-9).mean() >= 0.98
     assert (members.distance**2).sum() <= 0.3 * ((places - places.mean()) ** 2).to_numpy().sum()
@@ -94,7 +95,8 @@ def test_components_are_the_eigenvectors_of_the_correlations(spark, folder, read
     found = frame(models.pollutant_components(spark, folder))
     correlations = np.log1p(readings.dropna()).corr().to_numpy()
     for component, rows in found.groupby("component"):
-        vector, variance = rows.set_index("pollutant").loading[COLUMNS].to_numpy(), np.linalg.eigvalsh(correlations)[-component]
+        vector = rows.set_index("pollutant").loading[COLUMNS].to_numpy()
+        variance = np.linalg.eigvalsh(correlations)[-component]
         np.testing.assert_allclose(correlations @ vector, variance * vector, atol=1e-9)
         np.testing.assert_allclose([vector @ vector, *rows.explained_share], [1, *[variance / 8] * 8])
         assert vector.max() == np.abs(vector).max()
@@ -114,7 +116,8 @@ def test_unusual_readings_have_the_greatest_mahalanobis_distance(spark, folder,
 def test_planted_sources_are_recovered(spark):
     draw = np.random.default_rng(2)
     markers = apportionment.SOURCE_MARKERS
-    truth = np.array([[draw.uniform(0.5, 1.5) * (name in marked) for name in POLLUTANTS] for marked in markers.values()])
+    is_marker = np.array([[name in marked for name in POLLUTANTS] for marked in markers.values()])
+    truth = draw.uniform(0.5, 1.5, is_marker.shape) * is_marker
     mixes = draw.dirichlet([0.3] * len(markers), 300)
     levels = pd.DataFrame(mixes @ truth * 20, columns=COLUMNS).round(4)
     rows = [{"geo_id": f"{number:03}", **row} for number, row in enumerate(levels.to_dict("records"))]

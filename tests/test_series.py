@@ -66,7 +66,8 @@ def test_numbering_without_a_key_goes_by_code_point(spark, either_layout):
 
 
 def test_exact_median(spark, either_layout):
-    groups = {"long": [n * n % 1013 for n in range(800)], "pair": [1, 4], "odd": [5, 1, 1], "flat": [2] * 6, "none": [None]}
+    squares = [n * n % 1013 for n in range(800)]
+    groups = {"long": squares, "pair": [1, 4], "odd": [5, 1, 1], "flat": [2] * 6, "none": [None]}
     rows = spark.createDataFrame([(key, x) for key, xs in groups.items() for x in xs], "key string, x int")
     medians = dict(values(exact_median(rows, ["key"], "x", "median"), "key", "median"))
     assert medians == {key: statistics.median(xs) for key, xs in groups.items() if key != "none"}
@@ -75,5 +76,9 @@ def test_exact_median(spark, either_layout):
 def test_time_frames_reach_across_blocks(spark):
     hours = sorted(random.Random(2).sample(range(400), 250))
     rows = spark.createDataFrame([("a", hour(number / 2)) for number in hours], "key string, ts timestamp")
-    framed = look_back_hours(rows, ["key"], 3, lambda w: {"seen": F.count("*").over(w.rangeBetween(-3 * HOUR_MICROS, 0))})
+
+    def last_three_hours(window):
+        return {"seen": F.count("*").over(window.rangeBetween(-3 * HOUR_MICROS, 0))}
+
+    framed = look_back_hours(rows, ["key"], 3, last_three_hours)
     assert values(framed, "ts", "seen") == [(hour(at / 2), sum(at - 6 <= x <= at for x in hours)) for at in hours]

@@ -32,7 +32,8 @@ def test_nearest_neighbours_are_exact_among_clusters_and_twins(spark, dimensions
     spots[0] = 1000
     owners = np.where(np.arange(len(spots)) % 3 == 0, -1, np.arange(len(spots)))
     axes = [f"a{number}" for number in range(dimensions)]
-    rows = spark.createDataFrame([(n, int(owners[n]), *spot) for n, spot in enumerate(spots.tolist())], ["id", "owner", *axes])
+    cells = [(number, int(owners[number]), *spot) for number, spot in enumerate(spots.tolist())]
+    rows = spark.createDataFrame(cells, ["id", "owner", *axes])
 
     queries, points = rows.withColumnRenamed("id", "query_id"), rows.withColumnRenamed("id", "point_id")
     found = nearest_neighbours(queries, points, axes, 4, max_distance, tile_points=12)
@@ -61,7 +62,8 @@ def test_regions_are_exact_even_where_few_probes_settle_nothing(spark, probes):
     draw = np.random.default_rng(7)
     blobs = [centre + draw.normal(0, 0.08, (25, 3)) for centre in draw.uniform(-3, 3, (25, 3))]
     spots = np.vstack([*blobs, np.full((60, 3), 8.0)])
-    points = spark.createDataFrame([(n % 2, n, *spot) for n, spot in enumerate(spots.tolist())], ["day", "point_id", *"xyz"])
+    cells = [(number % 2, number, *spot) for number, spot in enumerate(spots.tolist())]
+    points = spark.createDataFrame(cells, ["day", "point_id", *"xyz"])
     close = np.argwhere(np.linalg.norm(spots[:, None] - spots, axis=2) <= 1).tolist()
     regions = smallest_reachable(range(len(spots)), [(a, b) for a, b in close if a % 2 == b % 2])
     expected = [(point, region, list(regions.values()).count(region)) for point, region in regions.items()]
@@ -70,7 +72,7 @@ def test_regions_are_exact_even_where_few_probes_settle_nothing(spark, probes):
 
 def test_distances_cross_longitude_180_and_the_pole(spark):
     spots = {"east": (0, 179.9), "west": (0, -179.9), "far": (0, 170), "north_a": (89.9, 0), "north_b": (89.9, 180)}
-    rows = [{"geo_id": name, "city_id": n, "lat": lat, "lon": lon} for n, (name, (lat, lon)) in enumerate(spots.items())]
+    rows = [{"geo_id": name, "city_id": n, "lat": at[0], "lon": at[1]} for n, (name, at) in enumerate(spots.items())]
     gold = observations(spark, rows, ts=hour(0), aqi=4, pm2_5=10)
     assert dict(values(poor_air_regions(gold), "geo_id", "region_id")) == {
         "east": "east",

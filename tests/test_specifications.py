@@ -32,7 +32,8 @@ EXACT = [name for name, query in QUERIES.items() if name not in PARTLY_FREE and
 
 
 def specification(name: str) -> str:
-    return NAMED_DIFFERENTLY.get(name) or getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
+    beside_the_query = importlib.import_module(f"{QUERIES[name].__module__}_sql")
+    return NAMED_DIFFERENTLY.get(name) or getattr(beside_the_query, name.upper())
 
 
 def assert_unique_ids(rows) -> None:

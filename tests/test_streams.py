@@ -57,14 +57,16 @@ def test_a_correction_lowers_a_maximum_and_can_move_to_another_country(spark, wa
         batch = table(spark, BATCH_ROWS, rows, ts=hour(0.5), exported_at=hour(2), country_code="SE")
         batch.coalesce(1).write.mode("append").parquet(inbox)
     maintained = maintain_country_hours(warehouse, stream_files(spark, inbox, BATCH_ROWS, bytes_per_trigger=1))
-    assert values(maintained.finish(), "country_code", "hour_start", "locations", "pm2_5_max") == [("SE", hour(0), 2, 20)]
+    figures = values(maintained.finish(), "country_code", "hour_start", "locations", "pm2_5_max")
+    assert figures == [("SE", hour(0), 2, 20)]
     assert len(maintained.query.recentProgress) == 2
 
 
 def test_health_windows_span_midnight_and_flag_the_quota(spark, warehouse, tmp_path):
     inbox = str(tmp_path / "inbox")
     for ids, moment in ((range(250), hour(24 - 1 / 120)), ([999], hour(24))):
-        land_answers(table(spark, HISTORY_RESPONSES, [{"response_id": number} for number in ids], fetched_at=moment), inbox)
+        calls = [{"response_id": number, "fetched_at": moment} for number in ids]
+        land_answers(table(spark, HISTORY_RESPONSES, calls), inbox)
         health = maintain_api_health(warehouse, stream_files(spark, inbox, HISTORY_RESPONSES, "json")).finish()
     windows = values(health, "window_start", "calls", "over_quota")
     assert [figures for _, *figures in windows] == [[250, False], *[[251, True]] * 4, [1, False]]

@@ -33,9 +33,8 @@ def test_the_newest_response_and_then_the_last_item_wins_whole(spark):
 
 def test_every_reject_is_kept_apart(spark):
     # The cut-off bodies are made up for the test.
-    batch = responses(
-        spark, {"id": 1, "payload_json": payload({}, {}, item(0))}, {"id": 2, "payload_json": "{"}, {"id": 3, "payload_json": "{"}
-    )
+    bodies = [payload({}, {}, item(0)), "{", "{"]
+    batch = responses(spark, *[{"id": number, "payload_json": body} for number, body in enumerate(bodies, start=1)])
     assert values(build_gold(batch).rejects, "raw_response_id", "position") == [(1, 0), (1, 1), (2, -1), (3, -1)]
 
 
@@ -53,6 +52,7 @@ def test_the_rolling_mean_counts_rows_and_gives_nulls_a_slot(spark, either_layou
 
 
 def test_scoring_only_the_latest_rows_equals_scoring_all(spark):
-    gold = observations(spark, [{"geo_id": f"g{n % 3}", "ts": hour(n), "pm2_5": round(n * 1.37 % 11, 2), "aqi": n % 7} for n in range(100)])
+    rows = [{"geo_id": f"g{n % 3}", "ts": hour(n), "pm2_5": round(n * 1.37 % 11, 2), "aqi": n % 7} for n in range(100)]
+    gold = observations(spark, rows)
     columns = ("geo_id", "ts", *DERIVED_COLUMNS)
     assert values(score_latest(gold), *columns) == values(score(gold).filter(gold.ts >= hour(97)), *columns)
