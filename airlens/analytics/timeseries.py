@@ -9,7 +9,7 @@ from airlens.functions.scoring import is_poor
 from airlens.functions.times import DEFAULT_HISTORY_HOURS, HOUR_MICROS, hour_number, hour_start, hours_between
 from airlens.operators.conform import without_failed_readings
 from airlens.operators.joins import lookup
-from airlens.operators.series import Series, look_back_hours
+from airlens.operators.series import Series, look_back_hours, total_between
 from airlens.operators.transform import ROLLING_ROWS
 
 _HOURS_PER_CHUNK = 10_000
@@ -26,8 +26,9 @@ def clock_mean(gold: DataFrame, hours: int = 24) -> DataFrame:
         return {"frame_start": F.coalesce(F.lag("ts", ROLLING_ROWS - 1).over(window), F.first("ts").over(window))}
 
     def clock(window):
-        frame = window.rangeBetween(1 - hours * HOUR_MICROS, 0)
-        return {"window_values": F.count("pm2_5").over(frame), "clock_avg": F.avg("pm2_5").over(frame)}
+        frame = (window, -hours * HOUR_MICROS, 0)
+        count, units = (total_between(total(F.expr(units_sql("pm2_5"))), *frame) for total in (F.count, F.sum))
+        return {"window_values": count, "clock_avg": F.try_divide(units, count) / 1e4}
 
     framed = Series.of(_pm25(gold), ["geo_id"], ["ts"]).look_back(ROLLING_ROWS - 1, frame_start).to_frame()
     return look_back_hours(framed, ["geo_id"], hours, clock).select(

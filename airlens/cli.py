@@ -4,7 +4,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -14,8 +14,9 @@ from airlens.jobs.cities import seed_cities
 from airlens.jobs.etl import DEFAULT_SOURCE, run_etl
 from airlens.jobs.extract import refresh_cache, write_request_plan
 from airlens.jobs.ledger import register_requests
+from airlens.jobs.load import merge_exports
 from airlens.jobs.rebuild import replay_runs, rescore_gold
-from airlens.jobs.retention import archive_responses, purge
+from airlens.jobs.retention import archive_responses, compact, purge
 from airlens.jobs.serving import export_dashboard
 from airlens.jobs.settings import CITY_SOURCES, CitySource, RunSettings, Targets
 from airlens.operators.quality import verify_cutover
@@ -107,9 +108,21 @@ def _replay(warehouse: Warehouse, _args: argparse.Namespace) -> None:
     replay_runs(warehouse)
 
 
-def _rescore(warehouse: Warehouse, _args: argparse.Namespace) -> None:
-    """Recompute rolling mean, category and risk score over all of gold."""
-    rescore_gold(warehouse)
+def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Upsert exported rows from Parquet into gold, and rescore the days that this affects."""
+    load = merge_exports(warehouse, warehouse.spark.read.parquet(args.exports))
+    if load.days:
+        rescore_gold(warehouse, since=min(load.days))
+
+
+def _rescore(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Recompute rolling mean, category and risk score from the whole history."""
+    rescore_gold(warehouse, args.since)
+
+
+def _compact(warehouse: Warehouse, _args: argparse.Namespace) -> None:
+    """Gather the small files of the ledger and the dimension tables."""
+    compact(warehouse)
 
 
 def _export_dashboard(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -185,7 +198,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_purge, warehouse).add_argument("requests")
     command(_archive, warehouse).add_argument("--keep-hours", type=int, default=DEFAULT_HISTORY_HOURS)
     command(_replay, warehouse)
-    command(_rescore, warehouse)
+    command(_merge, warehouse).add_argument("exports")
+    command(_rescore, warehouse).add_argument("--since", type=date.fromisoformat, help="first UTC day to rewrite")
+    command(_compact, warehouse)
     command(_export_dashboard, warehouse).add_argument("folder")
     command(_verify, warehouse)
 

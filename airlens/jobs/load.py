@@ -1,7 +1,7 @@
 """The load stage: merging rows into the gold table, and publishing a batch to its targets."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -24,9 +24,10 @@ class NoPublishTarget(ValueError):
 
 
 class GoldLoad(NamedTuple):
-    """One merge into gold: the ``keys`` it brought, its time, and the last id given out before it."""
+    """One merge into gold: the ``keys`` and ``days`` it touched, its time, and the last id given out before."""
 
     keys: DataFrame
+    days: Sequence[date]
     loaded_at: datetime
     last_id_before: int
 
@@ -77,6 +78,7 @@ def merge_exports(
     """Upsert exported rows into gold, writing whichever of ``measures`` they supply.
 
     Rows that gold cannot store go to the rejects ``exported_rows``. Of the others, the last exported wins.
+    Exports carry no scores, so follow with ``rescore_gold`` from the first of the load's days.
     """
     loaded_at = as_utc(loaded_at)
     conform.require_columns(exports, [*conform.REQUIRED_COLUMNS, *EXPORT_ORDER])
@@ -145,5 +147,5 @@ def describe_destinations(published: Published) -> DataFrame:
 
 def _upsert_gold(warehouse: Warehouse, rows: DataFrame, loaded_at: datetime, last_id_before: int) -> GoldLoad:
     stamped = rows.withColumns({"created_at": F.lit(loaded_at), "updated_at": F.lit(loaded_at)})
-    warehouse.gold.merge(stamped, lambda stored, incoming: upsert(stored, incoming, GOLD_KEY))
-    return GoldLoad(rows.select(*GOLD_KEY), loaded_at, last_id_before)
+    days = warehouse.gold.merge(stamped, lambda stored, incoming: upsert(stored, incoming, GOLD_KEY))
+    return GoldLoad(rows.select(*GOLD_KEY), days, loaded_at, last_id_before)

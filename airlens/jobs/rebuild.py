@@ -2,14 +2,17 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airlens.functions.scoring import RISK_WEIGHTS
 from airlens.operators.conform import to_gold_types
+from airlens.operators.dashboard import recent_rows
 from airlens.operators.runs import SUCCEEDED, with_state
 from airlens.operators.selection import keep_greatest
-from airlens.operators.transform import build_gold, name_responses, score
+from airlens.operators.transform import ROLLING_ROWS, build_gold, name_responses, score
 from airlens.schemas import GOLD_KEY, SCORED_ROWS
 from airlens.sources.warehouse import Warehouse
 
@@ -28,16 +31,24 @@ def replay_runs(warehouse: Warehouse) -> DataFrame:
     batches = build_gold(responses, per=["run_key"])
     warehouse.quarantine(batches.rejects, "payloads", "replay")
     table = warehouse.table(REPLAYED_GOLD)
-    table.recover()
     table.overwrite(keep_greatest(batches.rows, GOLD_KEY, ["started_at", "run_key"]))
     return table.read()
 
 
-def rescore_gold(warehouse: Warehouse, weights: Mapping[str, float] = RISK_WEIGHTS) -> None:
-    """Recompute the derived columns over the whole history.
+def rescore_gold(warehouse: Warehouse, since: date | None = None, weights: Mapping[str, float] = RISK_WEIGHTS) -> None:
+    """Recompute the derived columns from the whole history, for all rows or those from a UTC day on.
 
-    A run's rolling mean sees only that run's rows, so overlapping runs leave shortened means behind.
+    A run's rolling mean sees only that run's rows, so overlapping runs leave shortened means behind, and
+    merged exports bring no scores at all. Days before ``since`` are not rewritten; they only lend each
+    location's last readings to the means that follow.
     """
     gold = warehouse.gold
-    gold.recover()
-    gold.overwrite(to_gold_types(score(gold.read(), weights=weights)))
+    if since is None:
+        gold.overwrite(to_gold_types(score(gold.read(), weights=weights)))
+        return
+    is_due = F.col("ts") >= datetime.combine(since, time.min, UTC)
+    days = gold.days_of(gold.read().filter(is_due))
+    earlier = gold.read().filter(~is_due).select(*GOLD_KEY, "pm2_5")
+    lead_in = recent_rows(earlier, ROLLING_ROWS - 1).drop("position")
+    scored = score(gold.read(days).unionByName(lead_in, allowMissingColumns=True), weights=weights)
+    gold.overwrite(to_gold_types(scored.filter(is_due)), days)

@@ -1,4 +1,4 @@
-"""Taking rows out of the live tables: purges on request, and archiving of old payloads."""
+"""Keeping the live tables lean: purges on request, archiving of old payloads, and compaction."""
 
 from dataclasses import replace
 from datetime import timedelta
@@ -23,25 +23,26 @@ RAW_ARCHIVE = replace(
 
 
 def purge(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """Delete the requested cities, runs and responses with all that depends on them.
+    """Delete the requested cities, runs and responses with all that depends on them, archived or not.
 
     Gold rows outlive their response and are only unlinked from it. Returns one row per change:
     ``table_name``, ``id`` and the ``action``, ``deleted`` or ``unlinked``.
     """
     gold, cache, raw = warehouse.gold, warehouse.geocoding_cache, warehouse.raw_responses
-    for table in (gold, cache, raw, warehouse.runs, warehouse.cities):
-        table.recover()
+    archive = warehouse.table(RAW_ARCHIVE)
 
     def requested(column: str) -> DataFrame:
         return requests.selectExpr(f"{column} AS id").filter("id IS NOT NULL").distinct()
 
     cities = _changes(warehouse.cities, delete={"id": requested("city_id")})
     runs = _changes(warehouse.runs, delete={"id": requested("run_key")})
-    responses = _changes(raw, delete={"id": requested("raw_response_id"), "city_id": cities, "run_key": runs})
+    of_responses = {"id": requested("raw_response_id"), "city_id": cities, "run_key": runs}
+    responses = _changes(raw, delete=of_responses)
     # Dependent rows go first: if the job stops, the requests still name their parents when it is run again.
     steps = [
         (gold, _changes(gold, delete={"city_id": cities, "run_key": runs}, unlink={"raw_response_id": responses})),
         (cache, _changes(cache, delete={"city_id": cities})),
+        (archive, _changes(archive, delete=of_responses)),
         (raw, responses),
         (warehouse.runs, runs),
         (warehouse.cities, cities),
@@ -78,8 +79,6 @@ def archive_responses(warehouse: Warehouse, keep_for: timedelta = timedelta(hour
     (``archived`` or ``kept``), ``fetch_day`` and ``gold_rows``.
     """
     live, archive = warehouse.raw_responses, warehouse.table(RAW_ARCHIVE)
-    live.recover()
-    warehouse.gold.recover()
     responses = live.read()
     cutoff = responses.selectExpr(f"max(unix_micros(fetched_at)) - {keep_for // timedelta(microseconds=1)}").scalar()
     links = warehouse.gold.read().filter("raw_response_id IS NOT NULL")
@@ -95,3 +94,9 @@ def archive_responses(warehouse: Warehouse, keep_for: timedelta = timedelta(hour
     archive.append(moving.withColumn("payload_sha256", F.sha2("payload_json", 256)))
     live.overwrite(live.read(live_days).join(due, "id", "left_anti"), live_days)
     return decisions.select("id", "action", utc_day("fetched_at").alias("fetch_day"), "gold_rows")
+
+
+def compact(warehouse: Warehouse) -> None:
+    """Gather the small files that every run appends to the ledger and the dimension tables."""
+    for table in (warehouse.cities, warehouse.geocoding_cache, warehouse.runs, warehouse.run_events):
+        table.overwrite(table.read().hint("rebalance", table.spec.id_column))

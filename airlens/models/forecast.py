@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airlens.functions.numbers import MEASURE_LIMIT
 from airlens.functions.times import HOUR_MICROS
 from airlens.models.splits import with_age
-from airlens.operators.series import look_back_hours
+from airlens.operators.series import look_back_hours, total_between
 from airlens.session import checkpoint
 
 HORIZON_HOURS = 24
@@ -35,16 +35,11 @@ def forecast_cases(gold: DataFrame) -> DataFrame:
     horizon = HORIZON_HOURS * HOUR_MICROS
 
     def history(window):
-        def total(aggregate: Column, hours: int) -> Column:
-            # A difference of running totals costs the same for a week as for an hour; a sliding frame does not.
-            until = window.rangeBetween(Window.unboundedPreceding, -horizon)
-            before = window.rangeBetween(Window.unboundedPreceding, -horizon - hours * HOUR_MICROS)
-            return aggregate.over(until) - F.coalesce(aggregate.over(before), F.lit(0))
-
-        features = {
-            name: F.try_divide(total(F.sum("level"), hours), total(F.count("level"), hours))
-            for name, hours in FEATURE_HOURS.items()
-        }
+        def mean_level(hours: int) -> Column:
+            frame = (window, -horizon - hours * HOUR_MICROS, -horizon)
+            return F.try_divide(total_between(F.sum("level"), *frame), total_between(F.count("level"), *frame))
+
+        features = {name: mean_level(hours) for name, hours in FEATURE_HOURS.items()}
         return {"baseline": F.max("actual").over(window.rangeBetween(-horizon, -horizon)), **features}
 
     reach = HORIZON_HOURS + max(FEATURE_HOURS.values())

@@ -26,7 +26,7 @@ _SLACK = 1e-9
 
 
 class _Cut(NamedTuple):
-    """One round of cutting: per ``_tile``, the ``_edges`` between its ``fanout`` slabs along ``axis``."""
+    """One level of cutting: per ``_tile``, the ``_edges`` between its ``fanout`` slabs along ``axis``."""
 
     axis: str
     fanout: int
@@ -90,10 +90,10 @@ def _at_root(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
 
 def _pack(points: DataFrame, dimensions: int, tile_points: int) -> tuple[DataFrame, list[_Cut]]:
     wanted = max(points.count() / tile_points, 2)
-    rounds = min(dimensions, math.ceil(math.log(wanted, _USUAL_FANOUT)))
+    levels = min(dimensions, math.ceil(math.log(wanted, _USUAL_FANOUT)))
     points, cuts, tiles = points.withColumn("_reach", F.lit(0.0)), [], 1
-    for number in range(rounds):
-        fanout = max(2, round((wanted / tiles) ** (1 / (rounds - number))))
+    for number in range(levels):
+        fanout = max(2, round((wanted / tiles) ** (1 / (levels - number))))
         tiles *= fanout
         axis, shares = f"_axis{number}", [step / fanout for step in range(1, fanout)]
         edges = checkpoint(points.groupBy("_tile").agg(F.percentile_approx(axis, shares, 50 * fanout).alias("_edges")))

@@ -157,6 +157,16 @@ def look_back_hours(rows: DataFrame, keys: Sequence[str], hours: int, columns: W
     return framed.filter("_lent = 0").drop("_micros", "_lent", "_block")
 
 
+def total_between(aggregate: Column, window: WindowSpec, after: int, until: int) -> Column:
+    """A sum or count over the range frame from just ``after`` one offset ``until`` another.
+
+    Spark works a sliding frame out anew for every row. A difference of two running totals costs the same
+    however many rows the frame holds.
+    """
+    through, before = (window.rangeBetween(Window.unboundedPreceding, end) for end in (until, after))
+    return aggregate.over(through) - F.coalesce(aggregate.over(before), F.lit(0))
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Per key with a non-null ``value``, its median: the mean of the middle two for an even count.
 

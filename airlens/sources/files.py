@@ -30,10 +30,11 @@ class Location:
     def has(self, name: str) -> bool:
         return (self / name).exists()
 
-    def children(self) -> list["Location"]:
+    def names(self) -> list[str]:
+        """What the folder holds; nothing if it does not exist."""
         if not self.exists():
             return []
-        return [self / status.getPath().getName() for status in self._file_system.listStatus(self._path)]
+        return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)

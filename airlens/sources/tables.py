@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.functions.times import utc_day
@@ -41,8 +41,8 @@ class ParquetTable:
     """A folder of Parquet files with one writer at a time.
 
     Rows that replace stored ones are first written in full to a staging folder beside the table, and
-    only then copied over it. Whenever a job stops, either the old rows or the staged ones are complete,
-    and the next write finishes the copy.
+    only then copied over it. Whenever a job stops, either the old rows or the staged ones are complete;
+    readers take whichever are, and the next write finishes the copy.
 
     Until its first write the table holds the rows at ``initial_path``, which is never changed.
     ``ids_in_use`` lists, in a column ``id``, ids that must not be given out although the table lacks them.
@@ -68,14 +68,11 @@ class ParquetTable:
     def read(self, days: Days = None) -> DataFrame:
         """The stored rows. With ``days``, no other folder is even listed."""
         reader = self.spark.read.schema(self.spec.ddl)
-        if not self._folder.exists():
-            rows = reader.parquet(*filter(None, [self._initial_path]))
-            rows = rows if days is None else rows.filter(self._on(days))
-        elif days is None:
-            rows = reader.parquet(self.path)
+        if self._folder.exists():
+            rows = reader.parquet(*[folder.uri for folder in self._folders_holding(days)])
         else:
-            folders = [f"{DAY_FOLDER}={day}" for day in days]
-            rows = reader.parquet(*[f"{self.path}/{name}" for name in folders if self._folder.has(name)])
+            rows = reader.parquet(*filter(None, [self._initial_path]))
+            rows = rows if days is None else rows.filter(self._is_on(days))
         return rows.selectExpr(*self.spec.columns)
 
     def days_of(self, rows: DataFrame) -> Days:
@@ -85,7 +82,8 @@ class ParquetTable:
         return sorted(day for (day,) in rows.select(utc_day(self.spec.day_column)).distinct().collect())
 
     def append(self, rows: DataFrame) -> None:
-        self.recover()
+        """Add rows whose keys the table does not have yet."""
+        self._finish_stopped_write()
         rows = rows.selectExpr(*self.spec.columns)
         if self._folder.exists():
             self._writer(self._laid_out(rows)).mode("append").parquet(self.path)
@@ -94,7 +92,6 @@ class ParquetTable:
 
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Days:
         """Store ``combine(stored, incoming)``, touching only the days of ``incoming``; return those."""
-        self.recover()
         days = self.days_of(incoming)
         self.overwrite(combine(self.read(days), incoming), days)
         return days
@@ -103,12 +100,11 @@ class ParquetTable:
         """Make ``rows``, which may be derived from this table, all that is stored for ``days``."""
         if days is not None and not days:
             return
-        if self.recover():
-            raise RuntimeError(f"{self.path} was read while a stopped write was unfinished; run the job again")
+        self._finish_stopped_write()
         is_first_write = not self._folder.exists()
         rows = rows.selectExpr(*self.spec.columns)
         if is_first_write and days is not None and self._initial_path:
-            rows = rows.unionByName(self.read().filter(~self._on(days)))
+            rows = rows.unionByName(self.read().filter(~self._is_on(days)))
 
         staged = OwnFolder(self._staging)
         self._writer(self._laid_out(rows)).parquet(staged.uri)
@@ -116,19 +112,11 @@ class ParquetTable:
             staged.move_to(self._folder)
         else:
             note = staged / f"{_READY}.partial"
-            note.write_text(json.dumps(days, default=str))
+            note.write_text(json.dumps(None if days is None else _folder_names(days)))
             note.move_to(staged / _READY)
             self._apply(staged)
             staged.discard()
 
-    def recover(self) -> bool:
-        """Finish a write that was stopped while copying, and tell whether there was one."""
-        unfinished = [one for one in self._staging.children() if one.has(_READY) and not one.has(_APPLIED)]
-        for staged in unfinished:
-            self._apply(staged)
-            log.warning("Finished a stopped write to %s; %s is no longer needed", self.path, staged.uri)
-        return bool(unfinished)
-
     def with_new_ids(self, rows: DataFrame) -> DataFrame:
         """Checkpoint ``rows`` and give each an id that this table never gave out before. No shuffle."""
         numbered = checkpoint(rows.withColumn("_serial", F.monotonically_increasing_id()))
@@ -155,20 +143,46 @@ class ParquetTable:
         self._sequence.write_text(f"{last}\n")
         return last
 
+    def _folders_holding(self, days: Days) -> list[Location]:
+        staged = self._unfinished_write()
+        replaced = _replaced_folders(staged) if staged else []
+        if replaced is None:
+            home, replaced = staged, []
+        else:
+            home = self._folder
+        if days is not None:
+            names = _folder_names(days)
+        elif replaced:
+            names = sorted({*replaced, *(name for name in home.names() if name.startswith(DAY_FOLDER))})
+        else:
+            return [home]
+        folders = [(staged if name in replaced else home) / name for name in names]
+        return [folder for folder in folders if folder.exists()]
+
+    def _unfinished_write(self) -> Location | None:
+        """The staging folder that is complete but not yet copied. Each write finishes it, so there is one at most."""
+        folders = (self._staging / name for name in self._staging.names())
+        return next((staged for staged in folders if staged.has(_READY) and not staged.has(_APPLIED)), None)
+
+    def _finish_stopped_write(self) -> None:
+        if staged := self._unfinished_write():
+            self._apply(staged)
+            log.warning("Finished a stopped write to %s; %s can go once this job ends", self.path, staged.uri)
+
     def _apply(self, staged: Location) -> None:
-        days = json.loads((staged / _READY).read_text())
+        replaced = _replaced_folders(staged)
         rows = self.spark.read.schema(self.spec.ddl).parquet(staged.uri)
         if self.spec.day_column is not None:
             rows = rows.withColumn(DAY_FOLDER, utc_day(self.spec.day_column))
-        scope = "static" if days is None else "dynamic"
+        scope = "static" if replaced is None else "dynamic"
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
         # A dynamic overwrite passes over a day that has no rows left, so such a day is emptied by name.
-        for folder in (f"{DAY_FOLDER}={day}" for day in days or []):
+        for folder in replaced or []:
             if self._folder.has(folder) and not staged.has(folder):
                 self.read([]).write.mode("overwrite").parquet(f"{self.path}/{folder}")
         (staged / _APPLIED).write_text("")
 
-    def _on(self, days: Sequence[date]):
+    def _is_on(self, days: Sequence[date]) -> Column:
         return utc_day(self.spec.day_column).isin(list(days))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
@@ -181,3 +195,12 @@ class ParquetTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(DAY_FOLDER) if self.spec.day_column else rows.write
+
+
+def _folder_names(days: Sequence[date]) -> list[str]:
+    return [f"{DAY_FOLDER}={day}" for day in days]
+
+
+def _replaced_folders(staged: Location) -> list[str] | None:
+    """The day folders that staged rows stand for, or None if they stand for the whole table."""
+    return json.loads((staged / _READY).read_text())

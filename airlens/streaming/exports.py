@@ -90,7 +90,6 @@ def maintain_country_hours(warehouse: Warehouse, exports: DataFrame, every: str
 
     def update(batch: DataFrame, _load: str) -> None:
         days = absorb(hours, keyed_exports(batch).filter("country_code IS NOT NULL"), current_exports)
-        figures.recover()
         figures.overwrite(country_figures(hours.read(days)), days)
 
     return maintain(exports, figures, update, every)
@@ -115,7 +114,6 @@ def maintain_alerts(warehouse: Warehouse, exports: DataFrame, every: str | None
 
     def update(batch: DataFrame, _load: str) -> None:
         days = absorb(hours, keyed_exports(batch).filter(is_poor()), one_per_hour)
-        alerts.recover()
         alerts.overwrite(daily_alerts(hours.read(days)), days)
 
     return maintain(exports, alerts, update, every)

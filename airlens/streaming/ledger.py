@@ -37,7 +37,6 @@ def maintain_ledger(warehouse: Warehouse, events: DataFrame, every: str | None =
     def update(batch: DataFrame, _load: str) -> None:
         starts = warehouse.runs.read().groupBy("run_id").agg(F.min("started_at").alias("started_at"))
         days = absorb(seen, lookup(batch, starts, ["run_id"]), DataFrame.distinct)
-        ledger.recover()
         ledger.overwrite(fold_events(seen.read(days), "started_at"), days)
 
     return maintain(events, ledger, update, every)

@@ -115,7 +115,6 @@ def maintain_api_health(warehouse: Warehouse, answers: DataFrame, every: str | N
         # A window can begin before midnight and hold calls from after it.
         changed = sorted({*touched, *(day - one_day for day in touched)})
         windows = call_windows(calls.read(sorted({*changed, *(day + one_day for day in changed)})))
-        health.recover()
         health.overwrite(windows.filter(utc_day("window_start").isin(changed)), changed)
 
     return maintain(answers, health, update, every)

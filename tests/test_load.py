@@ -6,9 +6,10 @@ from decimal import Decimal
 import pytest
 
 from airlens.jobs.load import describe_destinations, merge_exports, publish
+from airlens.jobs.rebuild import rescore_gold
 from airlens.jobs.settings import Targets
 from airlens.operators.conform import to_gold_types, with_problem
-from airlens.schemas import BATCH_COLUMNS, BATCH_ROWS, GOLD, SCORED_ROWS
+from airlens.schemas import BATCH_COLUMNS, BATCH_ROWS, DERIVED_COLUMNS, GOLD, SCORED_ROWS
 from airlens.sources.database import Database
 from airlens.sources.exports import object_path
 from tests.support import hour, table, values
@@ -74,6 +75,17 @@ def test_supplied_columns_overwrite_even_with_null_and_others_stay(spark, wareho
     assert values(warehouse.gold.read(), *GOLD.columns) == once
 
 
+def test_rescoring_from_a_day_on_equals_rescoring_everything(spark, warehouse):
+    merge_exports(warehouse, exports(spark, *[{"ts": hour(4 * n), "pm2_5": n * n % 17} for n in range(40)]))
+    rescore_gold(warehouse)
+    load = merge_exports(warehouse, exports(spark, {"ts": hour(124), "pm2_5": 500, "aqi": 5}))
+    rescore_gold(warehouse, since=min(load.days))
+    in_part = values(warehouse.gold.read(), "ts", *DERIVED_COLUMNS)
+    rescore_gold(warehouse)
+    assert in_part == values(warehouse.gold.read(), "ts", *DERIVED_COLUMNS)
+    assert in_part[31][2:] == ("Very Poor", 450)
+
+
 def test_a_batch_without_lineage_is_refused_even_if_empty(spark, warehouse):
     with pytest.raises(ValueError, match="run_key, raw_response_id"):
         merge_exports(warehouse, exports(spark).drop("run_key", "raw_response_id"))

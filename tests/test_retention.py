@@ -4,7 +4,7 @@ import hashlib
 
 import pytest
 
-from airlens.jobs.retention import RAW_ARCHIVE, archive_responses, purge
+from airlens.jobs.retention import RAW_ARCHIVE, archive_responses, compact, purge
 from airlens.schemas import CITIES, ETL_RUNS, GEOCODING_CACHE, GOLD, PURGE_REQUESTS, RAW_RESPONSES
 from tests.support import Stopped, hour, stopping, table, values
 
@@ -75,3 +75,17 @@ def test_a_stop_between_archive_and_live_table_loses_and_doubles_nothing(filled)
     assert values(filled.raw_responses.read(), "id") == [1, 3, 4]
     checksum = hashlib.sha256('{"é":1}'.encode()).hexdigest()
     assert values(filled.table(RAW_ARCHIVE).read([hour(1).date()]), "id", "payload_sha256") == [(2, checksum)]
+
+
+def test_a_purge_reaches_the_archive(filled, requests):
+    archive_responses(filled)
+    assert ("raw_archive", 2) in values(purge(filled, requests), "table_name", "id")
+    assert filled.table(RAW_ARCHIVE).read().isEmpty()
+
+
+def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
+    for number in range(3):
+        warehouse.runs.append(table(spark, ETL_RUNS, [{"id": number}]))
+    compact(warehouse)
+    assert values(warehouse.runs.read(), "id") == [0, 1, 2]
+    assert len(warehouse.runs.read().inputFiles()) == 1

@@ -60,13 +60,15 @@ def test_a_write_that_fails_while_computing_changes_nothing(stored):
     assert values(stored.read(), "note") == ["a", "b", "c", "x"]
 
 
-def test_a_write_that_stops_while_copying_is_finished_by_the_next(stored):
+@pytest.mark.parametrize("days", [None, [hour(0).date()]])
+def test_a_write_that_stops_while_copying_loses_nothing(stored, days):
     with stopping(ParquetTable, "_apply"), pytest.raises(Stopped):
-        merge(stored, {1: "B"})
+        stored.overwrite(upsert(stored.read(days), notes(stored.spark, {1: "B"}), NOTES.key), days)
     # The worst moment to stop: the old files of the day are gone, and the new ones have not arrived.
     stored.read([]).write.mode("overwrite").parquet(f"{stored.path}/utc_day=2025-03-01")
 
     reopened = ParquetTable(stored.spark, NOTES, stored.path)
+    assert values(reopened.read(), "note") == ["B", "a", "c"]
     merge(reopened, {2: "x"})
     merge(reopened, {24: "C"})
     assert [note for _, note in values(reopened.read(), "ts", "note")] == ["a", "B", "x", "C"]
