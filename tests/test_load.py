@@ -115,6 +115,14 @@ def test_tables_are_upserted_while_exports_hold_the_last_batch(spark, warehouse,
     assert values(warehouse.rejects("scored_rows"), "ts", "pm2_5", "problem") == [(hour(4), 1e12, "pm2_5")]
 
 
+def test_rows_that_a_retried_task_loaded_twice_are_stored_once(spark, tmp_path):
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    batch = scored(spark, {0: 1, 1: 2})
+    for _ in range(2):
+        database.upsert(batch.union(batch), "gold", GOLD.key)
+        assert values(database.read(spark, "gold", split_by="ts"), "ts", "pm2_5") == [(hour(0), 1), (hour(1), 2)]
+
+
 def test_the_table_can_be_switched_off(spark, warehouse, tmp_path):
     published = publish(warehouse, scored(spark, {0: 1}), Targets(table=False, parquet_dir=str(tmp_path)), "test")
     assert [destination.target for destination in published.destinations] == ["parquet"]
