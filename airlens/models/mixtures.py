@@ -14,8 +14,9 @@ from airlens.operators.selection import first_rows
 from airlens.schemas import GOLD_KEY, POLLUTANTS
 from airlens.session import checkpoint
 
-# Variances this far below the largest one, or below 1, are rounding noise.
-_RELATIVE_NOISE, _ABSOLUTE_NOISE = 1e-12, 1e-24
+_PAIRS = list(combinations_with_replacement(POLLUTANTS, 2))
+# Logarithms of concentrations are numbers around 1, so a variance below this is rounding noise.
+_NOISE = 1e-12
 
 
 def log_readings(gold: DataFrame) -> DataFrame:
@@ -30,8 +31,7 @@ def principal_components(gold: DataFrame, count: int = 3) -> DataFrame:
     # Measured from one of the readings, sums of products lose no digits, and are 0 for a constant pollutant.
     origin = readings.first() or dict.fromkeys(POLLUTANTS, 0.0)
     offsets = readings.selectExpr(*[f"{name} - {origin[name]!r}D AS {name}" for name in POLLUTANTS])
-    means, products = _moments(offsets)
-    covariance = products - np.outer(means, means)
+    covariance = _pooled_covariance(_scatter(offsets))
     loadings = []
     if (np.diag(covariance) > 0).all():
         spread = np.sqrt(np.diag(covariance))
@@ -50,12 +50,12 @@ def unusual_readings(gold: DataFrame, count: int = 100) -> DataFrame:
     All locations share one covariance matrix. If it is singular, there are no rows.
     """
     readings = log_readings(gold)
-    means = checkpoint(readings.groupBy("geo_id").agg(*[F.expr(f"avg({name}) AS mean_{name}") for name in POLLUTANTS]))
-    residuals = lookup(readings, means, ["geo_id"]).selectExpr(
-        *GOLD_KEY, *[f"{name} - mean_{name} AS {name}" for name in POLLUTANTS]
+    locations = checkpoint(_scatter(readings, "geo_id"))
+    residuals = lookup(readings, locations.select("geo_id", "mean"), ["geo_id"]).selectExpr(
+        *GOLD_KEY, *[f"{name} - mean.{name} AS {name}" for name in POLLUTANTS]
     )
-    variances, vectors = np.linalg.eigh(_moments(residuals)[1])
-    if variances[0] <= max(variances[-1] * _RELATIVE_NOISE, _ABSOLUTE_NOISE):
+    variances, vectors = np.linalg.eigh(_pooled_covariance(locations))
+    if variances[0] <= _NOISE:
         scored = residuals.selectExpr(*GOLD_KEY, "0D AS score").limit(0)
     else:
         whitening = (vectors / np.sqrt(variances)).T.tolist()
@@ -64,11 +64,16 @@ def unusual_readings(gold: DataFrame, count: int = 100) -> DataFrame:
     return first_rows(scored, [F.desc("score"), *GOLD_KEY], count)
 
 
-def _moments(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean of the pollutant vectors and their mean outer product; zeros if there are no rows."""
-    terms = [*POLLUTANTS, *(f"{a} * {b}" for a, b in combinations_with_replacement(POLLUTANTS, 2))]
-    count, *sums = rows.selectExpr("count(*)", *[f"coalesce(sum({term}), 0D)" for term in terms]).first()
-    means, upper_triangle = np.split(np.array(sums) / max(count, 1), [len(POLLUTANTS)])
-    products = np.zeros((len(POLLUTANTS), len(POLLUTANTS)))
-    products[np.triu_indices_from(products)] = upper_triangle
-    return means, products + np.triu(products, 1).T
+def _scatter(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per group its size ``n``, its ``mean`` and the summed products of deviations from that mean."""
+    mean = f"struct({', '.join(f'sum({name}) / count(*) AS {name}' for name in POLLUTANTS)}) AS mean"
+    products = [f"sum({a} * {b}) - sum({a}) * sum({b}) / count(*) AS {a}_with_{b}" for a, b in _PAIRS]
+    return rows.groupBy(*keys).agg(*map(F.expr, ["count(*) AS n", mean, *products]))
+
+
+def _pooled_covariance(groups: DataFrame) -> np.ndarray:
+    """The covariance within the groups of :func:`_scatter`; zeros if there are no rows."""
+    upper_triangle = groups.selectExpr(*[f"coalesce(sum({a}_with_{b}) / sum(n), 0D)" for a, b in _PAIRS]).first()
+    matrix = np.zeros((len(POLLUTANTS), len(POLLUTANTS)))
+    matrix[np.triu_indices_from(matrix)] = upper_triangle
+    return matrix + np.triu(matrix, 1).T

@@ -10,6 +10,8 @@ MEASURES = ("aqi", *POLLUTANTS)
 
 COORDINATE_TYPE = "decimal(9,6)"
 MEASURE_TYPE = "decimal(12,4)"
+# Wide enough for the score of any row that can be stored.
+SCORE_TYPE = "decimal(16,4)"
 
 CITY_KEY = ("city", "country_code", "state")
 GOLD_KEY = ("geo_id", "ts")
@@ -147,17 +149,15 @@ def _hourly_columns(coordinate_type: str, pollutant_type: str) -> dict[str, str]
     }
 
 
-def _derived_columns(number_type: str) -> dict[str, str]:
-    return {"pm2_5_24h_avg": number_type, "aqi_category": "string", "risk_score": number_type}
-
-
 # The curated ("gold") table: one scored row per location and hour.
 GOLD = TableSpec(
     "observations",
     {
         "id": "bigint",
         **_hourly_columns(COORDINATE_TYPE, MEASURE_TYPE),
-        **_derived_columns(MEASURE_TYPE),
+        "pm2_5_24h_avg": MEASURE_TYPE,
+        "aqi_category": "string",
+        "risk_score": SCORE_TYPE,
         "created_at": "timestamp",
         "updated_at": "timestamp",
     },
@@ -173,7 +173,12 @@ OBSERVATIONS = replace(
 # Scored rows as the transform computes them: unrounded, without identity or audit times.
 SCORED_ROWS = TableSpec(
     "scored_rows",
-    {**_hourly_columns(COORDINATE_TYPE, "double"), **_derived_columns("double")},
+    {
+        **_hourly_columns(COORDINATE_TYPE, "double"),
+        "pm2_5_24h_avg": "double",
+        "aqi_category": "string",
+        "risk_score": "double",
+    },
     key=GOLD_KEY,
     day_column="ts",
 )

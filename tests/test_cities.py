@@ -65,7 +65,7 @@ def test_a_file_that_several_tasks_read_has_one_header(spark, tmp_path):
 def test_a_long_file_is_landed_in_parts_that_repeat_the_header(spark, tmp_path):
     texts = ["country_code,city", *(f'XX,"c, {number}"' for number in range(25))]
     rows = [{"line_no": number, "line_text": text} for number, text in enumerate(texts, start=1)]
-    lines = table(spark, CITY_CSV_LINES, rows, file_name="a b/c.csv")
+    lines = table(spark, CITY_CSV_LINES, rows, file_name="ä b/" * 100)
     landed = read_city_lines(spark, land_city_lines(lines, str(tmp_path / "landed"), lines_per_file=10))
     assert landed.select("file_name").distinct().count() == 3
     assert values(cities.read_records(landed), *CITY_KEY) == values(cities.read_records(lines), *CITY_KEY)

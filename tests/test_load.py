@@ -86,6 +86,12 @@ def test_rescoring_from_a_day_on_equals_rescoring_everything(spark, warehouse):
     assert in_part[31][2:] == ("Very Poor", 450)
 
 
+def test_the_largest_storable_row_still_has_a_score(spark, warehouse):
+    merge_exports(warehouse, exports(spark, {"aqi": 2**31 - 1, "pm2_5": 99_999_990, "pm10": 99_999_990}))
+    rescore_gold(warehouse)
+    assert values(warehouse.gold.read(), "risk_score") == [10 * (2**31 - 1) + 109_999_989]
+
+
 def test_a_batch_without_lineage_is_refused_even_if_empty(spark, warehouse):
     with pytest.raises(ValueError, match="run_key, raw_response_id"):
         merge_exports(warehouse, exports(spark).drop("run_key", "raw_response_id"))
