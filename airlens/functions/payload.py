@@ -20,7 +20,7 @@ def item_schema(pollutants: Sequence[str], leaf: str = "double") -> str:
 
 
 def parse_whole(payload: str, body_schema: str) -> Column:
-    """Parse a body into ``struct<body, ...>``, for :func:`parsed_whole` to judge.
+    """Parse a body into ``struct<body, ...>``, for :func:`parsed_whole` to check.
 
     Spark stops reading at the end of the first JSON value and would accept anything after it. The body
     is therefore put into an envelope, whose last field is only reached if nothing stands in between.

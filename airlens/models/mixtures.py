@@ -61,7 +61,8 @@ def unusual_readings(gold: DataFrame, count: int = 100) -> DataFrame:
         whitening = (vectors / np.sqrt(variances)).T.tolist()
         axes = [" + ".join(f"{weight!r}D * {name}" for weight, name in zip(axis, POLLUTANTS)) for axis in whitening]
         scored = residuals.selectExpr(*GOLD_KEY, " + ".join(f"({axis}) * ({axis})" for axis in axes) + " AS score")
-    return first_rows(scored, [F.desc("score"), *GOLD_KEY], count)
+    # The two readings of a location that has only two are a true tie, whatever their last digits say.
+    return first_rows(scored, [F.expr("rint(score * 1e8D)").desc(), *GOLD_KEY], count)
 
 
 def _scatter(rows: DataFrame, *keys: str) -> DataFrame:

@@ -21,8 +21,8 @@ from airlens.session import checkpoint, shuffle_partitions
 TILE_POINTS = 48
 _USUAL_FANOUT = 4
 _BROADCAST_TILES = 200_000
-# Keeps rounding in the rotation from hiding a tile that lies exactly at the bound.
-_SLACK = 1e-9
+# Distances this close are equal but for rounding, which must neither break a tie nor hide a tile.
+_RESOLUTION = 1e-9
 
 
 class _Cut(NamedTuple):
@@ -61,12 +61,12 @@ def nearest_neighbours(
             routed = _descend(routed, cut)
         pairs = routed.join(tiled, "_tile").withColumn("distance", F.expr(distance))
         close = pairs.filter("owner <> _point_owner AND distance <= _bound").select("query_id", *carried, "distance")
-        return first_per_key(close, ["query_id"], ["distance", "point_id"], k)
+        return first_per_key(close, ["query_id"], [F.expr(f"rint(distance / {_RESOLUTION}D)"), "point_id"], k)
 
     at_home = search(queries.withColumn("_bound", F.lit(max_distance)), "0D")
-    bounds = at_home.filter(f"position = {k}").selectExpr("query_id", "distance AS _bound")
-    bounded = queries.join(bounds, "query_id", "left").withColumn("_bound", F.coalesce("_bound", F.lit(max_distance)))
-    return search(bounded, f"_bound * {1 + _SLACK}D + {_SLACK}D")
+    bounds = at_home.filter(f"position = {k}").selectExpr("query_id", f"distance + {_RESOLUTION}D AS _bound")
+    bounded = queries.join(bounds, "query_id", "left").withColumn("_bound", F.least("_bound", F.lit(max_distance)))
+    return search(bounded, f"_bound * {1 + _RESOLUTION}D + {_RESOLUTION}D")
 
 
 def _without_hopeless_twins(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:

@@ -64,15 +64,15 @@ def _links(spots: DataFrame, radius: float, side: float, within: Sequence[str],
 
     pairs, found = _adjacent(_boxes(spots, within, probes), within), []
     while True:
-        judged = pairs.filter(may_touch).selectExpr(
+        probed = pairs.filter(may_touch).selectExpr(
             *within,
             *[f"{end}.{field}" for end in "ab" for field in (f"node AS {end}", f"_cube AS {end}_cube")],
             f"{touch} AS linked",
             f"greatest(a.spots, b.spots) > {probes} AS has_unprobed",
         )
-        judged = checkpoint(judged)
-        found.append(judged.filter("linked").select(*nodes).distinct())
-        undecided = judged.filter("has_unprobed AND NOT linked").join(found[-1], nodes, "left_anti")
+        probed = checkpoint(probed)
+        found.append(probed.filter("linked").select(*nodes).distinct())
+        undecided = probed.filter("has_unprobed AND NOT linked").join(found[-1], nodes, "left_anti")
         if undecided.isEmpty():
             return union_all(found)
 

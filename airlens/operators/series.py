@@ -9,6 +9,7 @@ know about the slices before it.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -71,12 +72,11 @@ class Series:
         return replace(self, rows=padded.withColumns(columns(self._within_piece)).filter("_own").drop("_own"))
 
     def running_total(self, name: str, amount: Column) -> "Series":
-        """Add the sum of ``amount``, which is never null, over this and all preceding rows."""
+        """Add the sum of ``amount``, a whole number that is never null, over this and all preceding rows."""
         rows = self.rows.withColumn(name, F.sum(amount).over(_so_far(self._within_piece)))
         if self.is_sliced:
             totals = _sliced_only(self.rows).groupBy(*self._piece).agg(F.sum(amount).alias("_total"))
-            totals = totals.withColumn("_reached", F.sum("_total").over(_so_far(self._across_pieces)))
-            rows = self._with_carry(rows, totals).withColumn(name, F.expr(f"{name} + coalesce(_carry, 0)"))
+            rows = self._with_earlier_total(rows, totals).withColumn(name, F.expr(f"{name} + coalesce(_carry, 0)"))
         return replace(self, rows=rows.drop("_carry"))
 
     def numbered(self, name: str) -> "Series":
@@ -111,6 +111,16 @@ class Series:
         """For summaries with one row per piece, of which a key has at most one per slice."""
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
+    def _with_earlier_total(self, rows: DataFrame, totals: DataFrame) -> DataFrame:
+        """Give each row, as ``_carry``, the sum of the ``_total`` of its key's earlier pieces."""
+        if self.keys:
+            reached = F.sum("_total").over(_so_far(self._across_pieces))
+            return self._with_carry(rows, totals.withColumn("_reached", reached))
+        # Without a key this is one number per slice, which is cheaper to inline than to join.
+        per_slice = dict(totals.collect())
+        offsets = accumulate((per_slice.get(number, 0) for number in range(max(per_slice, default=0))), initial=0)
+        return rows.withColumn("_carry", F.expr(f"array({', '.join(map(str, offsets))})[{_SLICE}]"))
+
     def _with_carry(self, rows: DataFrame, pieces: DataFrame) -> DataFrame:
         """Give each row, as ``_carry``, the value that its key had ``_reached`` one piece earlier."""
         carries = pieces.select(*self._piece, F.lag("_reached").over(self._across_pieces).alias("_carry"))

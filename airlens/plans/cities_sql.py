@@ -76,14 +76,14 @@ SEEDED_CITIES_WITHOUT_IDS = f"""
 
 SEED_COUNTS = f"""
     WITH listed AS (SELECT DISTINCT file_name, city, country_code, state FROM {VALID_RECORDS}),
-    judged AS (
+    compared AS (
         SELECT file_name,
                EXISTS (FROM cities c WHERE {same_city("c", "l")})
                OR EXISTS (FROM listed e WHERE {same_city("e", "l")} AND e.file_name < l.file_name) AS is_stored
         FROM listed l)
     SELECT file_name, refused,
-           (SELECT count(*) FROM judged j WHERE j.file_name = h.file_name AND NOT is_stored) AS inserted,
-           (SELECT count(*) FROM judged j WHERE j.file_name = h.file_name AND is_stored) AS skipped_existing,
+           (SELECT count(*) FROM compared j WHERE j.file_name = h.file_name AND NOT is_stored) AS inserted,
+           (SELECT count(*) FROM compared j WHERE j.file_name = h.file_name AND is_stored) AS skipped_existing,
            (SELECT count(*) FROM {RECORDS} r
             WHERE r.file_name = h.file_name AND NOT r.refused AND (city IS NULL OR country_code IS NULL))
            AS skipped_invalid

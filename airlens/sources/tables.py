@@ -68,8 +68,9 @@ class ParquetTable:
     def read(self, days: Days = None) -> DataFrame:
         """The stored rows. With ``days``, no other folder is even listed."""
         reader = self.spark.read.schema(self.spec.ddl)
-        if self._folder.exists():
-            rows = reader.parquet(*[folder.uri for folder in self._folders_holding(days)])
+        staged = self._unfinished_write()
+        if staged or self._folder.exists():
+            rows = reader.parquet(*[folder.uri for folder in self._folders_holding(days, staged)])
         else:
             rows = reader.parquet(*filter(None, [self._initial_path]))
             rows = rows if days is None else rows.filter(self._is_on(days))
@@ -143,8 +144,7 @@ class ParquetTable:
         self._sequence.write_text(f"{last}\n")
         return last
 
-    def _folders_holding(self, days: Days) -> list[Location]:
-        staged = self._unfinished_write()
+    def _folders_holding(self, days: Days, staged: Location | None) -> list[Location]:
         replaced = _replaced_folders(staged) if staged else []
         if replaced is None:
             home, replaced = staged, []
@@ -180,7 +180,7 @@ class ParquetTable:
         for folder in replaced or []:
             if self._folder.has(folder) and not staged.has(folder):
                 self.read([]).write.mode("overwrite").parquet(f"{self.path}/{folder}")
-        (staged / _APPLIED).write_text("")
+        (staged / _READY).move_to(staged / _APPLIED)
 
     def _is_on(self, days: Sequence[date]) -> Column:
         return utc_day(self.spec.day_column).isin(list(days))

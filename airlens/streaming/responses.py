@@ -76,10 +76,10 @@ def maintain_responses(warehouse: Warehouse, answers: DataFrame, every: str | No
         bounds = {"request_start_utc": from_epoch("start_epoch"), "request_end_utc": from_epoch("end_epoch")}
         timed = at_stored_coordinates(batch).withColumns(bounds)
         is_good = is_good_answer() & F.expr("coalesce(request_start_utc <= request_end_utc, false)")
-        judged = checkpoint(timed.withColumn("is_good", is_good))
-        good = judged.filter("is_good")
+        checked = checkpoint(timed.withColumn("is_good", is_good))
+        good = checked.filter("is_good")
         unwanted = lookup(good, cities.select(*place).distinct(), place, "left_anti")
-        rejects = judged.filter("NOT is_good").unionByName(unwanted)
+        rejects = checked.filter("NOT is_good").unionByName(unwanted)
         rejects = rejects.selectExpr("response_id", "fetched_at", "if(is_good, 'no_city', 'not_good') AS reason")
         warehouse.quarantine(rejects.distinct(), "answers", load)
 

@@ -88,6 +88,19 @@ def test_distances_cross_longitude_180_and_the_pole(spark):
     assert (far["neighbours"], far["nearest_km"], far["pm2_5_estimate"]) == (0, None, None)
 
 
+def test_neighbours_equally_far_on_either_side_are_a_tie(spark):
+    cities = [{"id": number, "city_id": number, "lat": 5 * number + 0.123, "lon": 17 * number} for number in range(10)]
+    sides = {"a": 0.25, "b": -0.25}
+    rows = [
+        {"geo_id": f"{side}{city['id']}", "lat": city["lat"], "lon": city["lon"] + offset}
+        for city in cities
+        for side, offset in sides.items()
+    ]
+    gold = observations(spark, rows, city_id=99, ts=hour(0), pm2_5=1)
+    estimates = estimate_from_neighbours(table(spark, GEOCODING_CACHE, cities), gold, count=1)
+    assert values(estimates, "nearest_geo_id") == [f"a{number}" for number in range(10)]
+
+
 def test_identity_groups_follow_chains_of_shared_cities(spark):
     pairs = [(1, "c"), (1, "b"), (2, "c"), (2, "d"), (3, "d"), (3, "a"), (3, "a"), (4, "z"), (5, "z")]
     groups = identity_groups(spark.createDataFrame(pairs, "city_id long, geo_id string"))

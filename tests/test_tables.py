@@ -1,5 +1,6 @@
 """Parquet tables: partial rewrites, stopped writes and ids."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -74,6 +75,16 @@ def test_a_write_that_stops_while_copying_loses_nothing(stored, days):
     assert [note for _, note in values(reopened.read(), "ts", "note")] == ["a", "B", "x", "C"]
 
 
+def test_a_stop_while_the_table_folder_is_gone_loses_nothing(stored, tmp_path):
+    with stopping(ParquetTable, "_apply"), pytest.raises(Stopped):
+        stored.overwrite(stored.read())
+    # A whole-table overwrite begins by removing the folder: all that is left is what was staged.
+    shutil.copytree(f"{stored.path}.staging", tmp_path / "bare.staging")
+    reopened = ParquetTable(stored.spark, NOTES, str(tmp_path / "bare"))
+    merge(reopened, {2: "x"})
+    assert values(reopened.read(), "note") == ["a", "b", "c", "x"]
+
+
 def test_initial_rows_are_carried_over_and_left_alone(spark, tmp_path):
     notes(spark, {0: "a", 24: "c"}).write.parquet(str(tmp_path / "initial"))
     before = files(tmp_path / "initial")
