@@ -12,12 +12,12 @@ from airlens import schemas
 from airlens.functions.times import DEFAULT_HISTORY_HOURS, RunWindow
 from airlens.jobs.cities import seed_cities
 from airlens.jobs.etl import DEFAULT_SOURCE, run_etl
-from airlens.jobs.extract import refresh_cache, write_request_plan
+from airlens.jobs.extract import refresh_cache, write_geocoder_queries, write_request_plan
 from airlens.jobs.ledger import register_requests
-from airlens.jobs.load import merge_exports
+from airlens.jobs.load import merge_and_rescore
 from airlens.jobs.rebuild import replay_runs, rescore_gold
 from airlens.jobs.retention import archive_responses, compact, purge
-from airlens.jobs.serving import export_dashboard
+from airlens.jobs.serving import export_dashboard, register_views
 from airlens.jobs.settings import CITY_SOURCES, CitySource, RunSettings, Targets
 from airlens.operators.quality import verify_cutover
 from airlens.plans.catalog import all_queries
@@ -59,7 +59,8 @@ def _seed(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _plan(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Write the history calls that a window still needs."""
+    """Write the geocoder queries and history calls that a window still needs."""
+    write_geocoder_queries(warehouse)
     write_request_plan(warehouse, RunWindow.ending(args.end, args.history_hours)).groupBy("pending").count().show()
 
 
@@ -110,9 +111,7 @@ def _replay(warehouse: Warehouse, _args: argparse.Namespace) -> None:
 
 def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Upsert exported rows from Parquet into gold, and rescore the days that this affects."""
-    load = merge_exports(warehouse, warehouse.spark.read.parquet(args.exports))
-    if load.days:
-        rescore_gold(warehouse, since=min(load.days))
+    merge_and_rescore(warehouse, warehouse.spark.read.parquet(args.exports))
 
 
 def _rescore(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -139,6 +138,12 @@ def _verify(warehouse: Warehouse, _args: argparse.Namespace) -> int:
     return 0 if all(check.passed for check in checks) else 1
 
 
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the warehouse's tables and the view run_ledger."""
+    register_views(warehouse)
+    warehouse.spark.sql(args.statement).show(args.rows, truncate=False)
+
+
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
     spec, start = STREAMS[args.name]
@@ -204,6 +209,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_export_dashboard, warehouse).add_argument("folder")
     command(_verify, warehouse)
 
+    sql = command(_sql, warehouse)
+    sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
     stream = command(_stream, warehouse)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("folder")

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.times import as_utc, run_id_at
+from airlens.jobs.rebuild import rescore_gold
 from airlens.jobs.settings import Targets
 from airlens.operators import conform
 from airlens.operators.merge import upsert
-from airlens.operators.selection import union_all
+from airlens.operators.quality import check_key
+from airlens.operators.selection import keep_greatest, union_all
 from airlens.schemas import BATCH_COLUMNS, EXPORT_ORDER, GOLD_KEY, MEASURES
 from airlens.session import checkpoint
 from airlens.sources.exports import export_parquet, object_path
@@ -65,7 +67,7 @@ def conform_exports(warehouse: Warehouse, exports: DataFrame, load: str) -> Data
     """
     checked = conform.with_problem(exports).distinct()
     accepted, refused = conform.to_gold_types(conform.accepted_rows(checked)), checkpoint(conform.refused_rows(checked))
-    folder = warehouse.folder(f"conformed_rows/load={load}")
+    folder = warehouse.load_folder("conformed_rows", load)
     export_parquet(accepted, folder)
     warehouse.quarantine(refused, "exported_rows", load)
     written = warehouse.spark.read.schema(accepted.schema).parquet(folder)
@@ -78,15 +80,24 @@ def merge_exports(
     """Upsert exported rows into gold, writing whichever of ``measures`` they supply.
 
     Rows that gold cannot store go to the rejects ``exported_rows``. Of the others, the last exported wins.
-    Exports carry no scores, so follow with ``rescore_gold`` from the first of the load's days.
     """
     loaded_at = as_utc(loaded_at)
     conform.require_columns(exports, [*conform.REQUIRED_COLUMNS, *EXPORT_ORDER])
     checked = conform.with_problem(exports.drop(*[name for name in MEASURES if name not in measures]))
-    warehouse.quarantine(conform.refused_rows(checked), "exported_rows", run_id_at(loaded_at))
+    # Refused rows compete with no other, so that one pass over the exports yields them and the winners.
+    contenders = checked.withColumn("_refused", F.expr("if(problem IS NULL, NULL, row_id)"))
     last_id_before = warehouse.gold.last_id()
-    winners = conform.to_gold_types(conform.current_exports(conform.accepted_rows(checked)))
-    return _upsert_gold(warehouse, warehouse.gold.with_new_ids(winners.drop(*EXPORT_ORDER)), loaded_at, last_id_before)
+    picked = warehouse.gold.with_new_ids(keep_greatest(contenders, [*GOLD_KEY, "_refused"], EXPORT_ORDER))
+    warehouse.quarantine(conform.refused_rows(picked).select(*checked.columns), "exported_rows", run_id_at(loaded_at))
+    return _upsert_gold(warehouse, conform.to_gold_types(conform.accepted_rows(picked)), loaded_at, last_id_before)
+
+
+def merge_and_rescore(warehouse: Warehouse, exports: DataFrame) -> GoldLoad:
+    """Merge exported rows, which carry no scores, and bring the scores of the days this affects up to date."""
+    load = merge_exports(warehouse, exports)
+    if load.days:
+        rescore_gold(warehouse, since=min(load.days))
+    return load
 
 
 def publish(
@@ -110,6 +121,9 @@ def publish(
     warehouse.quarantine(conform.refused_rows(checked).drop("id"), "scored_rows", load)
     storable = conform.to_gold_types(conform.accepted_rows(checked))
     rows = storable.drop("id")
+    size = check_key(rows, GOLD_KEY).first()
+    if size.duplicate_keys:
+        raise ValueError(f"The batch has {size.duplicate_keys} location-hours more than once")
 
     if targets.table:
         gold_load = _upsert_gold(warehouse, storable, as_utc(loaded_at), last_id_before)
@@ -126,7 +140,7 @@ def publish(
     if targets.database:
         targets.database.upsert(rows, name, GOLD_KEY)
         destinations.append(Destination("database", name, partial(targets.database.read, spark, name, "ts")))
-    return Published(rows.count(), destinations, gold_load)
+    return Published(size.row_count, destinations, gold_load)
 
 
 def describe_destinations(published: Published) -> DataFrame:

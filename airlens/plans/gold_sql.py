@@ -17,6 +17,8 @@ from airlens.plans.common_sql import (
     each_pollutant,
     gold_rows,
     half_up,
+    scored,
+    utc_day,
 )
 from airlens.schemas import POLLUTANTS
 
@@ -80,6 +82,11 @@ GOLD_PARTIAL_UPSERT = f"""
     SELECT geo_id, ts, run_key, aqi, {each_pollutant("{p}::DOUBLE")}, 'kept'
     FROM observations ANTI JOIN batch USING (geo_id, ts)"""
 
+GOLD_MERGE_RESCORE = f"""
+    SELECT geo_id, ts, aqi, pm2_5, pm2_5_24h_avg, aqi_category, risk_score
+    FROM ({scored(f"({UPSERTED_GOLD_WITHOUT_NEW_IDS})")})
+    QUALIFY bool_or(action <> 'kept') OVER (PARTITION BY {utc_day("ts")})"""
+
 PUBLISH_OUTPUTS = f"""
     WITH batch AS (SELECT geo_id, ts, pm2_5 FROM {BUILT_GOLD}),
     merged AS (FROM batch UNION ALL SELECT geo_id, ts, pm2_5 FROM observations ANTI JOIN batch USING (geo_id, ts))

@@ -26,7 +26,7 @@ _ROW_BITS = 33
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet`` with its declared schema."""
-    return spark.read.schema(spec.ddl).parquet(table_path(data_dir, spec)).selectExpr(*spec.columns)
+    return _scan(spark, spec, [table_path(data_dir, spec)])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
@@ -67,14 +67,11 @@ class ParquetTable:
 
     def read(self, days: Days = None) -> DataFrame:
         """The stored rows. With ``days``, no other folder is even listed."""
-        reader = self.spark.read.schema(self.spec.ddl)
         staged = self._unfinished_write()
         if staged or self._folder.exists():
-            rows = reader.parquet(*[folder.uri for folder in self._folders_holding(days, staged)])
-        else:
-            rows = reader.parquet(*filter(None, [self._initial_path]))
-            rows = rows if days is None else rows.filter(self._is_on(days))
-        return rows.selectExpr(*self.spec.columns)
+            return _scan(self.spark, self.spec, [folder.uri for folder in self._folders_holding(days, staged)])
+        initial = _scan(self.spark, self.spec, [self._initial_path] if self._initial_path else [])
+        return initial if days is None else initial.filter(self._is_on(days))
 
     def days_of(self, rows: DataFrame) -> Days:
         """The days on which ``rows`` would be stored."""
@@ -171,7 +168,7 @@ class ParquetTable:
 
     def _apply(self, staged: Location) -> None:
         replaced = _replaced_folders(staged)
-        rows = self.spark.read.schema(self.spec.ddl).parquet(staged.uri)
+        rows = _scan(self.spark, self.spec, [staged.uri])
         if self.spec.day_column is not None:
             rows = rows.withColumn(DAY_FOLDER, utc_day(self.spec.day_column))
         scope = "static" if replaced is None else "dynamic"
@@ -183,7 +180,8 @@ class ParquetTable:
         (staged / _READY).move_to(staged / _APPLIED)
 
     def _is_on(self, days: Sequence[date]) -> Column:
-        return utc_day(self.spec.day_column).isin(list(days))
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        return F.array_contains(F.expr(f"CAST(array({listed}) AS array<date>)"), utc_day(self.spec.day_column))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Cast to the declared types, and gather each day into files of even size, sorted by key."""
@@ -197,6 +195,13 @@ class ParquetTable:
         return rows.write.partitionBy(DAY_FOLDER) if self.spec.day_column else rows.write
 
 
+def _scan(spark: SparkSession, spec: TableSpec, paths: Sequence[str]) -> DataFrame:
+    if paths:
+        return spark.read.schema(spec.ddl).parquet(*paths).selectExpr(*spec.columns)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in spec.columns.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
+
+
 def _folder_names(days: Sequence[date]) -> list[str]:
     return [f"{DAY_FOLDER}={day}" for day in days]
 

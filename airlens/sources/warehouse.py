@@ -1,6 +1,7 @@
 """The stored tables of one installation, under one root folder."""
 
 from functools import cached_property
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,8 @@ class Warehouse:
     def __init__(
         self, spark: SparkSession, root: str, gold_table: str = DEFAULT_GOLD_TABLE, initial_dir: str | None = None
     ):
+        if not gold_table.isidentifier():
+            raise ValueError(f"Not a plain table name: {gold_table!r}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.gold_table = gold_table
@@ -78,9 +81,13 @@ class Warehouse:
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def load_folder(self, name: str, load: str) -> str:
+        """The partition of the folder ``name`` that belongs to one run or micro-batch."""
+        return self.folder(f"{name}/load={quote(load, safe='')}")
+
     def quarantine(self, rows: DataFrame, kind: str, load: str) -> None:
         """Keep the rows that ``load`` could not use. Repeating a load replaces its rejects."""
-        rows.write.mode("overwrite").parquet(self.folder(f"rejects/{kind}/load={load}"))
+        rows.write.mode("overwrite").parquet(self.load_folder(f"rejects/{kind}", load))
 
     def rejects(self, kind: str) -> DataFrame:
         """All quarantined rows of one kind, with the ``load`` that set them aside."""

@@ -28,6 +28,8 @@ def test_seed_run_export_and_verify(spark, tmp_path, capsys):
 
     assert main(["seed", root, str(tmp_path / "cities.csv")]) == 0
     assert main(["verify", root]) == 1
+    assert main(["plan", root]) == 0
+    assert spark.read.json(f"{root}/pending_queries").first().query_text == "Aby,SE"
     assert main(["run", root, *feeds, "--history-hours", "2", "--end", "2025-03-01T03:00:00+01:00"]) == 0
     assert main(["verify", root]) == 0
     assert main(["export-dashboard", root, str(tmp_path / "site")]) == 0
@@ -35,6 +37,10 @@ def test_seed_run_export_and_verify(spark, tmp_path, capsys):
     assert (summary.rowCount, summary.highestRiskCity.aqi_category) == (2, "Poor")
     assert "FAILED  gold_rows" in capsys.readouterr().out
 
+    statement = "SELECT status, count(*) FROM run_ledger r JOIN air_pollution_gold ON run_key = r.id GROUP BY status"
+    assert main(["sql", root, statement]) == 0
+    assert "|succeeded|2 " in capsys.readouterr().out
+
 
 def test_a_query_can_be_written_to_a_folder(spark, data_root, tmp_path):
     assert main(["query", "recent_runs", f"{data_root}/sf0.001", "--output", str(tmp_path / "out")]) == 0

@@ -99,6 +99,13 @@ def test_a_batch_without_lineage_is_refused_even_if_empty(spark, warehouse):
         publish(warehouse, scored(spark, {}).drop("aqi_category"), Targets(), "test")
 
 
+def test_a_batch_with_a_key_twice_is_refused(spark, warehouse):
+    batch = scored(spark, {0: 1})
+    with pytest.raises(ValueError, match="more than once"):
+        publish(warehouse, batch.union(batch), Targets(), "test")
+    assert warehouse.gold.read().isEmpty()
+
+
 def test_tables_are_upserted_while_exports_hold_the_last_batch(spark, warehouse, tmp_path):
     targets = Targets(
         parquet_dir=str(tmp_path / "parquet"),
