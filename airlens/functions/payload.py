@@ -20,18 +20,20 @@ def item_schema(pollutants: Sequence[str], leaf: str = "double") -> str:
 
 
 def parse_whole(payload: str, body_schema: str) -> Column:
-    """Parse a body into ``struct<body, ...>``, for :func:`parsed_whole` to check.
+    """Parse a body into ``struct<bodies: array<...>, ...>``, for :func:`parsed_whole` to check.
 
-    Spark stops reading at the end of the first JSON value and would accept anything after it. The body
-    is therefore put into an envelope, whose last field is only reached if nothing stands in between.
+    Spark stops reading at the end of the first JSON value and would accept anything after it. The text
+    is therefore read as a list inside an envelope, whose last field is only reached if the list is sound.
     """
-    envelope = F.concat(F.lit('{"body":'), payload, F.lit(',"closed":true}'))
-    return F.from_json(envelope, f"body {body_schema}, closed boolean, unreadable string", _STRICT_JSON)
+    envelope = F.expr(f"""concat('{{"bodies":[', {payload}, '],"closed":true}}')""")
+    return F.from_json(envelope, f"bodies array<{body_schema}>, closed boolean, unreadable string", _STRICT_JSON)
 
 
 def parsed_whole(parsed: Column) -> Column:
     """Whether :func:`parse_whole` found exactly one JSON object, and it fitted the schema."""
-    return parsed["closed"].eqNullSafe(True) & parsed["unreadable"].isNull() & parsed["body"].isNotNull()
+    bodies = parsed["bodies"]
+    is_one_object = (F.array_size(bodies) == 1) & F.get(bodies, 0).isNotNull()
+    return parsed["closed"].eqNullSafe(True) & parsed["unreadable"].isNull() & is_one_object
 
 
 def is_json_object(payload: str = "payload_json") -> Column:

@@ -32,7 +32,7 @@ def read_items(responses: DataFrame, pollutants: Sequence[str] = POLLUTANTS) ->
     has_text_values = F.col("payload_json").contains('":"')
     typed = parse_whole("payload_json", f"struct<list: array<{item_schema(pollutants)}>>")
     is_plain = parsed_whole(F.col("_typed"))
-    items = F.when(is_plain, F.col("_typed.body.list")).when(
+    items = F.when(is_plain, F.expr("get(_typed.bodies, 0).list")).when(
         F.col("_is_object"), lenient_items("payload_json", pollutants)
     )
     exploded = (

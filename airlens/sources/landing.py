@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.schemas import TableSpec
+from airlens.sources.files import Location
 
 # Spark's default format would cut times to milliseconds, and with that change which answer came first.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -29,9 +30,10 @@ def stream_files(
     bytes_per_trigger: int = DEFAULT_BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Follow a folder, or read a single file, as a stream with a declared schema."""
-    parent, _, name = path.rstrip("/").rpartition("/")
+    if not Location.at(spark, path).exists():
+        raise FileNotFoundError(f"There is nothing to follow at {path}")
     reader = spark.readStream.schema(spec.ddl).format(file_format)
     reader = reader.options(maxBytesPerTrigger=bytes_per_trigger, recursiveFileLookup=True)
     # The file source insists on a folder unless it is given a pattern.
-    pattern = "/".join(filter(None, [parent, f"{{{name}}}"]))
-    return reader.load(pattern)
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return reader.load(f"{parent}{slash}{{{name}}}")

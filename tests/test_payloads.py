@@ -1,5 +1,6 @@
 """Reading JSON bodies. All bodies here, the corrupted ones included, are made up for the tests."""
 
+import json
 from datetime import UTC, datetime
 
 from airlens.analytics.deliveries import payload_fields
@@ -36,6 +37,23 @@ def test_only_one_complete_object_is_valid(spark):
     assert verdicts == [False] * (len(BROKEN) + 1) + [True] * len(EMPTY)
 
 
+def test_every_fragment_of_a_body_is_as_valid_as_the_json_module_says(spark):
+    body = r'{"a":[1.5e1,null],"list":[{"main":{"aqi":2},"dt":"1\"}"}, {}],"b":{"c":[{}]},"d":true} '
+    fragments = sorted({body[start:end] for end in range(len(body) + 1) for start in range(end)})
+    fragments += [body[:gap] + body[gap + 1 :] for gap in range(len(body))]
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    expected = [is_object(text) for text in fragments]
+    assert evaluate(spark, is_json_object(), "payload_json string", fragments) == expected
+    broken = values(items_of(spark, *fragments).filter("reason = 'broken_json'"), "raw_response_id")
+    assert broken == [number for number, is_valid in enumerate(expected) if not is_valid]
+
+
 def test_broken_bodies_are_rejected_whole_and_empty_ones_are_not(spark):
     items = items_of(spark, *BROKEN, *EMPTY)
     assert usable_items(items).isEmpty()

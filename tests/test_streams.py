@@ -47,6 +47,11 @@ def test_shuffled_repeated_and_interrupted_input_changes_nothing(spark, data_roo
     assert_same_rows(report(catch_up(), *expected.column_names), expected)
 
 
+def test_a_missing_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_files(spark, str(tmp_path / "absent"), BATCH_ROWS)
+
+
 def test_a_correction_lowers_a_maximum_and_can_move_to_another_country(spark, warehouse, tmp_path):
     inbox = str(tmp_path / "inbox")
     arrivals = [
