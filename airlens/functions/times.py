@@ -38,6 +38,7 @@ class RunWindow:
 
     @classmethod
     def ending(cls, end: datetime | None = None, hours: int = DEFAULT_HISTORY_HOURS) -> "RunWindow":
+        """The ``hours`` before ``end``, which is now unless given."""
         if hours < 0:
             raise ValueError(f"History hours cannot be negative, got {hours}")
         end = as_utc(end)

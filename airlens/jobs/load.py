@@ -55,6 +55,8 @@ class Destination(NamedTuple):
 
 
 class Published(NamedTuple):
+    """How many ``rows`` went where. ``gold_load`` is None if the table was switched off."""
+
     rows: int
     destinations: list[Destination]
     gold_load: GoldLoad | None

@@ -14,13 +14,16 @@ from airlens.operators.series import look_back_hours, total_between
 from airlens.session import checkpoint
 
 HORIZON_HOURS = 24
-# Each feature is the mean log level over this many hours, ending a day before the forecast hour.
-FEATURE_HOURS = {"last_hour": 1, "last_3_hours": 3, "last_day": 24, "last_week": 168}
+# Each feature is the mean log level over this many hours, ending a day before the forecast hour. The
+# longest outlasts any spell of weather, and so stands for the level to which a location returns.
+FEATURE_HOURS = {"last_hour": 1, "last_3_hours": 3, "last_day": 24, "last_4_weeks": 672}
 _MIN_TRAINING_ROWS = 100
 
 
 @dataclass(frozen=True)
 class ForecastModel:
+    """``ln(1 + PM2.5)`` as a weighted sum of the features of :func:`forecast_cases`."""
+
     intercept: float
     weights: dict[str, float]
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.operators.joins import lookup
-from airlens.session import checkpoint
+from airlens.session import written_out
 
 
 def with_component(nodes: DataFrame, links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -16,9 +16,9 @@ def with_component(nodes: DataFrame, links: DataFrame, within: Sequence[str] = (
     component's size, not with its diameter, and no step gathers a node's neighbours in one place.
     """
     edges = links.filter("a <> b").selectExpr(*within, "greatest(a, b) AS node", "least(a, b) AS parent")
-    edges = checkpoint(edges.distinct())
+    edges = written_out(edges.distinct())
     while not _are_stars(edges, within):
-        edges = checkpoint(_small_star(_large_star(edges, within), within))
+        edges = written_out(_small_star(_large_star(edges, within), within))
     labelled = lookup(nodes, edges, [*within, "node"], "left")
     return labelled.withColumn("component", F.coalesce("parent", "node")).drop("parent")
 

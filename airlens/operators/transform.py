@@ -21,6 +21,8 @@ NEWEST_RESPONSE = ("fetched_at", "raw_response_id")
 
 
 class Transformed(NamedTuple):
+    """A batch's scored ``rows``, and the payloads and items that gave none."""
+
     rows: DataFrame
     rejects: DataFrame
 

@@ -46,6 +46,8 @@ class TableSpec:
 
 
 class ForeignKey(NamedTuple):
+    """A column of ``child`` whose non-null values should be found in ``parent``."""
+
     child: TableSpec
     column: str
     parent: TableSpec

@@ -57,6 +57,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, whose real size Spark then knows.
+
+    A checkpoint inherits the size that was estimated for its plan. In a loop of self-joins that number
+    is multiplied by itself at every step, until working it out takes longer than the job.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -63,6 +63,7 @@ class Warehouse:
         return self.table(schemas.GOLD)
 
     def table(self, spec: TableSpec) -> ParquetTable:
+        """Any table of this warehouse, including those that a job or stream declares for itself."""
         has_initial = self._initial and self._initial.has(f"{spec.name}.parquet")
 
         def referenced_ids() -> list[DataFrame]:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airlens.operators.joins import lookup, salted_lookup
+from airlens.operators.series import number_rows
 from airlens.plans import analytics, dashboard, responses, steps
 from tests.support import physical_plan, settings, values
 
@@ -38,6 +39,17 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, one_third_hot):
     assert sum(per_task) == 20_000 and max(per_task) < 5_000
 
 
+def test_ids_and_ranks_outlive_the_loss_of_all_shuffle_output(spark, warehouse, one_third_hot):
+    with settings(spark, LARGE_TABLES):
+        rows = warehouse.gold.with_new_ids(one_third_hot.toDF("key", "n").repartition("key"))
+        ranked = number_rows(rows, ["key", "n"])
+        before = ranked.toArrow().sort_by("n")
+        # In a local session there is one executor, and this is what losing it would cost.
+        environment = spark.sparkContext._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert ranked.toArrow().sort_by("n").equals(before)
+
+
 @pytest.mark.parametrize(
     ("query", "present", "absent"),
     [

@@ -57,6 +57,12 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     assert dict(values(labelled, "node", "component")) == smallest_reachable(nodes, links)
 
 
+def test_a_chain_that_takes_many_steps_does_not_slow_down(spark):
+    nodes = spark.range(10_000).toDF("node")
+    labelled = with_component(nodes, nodes.selectExpr("node AS a", "node + 1 AS b"))
+    assert values(labelled.groupBy("component").count(), "component", "count") == [(0, 10_000)]
+
+
 @pytest.mark.parametrize("probes", [2, 16])
 def test_regions_are_exact_even_where_few_probes_settle_nothing(spark, probes):
     draw = np.random.default_rng(7)
