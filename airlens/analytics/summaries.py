@@ -91,9 +91,12 @@ def daily_ranks(gold: DataFrame) -> DataFrame:
 
 
 def risk_terms(gold: DataFrame, weights: Mapping[str, float] = RISK_WEIGHTS) -> DataFrame:
-    """What each term of the risk score adds to a location's mean risk. Sums are exact, so ties are real."""
-    sums = [F.expr(f"sum(greatest({name}, 0)) AS {name}") for name in weights if name != "aqi"]
-    totals = gold.groupBy("geo_id").agg(F.count("*").alias("hours"), F.expr("coalesce(sum(aqi), 0) AS aqi"), *sums)
+    """What each term of the risk score adds to a location's mean risk, null and negative values as 0.
+
+    The sums are exact decimals, so terms that are equal really tie.
+    """
+    sums = [F.expr(f"sum(greatest({name}, 0)) AS {name}") for name in weights]
+    totals = gold.groupBy("geo_id").agg(F.count("*").alias("hours"), *sums)
     terms = ", ".join(
         f"{place}, '{name}', CAST({name} * {weight}BD AS decimal(38,10))"
         for place, (name, weight) in enumerate(weights.items())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.numbers import COORDINATE_LIMIT, MEASURE_LIMIT
-from airlens.operators.conform import NOT_NULL_COLUMNS, current_exports, keyed_exports, to_gold_types
+from airlens.operators.conform import NOT_NULL_COLUMNS, current_exports, keyed_exports
 from airlens.operators.runs import SUCCEEDED, with_state
 from airlens.operators.selection import union_all
 from airlens.schemas import (
@@ -16,6 +16,7 @@ from airlens.schemas import (
     GOLD_KEY,
     MEASURE_TYPE,
     MEASURES,
+    POLLUTANTS,
     RAW_RESPONSES,
     RUN_COUNTS,
 )
@@ -73,8 +74,10 @@ def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
 def reconcile(exports: DataFrame, gold: DataFrame) -> DataFrame:
     """Per location, the hours that only gold or only the exports have, and those that agree or differ."""
     current = current_exports(keyed_exports(exports.select(*GOLD_KEY, *EXPORT_ORDER, *MEASURES)))
-    exported = to_gold_types(current).select(*GOLD_KEY, F.struct(*MEASURES).alias("exported"))
-    stored = gold.select(*GOLD_KEY, F.struct(*MEASURES).alias("stored"))
+    # One digit wider than gold's type, since a value just below its limit can round up to it.
+    measures = F.expr(f"struct(aqi, {', '.join(f'CAST({name} AS decimal(13,4))' for name in POLLUTANTS)})")
+    exported = current.select(*GOLD_KEY, measures.alias("exported"))
+    stored = gold.select(*GOLD_KEY, measures.alias("stored"))
     figures = [
         "count_if(exported IS NULL) AS only_stored",
         "count_if(stored IS NULL) AS only_exported",

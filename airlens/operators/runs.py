@@ -43,6 +43,7 @@ def unregistered_runs(requested: DataFrame, runs: DataFrame) -> DataFrame:
 def fold_events(events: DataFrame, *carried: str) -> DataFrame:
     """Per ``run_id``, the last status and the last value sent for each other field, going by ``seq``.
 
+    Repeated events change nothing but ``updates``, which counts rows.
     ``carried`` names further columns to keep, which must be the same in all events of a run.
     """
     last_sent = [f"max_by({name}, if({name} IS NULL, NULL, seq)) AS {name}" for name in OPTIONAL_FIELDS]

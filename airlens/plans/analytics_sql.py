@@ -51,7 +51,7 @@ DAILY_RISK_RANKS = f"""
 RISK_DRIVERS = """
     WITH terms AS (
         SELECT geo_id, unnest([1, 2, 3, 4, 5]) AS place, unnest(['aqi', 'pm2_5', 'pm10', 'o3', 'no2']) AS term,
-               unnest([10 * coalesce(aqi, 0)::BIGINT, 0.8 * greatest(pm2_5, 0), 0.3 * greatest(pm10, 0),
+               unnest([10 * greatest(aqi, 0)::BIGINT, 0.8 * greatest(pm2_5, 0), 0.3 * greatest(pm10, 0),
                        0.05 * greatest(o3, 0), 0.05 * greatest(no2, 0)]) AS points
         FROM observations),
     totals AS (SELECT geo_id, place, term, sum(points) AS points, count(*) AS n FROM terms GROUP BY ALL)

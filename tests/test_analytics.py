@@ -93,9 +93,10 @@ def test_a_constant_pollutant_has_no_correlation_but_a_tiny_spread_has(spark):
     assert values(pairs, "pollutant_b", "pairs", "correlation") == [("no", 2, -1.0), ("no2", 2, None), ("o3", 0, None)]
 
 
-def test_equal_risk_terms_rank_in_their_listed_order(spark):
-    terms = summaries.risk_terms(observations(spark, [{"pm2_5": "0.3", "pm10": "0.8", "o3": -9999, "no2": "4.8"}]))
-    assert [term for _, term in values(terms, "term_rank", "term")] == ["pm2_5", "pm10", "no2", "aqi", "o3"]
+def test_equal_risk_terms_rank_in_their_listed_order_and_negative_ones_count_as_zero(spark):
+    reading = {"aqi": -1, "pm2_5": "0.3", "pm10": "0.8", "o3": -9999, "no2": "4.8"}
+    terms = values(summaries.risk_terms(observations(spark, [reading])), "term_rank", "term", "mean_points")
+    assert [term[1:] for term in terms] == [("pm2_5", 0.24), ("pm10", 0.24), ("no2", 0.24), ("aqi", 0), ("o3", 0)]
 
 
 def test_an_empty_table_still_has_a_total(spark):
