@@ -68,6 +68,12 @@ def written_out(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def spread(stored: DataFrame, by: str) -> DataFrame:
+    """Share a scan or a checkpoint among all cores before costly work on each row, unless it is shared already."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, by) if stored.rdd.getNumPartitions() < cores else stored
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

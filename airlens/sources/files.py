@@ -24,6 +24,14 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return self + f"/{name}"
 
+    def qualified(self) -> "Location":
+        """The same place, named in full with its scheme."""
+        path = self._file_system.makeQualified(self._path)
+        return Location(path.toString(), path, self._file_system)
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
