@@ -1,0 +1,79 @@
+"""Summing counts by key through Spark's shuffle, in compressed blocks instead of a row per key.
+
+A corpus has nearly as many distinct n-grams as words, and as rows they would be many times its size. A task
+sums what it has read, and sends each shard one block of columns, at about four bytes per n-gram. Shards are
+chosen by the hash of the whole key, so a frequent word or context burdens none of them.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+
+from airlens.llm.workers import hash_rows, narrowed, run_starts
+
+# Each column is a list of compressed byte planes, least significant first.
+BLOCKS = "shard int, keys array<array<binary>>, counts array<array<binary>>"
+_COLUMNS = pa.list_(pa.list_(pa.binary()))
+_BLOCK_SCHEMA = pa.schema({"shard": pa.int32(), "keys": _COLUMNS, "counts": _COLUMNS})
+
+
+class Tally(NamedTuple):
+    """Distinct rows of ``keys`` with their ``counts``, in the order of their ``hashes``."""
+
+    hashes: np.ndarray
+    keys: list[np.ndarray]
+    counts: list[np.ndarray]
+
+    @staticmethod
+    def of(keys: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> "Tally":
+        """Sum the counts of equal keys. All columns are unsigned."""
+        hashes = hash_rows(keys)
+        order = np.argsort(hashes)
+        starts = run_starts(hashes[order])
+        firsts = order[starts]
+        sums = [narrowed(np.add.reduceat(column[order], starts, dtype=np.uint64)) for column in counts]
+        return Tally(hashes[firsts], [narrowed(column[firsts]) for column in keys], sums)
+
+    def blocks(self, shards: int) -> pa.RecordBatch:
+        """One row for each shard that gets anything. Sorting by the first key makes that column nearly free."""
+        homes = self.hashes % shards
+        order = np.argsort(homes << 32 | self.keys[0].astype(np.uint32))
+        compressor = zstandard.ZstdCompressor(level=1)
+        rows = []
+        for start, end in pairwise([*run_starts(homes[order]), len(order)]):
+            part = order[start:end]
+            keys, counts = ([_packed(column[part], compressor) for column in side] for side in (self.keys, self.counts))
+            rows.append({"shard": int(homes[part[0]]), "keys": keys, "counts": counts})
+        return pa.RecordBatch.from_pylist(rows, _BLOCK_SCHEMA)
+
+
+def for_each_shard(blocks: DataFrame, shards: int, use: Callable[[int, Tally], Iterator[Tally]]) -> DataFrame:
+    """Sum each shard's blocks in a task of its own, and call ``use``. What that yields becomes blocks again."""
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        if rows:
+            total = Tally.of(_gathered(rows, "keys"), _gathered(rows, "counts"))
+            for onward in use(rows[0]["shard"], total):
+                yield onward.blocks(shards)
+
+    return blocks.repartitionById(shards, "shard").mapInArrow(reduce, BLOCKS)
+
+
+def _packed(column: np.ndarray, compressor: zstandard.ZstdCompressor) -> list[bytes]:
+    return [compressor.compress(plane.tobytes()) for plane in column.view(np.uint8).reshape(len(column), -1).T]
+
+
+def _gathered(rows: list[dict], side: str) -> list[np.ndarray]:
+    decompress = zstandard.ZstdDecompressor().decompress
+
+    def unpacked(planes: list[bytes]) -> np.ndarray:
+        interleaved = np.column_stack([np.frombuffer(decompress(plane), np.uint8) for plane in planes])
+        return interleaved.view(f"u{len(planes)}").ravel()
+
+    return [np.concatenate(list(map(unpacked, parts))) for parts in zip(*(row[side] for row in rows))]
