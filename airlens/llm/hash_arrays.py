@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Sequence
 from itertools import pairwise
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ def write_shard(uri: str, hashes: np.ndarray, counts: Sequence[np.ndarray], key_
     arrays |= {f"counts_{number}": column[firsts] for number, column in enumerate(counts)}
     row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
 
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = FileSystem.from_uri(quote(uri, safe=":/@"))
     file_system.create_dir(path.rpartition("/")[0])
     unfinished = f"{path}.{uuid.uuid4().hex}"
     with file_system.open_output_stream(unfinished) as sink, pa.ipc.new_file(sink, row.schema) as writer:
