@@ -38,7 +38,10 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def constant(value: object, data_type: DataType | str) -> Column:
-    """A nested literal of any size, handed to the JVM in one piece."""
+    """A nested literal of any size, handed to the JVM in one piece and parsed once by the optimizer.
+
+    A projection of rows that were made in the application runs before that; there, use :func:`with_fields`.
+    """
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 

@@ -5,7 +5,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.llm.columns import constant, or_empty, unused_name
+from airlens.llm.columns import constant, or_empty, unused_name, with_fields
 from airlens.llm.key_ranges import KeyRanges, Range
 
 # A shard is made of about this many ranges, so it misses its fair size by a hundredth or by a document.
@@ -37,7 +37,7 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None) -> Da
     shard = F.get(constant(homes, "array<int>"), F.col(index))
     first_slot = F.get(constant(_first_slots(fitted.ranges, homes), "array<long>"), F.col(index))
     slot = first_slot + F.row_number().over(Window.partitionBy(index).orderBy(order)) - 1
-    placed = keyed.withColumn(index, fitted.index_of(F.col(order)))
+    placed = with_fields(keyed, F.struct(fitted.index_of(F.col(order)).alias(index)))
     return placed.withColumns({"shard": shard, "slot": slot}).drop(order, index)
 
 
