@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.analytics.spatial import current_places
-from airlens.functions.numbers import non_negative, units_sql
+from airlens.functions.numbers import units_sql
 from airlens.functions.scoring import is_poor
 from airlens.functions.times import DEFAULT_HISTORY_HOURS, HOUR_MICROS, hour_number, hour_start, hours_between
 from airlens.operators.conform import without_failed_readings
 from airlens.operators.joins import lookup
-from airlens.operators.series import Series, look_back_hours, total_between
+from airlens.operators.series import Series, total_between, with_sliding_median, with_totals_until
 from airlens.operators.transform import ROLLING_ROWS
 
 _HOURS_PER_CHUNK = 10_000
@@ -25,14 +25,15 @@ def clock_mean(gold: DataFrame, hours: int = 24) -> DataFrame:
     def frame_start(window):
         return {"frame_start": F.coalesce(F.lag("ts", ROLLING_ROWS - 1).over(window), F.first("ts").over(window))}
 
-    def clock(window):
-        frame = (window, -hours * HOUR_MICROS, 0)
-        count, units = (total_between(total(F.expr(units_sql("pm2_5"))), *frame) for total in (F.count, F.sum))
-        return {"window_values": count, "clock_avg": F.try_divide(units, count) / 1e4}
-
     framed = Series.of(_pm25(gold), ["geo_id"], ["ts"]).look_back(ROLLING_ROWS - 1, frame_start).to_frame()
-    return look_back_hours(framed, ["geo_id"], hours, clock).select(
-        "geo_id", "ts", "window_values", "clock_avg", hours_between("frame_start", "ts").alias("row_frame_hours")
+    amounts = {"readings": F.expr("int(pm2_5 IS NOT NULL)"), "units": F.expr(units_sql("pm2_5"))}
+    readings, units = (total_between(name, hours, 0) for name in amounts)
+    return with_totals_until(framed, ["geo_id"], amounts, [0, hours], sized_like=gold).select(
+        "geo_id",
+        "ts",
+        readings.alias("window_values"),
+        (F.try_divide(units, readings) / 1e4).alias("clock_avg"),
+        hours_between("frame_start", "ts").alias("row_frame_hours"),
     )
 
 
@@ -72,19 +73,11 @@ def poor_episodes(gold: DataFrame) -> DataFrame:
 
 def spikes(gold: DataFrame, factor: int = 3, hours: int = 24, min_values: int = 12) -> DataFrame:
     """PM2.5 readings above ``factor`` times the median of the hours before, compared as exact decimals."""
-    readings = gold.select("geo_id", "ts", non_negative("pm2_5").alias("pm2_5")).filter("pm2_5 IS NOT NULL")
     # Whole ten-thousandths are exact like the stored decimals, and much cheaper to collect and sort.
-    readings = readings.withColumn("units", F.expr(units_sql("pm2_5")).cast("bigint"))
-
-    def baseline(window):
-        return {"baseline": F.collect_list("units").over(window.rangeBetween(-hours * HOUR_MICROS, -1))}
-
-    framed = look_back_hours(readings, ["geo_id"], hours, baseline)
-    suspects = framed.filter(f"size(baseline) >= {min_values} AND units > {factor} * array_min(baseline)")
-    ordered = suspects.selectExpr("*", "sort_array(baseline) AS ordered", "size(baseline) AS n")
-    measured = ordered.withColumn("middle_two", F.expr("get(ordered, (n - 1) >> 1) + get(ordered, n >> 1)"))
-    return measured.filter(f"2 * units > {factor} * middle_two").selectExpr(
-        "geo_id", "ts", "double(pm2_5) AS pm2_5", "bigint(n) AS baseline_values", "middle_two / 2e4D AS baseline_median"
+    readings = gold.filter("pm2_5 >= 0").selectExpr("geo_id", "ts", f"bigint({units_sql('pm2_5')}) AS units")
+    measured = with_sliding_median(readings, ["geo_id"], "units", hours)
+    return measured.filter(f"count >= {min_values} AND units > {factor} * median").selectExpr(
+        "geo_id", "ts", "units / 1e4D AS pm2_5", "count AS baseline_values", "median / 1e4D AS baseline_median"
     )
 
 

@@ -2,22 +2,22 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.numbers import MEASURE_LIMIT
-from airlens.functions.times import HOUR_MICROS
+from airlens.functions.times import hours_before
 from airlens.models.splits import with_age
-from airlens.operators.series import look_back_hours, total_between
+from airlens.operators.series import total_between, with_totals_until
 from airlens.session import checkpoint
 
 HORIZON_HOURS = 24
 # Each feature is the mean log level over this many hours, ending a day before the forecast hour. The
 # longest outlasts any spell of weather, and so stands for the level to which a location returns.
 FEATURE_HOURS = {"last_hour": 1, "last_3_hours": 3, "last_day": 24, "last_4_weeks": 672}
-_MIN_TRAINING_ROWS = 100
+# The pull towards "same as yesterday": about that of one more training case.
+_RIDGE = 1.0
 
 
 @dataclass(frozen=True)
@@ -35,29 +35,30 @@ class ForecastModel:
 def forecast_cases(gold: DataFrame) -> DataFrame:
     """The readings (``actual``) that have one exactly a day earlier (``baseline``), with their features."""
     readings = gold.filter("pm2_5 >= 0").selectExpr("geo_id", "ts", "double(pm2_5) AS actual", "log1p(pm2_5) AS level")
-    horizon = HORIZON_HOURS * HOUR_MICROS
-
-    def history(window):
-        def mean_level(hours: int) -> Column:
-            frame = (window, -horizon - hours * HOUR_MICROS, -horizon)
-            return F.try_divide(total_between(F.sum("level"), *frame), total_between(F.count("level"), *frame))
-
-        features = {name: mean_level(hours) for name, hours in FEATURE_HOURS.items()}
-        return {"baseline": F.max("actual").over(window.rangeBetween(-horizon, -horizon)), **features}
-
-    reach = HORIZON_HOURS + max(FEATURE_HOURS.values())
-    return look_back_hours(readings, ["geo_id"], reach, history).filter("baseline IS NOT NULL")
+    amounts = {"levels": F.col("level"), "readings": F.lit(1)}
+    starts = {name: HORIZON_HOURS + hours for name, hours in FEATURE_HOURS.items()}
+    features = {
+        name: F.try_divide(*(total_between(amount, start, HORIZON_HOURS) for amount in amounts))
+        for name, start in starts.items()
+    }
+    described = with_totals_until(readings, ["geo_id"], amounts, [HORIZON_HOURS, *starts.values()])
+    a_day_later = hours_before("ts", -HORIZON_HOURS).alias("ts")
+    baselines = readings.select("geo_id", a_day_later, F.col("actual").alias("baseline"))
+    return described.withColumns(features).drop("totals").join(baselines, ["geo_id", "ts"])
 
 
 def fit(cases: DataFrame) -> ForecastModel | None:
-    """Least squares on the log scale, which aims at the median and shrugs off spikes. None if too few cases."""
-    if cases.limit(_MIN_TRAINING_ROWS).count() < _MIN_TRAINING_ROWS:
+    """Ridge regression on the log scale, which aims at the median and shrugs off spikes. None without any case."""
+    terms = ["1D", *FEATURE_HOURS, "level"]
+    sums = cases.selectExpr(*[f"sum({row} * {column})" for row in terms[:-1] for column in terms]).first()
+    if sums[0] is None:
         return None
-    vectors = VectorAssembler(inputCols=list(FEATURE_HOURS), outputCol="features").transform(cases)
-    model = LinearRegression(labelCol="level", solver="normal").fit(vectors)
+    products = np.array(sums).reshape(-1, len(terms))
+    yesterday = np.array([term == "last_hour" for term in terms[:-1]])
+    solved = np.linalg.solve(products[:, :-1] + _RIDGE * np.eye(len(products)), products[:, -1] + _RIDGE * yesterday)
     # Rounding removes the last digits, which depend on the order in which tasks were summed up.
-    weights = {name: round(float(weight), 6) for name, weight in zip(FEATURE_HOURS, model.coefficients)}
-    return ForecastModel(round(model.intercept, 6), weights)
+    intercept, *weights = solved.round(6).tolist()
+    return ForecastModel(intercept, dict(zip(FEATURE_HOURS, weights)))
 
 
 def backtest(gold: DataFrame, test_hours: int = 48) -> DataFrame:

@@ -7,10 +7,11 @@ know about the slices before it.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 
 _SLICE = "_slice"
 _SLICES_PER_TASK = 4
-_SPANS_PER_BLOCK = 7
+_DENSE_BLOCK_ROWS = 400
 # Weights inside one decay epoch span this many powers of ten, which a double holds with room to spare.
 _EPOCH_DECADES = 200
 
@@ -72,7 +73,7 @@ class Series:
         return replace(self, rows=padded.withColumns(columns(self._within_piece)).filter("_own").drop("_own"))
 
     def running_total(self, name: str, amount: Column) -> "Series":
-        """Add the sum of ``amount``, a whole number that is never null, over this and all preceding rows."""
+        """Add the sum of ``amount``, which is never null, over this and all preceding rows."""
         rows = self.rows.withColumn(name, F.sum(amount).over(_so_far(self._within_piece)))
         if self.is_sliced:
             totals = _sliced_only(self.rows).groupBy(*self._piece).agg(F.sum(amount).alias("_total"))
@@ -147,34 +148,71 @@ def number_rows(
     return Series.of(rows, within, order).numbered(name).to_frame()
 
 
-def look_back_hours(rows: DataFrame, keys: Sequence[str], hours: int, columns: WindowColumns) -> DataFrame:
-    """Add window columns whose range frames, in microseconds of ``ts``, reach back at most ``hours``.
+def with_totals_until(
+    rows: DataFrame,
+    keys: Sequence[str],
+    amounts: Mapping[str, Column],
+    hours_ago: Sequence[int],
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``totals``: for each of ``hours_ago``, the key's summed ``amounts`` up to that long before ``ts``.
 
-    Each series is cut into blocks of time. Rows near the end of a block are also lent to the next one,
-    so a task never holds more of a series than one block and its lead-in.
+    The sum over any stretch of clock time is the difference of two such totals, and costs the same however
+    many rows it spans. Rows are unique in ``keys`` and ``ts``, and a null amount counts as zero.
     """
-    span = hours * HOUR_MICROS
-    size = span * _SPANS_PER_BLOCK
+    amounts = {name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()}
+    in_time = Window.partitionBy(*keys).orderBy("_micros")
 
-    def block(micros: str) -> str:
-        return f"({micros} - pmod({micros}, {size})) div {size}"
+    def totals_until(hours: int) -> Column:
+        frame = in_time.rangeBetween(Window.unboundedPreceding, -hours * HOUR_MICROS)
+        return F.struct(*[F.coalesce(F.sum(each).over(frame), F.lit(0)).alias(name) for name, each in amounts.items()])
 
-    own, furthest = block("unix_micros(ts)"), block(f"(unix_micros(ts) + {span})")
-    padded = rows.selectExpr(
-        "*", "unix_micros(ts) AS _micros", f"posexplode(sequence({own}, {furthest})) AS (_lent, _block)"
-    )
-    framed = padded.withColumns(columns(Window.partitionBy(*keys, "_block").orderBy("_micros")))
-    return framed.filter("_lent = 0").drop("_micros", "_lent", "_block")
+    def by_windows(ordinary: DataFrame) -> DataFrame:
+        timed = ordinary.withColumn("_micros", F.unix_micros("ts"))
+        totals = F.map_from_arrays(F.lit(list(hours_ago)), F.array(*map(totals_until, hours_ago)))
+        return timed.withColumn("totals", totals).drop("_micros")
+
+    hot_keys = _hot_keys(rows if sized_like is None else sized_like, keys)
+    if hot_keys is None:
+        return by_windows(rows)
+    hot, ordinary = (lookup(rows, F.broadcast(hot_keys), keys, how) for how in ("left_semi", "left_anti"))
+    return by_windows(ordinary).unionByName(_totals_by_probes(checkpoint(hot), keys, amounts, hours_ago))
 
 
-def total_between(aggregate: Column, window: WindowSpec, after: int, until: int) -> Column:
-    """A sum or count over the range frame from just ``after`` one offset ``until`` another.
+def total_between(name: str, earlier: int, later: int) -> Column:
+    """From :func:`with_totals_until`, the sum after ``earlier`` hours ago, up to and including ``later`` hours ago."""
+    return F.expr(f"totals[{later}].{name} - totals[{earlier}].{name}")
 
-    Spark works a sliding frame out anew for every row. A difference of two running totals costs the same
-    however many rows the frame holds.
+
+def with_sliding_median(rows: DataFrame, keys: Sequence[str], value: str, hours: int) -> DataFrame:
+    """``keys``, ``ts`` and the whole number ``value``, with the ``count`` and ``median`` of the values before.
+
+    The frame runs from ``hours`` before ``ts``, inclusive, up to ``ts``, exclusive. A series is cut into blocks
+    as long as the frame, each of which is also lent to the next, so a task holds two frames at most. Sparse
+    blocks sort each frame in the JVM. Dense ones slide a skip list along, at a logarithmic cost per row.
     """
-    through, before = (window.rangeBetween(Window.unboundedPreceding, end) for end in (until, after))
-    return aggregate.over(through) - F.coalesce(aggregate.over(before), F.lit(0))
+    span = hours * HOUR_MICROS
+    micros = f"pmod(unix_micros(ts), {span})"
+    blocks = rows.selectExpr(*keys, "ts", value, "explode(array(0, 1)) AS _lent").selectExpr(
+        *keys, value, f"unix_micros(ts) - {micros} + _lent * {span} AS _block", f"{micros} - _lent * {span} AS _offset"
+    )
+    in_time = Window.partitionBy(*keys, "_block").orderBy("_offset")
+    whole_block = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sized = blocks.withColumn("_is_dense", F.count("*").over(whole_block) > _DENSE_BLOCK_ROWS)
+
+    frame = F.sort_array(F.collect_list(value).over(in_time.rangeBetween(-span, -1)))
+    sparse = sized.filter("NOT _is_dense").withColumn("_frame", frame).filter("_offset >= 0")
+    middle_two = "get(_frame, (size(_frame) - 1) >> 1) + get(_frame, size(_frame) >> 1)"
+    sparse = sparse.selectExpr(*blocks.columns, "bigint(size(_frame)) AS count", f"({middle_two}) / 2 AS median")
+
+    def slide(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.drop(columns="_is_dense").sort_values("_offset")
+        frames = block[value].set_axis(pd.to_timedelta(block["_offset"], "us")).rolling(f"{hours}h", closed="left")
+        counts, medians = frames.count().fillna(0).to_numpy("int64"), frames.median().to_numpy()
+        return block.assign(count=counts, median=medians)[block["_offset"] >= 0]
+
+    dense = sized.filter("_is_dense").groupBy(*keys, "_block").applyInPandas(slide, sparse.schema)
+    return sparse.union(dense).selectExpr(*keys, "timestamp_micros(_block + _offset) AS ts", value, "count", "median")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -191,6 +229,23 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))
 
 
+def _totals_by_probes(
+    rows: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column], hours_ago: Sequence[int]
+) -> DataFrame:
+    """Each row sends a probe to every time that it asks about. Sliced running totals answer them all."""
+    steps = rows.select(*keys, "ts", *[amount.alias(name) for name, amount in amounts.items()])
+    probes = rows.select(*keys, "ts", F.explode(F.lit(list(hours_ago))).alias("_ago"))
+    timeline = steps.unionByName(probes, allowMissingColumns=True).fillna(0, list(amounts))
+    timeline = timeline.withColumn("_micros", F.expr(f"unix_micros(ts) - coalesce(_ago, 0) * {HOUR_MICROS}"))
+    # A step has a null in the last column, and so comes before the probes of its instant.
+    series = Series.of(timeline, keys, ["_micros", "_ago"], sized_like=rows)
+    for name in amounts:
+        series = series.running_total(f"_total_{name}", F.col(name))
+    answer = F.struct("_ago", F.struct(*[F.col(f"_total_{name}").alias(name) for name in amounts]))
+    answered = series.to_frame().filter("_ago IS NOT NULL").groupBy(*keys, "ts")
+    return lookup(rows, answered.agg(F.map_from_entries(F.collect_list(answer)).alias("totals")), [*keys, "ts"])
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hot keys, if there are any. By their definition there are fewer than two per task."""
     spark = rows.sparkSession

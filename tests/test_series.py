@@ -7,9 +7,15 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from airlens.functions.times import HOUR_MICROS
-from airlens.operators.series import Series, exact_median, look_back_hours, number_rows
-from tests.support import hour, values
+from airlens.operators.series import (
+    Series,
+    exact_median,
+    number_rows,
+    total_between,
+    with_sliding_median,
+    with_totals_until,
+)
+from tests.support import hour, physical_plan, values
 
 _draw = random.Random(5)
 SIZES = {"hot": 900, "one": 1, "short": 5, "usual": 60, None: 30}
@@ -73,12 +79,29 @@ def test_exact_median(spark, either_layout):
     assert medians == {key: statistics.median(xs) for key, xs in groups.items() if key != "none"}
 
 
-def test_time_frames_reach_across_blocks(spark):
-    hours = sorted(random.Random(2).sample(range(400), 250))
-    rows = spark.createDataFrame([("a", hour(number / 2)) for number in hours], "key string, ts timestamp")
-
-    def last_three_hours(window):
-        return {"seen": F.count("*").over(window.rangeBetween(-3 * HOUR_MICROS, 0))}
-
-    framed = look_back_hours(rows, ["key"], 3, last_three_hours)
-    assert values(framed, "ts", "seen") == [(hour(at / 2), sum(at - 6 <= x <= at for x in hours)) for at in hours]
+def test_totals_over_clock_time_also_within_a_hot_key(spark, either_layout):
+    times = {"hot": sorted(random.Random(2).sample(range(400), 250)), "other": [3, 4, 10]}
+    readings = [(key, hour(at / 2), at % 7 or None) for key, series in times.items() for at in series]
+    rows = spark.createDataFrame(readings, "key string, ts timestamp, level int")
+    framed = with_totals_until(rows, ["key"], {"seen": F.lit(1), "levels": F.col("level")}, [0, 1, 3])
+    assert ("_slice" in physical_plan(framed)) == either_layout
+
+    found = framed.withColumns({"seen": total_between("seen", 3, 0), "levels": total_between("levels", 3, 1)})
+    assert values(found, "key", "ts", "seen", "levels") == [
+        (key, hour(at / 2), sum(at - 6 < x <= at for x in series), sum(x % 7 for x in series if at - 6 < x <= at - 2))
+        for key, series in times.items()
+        for at in series
+    ]
+
+
+def test_sliding_medians_in_sparse_and_dense_stretches(spark):
+    draw = random.Random(3)
+    seconds = sorted({*range(-7200, 0, 900), *draw.sample(range(7200), 1500), 3600, 9000, 30_000})
+    levels = {at: draw.randrange(1000) for at in seconds}
+    rows = spark.createDataFrame(list(levels.items()), "at long, level long")
+    rows = rows.selectExpr("'a' AS key", "timestamp_seconds(at) AS ts", "level")
+    found = with_sliding_median(rows, ["key"], "level", 1)
+    frames = {at: [level for other, level in levels.items() if at - 3600 <= other < at] for at in seconds}
+    assert values(found.withColumn("at", F.unix_seconds("ts")), "at", "level", "count", "median") == [
+        (at, levels[at], len(frame), statistics.median(frame) if frame else None) for at, frame in frames.items()
+    ]
