@@ -115,24 +115,28 @@ def correlations(gold: DataFrame) -> DataFrame:
     """Per country, the Pearson correlation of every pair of pollutants over the rows that have both.
 
     Rows are first summed up by the set of pollutants they have. One scan with one set of moments then
-    serves all 28 pairs, each of which pools the groups that hold both of its members.
+    serves all 28 pairs, each of which pools the groups that hold both of its members. All moments are
+    centred, so a spread that is tiny beside the level does not cancel out.
     """
     pairs = list(combinations(POLLUTANTS, 2))
     readings = gold.select("country_code", *[non_negative(units_sql(name)).alias(name) for name in POLLUTANTS])
     present = F.expr(" + ".join(f"if({name} IS NULL, 0, {2**bit})" for bit, name in enumerate(POLLUTANTS)))
-    sums = ["count(*) AS n", *[f"sum({a} * {b}) AS {a}_times_{b}" for a, b in pairs]]
-    own = "struct(sum({0}) AS total, sum({0} * {0}) AS squares, min({0}) AS low, max({0}) AS high) AS {0}"
-    sums += [own.format(name) for name in POLLUTANTS]
-    groups = readings.groupBy("country_code", present.alias("present")).agg(*map(F.expr, sums))
+    moments = ["count(*) AS n", *[f"covar_pop({a}, {b}) AS {a}_with_{b}" for a, b in pairs]]
+    own = "struct(avg({0}) AS mean, var_pop({0}) AS variance, min({0}) AS low, max({0}) AS high) AS {0}"
+    moments += [own.format(name) for name in POLLUTANTS]
+    groups = readings.groupBy("country_code", present.alias("present")).agg(*map(F.expr, moments))
 
-    cells = ", ".join(f"'{a}', '{b}', {a}, {b}, {a}_times_{b}" for a, b in pairs)
+    cells = ", ".join(f"'{a}', '{b}', {a}, {b}, {a}_with_{b}" for a, b in pairs)
     per_pair = f"stack({len(pairs)}, {cells}) AS (pollutant_a, pollutant_b, a, b, ab)"
     parts = groups.selectExpr("country_code", "n", per_pair)
     parts = parts.withColumns({name: F.expr(f"if(ab IS NULL, NULL, {name})") for name in ("n", "a", "b")})
-    covariance = "sum(n) * sum(ab) - sum(a.total) * sum(b.total)"
-    variances = " * ".join(f"(sum(n) * sum({x}.squares) - sum({x}.total) * sum({x}.total))" for x in "ab")
+    pooled = "OVER (PARTITION BY country_code, pollutant_a, pollutant_b)"
+    offsets = [f"{x}.mean - sum(n * {x}.mean) {pooled} / sum(n) {pooled} AS {x}_off" for x in "ab"]
+    parts = parts.selectExpr("*", *offsets)
+    covariance = "sum(n * (ab + a_off * b_off))"
+    variances = " * ".join(f"sum(n * ({x}.variance + {x}_off * {x}_off))" for x in "ab")
     both_vary = " AND ".join(f"min({x}.low) < max({x}.high)" for x in "ab")
-    correlation = f"CASE WHEN {both_vary} AND {variances} > 0 THEN ({covariance}) / sqrt({variances}) END"
+    correlation = f"CASE WHEN {both_vary} THEN try_divide({covariance}, sqrt({variances})) END"
     return parts.groupBy("country_code", "pollutant_a", "pollutant_b").agg(
         F.expr("coalesce(sum(n), 0) AS pairs"), F.expr(f"{correlation} AS correlation")
     )
