@@ -6,9 +6,11 @@ from which the few numbers of the profiles are solved anew. A pollutant that a l
 is left out of its equations.
 """
 
+import logging
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -20,6 +22,8 @@ from airlens.models.profiles import mean_levels
 from airlens.schemas import POLLUTANTS
 from airlens.session import checkpoint
 
+log = logging.getLogger(__name__)
+
 # The tasks carry this module's helpers with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -32,48 +36,57 @@ SOURCE_MARKERS = {
     "background": ("o3",),
 }
 _UNMARKED_WEIGHT = 0.05
-_SWEEPS = 60
+# Keeps the equations solvable where a location reports fewer pollutants than there are sources.
+_RIDGE = 1e-9
 
 
 @dataclass(frozen=True)
 class SourceModel:
-    """Per source, its profile over the pollutants. Levels count in ``units``: the mean of all locations."""
+    """Per source, its profile over the pollutants. Levels count in ``units``: the mean of all locations.
+
+    ``converged`` is false if the fit was still gaining when it ran out of passes.
+    """
 
     sources: tuple[str, ...]
     profiles: np.ndarray
     units: np.ndarray
+    converged: bool
 
 
 def fit(
     levels: DataFrame,
     markers: Mapping[str, Sequence[str]] = SOURCE_MARKERS,
-    max_passes: int = 25,
+    max_passes: int = 100,
     tolerance: float = 0.01,
 ) -> SourceModel:
-    """Learn source profiles from ``mean_levels``, until a pass gains less than ``tolerance`` of the error."""
+    """Learn source profiles from ``mean_levels``, until a pass gains less than ``tolerance`` of the error.
+
+    It also ends once next to no error is left.
+    """
     units = np.array(levels.selectExpr(*[f"coalesce(nullif(avg({name}), 0), 1D)" for name in POLLUTANTS]).first())
     start = [[1.0 if name in marked else _UNMARKED_WEIGHT for name in POLLUTANTS] for marked in markers.values()]
     profiles, last_error = _rows_to_shares(np.array(start)), np.inf
     for _ in range(max_passes):
         products = _sum_normal_equations(levels, profiles, units)
         if products is None:
-            break
+            return SourceModel(tuple(markers), profiles, units, converged=True)
         grams, targets = products[:, :-1, :-1], products[:, :-1, -1]
         solved = _solve_non_negative(grams, targets)
         explained = 2 * np.sum(solved * targets) - np.einsum("ps,pst,pt->", solved, grams, solved)
         error = products[:, -1, -1].sum() - explained
         profiles = _rows_to_shares(solved.T)
-        if error >= last_error * (1 - tolerance):
-            break
+        if error >= last_error * (1 - tolerance) or error <= tolerance**3 * explained:
+            return SourceModel(tuple(markers), profiles, units, converged=True)
         last_error = error
-    return SourceModel(tuple(markers), profiles, units)
+    log.warning("The source profiles had not converged after %d passes", max_passes)
+    return SourceModel(tuple(markers), profiles, units, converged=False)
 
 
 def apportion(levels: DataFrame, model: SourceModel) -> DataFrame:
     """Per location and source, its ``share`` and the µg/m³ of each pollutant that it accounts for.
 
     ``misfit`` is the part of the location's levels that no mix of the sources explains. Both it and the
-    shares are null for a location that has no pollution on record.
+    shares are null for a location that has no pollution on record. ``converged`` is that of the model.
     """
     sources, profiles, units = model.sources, model.profiles, model.units
 
@@ -91,7 +104,8 @@ def apportion(levels: DataFrame, model: SourceModel) -> DataFrame:
             )
 
     amounts = ", ".join(f"{name} double" for name in POLLUTANTS)
-    return levels.mapInPandas(contributions, f"geo_id string, source string, share double, misfit double, {amounts}")
+    parts = levels.mapInPandas(contributions, f"geo_id string, source string, share double, misfit double, {amounts}")
+    return parts.withColumn("converged", F.lit(model.converged))
 
 
 def apportion_gold(gold: DataFrame) -> DataFrame:
@@ -128,13 +142,17 @@ def _mix(observed: np.ndarray, known: np.ndarray, profiles: np.ndarray) -> np.nd
 
 
 def _solve_non_negative(grams: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Solve a stack of small non-negative least-squares problems at once, by coordinate descent."""
-    solution = np.zeros_like(targets)
-    for _ in range(_SWEEPS):
-        for at in range(targets.shape[1]):
-            shortfall = targets[:, at] - np.einsum("ns,ns->n", grams[:, at], solution)
-            solution[:, at] = np.maximum(0, solution[:, at] + _ratio(shortfall, grams[:, at, at], 0.0))
-    return solution
+    """Solve a stack of small non-negative least-squares problems exactly, by trying every set of active sources."""
+    best, best_gain = np.zeros_like(targets), np.zeros(len(targets))
+    for is_active in product([False, True], repeat=targets.shape[1]):
+        active = np.flatnonzero(is_active)
+        equations = grams[:, active[:, None], active] + _RIDGE * np.eye(len(active))
+        solution = np.zeros_like(targets)
+        solution[:, active] = np.linalg.solve(equations, targets[:, active, None])[:, :, 0]
+        gain = np.einsum("ns,ns->n", solution, targets)
+        is_better = (solution >= 0).all(axis=1) & (gain > best_gain)
+        best[is_better], best_gain[is_better] = solution[is_better], gain[is_better]
+    return best
 
 
 def _rows_to_shares(matrix: np.ndarray) -> np.ndarray:

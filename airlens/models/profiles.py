@@ -23,11 +23,15 @@ def profiles(gold: DataFrame) -> DataFrame:
     return mean_levels(gold).dropna().selectExpr("geo_id", *[f"log1p({name}) AS {name}" for name in POLLUTANTS])
 
 
-def nearest_peers(gold: DataFrame, count: int = 5) -> DataFrame:
-    """For every location, the others whose profiles are closest to its own. The search is exact."""
+def nearest_peers(gold: DataFrame, count: int = 5, probes: int | None = 24) -> DataFrame:
+    """For every location, the others whose profiles are closest to its own, with their true distances.
+
+    Each location searches the ``probes`` nearest tiles of some fifty profiles, however many there are. That
+    misses a few per cent of the true peers; None makes the search exact, at a cost that grows with the table.
+    """
     places = checkpoint(profiles(gold)).withColumnRenamed("geo_id", "owner")
     queries, points = (places.withColumn(role, F.col("owner")) for role in ("query_id", "point_id"))
-    peers = nearest_neighbours(queries, points, POLLUTANTS, count)
+    peers = nearest_neighbours(queries, points, POLLUTANTS, count, probes=probes)
     return peers.selectExpr("query_id AS geo_id", "position", "point_id AS peer_geo_id", "distance")
 
 

@@ -1,9 +1,10 @@
-"""Exact k-nearest-neighbour join in a few dimensions, without comparing everything with everything.
+"""k-nearest-neighbour joins in a few dimensions, without comparing everything with everything.
 
 The points are packed into small tiles of equal count by cutting along one axis after the other
 (sort-tile-recursive packing; Leutenegger et al., 1997), so a dense cluster only means finer tiles. A
 query's own tile gives an upper bound on its k-th distance, and only the tiles within that bound are
-searched.
+searched. Beyond three or four dimensions that bound rules out little, and it pays to search only a fixed
+number of the nearest tiles.
 """
 
 import math
@@ -26,10 +27,14 @@ _RESOLUTION = 1e-9
 
 
 class _Cut(NamedTuple):
-    """One level of cutting: per ``_tile``, the ``_edges`` between its ``fanout`` slabs along ``axis``."""
+    """One level of cutting: per ``_tile``, the ``_edges`` between its ``fanout`` slabs along ``axis``.
+
+    After it there are ``tiles`` in all.
+    """
 
     axis: str
     fanout: int
+    tiles: int
     edges: DataFrame
 
 
@@ -40,12 +45,15 @@ def nearest_neighbours(
     k: int,
     max_distance: float = math.inf,
     tile_points: int = TILE_POINTS,
+    probes: int | None = None,
 ) -> DataFrame:
     """For each query, the ``k`` nearest points within ``max_distance`` that have another ``owner``.
 
     ``queries`` has ``query_id``, ``owner`` and the axes; ``points`` has ``point_id``, ``owner``, the axes
     and any further columns. The result has ``query_id``, ``point_id``, those further columns, the
     Euclidean ``distance`` and a ``position`` from 1. Ties go to the smaller ``point_id``.
+
+    The search is exact, unless ``probes`` confines each query to that many tiles, the nearest ones.
     """
     carried = [name for name in points.columns if name not in ("owner", *axes)]
     queries = checkpoint(_at_root(queries.select("query_id", "owner", *axes), axes))
@@ -59,10 +67,14 @@ def nearest_neighbours(
         routed = routed.withColumn("_reach", F.expr(reach))
         for cut in cuts:
             routed = _descend(routed, cut)
+            if probes and cut.tiles > probes:
+                routed = first_per_key(routed, ["query_id"], ["_away", "_tile"], probes, "_probe").drop("_probe")
         pairs = routed.join(tiled, "_tile").withColumn("distance", F.expr(distance))
         close = pairs.filter("owner <> _point_owner AND distance <= _bound").select("query_id", *carried, "distance")
         return first_per_key(close, ["query_id"], [F.expr(f"rint(distance / {_RESOLUTION}D)"), "point_id"], k)
 
+    if probes:
+        return search(queries.withColumn("_bound", F.lit(max_distance)), f"_bound + {_RESOLUTION}D")
     at_home = search(queries.withColumn("_bound", F.lit(max_distance)), "0D")
     bounds = at_home.filter(f"position = {k}").selectExpr("query_id", f"distance + {_RESOLUTION}D AS _bound")
     bounded = queries.join(bounds, "query_id", "left").withColumn("_bound", F.least("_bound", F.lit(max_distance)))
@@ -85,7 +97,7 @@ def _at_root(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
         " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights, axes)) + f" AS _axis{number}"
         for number, weights in enumerate(rotation.tolist())
     ]
-    return rows.selectExpr("*", *turned, "0L AS _tile")
+    return rows.selectExpr("*", *turned, "0L AS _tile", "0D AS _away")
 
 
 def _pack(points: DataFrame, dimensions: int, tile_points: int) -> tuple[DataFrame, list[_Cut]]:
@@ -97,13 +109,13 @@ def _pack(points: DataFrame, dimensions: int, tile_points: int) -> tuple[DataFra
         tiles *= fanout
         axis, shares = f"_axis{number}", [step / fanout for step in range(1, fanout)]
         edges = checkpoint(points.groupBy("_tile").agg(F.percentile_approx(axis, shares, 50 * fanout).alias("_edges")))
-        cuts.append(_Cut(axis, fanout, F.broadcast(edges) if tiles <= _BROADCAST_TILES else edges))
+        cuts.append(_Cut(axis, fanout, tiles, F.broadcast(edges) if tiles <= _BROADCAST_TILES else edges))
         points = _descend(points, cuts[-1])
     return checkpoint(points), cuts
 
 
 def _descend(rows: DataFrame, cut: _Cut) -> DataFrame:
-    """Send each row to the slabs of its tile within ``_reach``, and spend the reach that this takes."""
+    """Send each row to the slabs of its tile within ``_reach``, and move the way there from it to ``_away``."""
     axis = cut.axis
 
     def slab_of(value: str) -> str:
@@ -113,6 +125,7 @@ def _descend(rows: DataFrame, cut: _Cut) -> DataFrame:
     gap = f"greatest(0D, get(_edges, _slab - 1) - {axis}, {axis} - get(_edges, _slab))"
     moved = {
         "_tile": F.expr(f"_tile * {cut.fanout} + _slab"),
+        "_away": F.expr(f"hypot(_away, {gap})"),
         "_reach": F.expr(f"sqrt(greatest(0D, _reach * _reach - {gap} * {gap}))"),
     }
     return rows.join(cut.edges, "_tile").selectExpr("*", slabs).withColumns(moved).drop("_edges", "_slab")

@@ -59,6 +59,14 @@ def test_the_forecast_repeats_yesterday_without_training_data_and_copes_with_a_f
     assert values(forecast.backtest(flat), "predicted") == pytest.approx([5] * 48, rel=1e-4)
 
 
+def test_a_few_cases_still_train_a_forecast(spark):
+    noise = np.random.default_rng(1).lognormal(3, 0.5, 180).round(2)
+    gold = observations(spark, [{"ts": hour(at), "pm2_5": level} for at, level in enumerate(noise)])
+    cases = frame(forecast.backtest(gold))
+    assert len(cases) == 48
+    assert (cases.predicted - cases.actual).abs().mean() < 0.95 * (cases.baseline - cases.actual).abs().mean()
+
+
 def test_the_learned_index_is_right_on_held_out_hours(spark, folder):
     rows = frame(models.aqi_imputation(spark, folder))
     held_out = rows[rows.split == "test"]
@@ -80,6 +88,16 @@ def test_peers_are_the_true_nearest(spark, folder, places):
     np.testing.assert_allclose(peers.distance, np.sort(distances)[:, :5].ravel(), atol=1e-9)
 
 
+def test_a_fixed_number_of_probes_finds_nine_in_ten_peers_among_many_profiles(spark):
+    levels = np.random.default_rng(4).lognormal(4, 0.5, (16_000, 8)).round(4)
+    gold = spark.createDataFrame(pd.DataFrame(levels, columns=COLUMNS).reset_index(names="geo_id"))
+    peers = frame(profiles.nearest_peers(gold)).set_index("geo_id")
+    assert len(peers) == 5 * len(levels)
+    points = np.log1p(levels)
+    fifth = {at: np.partition(np.linalg.norm(points - points[at], axis=1), 5)[5] for at in range(0, len(levels), 20)}
+    assert np.mean([peers.distance[at] <= bound + 1e-9 for at, bound in fifth.items()]) >= 0.9
+
+
 def test_clusters_are_tight_and_settled(spark, folder, places):
     members = frame(models.location_profile_clusters(spark, folder)).set_index("geo_id").loc[places.index]
     centres = places.groupby(members.cluster).mean()
@@ -130,6 +148,12 @@ def test_planted_sources_are_recovered(spark):
     assert shares.loc["silent"].isna().all()
 
 
+def test_a_fit_that_runs_out_of_passes_says_so(small_gold, caplog):
+    levels = profiles.mean_levels(small_gold)
+    model = apportionment.fit(levels, max_passes=1)
+    assert "had not converged" in caplog.text and not any(values(apportionment.apportion(levels, model), "converged"))
+
+
 def test_sources_explain_locations_that_the_fit_never_saw(spark, folder):
     levels = profiles.mean_levels(read_table(spark, folder, OBSERVATIONS)).cache()
     is_held_out = F.pmod(F.xxhash64("geo_id"), 3) == 0
@@ -137,7 +161,7 @@ def test_sources_explain_locations_that_the_fit_never_saw(spark, folder):
     found = frame(apportionment.apportion(levels.filter(is_held_out), model))
     has_readings = frame(levels.filter(is_held_out)).set_index("geo_id").sort_index().notna().any(axis=1)
     levels.unpersist()
-    assert found.misfit.median() < 0.1
+    assert model.converged and found.misfit.median() < 0.1
     np.testing.assert_allclose(found.groupby("geo_id").share.sum(min_count=1), np.where(has_readings, 1, np.nan))
 
 
