@@ -23,6 +23,12 @@ def csv_cells(line: str) -> Column:
     return F.when(F.col(line).contains('"'), F.transform(cells, _unquote)).otherwise(F.split(line, ","))
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line that begins a CSV record ends inside a quoted cell. Only a cell's first character opens one."""
+    inside = '[^"]*+(?:""[^"]*+)*+'
+    return line.contains('"') & line.rlike(rf'\A(?:(?:"{inside}"|(?!"))[^,]*+,)*+"{inside}\z')
+
+
 def _unquote(cell: Column) -> Column:
     inside = F.replace(F.regexp_extract(cell, rf"\A{_QUOTED}", 1), F.lit('""'), F.lit('"'))
     return F.concat(inside, F.regexp_replace(cell, rf"\A{_QUOTED}", ""))

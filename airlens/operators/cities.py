@@ -3,19 +3,52 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.functions.text import clean_text, csv_cells
+from airlens.functions.text import clean_text, csv_cells, leaves_quote_open
 from airlens.operators.joins import lookup
+from airlens.operators.series import Series
 from airlens.schemas import CITY_KEY
+from airlens.session import checkpoint
+
+
+def with_record_numbers(lines: DataFrame) -> DataFrame:
+    """Add each line's ``record_no``, from 1 in its file, and whether it ``ends_quoted``, in mid-cell.
+
+    Taken alone, a line keeps the quoting that it begins with, flips it, or ends the same either way. So the
+    quoting is the parity of the flips since the last line of that third kind, and no file is read by one task.
+    """
+    text = F.col("line_text")
+    opens, stays_open = leaves_quote_open(text), leaves_quote_open(F.concat(F.lit('"'), text))
+    effects = lines.withColumns({"_flips": opens.cast("int"), "_settles": (opens == stays_open).cast("int")})
+
+    def with_total(rows: DataFrame, within: list[str], name: str, amount: str) -> DataFrame:
+        return Series.of(checkpoint(rows), within, ["line_no"]).running_total(name, F.expr(amount)).to_frame()
+
+    stretches = with_total(effects, ["file_name"], "_stretch", "_settles")
+    flipped = with_total(stretches, ["file_name", "_stretch"], "_flipped", "_flips")
+    quoted = flipped.selectExpr(*lines.columns, "_flipped % 2 = 1 AS ends_quoted")
+    ended = with_total(quoted, ["file_name"], "_ended", "int(NOT ends_quoted)")
+    return ended.selectExpr(*quoted.columns, "_ended + int(ends_quoted) AS record_no")
+
+
+def join_records(numbered: DataFrame) -> DataFrame:
+    """The lines of :func:`with_record_numbers`, with those of each record made into one."""
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    records = numbered.groupBy("file_name", "record_no").agg(F.array_join(parts, "\n"))
+    return records.toDF("file_name", "line_no", "line_text")
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
     """Per file of ``(file_name, line_no, line_text)``: where its columns are, and if it is ``refused``.
 
-    Line 1 is the header. It must name ``city`` and ``country_code``; ``state`` is optional.
+    Line 1 is the header. It must name ``city`` and ``country_code``; ``state`` is optional. A file
+    ``spans_lines`` if a quoted cell goes on beyond the end of one.
     """
-    headers = lines.groupBy("file_name").agg(F.expr("min(if(line_no = 1, line_text, NULL)) AS header"))
+    headers = lines.groupBy("file_name").agg(
+        F.expr("min(if(line_no = 1, line_text, NULL)) AS header"),
+        F.bool_or(leaves_quote_open(F.col("line_text"))).alias("spans_lines"),
+    )
     places = [f"int(nullif(array_position(names, '{name}'), 0)) AS {name}_at" for name in CITY_KEY]
-    located = headers.select("file_name", csv_cells("header").alias("names")).selectExpr("file_name", *places)
+    located = headers.withColumn("names", csv_cells("header")).selectExpr("file_name", "spans_lines", *places)
     return located.withColumn("refused", F.expr("city_at IS NULL OR country_code_at IS NULL"))
 
 
@@ -38,6 +71,11 @@ def distinct_cities(records: DataFrame) -> DataFrame:
     return valid_records(records).select(*CITY_KEY).distinct()
 
 
+def first_listings(records: DataFrame) -> DataFrame:
+    """Each valid city once, with the file and line at which it is first ``listed``."""
+    return valid_records(records).groupBy(*CITY_KEY).agg(F.min(F.struct("file_name", "line_no")).alias("listed"))
+
+
 def unseen_cities(listed: DataFrame, cities: DataFrame) -> DataFrame:
     """The listed cities that the city table lacks; an inactive city is still there."""
     return lookup(listed, cities.select(*CITY_KEY), CITY_KEY, "left_anti")
@@ -71,8 +109,7 @@ def seed_counts(headers: DataFrame, records: DataFrame, cities: DataFrame) -> Da
     for name, rows in (("listed", listed), ("new", unseen_cities(first_listed, cities)), ("invalid", invalid)):
         report = report.join(rows.groupBy("file_name").agg(F.count("*").alias(name)), "file_name", "left")
     return report.fillna(0, ["listed", "new", "invalid"]).selectExpr(
-        "file_name",
-        "refused",
+        *[name for name in ("file_name", "refused", "verdict") if name in headers.columns],
         "new AS inserted",
         "listed - new AS skipped_existing",
         "invalid AS skipped_invalid",

@@ -1,5 +1,9 @@
 """City files, seeding and geocoding."""
 
+import csv
+import io
+import random
+
 import pytest
 
 from airlens.jobs.cities import choose_cities, seed_cities
@@ -49,6 +53,29 @@ def test_seeding_reports_bad_files_and_reactivates_nothing(spark, warehouse, tmp
     assert [name.rpartition("/")[2] for name in values(warehouse.rejects("city_files"), "file_name")] == ["bad.csv"]
 
 
+def test_quoted_cells_may_span_lines_and_damaged_files_are_refused_whole(warehouse, tmp_path):
+    folder = tmp_path / "hand edited"
+    write(folder / "a.csv", 'note,city,country_code\n"moved\nsee also,the rest",Oslo,NO\n5" hail,Bergen,NO\n')
+    write(folder / "b cut.csv", 'city,country_code\nLagos,NG\n"Abu')
+    write(folder / "c empty.csv", "")
+    with pytest.raises(ValueError, match="are empty; 1 file.* end inside a quoted cell"):
+        seed_cities(warehouse, str(folder), strict=True)
+    report = values(seed_cities(warehouse, str(folder)).report, "file_name", "verdict", "inserted")
+    assert [row[1:] for row in report] == [("accepted", 2), ("unclosed_quote", 0), ("empty", 0)]
+    assert values(warehouse.cities.read(), "id", "city") == [(1, "Oslo"), (2, "Bergen")]
+
+
+def test_records_end_where_a_csv_reader_ends_them(spark, either_layout):
+    draw = random.Random(4)
+    texts = ["".join(draw.choices('a,,""', k=draw.randint(1, 6))) for _ in range(400)]
+    reader = csv.reader(io.StringIO("\n".join(texts)))
+    last_lines = [reader.line_num for _ in reader]
+    rows = [{"line_no": number, "line_text": text} for number, text in enumerate(texts, start=1)]
+    joined = cities.join_records(cities.with_record_numbers(table(spark, CITY_CSV_LINES, rows, file_name="a")))
+    expected = ["\n".join(texts[start:end]) for start, end in zip([0, *last_lines], last_lines)]
+    assert values(joined, "line_no", "line_text") == list(enumerate(expected, start=1))
+
+
 def test_a_missing_city_file_is_an_error(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         seed_cities(warehouse, str(tmp_path / "absent.csv"))
