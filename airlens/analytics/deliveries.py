@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from airlens.functions.payload import is_json_object, json_shape
 from airlens.functions.times import utc_day
 from airlens.operators.conform import keyed_exports
-from airlens.operators.payloads import spread
 from airlens.operators.selection import union_all
 from airlens.operators.series import Series
 from airlens.schemas import EXPORT_ORDER, GOLD_KEY, MEASURES, POLLUTANTS
-from airlens.session import checkpoint
+from airlens.session import checkpoint, spread
 
 KNOWN_PATHS = (
     "coord",

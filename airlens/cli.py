@@ -14,23 +14,25 @@ from airlens.jobs.cities import seed_cities
 from airlens.jobs.etl import DEFAULT_SOURCE, run_etl
 from airlens.jobs.extract import refresh_cache, write_geocoder_queries, write_request_plan
 from airlens.jobs.ledger import register_requests
-from airlens.jobs.load import merge_and_rescore
-from airlens.jobs.rebuild import replay_runs, rescore_gold
+from airlens.jobs.load import merge_exports, merge_exports_into_database
+from airlens.jobs.rebuild import REPLAYED_GOLD, rekey_locations, replay_runs, rescore_gold
 from airlens.jobs.retention import archive_responses, compact, purge
 from airlens.jobs.serving import export_dashboard, register_views
 from airlens.jobs.settings import CITY_SOURCES, CitySource, RunSettings, Targets
-from airlens.operators.quality import verify_cutover
+from airlens.operators.quality import audit_lineage, verify_cutover
 from airlens.plans.catalog import all_queries
 from airlens.session import build_session
 from airlens.sources.database import Database
 from airlens.sources.exports import DEFAULT_OBJECT_PATH
-from airlens.sources.landing import read_answers, stream_files
+from airlens.sources.landing import stream_answers, stream_files, take_answers
 from airlens.sources.warehouse import DEFAULT_GOLD_TABLE, Warehouse
 from airlens.streaming.exports import maintain_alerts, maintain_country_hours, maintain_snapshot
 from airlens.streaming.ledger import maintain_ledger
-from airlens.streaming.responses import maintain_api_health, maintain_gold, maintain_responses
+from airlens.streaming.responses import maintain_api_health, maintain_gold, maintain_responses, streamed_gold
+from airlens.streaming.serving import maintain_dashboard
 
 STREAMS = {
+    "dashboard": (schemas.HISTORY_RESPONSES, maintain_dashboard),
     "responses": (schemas.HISTORY_RESPONSES, maintain_responses),
     "api-health": (schemas.HISTORY_RESPONSES, maintain_api_health),
     "gold": (schemas.RAW_RESPONSES, maintain_gold),
@@ -53,6 +55,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.command(subject, args) or 0
 
 
+def _database(args: argparse.Namespace) -> Database | None:
+    credentials = {name: os.environ[variable] for name, variable in JDBC_VARIABLES.items() if variable in os.environ}
+    return Database(args.jdbc_url, credentials) if args.jdbc_url else None
+
+
 def _seed(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Add the cities of CSV files to the city table."""
     seed_cities(warehouse, args.path, strict=not args.lenient).report.show(truncate=False)
@@ -66,10 +73,9 @@ def _plan(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Geocode, extract, transform and publish one window."""
-    credentials = {name: os.environ[variable] for name, variable in JDBC_VARIABLES.items() if variable in os.environ}
     if args.to_database and not args.jdbc_url:
         raise ValueError("--to-database needs --jdbc-url")
-    database = Database(args.jdbc_url, credentials) if args.jdbc_url else None
+    database = _database(args)
     targets = Targets(
         table=not args.no_table,
         parquet_dir=args.parquet_dir,
@@ -84,7 +90,7 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _refresh_cache(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Replace cached coordinates by newer geocoder answers."""
-    answers = read_answers(warehouse.spark, args.geocoder_dir, schemas.GEOCODE_RESPONSES)
+    answers = take_answers(warehouse, args.geocoder_dir, schemas.GEOCODE_RESPONSES, "refresh")
     refresh_cache(warehouse, answers).groupBy("action").count().show()
 
 
@@ -110,8 +116,22 @@ def _replay(warehouse: Warehouse, _args: argparse.Namespace) -> None:
 
 
 def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Upsert exported rows from Parquet into gold, and rescore the days that this affects."""
-    merge_and_rescore(warehouse, warehouse.spark.read.parquet(args.exports))
+    """Upsert exported rows from Parquet into gold and rescore the days that this affects, or into a database."""
+    exports = warehouse.spark.read.parquet(args.exports)
+    if database := _database(args):
+        merge_exports_into_database(warehouse, database, exports)
+    else:
+        merge_exports(warehouse, exports, rescore=True)
+
+
+def _rekey(warehouse: Warehouse, _args: argparse.Namespace) -> None:
+    """Move every city's history to its current location key."""
+    print(f"{rekey_locations(warehouse).count()} rows moved or absorbed others")
+
+
+def _audit(warehouse: Warehouse, _args: argparse.Namespace) -> None:
+    """Check the gold rows against the stored payloads."""
+    audit_lineage(warehouse.gold.read(), warehouse.raw_responses.read()).groupBy("status", "outdated").count().show()
 
 
 def _rescore(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -125,8 +145,13 @@ def _compact(warehouse: Warehouse, _args: argparse.Namespace) -> None:
 
 
 def _export_dashboard(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Write the dashboard's payload as JSON Lines."""
-    export_dashboard(warehouse.gold.read(), args.folder)
+    """Write the dashboard's payload as JSON Lines, from one of the warehouse's gold tables or from a database."""
+    if database := _database(args):
+        rows = database.read(warehouse.spark, warehouse.gold_table, split_by="ts")
+    else:
+        tables = {"gold": warehouse.gold, "stream": streamed_gold(warehouse), "replay": warehouse.table(REPLAYED_GOLD)}
+        rows = tables[args.source].read()
+    export_dashboard(rows, args.folder)
 
 
 def _verify(warehouse: Warehouse, _args: argparse.Namespace) -> int:
@@ -147,7 +172,11 @@ def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
     spec, start = STREAMS[args.name]
-    start(warehouse, stream_files(warehouse.spark, args.folder, spec, args.format), args.every).finish()
+    if (spec, args.format) == (schemas.HISTORY_RESPONSES, "json"):
+        arriving = stream_answers(warehouse.spark, args.folder, spec)
+    else:
+        arriving = stream_files(warehouse.spark, args.folder, spec, args.format)
+    start(warehouse, arriving, args.every).finish()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -170,6 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     window = argparse.ArgumentParser(add_help=False)
     window.add_argument("--history-hours", type=int, default=DEFAULT_HISTORY_HOURS)
     window.add_argument("--end", type=datetime.fromisoformat, help="end of the window (default: now)")
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--jdbc-url", help=f"credentials are read from {' and '.join(JDBC_VARIABLES.values())}")
 
     def command(function: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = function.__name__.strip("_").replace("_", "-")
@@ -179,11 +210,11 @@ def _parser() -> argparse.ArgumentParser:
 
     seed = command(_seed, warehouse)
     seed.add_argument("path", help="a CSV file, or a folder of them")
-    seed.add_argument("--lenient", action="store_true", help="skip files with a bad header instead of failing")
+    seed.add_argument("--lenient", action="store_true", help="skip files that are refused instead of failing")
 
     command(_plan, warehouse, window)
 
-    run = command(_run, warehouse, window)
+    run = command(_run, warehouse, window, database)
     run.add_argument("--geocoder-dir", required=True, help="landed geocoder answers")
     run.add_argument("--history-dir", required=True, help="landed history answers")
     run.add_argument("--source", default=DEFAULT_SOURCE)
@@ -195,7 +226,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--parquet-dir", help="also export the batch to this folder")
     run.add_argument("--object-store-root", help="also export the batch below this URI")
     run.add_argument("--object-path", default=DEFAULT_OBJECT_PATH)
-    run.add_argument("--jdbc-url", help=f"credentials are read from {' and '.join(JDBC_VARIABLES.values())}")
     run.add_argument("--to-database", action="store_true", help="also upsert the batch at --jdbc-url")
 
     command(_refresh_cache, warehouse).add_argument("geocoder_dir")
@@ -203,12 +233,17 @@ def _parser() -> argparse.ArgumentParser:
     command(_purge, warehouse).add_argument("requests")
     command(_archive, warehouse).add_argument("--keep-hours", type=int, default=DEFAULT_HISTORY_HOURS)
     command(_replay, warehouse)
-    command(_merge, warehouse).add_argument("exports")
+    command(_merge, warehouse, database).add_argument("exports")
+    command(_rekey, warehouse)
+    command(_audit, warehouse)
     command(_rescore, warehouse).add_argument("--since", type=date.fromisoformat, help="first UTC day to rewrite")
     command(_compact, warehouse)
-    command(_export_dashboard, warehouse).add_argument("folder")
     command(_verify, warehouse)
 
+    export = command(_export_dashboard, warehouse, database)
+    export.add_argument("folder")
+    export.add_argument("--source", choices=["gold", "stream", "replay"], default="gold")
+
     sql = command(_sql, warehouse)
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=20, help="how many rows to show")

@@ -89,7 +89,7 @@ def hours_before(ts: str, hours: int | str) -> Column:
 
 def from_epoch(seconds: str) -> Column:
     """Epoch seconds, truncated toward zero, as an instant; null outside the years 1 to 9999."""
-    in_calendar = f"{seconds} >= -62135596800 AND {seconds} < 253402300800"
+    in_calendar = f"{seconds} > -62135596801 AND {seconds} < 253402300800"
     return F.expr(f"CASE WHEN {in_calendar} THEN timestamp_seconds(bigint({seconds})) END")
 
 

@@ -5,18 +5,20 @@ from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.functions.times import as_utc, run_id_at
-from airlens.jobs.rebuild import rescore_gold
+from airlens.functions.times import as_utc, run_id_at, utc_day
+from airlens.jobs.rebuild import store_scored
 from airlens.jobs.settings import Targets
 from airlens.operators import conform
-from airlens.operators.merge import upsert
+from airlens.operators.merge import IDENTITY_COLUMNS, upsert
 from airlens.operators.quality import check_key
 from airlens.operators.selection import keep_greatest, union_all
+from airlens.operators.transform import risk_columns, with_risk
 from airlens.schemas import BATCH_COLUMNS, EXPORT_ORDER, GOLD_KEY, MEASURES
 from airlens.session import checkpoint
+from airlens.sources.database import Database
 from airlens.sources.exports import export_parquet, object_path
 from airlens.sources.warehouse import Warehouse
 
@@ -77,72 +79,95 @@ def conform_exports(warehouse: Warehouse, exports: DataFrame, load: str) -> Data
 
 
 def merge_exports(
-    warehouse: Warehouse, exports: DataFrame, loaded_at: datetime | None = None, measures: Sequence[str] = MEASURES
+    warehouse: Warehouse,
+    exports: DataFrame,
+    loaded_at: datetime | None = None,
+    measures: Sequence[str] = MEASURES,
+    rescore: bool = False,
 ) -> GoldLoad:
     """Upsert exported rows into gold, writing whichever of ``measures`` they supply.
 
     Rows that gold cannot store go to the rejects ``exported_rows``. Of the others, the last exported wins.
+    Category and risk score follow each merged row. With ``rescore``, the same write also brings the rolling
+    means up to date, which takes rewriting all days from the first one touched.
     """
-    loaded_at = as_utc(loaded_at)
-    conform.require_columns(exports, [*conform.REQUIRED_COLUMNS, *EXPORT_ORDER])
-    checked = conform.with_problem(exports.drop(*[name for name in MEASURES if name not in measures]))
-    # Refused rows compete with no other, so that one pass over the exports yields them and the winners.
-    contenders = checked.withColumn("_refused", F.expr("if(problem IS NULL, NULL, row_id)"))
-    last_id_before = warehouse.gold.last_id()
-    picked = warehouse.gold.with_new_ids(keep_greatest(contenders, [*GOLD_KEY, "_refused"], EXPORT_ORDER))
-    warehouse.quarantine(conform.refused_rows(picked).select(*checked.columns), "exported_rows", run_id_at(loaded_at))
-    return _upsert_gold(warehouse, conform.to_gold_types(conform.accepted_rows(picked)), loaded_at, last_id_before)
+    loaded_at, gold = as_utc(loaded_at), warehouse.gold
+    picked = _winners_and_refused(exports, measures)
+    last_id_before = gold.last_id()
+    picked, (days,) = gold.with_new_ids_and_figures(picked, _storable_days())
+    rows = _stamped(_without_refused(warehouse, picked, "exported_rows", run_id_at(loaded_at)), loaded_at)
+    if rescore:
+        store_scored(gold, upsert(gold.read(days), rows, GOLD_KEY), days)
+    else:
+        gold.overwrite(upsert(gold.read(days), rows, GOLD_KEY, risk_columns()), days)
+    return GoldLoad(rows.select(*GOLD_KEY), days, loaded_at, last_id_before)
 
 
-def merge_and_rescore(warehouse: Warehouse, exports: DataFrame) -> GoldLoad:
-    """Merge exported rows, which carry no scores, and bring the scores of the days this affects up to date."""
-    load = merge_exports(warehouse, exports)
-    if load.days:
-        rescore_gold(warehouse, since=min(load.days))
-    return load
+def merge_exports_into_database(
+    warehouse: Warehouse,
+    database: Database,
+    exports: DataFrame,
+    loaded_at: datetime | None = None,
+    measures: Sequence[str] = MEASURES,
+) -> None:
+    """Like :func:`merge_exports`, but into an existing gold table of ``database``, and in one transaction."""
+    loaded_at = as_utc(loaded_at)
+    picked = checkpoint(_winners_and_refused(exports, measures))
+    rows = _without_refused(warehouse, picked, "exported_rows", run_id_at(loaded_at)).drop(*EXPORT_ORDER)
+    # A score also depends on the stored measures that the batch leaves alone.
+    unsupplied = [name for name in MEASURES if name not in rows.columns]
+    if unsupplied:
+        stored = database.read(warehouse.spark, warehouse.gold_table, split_by="ts")
+        rows = rows.join(stored.select(*GOLD_KEY, *unsupplied), list(GOLD_KEY), "left")
+    _upsert_database(warehouse, database, conform.to_gold_types(with_risk(rows).drop(*unsupplied)), loaded_at)
 
 
 def publish(
-    warehouse: Warehouse, batch: DataFrame, targets: Targets, load: str, loaded_at: datetime | None = None
+    warehouse: Warehouse,
+    batch: DataFrame,
+    targets: Targets,
+    load: str,
+    loaded_at: datetime | None = None,
+    check_keys: bool = True,
 ) -> Published:
     """Write a scored batch, unique per location and hour, to each enabled target in turn.
 
-    The gold table and the database are upserted; each export holds this batch alone. Targets share no
-    transaction, so a publish that failed halfway is simply repeated.
+    The gold table and the database are upserted, and rows that they cannot store go to the rejects
+    ``scored_rows``. Each export holds this batch alone, and all of it. Targets share no transaction, so a
+    publish that failed halfway is simply repeated. A caller that has just made the keys unique can save a
+    shuffle by turning off ``check_keys``.
     """
     if not targets.any_enabled:
         raise NoPublishTarget("No publish target is enabled")
     conform.require_columns(batch, [*conform.REQUIRED_COLUMNS, "aqi_category"])
     columns = [name for name in BATCH_COLUMNS if name in batch.columns]
-    checked = conform.with_problem(batch.select(*columns))
-    spark, name = warehouse.spark, warehouse.gold_table
+    spark, name, gold, loaded_at = warehouse.spark, warehouse.gold_table, warehouse.gold, as_utc(loaded_at)
     destinations, gold_load = [], None
 
-    last_id_before = warehouse.gold.last_id() if targets.table else None
-    checked = warehouse.gold.with_new_ids(checked) if targets.table else checkpoint(checked)
-    warehouse.quarantine(conform.refused_rows(checked).drop("id"), "scored_rows", load)
-    storable = conform.to_gold_types(conform.accepted_rows(checked))
-    rows = storable.drop("id")
-    size = check_key(rows, GOLD_KEY).first()
-    if size.duplicate_keys:
-        raise ValueError(f"The batch has {size.duplicate_keys} location-hours more than once")
+    last_id_before = gold.last_id()
+    checked = conform.with_problem(batch.select(*columns))
+    checked, (row_count, days) = gold.with_new_ids_and_figures(checked, F.count("*"), _storable_days())
+    storable = _without_refused(warehouse, checked, "scored_rows", load)
+    if check_keys and (repeated := check_key(storable, GOLD_KEY).first().duplicate_keys):
+        raise ValueError(f"The batch has {repeated} location-hours more than once")
 
     if targets.table:
-        gold_load = _upsert_gold(warehouse, storable, as_utc(loaded_at), last_id_before)
-        destinations.append(Destination("table", name, warehouse.gold.read))
+        gold.overwrite(upsert(gold.read(days), _stamped(storable, loaded_at), GOLD_KEY), days)
+        gold_load = GoldLoad(storable.select(*GOLD_KEY), days, loaded_at, last_id_before)
+        destinations.append(Destination("table", name, gold.read))
     for target, root, template in (
         ("parquet", targets.parquet_dir, ""),
         ("object_store", targets.object_store_root, targets.object_path_template),
     ):
         if root:
-            location = object_path(name, template)
+            location, rows = object_path(name, template), conform.to_export_types(checked.select(*columns))
             uri = f"{root.rstrip('/')}/{location}"
             export_parquet(rows, uri)
             destinations.append(Destination(target, location, partial(spark.read.schema(rows.schema).parquet, uri)))
     if targets.database:
-        targets.database.upsert(rows, name, GOLD_KEY)
+        _upsert_database(warehouse, targets.database, storable.drop("id"), loaded_at)
         destinations.append(Destination("database", name, partial(targets.database.read, spark, name, "ts")))
-    return Published(size.row_count, destinations, gold_load)
+    return Published(row_count, destinations, gold_load)
 
 
 def describe_destinations(published: Published) -> DataFrame:
@@ -161,7 +186,29 @@ def describe_destinations(published: Published) -> DataFrame:
     )
 
 
-def _upsert_gold(warehouse: Warehouse, rows: DataFrame, loaded_at: datetime, last_id_before: int) -> GoldLoad:
-    stamped = rows.withColumns({"created_at": F.lit(loaded_at), "updated_at": F.lit(loaded_at)})
-    days = warehouse.gold.merge(stamped, lambda stored, incoming: upsert(stored, incoming, GOLD_KEY))
-    return GoldLoad(rows.select(*GOLD_KEY), days, loaded_at, last_id_before)
+def _winners_and_refused(exports: DataFrame, measures: Sequence[str]) -> DataFrame:
+    conform.require_columns(exports, [*conform.REQUIRED_COLUMNS, *EXPORT_ORDER])
+    checked = conform.with_problem(exports.drop(*[name for name in MEASURES if name not in measures]))
+    # Refused rows compete with no other, so that one pass over the exports yields them and the winners.
+    contenders = checked.withColumn("_refused", F.expr("if(problem IS NULL, NULL, row_id)"))
+    return keep_greatest(contenders, [*GOLD_KEY, "_refused"], EXPORT_ORDER).select(*checked.columns)
+
+
+def _without_refused(warehouse: Warehouse, checked: DataFrame, kind: str, load: str) -> DataFrame:
+    warehouse.quarantine(conform.refused_rows(checked).drop("id"), kind, load)
+    return conform.to_gold_types(conform.accepted_rows(checked))
+
+
+def _storable_days() -> Column:
+    return F.sort_array(F.collect_set(F.when(F.col("problem").isNull(), utc_day("ts"))))
+
+
+def _stamped(rows: DataFrame, loaded_at: datetime) -> DataFrame:
+    return rows.withColumns({"created_at": F.lit(loaded_at), "updated_at": F.lit(loaded_at)})
+
+
+def _upsert_database(warehouse: Warehouse, database: Database, rows: DataFrame, loaded_at: datetime) -> None:
+    """Every row offers an id above all that are stored; only those that turn out to be new keep it."""
+    _, last_id = database.bounds(warehouse.spark, warehouse.gold_table, "id")
+    numbered = checkpoint(rows.withColumn("id", F.monotonically_increasing_id() + int(last_id or 0) + 1))
+    database.upsert(_stamped(numbered, loaded_at), warehouse.gold_table, GOLD_KEY, keep=IDENTITY_COLUMNS)

@@ -1,19 +1,24 @@
 """Deriving gold anew: from the stored payloads, or from its own measures."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.scoring import RISK_WEIGHTS
+from airlens.functions.text import geo_id
 from airlens.operators.conform import to_gold_types
 from airlens.operators.dashboard import recent_rows
+from airlens.operators.geocoding import cached_places
+from airlens.operators.joins import lookup
 from airlens.operators.runs import SUCCEEDED, with_state
 from airlens.operators.selection import keep_greatest
 from airlens.operators.transform import ROLLING_ROWS, build_gold, name_responses, score
 from airlens.schemas import GOLD_KEY, SCORED_ROWS
+from airlens.session import checkpoint, spread, written_out
+from airlens.sources.tables import ParquetTable
 from airlens.sources.warehouse import Warehouse
 
 REPLAYED_GOLD = replace(SCORED_ROWS, name="replayed_gold")
@@ -27,7 +32,8 @@ def replay_runs(warehouse: Warehouse) -> DataFrame:
     """
     runs = with_state(warehouse.runs.read(), warehouse.run_events.read())
     successful = runs.filter(f"status = '{SUCCEEDED}'").selectExpr("id AS run_key", "started_at")
-    responses = name_responses(warehouse.raw_responses.read(), warehouse.cities.read()).join(successful, "run_key")
+    stored = spread(warehouse.raw_responses.read(), "id")
+    responses = lookup(name_responses(stored, warehouse.cities.read()), successful, ["run_key"])
     batches = build_gold(responses, per=["run_key"])
     warehouse.quarantine(batches.rejects, "payloads", "replay")
     table = warehouse.table(REPLAYED_GOLD)
@@ -46,9 +52,43 @@ def rescore_gold(warehouse: Warehouse, since: date | None = None, weights: Mappi
     if since is None:
         gold.overwrite(to_gold_types(score(gold.read(), weights=weights)))
         return
-    is_due = F.col("ts") >= datetime.combine(since, time.min, UTC)
-    days = gold.days_of(gold.read().filter(is_due))
-    earlier = gold.read().filter(~is_due).select(*GOLD_KEY, "pm2_5")
-    lead_in = recent_rows(earlier, ROLLING_ROWS - 1).drop("position")
-    scored = score(gold.read(days).unionByName(lead_in, allowMissingColumns=True), weights=weights)
-    gold.overwrite(to_gold_types(scored.filter(is_due)), days)
+    days = [day for day in gold.stored_days() if day >= since]
+    store_scored(gold, gold.read(days), days, weights)
+
+
+def store_scored(
+    gold: ParquetTable, rows: DataFrame, days: Sequence[date], weights: Mapping[str, float] = RISK_WEIGHTS
+) -> None:
+    """Make ``rows`` all that gold holds for ``days``, and rescore from the first of them on, in one write.
+
+    Of the days before, three columns are read once, for each location's last readings.
+    """
+    if not days:
+        return
+    other_days = sorted(set(gold.stored_days()) - set(days))
+    earlier, later = [day for day in other_days if day < min(days)], [day for day in other_days if day > min(days)]
+    due = checkpoint(rows.select(*gold.spec.columns)).unionByName(gold.read(later)).withColumn("is_due", F.lit(True))
+    lead_in = recent_rows(gold.read(earlier).select(*GOLD_KEY, "pm2_5"), ROLLING_ROWS - 1).drop("position")
+    lead_in = checkpoint(lead_in.join(due.select("geo_id").distinct(), "geo_id", "left_semi"))
+    scored = score(due.unionByName(lead_in, allowMissingColumns=True), weights=weights)
+    gold.overwrite(to_gold_types(scored.filter("is_due")), [*days, *later])
+
+
+def rekey_locations(warehouse: Warehouse) -> DataFrame:
+    """Move every city's history to its current name and coordinates, and rescore it across the move.
+
+    Where rows then share a location and hour, the one updated last stays. Returns the ``id`` of each row
+    that moved or absorbed others, with its ``previous_geo_id`` and the number of ``merged_rows``.
+    """
+    cities = warehouse.cities.read().selectExpr("id AS city_id", "city", "country_code")
+    places = cities.join(cached_places(warehouse.geocoding_cache.read()), "city_id").withColumn("geo_id", geo_id())
+    moving = ("city", "country_code", "lat", "lon", "geo_id")
+    current = places.select("city_id", F.struct(*moving).alias("now"))
+    placed = lookup(warehouse.gold.read(), current, ["city_id"], "left")
+    changes = {name: F.expr(f"coalesce(now.{name}, {name})") for name in moving}
+    moved = placed.withColumns({**changes, "previous_geo_id": F.expr("if(now.geo_id <> geo_id, geo_id, NULL)")})
+    merged_rows = F.count("*").alias("merged_rows")
+    staying = written_out(keep_greatest(moved.drop("now"), GOLD_KEY, ["updated_at", "id"], merged_rows))
+    warehouse.gold.overwrite(to_gold_types(score(staying)))
+    changed = staying.filter("previous_geo_id IS NOT NULL OR merged_rows > 1")
+    return changed.select("id", "previous_geo_id", "merged_rows")

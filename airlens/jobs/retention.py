@@ -1,18 +1,21 @@
 """Keeping the live tables lean: purges on request, archiving of old payloads, and compaction."""
 
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.times import DEFAULT_HISTORY_HOURS, utc_day
+from airlens.jobs.rebuild import REPLAYED_GOLD
 from airlens.operators.joins import lookup
 from airlens.operators.selection import union_all
 from airlens.schemas import RAW_RESPONSES
 from airlens.session import checkpoint
 from airlens.sources.tables import ParquetTable
 from airlens.sources.warehouse import Warehouse
+from airlens.streaming.responses import STREAMED_GOLD, STREAMED_RESPONSES, streamed_gold, streamed_responses
+from airlens.streaming.serving import DISPLACED_GOLD, LANDED_CHOICES, LANDED_ITEMS
 
 RAW_ARCHIVE = replace(
     RAW_RESPONSES,
@@ -26,49 +29,77 @@ def purge(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Delete the requested cities, runs and responses with all that depends on them, archived or not.
 
     Gold rows outlive their response and are only unlinked from it. Returns one row per change:
-    ``table_name``, ``id`` and the ``action``, ``deleted`` or ``unlinked``.
+    ``table_name``, ``id`` and the ``action``, ``deleted`` or ``unlinked``. The same rows are taken, unreported,
+    from the copies of raw and gold rows that streams, replays and stopped writes have made.
     """
-    gold, cache, raw = warehouse.gold, warehouse.geocoding_cache, warehouse.raw_responses
     archive = warehouse.table(RAW_ARCHIVE)
 
     def requested(column: str) -> DataFrame:
         return requests.selectExpr(f"{column} AS id").filter("id IS NOT NULL").distinct()
 
-    cities = _changes(warehouse.cities, delete={"id": requested("city_id")})
-    runs = _changes(warehouse.runs, delete={"id": requested("run_key")})
-    of_responses = {"id": requested("raw_response_id"), "city_id": cities, "run_key": runs}
-    responses = _changes(raw, delete=of_responses)
+    of_cities, of_runs = _Rule({"id": requested("city_id")}), _Rule({"id": requested("run_key")})
+    cities, runs = of_cities.changes(warehouse.cities), of_runs.changes(warehouse.runs)
+    parents = {"city_id": cities, "run_key": runs}
+    of_responses = _Rule({"id": requested("raw_response_id"), **parents})
+    responses = of_responses.changes(warehouse.raw_responses)
+    of_gold, of_city_rows = _Rule(parents, unlink={"raw_response_id": responses}), _Rule({"city_id": cities})
+
+    # A superseded row of a pool would come back into view once the row that beat it is gone.
+    for pool in (streamed_gold(warehouse), streamed_responses(warehouse)):
+        pool.fold()
+    copies = [
+        *((spec, of_gold) for spec in (STREAMED_GOLD, REPLAYED_GOLD, DISPLACED_GOLD)),
+        *((spec, _Rule(parents)) for spec in (LANDED_ITEMS, LANDED_CHOICES)),
+        (STREAMED_RESPONSES, of_city_rows),
+    ]
+    for table, rule in ((warehouse.table(spec), rule) for spec, rule in copies):
+        if table.exists():
+            rule.apply(table, rule.changes(table))
+
     # Dependent rows go first: if the job stops, the requests still name their parents when it is run again.
     steps = [
-        (gold, _changes(gold, delete={"city_id": cities, "run_key": runs}, unlink={"raw_response_id": responses})),
-        (cache, _changes(cache, delete={"city_id": cities})),
-        (archive, _changes(archive, delete=of_responses)),
-        (raw, responses),
-        (warehouse.runs, runs),
-        (warehouse.cities, cities),
+        (warehouse.gold, of_gold, of_gold.changes(warehouse.gold)),
+        (warehouse.geocoding_cache, of_city_rows, of_city_rows.changes(warehouse.geocoding_cache)),
+        (archive, of_responses, of_responses.changes(archive)),
+        (warehouse.raw_responses, of_responses, responses),
+        (warehouse.runs, of_runs, runs),
+        (warehouse.cities, of_cities, cities),
     ]
-    for table, changes in steps:
-        days = table.days_of(changes)
-        marked = table.read(days).join(changes.select("id", "action"), "id", "left")
-        if table is gold:
-            marked = marked.withColumn("raw_response_id", F.expr("if(action IS NULL, raw_response_id, NULL)"))
-        table.overwrite(marked.filter("action IS DISTINCT FROM 'deleted'"), days)
+    for table, rule, changes in steps:
+        rule.apply(table, changes)
     return union_all(
-        changes.selectExpr(f"'{table.spec.name}' AS table_name", "id", "action") for table, changes in steps
+        changes.selectExpr(f"'{table.spec.name}' AS table_name", "id", "action") for table, _, changes in steps
     )
 
 
-def _changes(
-    table: ParquetTable, delete: dict[str, DataFrame], unlink: dict[str, DataFrame] | None = None
-) -> DataFrame:
-    """The table's rows with a column that holds one of the ids given for it, and what happens to them."""
-    rows, action = table.read(), "CASE"
-    for outcome, doomed in (("deleted", delete), ("unlinked", unlink or {})):
-        for column, ids in doomed.items():
-            rows = lookup(rows, ids.selectExpr(f"id AS {column}", f"true AS {column}_goes"), [column], "left")
-            action += f" WHEN {column}_goes THEN '{outcome}'"
-    kept = filter(None, ["id", table.spec.day_column])
-    return checkpoint(rows.selectExpr(*kept, f"{action} END AS action").filter("action IS NOT NULL"))
+@dataclass(frozen=True)
+class _Rule:
+    """Per column, the ids for which a row is deleted, and those for which the column only becomes null."""
+
+    delete: dict[str, DataFrame]
+    unlink: dict[str, DataFrame] = field(default_factory=dict)
+
+    def changes(self, table: ParquetTable) -> DataFrame:
+        """The table's rows that the rule hits, with their id and time where they have them, and the ``action``."""
+        kept = [name for name in ("id", table.spec.day_column) if name in table.spec.columns]
+        return checkpoint(self._with_action(table.read()).select(*kept, "action").filter("action IS NOT NULL"))
+
+    def apply(self, table: ParquetTable, changes: DataFrame) -> None:
+        """Rewrite the days of the ``changes``, and whatever stopped writes to the table have left behind."""
+        for leftover in table.leftovers():
+            self.apply(leftover, self.changes(leftover))
+        days = table.days_of(changes)
+        unlinked = {column: F.expr(f"if(action IS NULL, {column}, NULL)") for column in self.unlink}
+        marked = self._with_action(table.read(days)).withColumns(unlinked)
+        table.overwrite(marked.filter("action IS DISTINCT FROM 'deleted'"), days)
+
+    def _with_action(self, rows: DataFrame) -> DataFrame:
+        action = "CASE"
+        for outcome, doomed in (("deleted", self.delete), ("unlinked", self.unlink)):
+            for column, ids in doomed.items():
+                rows = lookup(rows, ids.selectExpr(f"id AS {column}", f"true AS {column}_goes"), [column], "left")
+                action += f" WHEN {column}_goes THEN '{outcome}'"
+        return rows.withColumn("action", F.expr(f"{action} END"))
 
 
 def archive_responses(warehouse: Warehouse, keep_for: timedelta = timedelta(hours=DEFAULT_HISTORY_HOURS)) -> DataFrame:

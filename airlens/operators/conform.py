@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from airlens.functions.numbers import in_measure_range, non_negative
 from airlens.operators.selection import keep_greatest
-from airlens.schemas import COORDINATE_TYPE, EXPORT_ORDER, GOLD, GOLD_KEY, MEASURE_TYPE, POLLUTANTS
+from airlens.schemas import COORDINATE_TYPE, EXPORT_ORDER, GOLD, GOLD_KEY, MEASURE_TYPE, POLLUTANTS, SCORE_TYPE
 
 NOT_NULL_COLUMNS = ("run_key", "city_id", "ts", "city", "country_code", "lat", "lon", "geo_id")
 REQUIRED_COLUMNS = (*NOT_NULL_COLUMNS, "raw_response_id")
 
-# The smallest magnitude that rounds, half-up, to more than each decimal type can hold.
-_OVERFLOWS_FROM = {COORDINATE_TYPE: "999.9999995D", MEASURE_TYPE: "99999999.99995D"}
+# The smallest magnitude that rounds, half-up, to more than a load may bring for each decimal type.
+_OVERFLOWS_FROM = {COORDINATE_TYPE: "999.9999995D", MEASURE_TYPE: "99999999.99995D", SCORE_TYPE: "99999999.99995D"}
 
 
 def require_columns(batch: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> None:
@@ -62,6 +62,13 @@ def to_gold_types(batch: DataFrame) -> DataFrame:
     )
 
 
+def to_export_types(batch: DataFrame) -> DataFrame:
+    """Round like :func:`to_gold_types`, but into doubles, so that a value too large for gold stays as it is."""
+    decimals = {name: kind for name, kind in GOLD.columns.items() if kind in _OVERFLOWS_FROM and name in batch.columns}
+    rounded = "coalesce(double(try_cast({0} AS {1})), nanvl(double({0}), NULL))"
+    return batch.withColumns({name: F.expr(rounded.format(name, kind)) for name, kind in decimals.items()})
+
+
 def with_doubles(rows: DataFrame) -> DataFrame:
     """The way back from :func:`to_gold_types`: every decimal column as a double."""
     decimals = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
@@ -84,7 +91,6 @@ def current_exports(exports: DataFrame) -> DataFrame:
     return keep_greatest(exports, GOLD_KEY, EXPORT_ORDER)
 
 
-def with_version_count(current: DataFrame, exports: DataFrame) -> DataFrame:
-    """Add ``versions``: how many different exported rows there are for the location and hour."""
-    versions = exports.groupBy(*GOLD_KEY).agg(F.count_distinct("row_id").alias("versions"))
-    return current.join(versions, list(GOLD_KEY))
+def current_with_versions(exports: DataFrame) -> DataFrame:
+    """:func:`current_exports` with ``versions``: how many different exported rows the location and hour has."""
+    return keep_greatest(exports, GOLD_KEY, EXPORT_ORDER, F.count_distinct("row_id").alias("versions"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airlens.functions.numbers import stored_coordinate
 from airlens.functions.text import geocode_query
-from airlens.operators.joins import lookup
+from airlens.operators.joins import lookup, optional_lookup
 from airlens.operators.selection import keep_greatest
 
 PLACE_COLUMNS = ("lat", "lon", "provider_name", "provider_state", "provider_country", "fetched_at")
@@ -41,7 +41,7 @@ def locate(cities: DataFrame, cache: DataFrame, answers: DataFrame) -> DataFrame
     """
     cached = cached_places(cache).select("city_id", F.struct(*PLACE_COLUMNS).alias("cached"))
     answered = best_candidates(answers).select("query_text", F.struct(*PLACE_COLUMNS).alias("answered"))
-    asked = cities.withColumn("query_text", geocode_query()).join(cached, "city_id", "left")
+    asked = optional_lookup(cities.withColumn("query_text", geocode_query()), cached, "city_id")
     outcome = """CASE WHEN cached IS NOT NULL THEN 'cached'
                       WHEN answered IS NOT NULL THEN 'geocoded'
                       ELSE 'unresolved' END AS outcome"""

@@ -7,7 +7,7 @@ from airlens.functions.numbers import stored_coordinate
 from airlens.functions.payload import is_json_object, record_count
 from airlens.functions.text import geo_id
 from airlens.functions.times import RunWindow
-from airlens.operators.joins import salted_lookup
+from airlens.operators.joins import optional_lookup, salted_lookup
 from airlens.operators.selection import keep_least
 from airlens.operators.series import number_rows
 from airlens.session import checkpoint
@@ -93,4 +93,4 @@ def city_outcomes(located: DataFrame, batch: DataFrame) -> DataFrame:
     outcome = """CASE WHEN city_id IS NULL THEN 'unknown_city'
                       WHEN outcome = 'unresolved' THEN outcome
                       ELSE coalesce(served, 'missing') END"""
-    return cities.join(served, "city_id", "left").withColumn("outcome", F.expr(outcome)).drop("served")
+    return optional_lookup(cities, served, "city_id").withColumn("outcome", F.expr(outcome)).drop("served")

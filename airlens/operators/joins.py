@@ -20,6 +20,12 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def optional_lookup(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Left join that rows with a null ``key`` go around, since they match nothing and would all meet in one task."""
+    matched = lookup(rows.filter(F.col(key).isNotNull()), per_key, [key], "left")
+    return matched.unionByName(rows.filter(F.col(key).isNull()), allowMissingColumns=True)
+
+
 def salted_lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
     """Inner join for a ``per_key`` side with large rows.
 

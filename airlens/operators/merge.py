@@ -1,18 +1,21 @@
 """Upserts as a pure function of the stored and the incoming rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 IDENTITY_COLUMNS = ("id", "created_at")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], derived: Mapping[str, Column] | None = None
+) -> DataFrame:
     """``stored`` after merging ``incoming``, which has at most one row per ``key``.
 
     Every column that ``incoming`` supplies overwrites the stored value, also with null. Columns that it
-    lacks are left alone, and a stored row keeps its ``id`` and ``created_at``.
+    lacks are left alone, and a stored row keeps its ``id`` and ``created_at``. In the rows that
+    ``incoming`` touches, the ``derived`` columns are then worked out from the merged values.
     """
     supplied = [name for name in stored.columns if name in incoming.columns and name not in key]
 
@@ -24,4 +27,6 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
         return f"if(_new IS NULL, {name}, _new.{name}) AS {name}"
 
     joined = stored.join(incoming.select(*key, F.struct(*supplied).alias("_new")), list(key), "full_outer")
-    return joined.selectExpr(*map(merged, stored.columns))
+    rows = joined.selectExpr(*map(merged, stored.columns), "_new IS NOT NULL AS _touched")
+    refreshed = {name: F.when(F.col("_touched"), new).otherwise(F.col(name)) for name, new in (derived or {}).items()}
+    return rows.withColumns(refreshed).drop("_touched")

@@ -13,17 +13,12 @@ from airlens.schemas import POLLUTANTS
 REJECT_COLUMNS = ("raw_response_id", "position", "geo_id", "reason")
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Share rows among all cores before parsing them, if they lie in too few files to be shared already."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if len(rows.inputFiles()) < cores else rows
-
-
-def read_items(responses: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:
+def read_items(responses: DataFrame, pollutants: Sequence[str] = POLLUTANTS, with_dt: bool = False) -> DataFrame:
     """Replace ``payload_json`` by one row per item: ``position``, ``ts``, ``aqi`` and the pollutants.
 
     Nothing is lost on the way. ``reason`` is null for a usable item and ``bad_dt`` for one without a
     usable time; a body that is not one JSON object gives a single ``broken_json`` row at position -1.
+    ``with_dt`` adds ``dt`` in whole seconds, also where that is too large for a date.
 
     A body made of plain numbers is read in one typed pass. Only the others take the slower way, item by
     item.
@@ -47,6 +42,7 @@ def read_items(responses: DataFrame, pollutants: Sequence[str] = POLLUTANTS) ->
         "_is_object",
         F.expr("coalesce(_position, -1) AS position"),
         from_epoch("_item.dt").alias("ts"),
+        *([(finite("_item.dt") - finite("_item.dt") % 1).alias("dt")] if with_dt else []),
         F.expr("try_cast(_item.main.aqi AS int) AS aqi"),
         *[finite(f"_item.components.{name}").alias(name) for name in pollutants],
     )

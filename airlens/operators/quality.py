@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from airlens.functions.numbers import COORDINATE_LIMIT, MEASURE_LIMIT
 from airlens.operators.conform import NOT_NULL_COLUMNS, current_exports, keyed_exports
+from airlens.operators.joins import optional_lookup
+from airlens.operators.payloads import read_items, usable_items
 from airlens.operators.runs import SUCCEEDED, with_state
-from airlens.operators.selection import union_all
+from airlens.operators.selection import keep_greatest, union_all
 from airlens.schemas import (
     COORDINATE_TYPE,
     EXPORT_ORDER,
@@ -20,6 +22,7 @@ from airlens.schemas import (
     RAW_RESPONSES,
     RUN_COUNTS,
 )
+from airlens.session import checkpoint, spread
 
 _LIMITS = {COORDINATE_TYPE: COORDINATE_LIMIT, MEASURE_TYPE: MEASURE_LIMIT}
 
@@ -88,6 +91,35 @@ def reconcile(exports: DataFrame, gold: DataFrame) -> DataFrame:
     return stored.join(exported, list(GOLD_KEY), "full_outer").groupBy("geo_id").agg(*map(F.expr, figures))
 
 
+def audit_lineage(gold: DataFrame, raw_responses: DataFrame) -> DataFrame:
+    """Check every gold row against the payload that it names, and against the newest one that has its hour.
+
+    ``status`` is ``unlinked``, ``dangling``, ``no_item``, ``verified`` or ``different``. A row is ``outdated`` if
+    the newest response was fetched after the row was last loaded, and reports other values.
+    """
+    # A value too large for gold gives null in the decimal and true beside it, and so equals no stored one.
+    rounded = (f"try_cast({name} AS {MEASURE_TYPE}), {name} IS NOT NULL" for name in POLLUTANTS)
+    measures = F.expr(f"struct(aqi, {', '.join(rounded)})").alias("measures")
+    payloads = spread(raw_responses.selectExpr("id", "geo_id", "fetched_at", "payload_json"), "id")
+    items = usable_items(read_items(payloads)).select(*GOLD_KEY, "id", "fetched_at", "position", measures)
+    items = checkpoint(keep_greatest(items, [*GOLD_KEY, "id"], ["position"]))
+    named = items.selectExpr(*GOLD_KEY, "id AS raw_response_id", "measures AS named")
+    newest = keep_greatest(items, GOLD_KEY, ["fetched_at", "id"])
+    newest = newest.selectExpr(*GOLD_KEY, "id AS newest_response_id", "fetched_at", "measures AS newest")
+
+    stored_ids = raw_responses.selectExpr("id AS raw_response_id", "true AS is_stored")
+    rows = gold.select(*GOLD_KEY, "raw_response_id", "updated_at", measures)
+    rows = optional_lookup(rows, stored_ids, "raw_response_id")
+    status = """CASE WHEN raw_response_id IS NULL THEN 'unlinked'
+                     WHEN is_stored IS NULL THEN 'dangling'
+                     WHEN named IS NULL THEN 'no_item'
+                     WHEN named = measures THEN 'verified'
+                     ELSE 'different' END AS status"""
+    outdated = "coalesce(fetched_at > updated_at AND newest <> measures, false) AS outdated"
+    compared = rows.join(named, [*GOLD_KEY, "raw_response_id"], "left").join(newest, list(GOLD_KEY), "left")
+    return compared.selectExpr(*GOLD_KEY, "raw_response_id", status, "newest_response_id", outdated)
+
+
 def verify_cutover(
     cities: DataFrame, runs: DataFrame, events: DataFrame, raw_responses: DataFrame, gold: DataFrame
 ) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from airlens.functions.times import DEFAULT_HISTORY_HOURS, hours_before, parse_utc, run_id
 from airlens.operators.joins import lookup
-from airlens.operators.payloads import read_items, spread, usable_items
+from airlens.operators.payloads import read_items
 from airlens.operators.selection import first_rows, keep_least
 from airlens.schemas import RUN_COUNTS
+from airlens.session import spread
 
 RUNNING, SUCCEEDED, FAILED = "running", "succeeded", "failed"
 # An event leaves these as they are by sending null.
@@ -75,8 +76,9 @@ def recount_runs(runs: DataFrame, raw_responses: DataFrame, gold: DataFrame) ->
     """
     window = ["window_start_utc", "window_end_utc"]
     responses = raw_responses.withColumnsRenamed(dict(zip(["request_start_utc", "request_end_utc"], window)))
-    items = usable_items(read_items(spread(responses.select("id", *window, "geo_id", "payload_json"), "id"), ()))
-    hours = items.groupBy(*window).agg(F.count_distinct("geo_id", "ts").alias("hours"))
+    payloads = spread(responses.select("id", *window, "geo_id", "payload_json"), "id")
+    items = read_items(payloads, pollutants=(), with_dt=True)
+    hours = items.groupBy(*window).agg(F.count_distinct("geo_id", "dt").alias("hours"))
     stored = responses.groupBy(*window).agg(F.count_distinct("city_id").alias("cities"), F.count("*").alias("stored"))
     own = responses.groupBy("run_key", *window).agg(F.count("*").alias("own"))
     owned = gold.groupBy("run_key").agg(F.count("*").alias("owned"))

@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.numbers import exact_mean
 from airlens.functions.scoring import RISK_WEIGHTS, aqi_category, risk_score
-from airlens.operators.payloads import read_items, rejected_items, spread, usable_items
+from airlens.operators.payloads import read_items, rejected_items, usable_items
 from airlens.operators.selection import first_per_key, keep_greatest
 from airlens.operators.series import Series
 from airlens.schemas import BATCH_COLUMNS, GOLD_KEY, POLLUTANTS
@@ -35,8 +35,7 @@ def name_responses(raw_responses: DataFrame, cities: DataFrame) -> DataFrame:
     responses = raw_responses.selectExpr(
         "id AS raw_response_id", "run_key", "city_id", "geo_id", "lat", "lon", "fetched_at", "payload_json"
     )
-    named = responses.join(cities.selectExpr("id AS city_id", "city", "country_code"), "city_id")
-    return spread(named, "raw_response_id")
+    return responses.join(cities.selectExpr("id AS city_id", "city", "country_code"), "city_id")
 
 
 def winning_items(
@@ -76,9 +75,14 @@ def score(rows: DataFrame, per: Sequence[str] = (), weights: Mapping[str, float]
     return with_risk(with_rolling_mean(rows, per), weights)
 
 
+def risk_columns(weights: Mapping[str, float] = RISK_WEIGHTS) -> dict[str, Column]:
+    """The derived columns that need no other row."""
+    return {"aqi_category": aqi_category(), "risk_score": risk_score(weights)}
+
+
 def with_risk(rows: DataFrame, weights: Mapping[str, float] = RISK_WEIGHTS) -> DataFrame:
-    """Add the derived columns that need no other row: ``aqi_category`` and ``risk_score``."""
-    return rows.withColumns({"aqi_category": aqi_category(), "risk_score": risk_score(weights)})
+    """Add ``aqi_category`` and ``risk_score``."""
+    return rows.withColumns(risk_columns(weights))
 
 
 def with_rolling_mean(rows: DataFrame, per: Sequence[str] = (), length: int = ROLLING_ROWS) -> DataFrame:
@@ -87,7 +91,10 @@ def with_rolling_mean(rows: DataFrame, per: Sequence[str] = (), length: int = RO
     def rolling_mean(window):
         return {"pm2_5_24h_avg": exact_mean("pm2_5", window.rowsBetween(1 - length, 0))}
 
-    return Series.of(rows, [*per, "geo_id"], ["ts"]).look_back(length - 1, rolling_mean).to_frame()
+    keys = (*per, "geo_id")
+    # The series of one response is no longer than its payload, so there is no hot key to look for.
+    series = Series(rows, keys, ("ts",), False) if "raw_response_id" in per else Series.of(rows, keys, ["ts"])
+    return series.look_back(length - 1, rolling_mean).to_frame()
 
 
 def score_latest(rows: DataFrame, length: int = ROLLING_ROWS) -> DataFrame:

@@ -3,12 +3,22 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airlens.jobs.settings import RunSettings
 from airlens.operators.cities import read_records
 from airlens.operators.conform import with_doubles
 from airlens.operators.transform import name_responses
-from airlens.schemas import CITIES, CITY_CSV_LINES, GEOCODE_RESPONSES, HISTORY_RESPONSES, RAW_RESPONSES, TableSpec
+from airlens.schemas import (
+    CITIES,
+    CITY_CSV_LINES,
+    GEOCODE_RESPONSES,
+    HISTORY_RESPONSES,
+    RAW_RESPONSES,
+    RUN_COUNTS,
+    TableSpec,
+)
+from airlens.session import spread
 from airlens.sources.city_files import land_city_lines
 from airlens.sources.landing import land_answers
 from airlens.sources.tables import read_table
@@ -23,6 +33,11 @@ def report(rows: DataFrame, *columns: str) -> DataFrame:
     return with_doubles(rows.selectExpr(*columns) if columns else rows)
 
 
+def with_int_counts(runs: DataFrame) -> DataFrame:
+    """The ledger's counts at the width in which status events are delivered; null for one that exceeds it."""
+    return runs.withColumns({name: F.col(name).try_cast("int") for name in RUN_COUNTS})
+
+
 def listed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned records of the archived city files."""
     return read_records(read_table(spark, data_dir, CITY_CSV_LINES))
@@ -30,7 +45,8 @@ def listed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored responses of known cities, as the transform takes them."""
-    return name_responses(read_table(spark, data_dir, RAW_RESPONSES), read_table(spark, data_dir, CITIES))
+    responses = spread(read_table(spark, data_dir, RAW_RESPONSES), "id")
+    return name_responses(responses, read_table(spark, data_dir, CITIES))
 
 
 def land_feed(warehouse: Warehouse, data_dir: str, feed: TableSpec) -> str:

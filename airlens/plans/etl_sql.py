@@ -1,6 +1,6 @@
 """DuckDB specifications of the queries in :mod:`airlens.plans.etl`."""
 
-from airlens.plans.cities_sql import ACTIVE, LISTED_WITH_ID, located
+from airlens.plans.cities_sql import ACTIVE, LISTED_WITH_ID, VALID_RECORDS, located
 from airlens.plans.common_sql import POLLUTANT_VALUES, each_pollutant, gold_rows, half_up
 from airlens.plans.responses_sql import extracted
 
@@ -75,3 +75,20 @@ ATTEMPTS_WITHOUT_MESSAGES = f"""
     UNION ALL
     SELECT '20250313T083000Z', 'succeeded', cities, responses, batch_rows, raw_rows, gold_before + inserted
     FROM sizes"""
+
+# The first three tables stand in for the stored ones of their names.
+FRESH_START_BRINGUP = f"""
+    WITH cities AS (
+        SELECT row_number() OVER (ORDER BY min((file_name, line_no))) AS id, city, country_code, state,
+               true AS is_active
+        FROM {VALID_RECORDS} GROUP BY city, country_code, state),
+    geocoding_cache AS (FROM main.geocoding_cache LIMIT 0),
+    raw_responses AS (FROM main.raw_responses LIMIT 0),
+    outcomes AS {extracted(ACTIVE)},
+    latest AS (
+        SELECT *, count(*) OVER (PARTITION BY geo_id) AS row_count FROM ({gold_rows("outcomes", "city_id DESC")})
+        QUALIFY ts = max(ts) OVER (PARTITION BY geo_id))
+    SELECT row_number() OVER (ORDER BY city, country_code, geo_id) AS position, geo_id, row_count, ts, city,
+           country_code, lat, lon, aqi, {each_pollutant(half_up("{p}", 4) + " AS {p}")},
+           pm2_5_24h_avg, aqi_category, risk_score
+    FROM latest"""

@@ -5,21 +5,25 @@ from collections.abc import Sequence
 from airlens.plans.common_sql import (
     BATCH_ROW,
     BUILT_GOLD,
+    CATEGORY,
     DASHBOARD_ROW,
     IS_CURRENT_EXPORT,
     KEYED_EXPORTS,
     NAMED_RESPONSES,
     POLLUTANT_VALUES,
     READING,
+    RISK,
     RUN_STATES,
     SCORED_OBSERVATIONS,
     WINDOW_END,
     each_pollutant,
     gold_rows,
     half_up,
+    rolling_mean,
     scored,
     utc_day,
 )
+from airlens.plans.responses_sql import GEO_ID
 from airlens.schemas import POLLUTANTS
 
 
@@ -103,3 +107,33 @@ PUBLISH_OUTPUTS = f"""
     FROM batch"""
 
 SCORED_DASHBOARD_ROWS = f"SELECT {DASHBOARD_ROW} FROM {SCORED_OBSERVATIONS}"
+
+# Without ``id``, since new ids are free.
+MERGED_DATABASE_WITHOUT_IDS = f"""
+    WITH batch AS (SELECT * EXCLUDE (co, "no", no2, o3, so2, nh3) FROM {_winners(["pm2_5", "pm10"])}),
+    unsupplied AS (SELECT geo_id, ts, created_at, co, "no", no2, o3, so2, nh3 FROM observations),
+    merged AS (
+        SELECT run_key, raw_response_id, city_id, {READING}, coalesce(created_at, {WINDOW_END}) AS created_at,
+               {WINDOW_END} AS updated_at
+        FROM batch LEFT JOIN unsupplied USING (geo_id, ts)
+        UNION ALL
+        SELECT run_key, raw_response_id, city_id, {READING}, created_at, updated_at
+        FROM observations ANTI JOIN batch USING (geo_id, ts))
+    SELECT * EXCLUDE (created_at, updated_at), {CATEGORY} AS aqi_category, {RISK} AS risk_score, created_at, updated_at
+    FROM merged"""
+
+GOLD_LOCATION_REKEY = f"""
+    WITH places AS (
+        SELECT city_id, city, country_code, lat, lon, {GEO_ID} AS geo_id
+        FROM cities c JOIN geocoding_cache ON c.id = city_id),
+    former AS (SELECT *, geo_id AS former_geo_id FROM observations),
+    moved AS (
+        FROM (SELECT * EXCLUDE (city, country_code, lat, lon, geo_id) FROM former) JOIN places USING (city_id)
+        UNION ALL BY NAME
+        FROM former ANTI JOIN places USING (city_id)),
+    staying AS (
+        SELECT *, count(*) OVER (PARTITION BY geo_id, ts) AS merged_rows FROM moved
+        QUALIFY row_number() OVER (PARTITION BY geo_id, ts ORDER BY updated_at DESC, id DESC) = 1)
+    SELECT geo_id, ts, id, city_id, city, country_code, lat::DOUBLE AS lat, lon::DOUBLE AS lon, aqi, {POLLUTANT_VALUES},
+           {rolling_mean()} AS pm2_5_24h_avg, nullif(former_geo_id, geo_id) AS previous_geo_id, merged_rows
+    FROM staying"""

@@ -50,6 +50,11 @@ def export_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile(*read_tables(spark, data_dir, schemas.BATCH_ROWS, schemas.OBSERVATIONS))
 
 
+def gold_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each gold row agrees with the payload that it names, and whether a later correction was missed."""
+    return quality.audit_lineage(*read_tables(spark, data_dir, schemas.OBSERVATIONS, schemas.RAW_RESPONSES))
+
+
 def cutover_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine go-live checks, each with its value and whether it passed."""
     specs = (schemas.CITIES, schemas.ETL_RUNS, schemas.RUN_STATUS_EVENTS, schemas.RAW_RESPONSES, schemas.OBSERVATIONS)

@@ -1,6 +1,6 @@
 """DuckDB specifications of the queries in :mod:`airlens.plans.quality`."""
 
-from airlens.plans.common_sql import IS_CURRENT_EXPORT, KEYED_EXPORTS, RUN_STATES, each_pollutant, half_up
+from airlens.plans.common_sql import IS_CURRENT_EXPORT, KEYED_EXPORTS, RUN_STATES, each_pollutant, half_up, items_of
 from airlens.schemas import POLLUTANTS
 
 _KEYS = {
@@ -104,3 +104,21 @@ CASCADE_DELETE = """
     UNION ALL SELECT 'observations', id, 'deleted' FROM gone_rows
     UNION ALL SELECT 'observations', id, 'unlinked' FROM observations
               WHERE raw_response_id IN (FROM gone_responses) AND id NOT IN (FROM gone_rows)"""
+
+GOLD_LINEAGE_AUDIT = f"""
+    WITH items AS (
+        SELECT id, geo_id, ts, fetched_at, [aqi, {each_pollutant(f"coalesce({half_up('{p}', 4)}, {{p}})")}] AS measures
+        FROM ({items_of("raw_responses")}) WHERE ts IS NOT NULL
+        QUALIFY position = max(position) OVER (PARTITION BY id, ts)),
+    newest AS (FROM items QUALIFY row_number() OVER (PARTITION BY geo_id, ts ORDER BY fetched_at DESC, id DESC) = 1),
+    gold AS (SELECT *, [aqi, {each_pollutant("{p}::DOUBLE")}] AS measures FROM observations)
+    SELECT g.geo_id, g.ts, raw_response_id,
+           CASE WHEN raw_response_id IS NULL THEN 'unlinked'
+                WHEN raw_response_id NOT IN (SELECT id FROM raw_responses) THEN 'dangling'
+                WHEN i.id IS NULL THEN 'no_item'
+                WHEN i.measures IS NOT DISTINCT FROM g.measures THEN 'verified'
+                ELSE 'different' END AS status,
+           n.id AS newest_response_id,
+           coalesce(n.fetched_at > updated_at AND n.measures IS DISTINCT FROM g.measures, false) AS outdated
+    FROM gold g LEFT JOIN items i ON i.id = raw_response_id AND i.geo_id = g.geo_id AND i.ts = g.ts
+    LEFT JOIN newest n ON n.geo_id = g.geo_id AND n.ts = g.ts"""

@@ -11,10 +11,11 @@ from airlens.jobs.extract import Extracted, extract_history, geocode, write_requ
 from airlens.jobs.ledger import open_run
 from airlens.jobs.retention import RAW_ARCHIVE, archive_responses
 from airlens.operators.cities import active_cities
-from airlens.operators.payloads import REJECT_COLUMNS, read_items, rejected_items, spread, usable_items
+from airlens.operators.payloads import REJECT_COLUMNS, read_items, rejected_items, usable_items
 from airlens.operators.selection import first_rows
 from airlens.plans.common import AS_OF, landed_settings, report
 from airlens.schemas import MEASURES, RAW_RESPONSES
+from airlens.session import spread
 from airlens.sources.tables import read_table
 from airlens.sources.warehouse import Warehouse
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airlens.analytics.operations import daily_reliability
 from airlens.jobs.ledger import RUN_STATE_COLUMNS, register_requests, write_ledger
 from airlens.operators.runs import latest_runs, recount_runs
+from airlens.plans.common import with_int_counts
 from airlens.schemas import ETL_RUNS, OBSERVATIONS, RAW_RESPONSES, RUN_COUNTS, RUN_REQUESTS, RUN_STATUS_EVENTS
 from airlens.sources.tables import read_table, read_tables
 from airlens.sources.warehouse import Warehouse
@@ -21,13 +22,14 @@ def run_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_status_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger: the current state of every run."""
-    return write_ledger(Warehouse.working_copy(spark, data_dir)).select("run_id", "started_at", *RUN_STATE_COLUMNS)
+    ledger = write_ledger(Warehouse.working_copy(spark, data_dir))
+    return with_int_counts(ledger.select("run_id", "started_at", *RUN_STATE_COLUMNS))
 
 
 def recent_runs(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The runs started last, with their status and counts."""
     latest = latest_runs(*read_tables(spark, data_dir, ETL_RUNS, RUN_STATUS_EVENTS), count)
-    return latest.select("position", "run_id", "started_at", "status", *RUN_COUNTS)
+    return with_int_counts(latest.select("position", "run_id", "started_at", "status", *RUN_COUNTS))
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ def geo_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history answers as read from the landing zone, bodies intact."""
     folder = land_feed(Warehouse.working_copy(spark, data_dir), data_dir, HISTORY_RESPONSES)
-    return read_answers(spark, folder, HISTORY_RESPONSES)
+    return read_answers(spark, folder, HISTORY_RESPONSES).select(*HISTORY_RESPONSES.columns)
 
 
 def raw_response_reuse(spark: SparkSession, data_dir: str, end: datetime = AS_OF) -> DataFrame:

@@ -8,11 +8,17 @@ from airlens.plans.common_sql import (
     IS_CURRENT_EXPORT,
     KEYED_EXPORTS,
     NAMED_RESPONSES,
+    POLLUTANT_VALUES,
+    READING,
     RISK,
+    each_pollutant,
     gold_rows,
+    half_up,
+    items_of,
+    scored,
     utc_day,
 )
-from airlens.plans.responses_sql import GOOD_ANSWERS
+from airlens.plans.responses_sql import GEO_ID, GOOD_ANSWERS
 
 GOLD_INCREMENTAL_STREAM = f"""
     SELECT {BATCH_ROW} FROM ({gold_rows(NAMED_RESPONSES, per="raw_response_id")})
@@ -50,3 +56,22 @@ POOR_AIR_ALERT_STREAM = f"""
     FROM {KEYED_EXPORTS} WHERE aqi IN (4, 5) GROUP BY ALL"""
 
 RUN_LEDGER_STREAM = f"SELECT * EXCLUDE (ever_failed) FROM {FOLDED_EVENTS} SEMI JOIN etl_runs USING (run_id)"
+
+LANDING_TO_DASHBOARD_STREAM = f"""
+    WITH chosen AS (
+        SELECT city_id, city, country_code, lat, lon, {GEO_ID} AS geo_id, response_id, r.fetched_at, payload_json
+        FROM (FROM ({RAW_INGEST_STREAM}) ANTI JOIN raw_responses USING (city_id, request_start_utc, request_end_utc)) r
+        JOIN {ACTIVE} USING (city_id) JOIN geocoding_cache USING (city_id)
+        JOIN (SELECT DISTINCT response_id, payload_json FROM history_responses) USING (response_id)),
+    streamed AS (
+        SELECT * REPLACE ({each_pollutant(half_up("{p}", 4) + " AS {p}")}) FROM ({items_of("chosen")})
+        WHERE ts IS NOT NULL AND {each_pollutant("coalesce(abs({p}) < 99999999.99995, true)", " AND ")}
+        QUALIFY row_number() OVER (
+            PARTITION BY geo_id, ts ORDER BY fetched_at DESC, response_id DESC, city_id DESC, position DESC) = 1),
+    merged AS (
+        SELECT 'streamed' AS origin, {READING} FROM streamed
+        UNION ALL
+        SELECT 'kept', {READING} FROM observations ANTI JOIN streamed USING (geo_id, ts))
+    SELECT geo_id, ts, origin, ts = max(ts) OVER (PARTITION BY geo_id) AS is_latest, city, country_code, lat, lon, aqi,
+           {POLLUTANT_VALUES}, pm2_5_24h_avg, aqi_category, risk_score
+    FROM ({scored("merged")})"""

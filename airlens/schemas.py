@@ -106,7 +106,7 @@ RUN_STATUS_EVENTS = TableSpec(
         "seq": "bigint",
         "run_id": "string",
         "status": "string",
-        **dict.fromkeys(RUN_COUNTS, "int"),
+        **dict.fromkeys(RUN_COUNTS, "bigint"),
         "error_message": "string",
         "finished_at": "timestamp",
     },

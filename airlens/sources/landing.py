@@ -1,13 +1,17 @@
 """The landing zone: the provider's answers as JSON Lines files, put there by whatever makes the calls."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airlens.schemas import TableSpec
 from airlens.sources.files import Location
+from airlens.sources.warehouse import Warehouse
 
 # Spark's default format would cut times to milliseconds, and with that change which answer came first.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DEFAULT_BYTES_PER_TRIGGER = 8 * 2**30
+UNREADABLE = "unreadable_line"
+_LINES = TableSpec("lines", {"value": "string"}, key=())
 
 
 def land_answers(answers: DataFrame, folder: str) -> str:
@@ -16,10 +20,38 @@ def land_answers(answers: DataFrame, folder: str) -> str:
     return folder
 
 
+def parse_answers(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """The feed's columns for each non-blank line in ``value``. One that is no answer is kept as ``unreadable_line``."""
+    parsed = F.from_json("value", f"{spec.ddl}, {UNREADABLE} string", {"columnNameOfCorruptRecord": UNREADABLE})
+    # The generator keeps later filters from parsing the line again for each column that they test.
+    answers = lines.filter(F.col("value").rlike(r"\S")).select("value", F.inline(F.array(parsed)))
+    is_answer = f"{UNREADABLE} IS NULL AND response_id IS NOT NULL AND fetched_at IS NOT NULL"
+    return answers.selectExpr(*spec.columns, f"if({is_answer}, NULL, value) AS {UNREADABLE}")
+
+
 def read_answers(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Read a landing folder with the feed's declared schema. A line that is no answer is passed over."""
-    answers = spark.read.schema(spec.ddl).json(folder).selectExpr(*spec.columns)
-    return answers.filter("response_id IS NOT NULL AND fetched_at IS NOT NULL")
+    """Read a landing folder with :func:`parse_answers`."""
+    return parse_answers(spark.read.text(folder), spec)
+
+
+def stream_answers(
+    spark: SparkSession, folder: str, spec: TableSpec, bytes_per_trigger: int = DEFAULT_BYTES_PER_TRIGGER
+) -> DataFrame:
+    """Follow a landing folder with :func:`parse_answers`."""
+    return parse_answers(stream_files(spark, folder, _LINES, "text", bytes_per_trigger), spec)
+
+
+def readable_answers(warehouse: Warehouse, answers: DataFrame, spec: TableSpec, load: str) -> DataFrame:
+    """The real answers. Unreadable lines, if the input can have any, go to the rejects ``unreadable_{feed}``."""
+    if UNREADABLE not in answers.columns:
+        return answers
+    warehouse.quarantine(answers.select(UNREADABLE).dropna(), f"unreadable_{spec.name}", load)
+    return answers.filter(F.col(UNREADABLE).isNull()).drop(UNREADABLE)
+
+
+def take_answers(warehouse: Warehouse, folder: str, spec: TableSpec, load: str) -> DataFrame:
+    """The :func:`readable_answers` of a landing folder."""
+    return readable_answers(warehouse, read_answers(warehouse.spark, folder, spec), spec, load)
 
 
 def stream_files(

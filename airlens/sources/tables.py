@@ -73,6 +73,29 @@ class ParquetTable:
         initial = _scan(self.spark, self.spec, [self._initial_path] if self._initial_path else [])
         return initial if days is None else initial.filter(self._is_on(days))
 
+    def read_with_day(self) -> DataFrame:
+        """All rows with the column ``utc_day``, a filter on which leaves the folders of other days unread."""
+        if self._is_settled():
+            return self.spark.read.schema(f"{self.spec.ddl}, {DAY_FOLDER} date").parquet(self.path)
+        return self.read().withColumn(DAY_FOLDER, utc_day(self.spec.day_column))
+
+    def exists(self) -> bool:
+        """Whether the table has ever been written."""
+        return self._folder.exists() or self._unfinished_write() is not None
+
+    def stored_days(self) -> list[date]:
+        """The days that may hold rows, from the names of their folders where there are any."""
+        if not self._is_settled():
+            return self.days_of(self.read())
+        names = (name.partition("=") for name in self._folder.names())
+        return sorted(date.fromisoformat(day) for prefix, _, day in names if prefix == DAY_FOLDER)
+
+    def leftovers(self) -> list["ParquetTable"]:
+        """The copies of rows that stopped writes left in the staging folder, each as a table of its own."""
+        self._finish_stopped_write()
+        names = (name for name in self._staging.names() if name.isalnum())
+        return [ParquetTable(self.spark, self.spec, (self._staging / name).uri) for name in names]
+
     def days_of(self, rows: DataFrame) -> Days:
         """The days on which ``rows`` would be stored."""
         if self.spec.day_column is None:
@@ -117,11 +140,16 @@ class ParquetTable:
 
     def with_new_ids(self, rows: DataFrame) -> DataFrame:
         """Checkpoint ``rows`` and give each an id that this table never gave out before. No shuffle."""
+        return self.with_new_ids_and_figures(rows)[0]
+
+    def with_new_ids_and_figures(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+        """Like :meth:`with_new_ids`; the one pass that this needs also computes the ``aggregates``."""
         numbered = checkpoint(rows.withColumn("_serial", F.monotonically_increasing_id()))
         partition, place = f"shiftright(_serial, {_ROW_BITS})", f"_serial % {2**_ROW_BITS}"
-        width, depth = numbered.selectExpr(*[f"coalesce(max({part}) + 1, 0)" for part in (partition, place)]).first()
+        extents = [F.expr(f"coalesce(max({part}) + 1, 0)") for part in (partition, place)]
+        width, depth, *figures = numbered.agg(*extents, *aggregates).first()
         new_id = F.expr(f"{self.reserve_ids(width * depth)}L + {place} * {width} + {partition}")
-        return numbered.withColumn(self.spec.id_column, new_id).drop("_serial")
+        return numbered.withColumn(self.spec.id_column, new_id).drop("_serial"), figures
 
     def reserve_ids(self, count: int) -> int:
         """Take ``count`` consecutive ids and return the first. As with a sequence, gaps may remain."""
@@ -141,6 +169,9 @@ class ParquetTable:
         self._sequence.write_text(f"{last}\n")
         return last
 
+    def _is_settled(self) -> bool:
+        return self._folder.exists() and self._unfinished_write() is None
+
     def _folders_holding(self, days: Days, staged: Location | None) -> list[Location]:
         replaced = _replaced_folders(staged) if staged else []
         if replaced is None:

@@ -62,6 +62,12 @@ class Warehouse:
     def gold(self) -> ParquetTable:
         return self.table(schemas.GOLD)
 
+    def create_tables(self) -> None:
+        """Write out those of the tables beside gold that are absent, so that other tools find them."""
+        for table in (self.cities, self.geocoding_cache, self.runs, self.run_events, self.raw_responses):
+            if not table.exists():
+                table.overwrite(table.read())
+
     def table(self, spec: TableSpec) -> ParquetTable:
         """Any table of this warehouse, including those that a job or stream declares for itself."""
         has_initial = self._initial and self._initial.has(f"{spec.name}.parquet")

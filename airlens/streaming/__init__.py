@@ -1,7 +1,6 @@
 """Tables that are kept current from streams.
 
 Corrections count at any age here, so no watermark could ever release state held by Spark. The state is
-therefore kept in tables, of which a micro-batch loads only the days it touches. Every update is
-idempotent and independent of the order of arrival, which makes a batch that is replayed after a stop
-harmless.
+therefore kept in tables, to which a micro-batch only appends what it brings. Every update is idempotent
+and independent of the order of arrival, which makes a batch that is replayed after a stop harmless.
 """

@@ -1,5 +1,8 @@
 """Streams of exported rows: the dashboard's snapshot, hourly figures per country, and alerts."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from airlens.operators.selection import keep_greatest
 from airlens.operators.transform import with_risk
 from airlens.schemas import BATCH_ROWS, EXPORT_ORDER, GOLD_KEY, TableSpec
 from airlens.sources.warehouse import Warehouse
-from airlens.streaming.base import Maintained, absorb, maintain
+from airlens.streaming.base import Maintained, Pool, maintain, maintain_figures
 
 
 def _export_columns(*names: str) -> dict[str, str]:
@@ -61,13 +64,12 @@ POOR_AIR_ALERTS = TableSpec(
 
 def maintain_snapshot(warehouse: Warehouse, exports: DataFrame, every: str | None = None) -> Maintained:
     """Keep ``latest_snapshot`` current. A correction of the newest hour counts; a late older hour does not."""
-    table = warehouse.table(LATEST_SNAPSHOT)
+    pool = Pool(warehouse.table(LATEST_SNAPSHOT), lambda rows: keep_greatest(rows, ["geo_id"], ["ts", *EXPORT_ORDER]))
 
     def update(batch: DataFrame, _load: str) -> None:
-        scored = with_risk(keyed_exports(batch))
-        absorb(table, scored, lambda pool: keep_greatest(pool, ["geo_id"], ["ts", *EXPORT_ORDER]))
+        pool.add(with_risk(keyed_exports(batch)))
 
-    return maintain(exports, table, update, every)
+    return maintain(exports, pool.table, update, pool.read, every)
 
 
 def country_figures(current: DataFrame) -> DataFrame:
@@ -86,13 +88,15 @@ def maintain_country_hours(warehouse: Warehouse, exports: DataFrame, every: str
     A running maximum cannot take a value back. The touched days are therefore summed up anew from the
     current row of each location and hour, so that a corrected value leaves no trace.
     """
-    hours, figures = warehouse.table(CURRENT_HOURS), warehouse.table(COUNTRY_HOURS)
+    hours, figures = Pool(warehouse.table(CURRENT_HOURS), current_exports), warehouse.table(COUNTRY_HOURS)
 
-    def update(batch: DataFrame, _load: str) -> None:
-        days = absorb(hours, keyed_exports(batch).filter("country_code IS NOT NULL"), current_exports)
+    def prepare(batch: DataFrame, _load: str) -> DataFrame:
+        return keyed_exports(batch).filter("country_code IS NOT NULL")
+
+    def rebuild(days: Sequence[date]) -> None:
         figures.overwrite(country_figures(hours.read(days)), days)
 
-    return maintain(exports, figures, update, every)
+    return maintain_figures(exports, prepare, hours, figures, rebuild, every)
 
 
 def daily_alerts(poor_hours: DataFrame) -> DataFrame:
@@ -107,13 +111,16 @@ def daily_alerts(poor_hours: DataFrame) -> DataFrame:
 
 def maintain_alerts(warehouse: Warehouse, exports: DataFrame, every: str | None = None) -> Maintained:
     """Keep ``poor_air_alerts`` current. An alert is raised once, and no correction withdraws it."""
-    hours, alerts = warehouse.table(POOR_HOURS), warehouse.table(POOR_AIR_ALERTS)
 
     def one_per_hour(reports: DataFrame) -> DataFrame:
         return reports.groupBy(*GOLD_KEY).agg(F.max("aqi").alias("aqi"), F.min("exported_at").alias("exported_at"))
 
-    def update(batch: DataFrame, _load: str) -> None:
-        days = absorb(hours, keyed_exports(batch).filter(is_poor()), one_per_hour)
+    hours, alerts = Pool(warehouse.table(POOR_HOURS), one_per_hour), warehouse.table(POOR_AIR_ALERTS)
+
+    def prepare(batch: DataFrame, _load: str) -> DataFrame:
+        return keyed_exports(batch).filter(is_poor())
+
+    def rebuild(days: Sequence[date]) -> None:
         alerts.overwrite(daily_alerts(hours.read(days)), days)
 
-    return maintain(exports, alerts, update, every)
+    return maintain_figures(exports, prepare, hours, alerts, rebuild, every)

@@ -1,5 +1,8 @@
 """The run ledger, kept current from a stream of status events."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from airlens.operators.joins import lookup
 from airlens.operators.runs import OPTIONAL_FIELDS, fold_events
 from airlens.schemas import RUN_STATUS_EVENTS, TableSpec
 from airlens.sources.warehouse import Warehouse
-from airlens.streaming.base import Maintained, absorb, maintain
+from airlens.streaming.base import Maintained, Pool, maintain_figures
 
 # Both tables are partitioned by the day on which the run started, which keeps a run's events together.
 SEEN_EVENTS = TableSpec(
@@ -32,11 +35,13 @@ def maintain_ledger(warehouse: Warehouse, events: DataFrame, every: str | None =
 
     A run is registered before it sends anything, so events of unknown runs are ignored.
     """
-    seen, ledger = warehouse.table(SEEN_EVENTS), warehouse.table(STREAMED_LEDGER)
+    seen, ledger = Pool(warehouse.table(SEEN_EVENTS), DataFrame.distinct), warehouse.table(STREAMED_LEDGER)
 
-    def update(batch: DataFrame, _load: str) -> None:
+    def prepare(batch: DataFrame, _load: str) -> DataFrame:
         starts = warehouse.runs.read().groupBy("run_id").agg(F.min("started_at").alias("started_at"))
-        days = absorb(seen, lookup(batch, starts, ["run_id"]), DataFrame.distinct)
+        return lookup(batch, starts, ["run_id"])
+
+    def rebuild(days: Sequence[date]) -> None:
         ledger.overwrite(fold_events(seen.read(days), "started_at"), days)
 
-    return maintain(events, ledger, update, every)
+    return maintain_figures(events, prepare, seen, ledger, rebuild, every)

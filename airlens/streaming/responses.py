@@ -1,7 +1,8 @@
 """Streams of the provider's responses: into the raw table, into gold, and into call statistics."""
 
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,11 @@ from airlens.operators.history import ATTEMPT_ORDER, CALLS_PER_MINUTE, at_stored
 from airlens.operators.joins import lookup, salted_lookup
 from airlens.operators.selection import keep_greatest, keep_least
 from airlens.operators.transform import NEWEST_RESPONSE, build_gold, name_responses
-from airlens.schemas import GOLD_KEY, RAW_RESPONSES, SCORED_ROWS, TableSpec
-from airlens.session import checkpoint
+from airlens.schemas import GOLD_KEY, HISTORY_RESPONSES, RAW_RESPONSES, SCORED_ROWS, TableSpec
+from airlens.session import checkpoint, spread
+from airlens.sources.landing import readable_answers
 from airlens.sources.warehouse import Warehouse
-from airlens.streaming.base import Maintained, absorb, maintain
+from airlens.streaming.base import Maintained, Pool, maintain, maintain_figures
 
 HEALTH_WINDOW_MINUTES = 5
 
@@ -45,49 +47,64 @@ API_HEALTH = TableSpec(
 )
 
 
+def streamed_gold(warehouse: Warehouse) -> Pool:
+    """What :func:`maintain_gold` keeps."""
+    return Pool(warehouse.table(STREAMED_GOLD), lambda rows: keep_greatest(rows, GOLD_KEY, NEWEST_RESPONSE))
+
+
+def streamed_responses(warehouse: Warehouse) -> Pool:
+    """What :func:`maintain_responses` keeps."""
+    return Pool(warehouse.table(STREAMED_RESPONSES), lambda rows: keep_least(rows, RAW_RESPONSES.key, ATTEMPT_ORDER))
+
+
 def maintain_gold(warehouse: Warehouse, raw_responses: DataFrame, every: str | None = None) -> Maintained:
     """Keep ``streamed_gold`` current. Each hour holds the row of the newest response that reports it.
 
     Every response is transformed on its own, so the result does not depend on how the stream is batched.
     """
-    table = warehouse.table(STREAMED_GOLD)
+    pool = streamed_gold(warehouse)
 
     def update(batch: DataFrame, load: str) -> None:
-        rows, rejects = build_gold(name_responses(batch, warehouse.cities.read()), per=["raw_response_id"])
+        responses = name_responses(spread(batch, "id"), warehouse.cities.read())
+        rows, rejects = build_gold(responses, per=["raw_response_id"])
         warehouse.quarantine(rejects, "payloads", load)
-        absorb(table, rows, lambda pool: keep_greatest(pool, GOLD_KEY, NEWEST_RESPONSE))
+        pool.add(rows)
 
-    return maintain(raw_responses, table, update, every)
+    return maintain(raw_responses, pool.table, update, pool.read, every)
 
 
-def maintain_responses(warehouse: Warehouse, answers: DataFrame, every: str | None = None) -> Maintained:
-    """Keep ``streamed_responses`` current: the earliest good answer for each active city and window.
+def chosen_responses(warehouse: Warehouse, batch: DataFrame, load: str) -> DataFrame:
+    """The batch's earliest good answer for each active city and window.
 
     Answers that are not good, or that no city asked for, go to the rejects ``answers``.
     """
-    table = warehouse.table(STREAMED_RESPONSES)
     place, window = ["lat", "lon"], ["request_start_utc", "request_end_utc"]
+    places = cached_places(warehouse.geocoding_cache.read())
+    cities = active_cities(warehouse.cities.read()).join(places, "city_id")
+    cities = checkpoint(cities.select("city_id", "city", "country_code", *place, geo_id().alias("geo_id")))
 
-    def update(batch: DataFrame, load: str) -> None:
-        places = cached_places(warehouse.geocoding_cache.read())
-        cities = active_cities(warehouse.cities.read()).join(places, "city_id")
-        cities = checkpoint(cities.select("city_id", *place, geo_id().alias("geo_id")))
+    bounds = {"request_start_utc": from_epoch("start_epoch"), "request_end_utc": from_epoch("end_epoch")}
+    timed = at_stored_coordinates(readable_answers(warehouse, batch, HISTORY_RESPONSES, load)).withColumns(bounds)
+    is_good = is_good_answer() & F.expr("coalesce(request_start_utc <= request_end_utc, false)")
+    checked = checkpoint(timed.withColumn("is_good", is_good))
+    good = checked.filter("is_good")
+    unwanted = lookup(good, cities.select(*place).distinct(), place, "left_anti")
+    rejects = checked.filter("NOT is_good").unionByName(unwanted)
+    rejects = rejects.selectExpr("response_id", "fetched_at", "if(is_good, 'no_city', 'not_good') AS reason")
+    warehouse.quarantine(rejects.distinct(), "answers", load)
 
-        bounds = {"request_start_utc": from_epoch("start_epoch"), "request_end_utc": from_epoch("end_epoch")}
-        timed = at_stored_coordinates(batch).withColumns(bounds)
-        is_good = is_good_answer() & F.expr("coalesce(request_start_utc <= request_end_utc, false)")
-        checked = checkpoint(timed.withColumn("is_good", is_good))
-        good = checked.filter("is_good")
-        unwanted = lookup(good, cities.select(*place).distinct(), place, "left_anti")
-        rejects = checked.filter("NOT is_good").unionByName(unwanted)
-        rejects = rejects.selectExpr("response_id", "fetched_at", "if(is_good, 'no_city', 'not_good') AS reason")
-        warehouse.quarantine(rejects.distinct(), "answers", load)
+    earliest = keep_least(good, [*place, *window], ATTEMPT_ORDER).withColumn("record_count", record_count())
+    return salted_lookup(cities, earliest, place, salt_by="city_id")
 
-        earliest = keep_least(good, [*place, *window], ATTEMPT_ORDER).withColumn("record_count", record_count())
-        served = checkpoint(salted_lookup(cities, earliest, place, salt_by="city_id"))
-        absorb(table, served, lambda pool: keep_least(pool, table.spec.key, ATTEMPT_ORDER))
 
-    return maintain(answers, table, update, every)
+def maintain_responses(warehouse: Warehouse, answers: DataFrame, every: str | None = None) -> Maintained:
+    """Keep ``streamed_responses`` current: the :func:`chosen_responses` of all batches, the earliest winning."""
+    pool = streamed_responses(warehouse)
+
+    def update(batch: DataFrame, load: str) -> None:
+        pool.add(chosen_responses(warehouse, batch, load))
+
+    return maintain(answers, pool.table, update, pool.read, every)
 
 
 def call_windows(calls: DataFrame, calls_per_minute: int = CALLS_PER_MINUTE) -> DataFrame:
@@ -107,14 +124,16 @@ def call_windows(calls: DataFrame, calls_per_minute: int = CALLS_PER_MINUTE) ->
 
 def maintain_api_health(warehouse: Warehouse, answers: DataFrame, every: str | None = None) -> Maintained:
     """Keep ``api_health`` current: volume, throttling and failures of the history feed, against its quota."""
-    calls, health = warehouse.table(API_CALLS), warehouse.table(API_HEALTH)
+    calls, health = Pool(warehouse.table(API_CALLS), DataFrame.distinct), warehouse.table(API_HEALTH)
     one_day = timedelta(days=1)
 
-    def update(batch: DataFrame, _load: str) -> None:
-        touched = absorb(calls, batch.filter("fetched_at IS NOT NULL"), DataFrame.distinct)
+    def prepare(batch: DataFrame, load: str) -> DataFrame:
+        return readable_answers(warehouse, batch, HISTORY_RESPONSES, load).filter("fetched_at IS NOT NULL")
+
+    def rebuild(touched: Sequence[date]) -> None:
         # A window can begin before midnight and hold calls from after it.
         changed = sorted({*touched, *(day - one_day for day in touched)})
         windows = call_windows(calls.read(sorted({*changed, *(day + one_day for day in changed)})))
         health.overwrite(windows.filter(utc_day("window_start").isin(changed)), changed)
 
-    return maintain(answers, health, update, every)
+    return maintain_figures(answers, prepare, calls, health, rebuild, every)

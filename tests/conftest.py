@@ -5,9 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from airlens.operators.series import HOT_KEY_ROWS_SETTING
-from airlens.session import build_session
 from airlens.sources.warehouse import Warehouse
-from tests.support import settings, write_data_folder
+from tests.support import settings, start_session, write_data_folder
 
 
 def pytest_addoption(parser):
@@ -20,28 +19,15 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            # Far from UTC, and with a change of clocks inside the test data: results must not notice.
-            "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.sql.leafNodeDefaultParallelism": "2",
-            "spark.default.parallelism": "2",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    session = start_session()
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from airlens import schemas
 from airlens.schemas import TableSpec
+from airlens.session import build_session
 
 DATA_TABLES = (
     schemas.CITY_CSV_LINES,
@@ -37,6 +38,26 @@ DATA_TABLES = (
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
 
+def start_session() -> SparkSession:
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            # Far from UTC, and with a change of clocks inside the test data: results must not notice.
+            "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.default.parallelism": "2",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def hour(number: float) -> datetime:
     return START + timedelta(hours=number)
 

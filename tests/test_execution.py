@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from airlens.operators.joins import lookup, salted_lookup
+from airlens.operators.joins import lookup, optional_lookup, salted_lookup
 from airlens.operators.series import number_rows
 from airlens.plans import analytics, dashboard, responses, steps
+from airlens.session import checkpoint, spread
 from tests.support import physical_plan, settings, values
 
 LARGE_TABLES = {
@@ -39,6 +40,20 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, one_third_hot):
     assert sum(per_task) == 20_000 and max(per_task) < 5_000
 
 
+def test_rows_without_a_key_do_not_meet_in_one_task(spark):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 5 = 0, id, NULL) AS city_id")
+    with settings(spark, {**LARGE_TABLES, "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = optional_lookup(rows, rows.groupBy("city_id").agg(F.count("*").alias("held")), "city_id")
+        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("held"))
+        _, sizes, found = zip(*per_task.collect())
+    assert (sum(sizes), sum(found)) == (60_000, 12_000) and max(sizes) <= 6000
+
+
+def test_spreading_never_lowers_parallelism(spark):
+    narrow, wide = (checkpoint(spark.range(100, numPartitions=count)) for count in (1, 64))
+    assert [spread(rows, "id").rdd.getNumPartitions() for rows in (narrow, wide)] == [2, 64]
+
+
 def test_ids_and_ranks_outlive_the_loss_of_all_shuffle_output(spark, warehouse, one_third_hot):
     with settings(spark, LARGE_TABLES):
         rows = warehouse.gold.with_new_ids(one_third_hot.toDF("key", "n").repartition("key"))

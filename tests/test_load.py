@@ -4,15 +4,16 @@ import math
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from airlens.jobs.load import describe_destinations, merge_exports, publish
-from airlens.jobs.rebuild import rescore_gold
+from airlens.jobs.load import describe_destinations, merge_exports, merge_exports_into_database, publish
+from airlens.jobs.rebuild import rekey_locations, rescore_gold
 from airlens.jobs.settings import Targets
 from airlens.operators.conform import to_gold_types, with_problem
-from airlens.schemas import BATCH_COLUMNS, BATCH_ROWS, DERIVED_COLUMNS, GOLD, SCORED_ROWS
+from airlens.schemas import BATCH_COLUMNS, BATCH_ROWS, CITIES, DERIVED_COLUMNS, GEOCODING_CACHE, GOLD, SCORED_ROWS
 from airlens.sources.database import Database
 from airlens.sources.exports import object_path
-from tests.support import hour, table, values
+from tests.support import hour, physical_plan, table, values
 
 PLACE = {"run_key": 1, "city_id": 1, "city": 'Åby "東"', "country_code": "SE", "lat": 1, "lon": 2, "geo_id": "aby"}
 
@@ -86,6 +87,40 @@ def test_rescoring_from_a_day_on_equals_rescoring_everything(spark, warehouse):
     assert in_part[31][2:] == ("Very Poor", 450)
 
 
+def test_a_merged_row_gets_the_category_and_score_of_its_merged_values(spark, warehouse):
+    merge_exports(warehouse, exports(spark, {"aqi": 1, "o3": 100}))
+    merge_exports(warehouse, exports(spark, {"aqi": 5, "pm10": 10}), measures=["aqi", "pm10"])
+    assert values(warehouse.gold.read(), "aqi_category", "risk_score") == [("Very Poor", 58)]
+
+
+def test_merging_and_rescoring_in_one_write_leaves_earlier_days_alone(spark, warehouse):
+    merge_exports(warehouse, exports(spark, *[{"ts": hour(12 * n), "pm2_5": 1} for n in range(6)]), rescore=True)
+    first_day = warehouse.gold.read([hour(0).date()]).inputFiles()
+    merge_exports(warehouse, exports(spark, {"ts": hour(24), "pm2_5": 61}), rescore=True)
+    assert [mean for _, mean in values(warehouse.gold.read(), "ts", "pm2_5_24h_avg")] == [1, 1, 21, 16, 13, 11]
+    assert warehouse.gold.read([hour(0).date()]).inputFiles() == first_day
+    last_day = warehouse.gold.read_with_day().filter("utc_day = '2025-03-03'")
+    assert "PartitionFilters: [isnotnull(utc_day" in physical_plan(last_day) and last_day.count() == 2
+
+
+def test_history_follows_a_city_to_its_new_location_key(spark, warehouse):
+    new_key = "Aby,SE:3.0000,4.0000"
+    warehouse.cities.append(table(spark, CITIES, [{"id": 1, "city": "Aby", "country_code": "SE"}]))
+    warehouse.geocoding_cache.append(table(spark, GEOCODING_CACHE, [{"id": 1, "city_id": 1, "lat": 3, "lon": 4}]))
+    rows = [
+        {"id": 1, "ts": hour(0), "pm2_5": 2},
+        {"id": 2, "ts": hour(1), "pm2_5": 4, "updated_at": hour(9)},
+        {"id": 3, "ts": hour(1), "pm2_5": 99, "geo_id": new_key},
+        {"id": 4, "ts": hour(2), "pm2_5": 6, "geo_id": new_key},
+        {"id": 5, "ts": hour(2), "pm2_5": 50, "city_id": 7},
+    ]
+    warehouse.gold.append(table(spark, GOLD, rows, updated_at=hour(5), **PLACE))
+    assert values(rekey_locations(warehouse), "id", "previous_geo_id", "merged_rows") == [(1, "aby", 1), (2, "aby", 2)]
+    assert rekey_locations(warehouse).isEmpty()
+    stored = values(warehouse.gold.read(), "id", "geo_id", "pm2_5_24h_avg")
+    assert stored == [(1, new_key, 2), (2, new_key, 3), (4, new_key, 4), (5, "aby", 50)]
+
+
 def test_the_largest_storable_row_still_has_a_score(spark, warehouse):
     merge_exports(warehouse, exports(spark, {"aqi": 2**31 - 1, "pm2_5": 99_999_990, "pm10": 99_999_990}))
     rescore_gold(warehouse)
@@ -117,10 +152,10 @@ def test_tables_are_upserted_while_exports_hold_the_last_batch(spark, warehouse,
 
     report = describe_destinations(published)
     assert values(report, "position", "target", "location", "rows_published", "rows_stored", "pm2_5_sum") == [
-        (1, "table", "air_pollution_gold", 2, 4, 13),
-        (2, "parquet", "air_pollution_gold.parquet", 2, 2, 10),
-        (3, "object_store", "exports/air_pollution_gold.parquet", 2, 2, 10),
-        (4, "database", "air_pollution_gold", 2, 4, 13),
+        (1, "table", "air_pollution_gold", 3, 4, 13),
+        (2, "parquet", "air_pollution_gold.parquet", 3, 3, 1e12 + 10),
+        (3, "object_store", "exports/air_pollution_gold.parquet", 3, 3, 1e12 + 10),
+        (4, "database", "air_pollution_gold", 3, 4, 13),
     ]
     exported = spark.read.parquet(str(tmp_path / "bucket/exports/air_pollution_gold.parquet"))
     assert tuple(exported.columns) == BATCH_COLUMNS
@@ -136,6 +171,22 @@ def test_rows_that_a_retried_task_loaded_twice_are_stored_once(spark, tmp_path):
         assert values(database.read(spark, "gold", split_by="ts"), "ts", "pm2_5") == [(hour(0), 1), (hour(1), 2)]
 
 
+def test_a_partial_batch_leaves_a_database_row_its_identity_and_other_measures(spark, warehouse, tmp_path):
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    stored = {"id": 7, "ts": hour(0), "aqi": 1, "aqi_category": "Good", "o3": 100, "created_at": hour(1)}
+    database.upsert(table(spark, GOLD, [stored], **PLACE), warehouse.gold_table, GOLD.key)
+    batch = exports(spark, {"aqi": 5, "o3": 1}, {"ts": hour(1), "aqi": 2, "o3": 1})
+    for rows in (batch, batch, exports(spark)):
+        merge_exports_into_database(warehouse, database, rows, hour(60), measures=["aqi"])
+    with pytest.raises(Py4JJavaError):
+        database.upsert(scored(spark, {0: 1, 1: 1e12}), warehouse.gold_table, GOLD.key)
+
+    shown = ("id", "created_at", "updated_at", "o3", "pm2_5", "aqi_category", "risk_score")
+    updated, inserted = values(database.read(spark, warehouse.gold_table), *shown)
+    assert updated == (7, hour(1), hour(60), 100, None, "Very Poor", 55)
+    assert inserted[1:] == (hour(60), hour(60), None, None, "Fair", 20)
+
+
 def test_the_table_can_be_switched_off(spark, warehouse, tmp_path):
     published = publish(warehouse, scored(spark, {0: 1}), Targets(table=False, parquet_dir=str(tmp_path)), "test")
     assert [destination.target for destination in published.destinations] == ["parquet"]

@@ -1,11 +1,15 @@
 """Purging and archiving, also when the job stops halfway."""
 
 import hashlib
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from airlens.jobs.rebuild import REPLAYED_GOLD
 from airlens.jobs.retention import RAW_ARCHIVE, archive_responses, compact, purge
 from airlens.schemas import CITIES, ETL_RUNS, GEOCODING_CACHE, GOLD, PURGE_REQUESTS, RAW_RESPONSES
+from airlens.streaming.responses import streamed_gold, streamed_responses
 from tests.support import Stopped, hour, stopping, table, values
 
 
@@ -67,6 +71,25 @@ def test_a_stopped_purge_can_be_run_again(filled, requests):
     assert_purged(filled)
 
 
+def test_a_purge_leaves_nothing_in_the_copies_of_streams_replays_and_stopped_writes(spark, filled, requests):
+    with stopping(filled.gold, "_apply"), pytest.raises(Stopped):
+        filled.gold.overwrite(filled.gold.read())
+    rows = [{"city_id": city, "geo_id": str(city), "ts": hour(0), "request_end_utc": hour(0)} for city in (1, 2)]
+    for pool in (streamed_gold(filled), streamed_responses(filled)):
+        pool.add(table(spark, pool.table.spec, rows, fetched_at=hour(1)))
+    filled.table(REPLAYED_GOLD).append(table(spark, REPLAYED_GOLD, rows))
+
+    def folders_with_city(city_id: int) -> set[str]:
+        files = {path: pq.ParquetFile(path).read().to_pylist() for path in Path(filled.root).rglob("*.parquet")}
+        holding = (path for path, held in files.items() if any(row.get("city_id") == city_id for row in held))
+        return {path.relative_to(filled.root).parts[0] for path in holding}
+
+    copies = {"air_pollution_gold.staging", "streamed_gold", "streamed_responses", "replayed_gold"}
+    assert copies < folders_with_city(2)
+    purge(filled, requests)
+    assert folders_with_city(2) == set() and copies < folders_with_city(1)
+
+
 def test_a_stop_between_archive_and_live_table_loses_and_doubles_nothing(filled):
     with stopping(filled.raw_responses, "overwrite"), pytest.raises(Stopped):
         archive_responses(filled)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from airlens.plans import analytics_sql, cities_sql, dashboard_sql, etl_sql, gold_sql, steps_sql
 from airlens.plans.catalog import all_queries
+from airlens.schemas import OBSERVATIONS
+from airlens.sources.tables import read_table
 from tests.support import assert_same_rows, physical_plan, records, run_sql
 
 QUERIES = all_queries()
@@ -23,6 +25,7 @@ NAMED_DIFFERENTLY = {
 PARTLY_FREE = {
     "cities_seed",
     "gold_upsert",
+    "gold_database_merge",
     "etl_failure_restart",
     "serving_json",
     "approx_daily_coverage",
@@ -62,6 +65,14 @@ def test_upserted_gold_matches_and_has_unique_ids(spark, data_dir):
     assert_unique_ids(rows)
 
 
+def test_the_merged_database_matches_and_keeps_its_ids(spark, data_dir):
+    rows = QUERIES["gold_database_merge"](spark, data_dir)
+    assert_same_rows(rows.drop("id"), run_sql(gold_sql.MERGED_DATABASE_WITHOUT_IDS, data_dir))
+    assert_unique_ids(rows)
+    identity = ["id", "geo_id", "ts"]
+    assert read_table(spark, data_dir, OBSERVATIONS).join(rows, identity, "left_anti").isEmpty()
+
+
 def test_failure_drill_matches_and_explains_each_failure(spark, data_dir):
     rows = QUERIES["etl_failure_restart"](spark, data_dir)
     assert_same_rows(rows.drop("error_message"), run_sql(etl_sql.ATTEMPTS_WITHOUT_MESSAGES, data_dir))

@@ -1,19 +1,30 @@
 """Streams end with the same table however their input arrives, and whenever they stop."""
 
+from unittest import mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from airlens.plans import streams_sql
 from airlens.plans.common import report
-from airlens.schemas import BATCH_ROWS, HISTORY_RESPONSES, RAW_RESPONSES, RUN_STATUS_EVENTS
-from airlens.sources.landing import land_answers, stream_files
+from airlens.schemas import (
+    BATCH_ROWS,
+    CITIES,
+    GEOCODING_CACHE,
+    GOLD,
+    HISTORY_RESPONSES,
+    RAW_RESPONSES,
+    RUN_STATUS_EVENTS,
+)
+from airlens.sources.landing import land_answers, stream_answers, stream_files
 from airlens.sources.tables import ParquetTable, read_table
 from airlens.sources.warehouse import Warehouse
 from airlens.streaming.exports import maintain_alerts, maintain_country_hours, maintain_snapshot
 from airlens.streaming.ledger import maintain_ledger
 from airlens.streaming.responses import maintain_api_health, maintain_gold, maintain_responses
-from tests.support import assert_same_rows, hour, run_sql, stopping, table, values
+from airlens.streaming.serving import maintain_dashboard
+from tests.support import Stopped, assert_same_rows, hour, item, payload, run_sql, stopping, table, values
 
 STREAMS = {
     "gold": (maintain_gold, RAW_RESPONSES, streams_sql.GOLD_INCREMENTAL_STREAM),
@@ -26,6 +37,17 @@ STREAMS = {
 }
 
 
+def stopping_after_the_next_append():
+    """The worst moment to stop: a batch is stored, but Spark has not noted that and will send it again."""
+    append = ParquetTable.append
+
+    def append_and_stop(stored, rows):
+        append(stored, rows)
+        raise Stopped
+
+    return mock.patch.object(ParquetTable, "append", append_and_stop)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_repeated_and_interrupted_input_changes_nothing(spark, data_root, tmp_path, name):
     start, spec, sql = STREAMS[name]
@@ -40,13 +62,65 @@ def test_shuffled_repeated_and_interrupted_input_changes_nothing(spark, data_roo
     rows.filter(lot >= 2).write.parquet(inbox)
     catch_up()
     rows.filter(lot <= 2).write.mode("append").parquet(inbox)
-    with stopping(ParquetTable, "_apply"), pytest.raises(StreamingQueryException):
+    with stopping_after_the_next_append(), pytest.raises(StreamingQueryException):
         catch_up()
 
     expected = run_sql(sql, data_dir)
     assert_same_rows(report(catch_up(), *expected.column_names), expected)
 
 
+@pytest.mark.parametrize("start", [maintain_country_hours, maintain_snapshot])
+def test_twelve_batches_write_at_most_three_times_their_rows(spark, warehouse, tmp_path, start):
+    inbox = str(tmp_path / "inbox")
+    rows = [{"row_id": number, "geo_id": str(number % 100), "ts": hour(number // 100)} for number in range(1200)]
+    table(spark, BATCH_ROWS, rows, country_code="SE").coalesce(1).write.option("maxRecordsPerFile", 100).parquet(inbox)
+    written, writer = [], ParquetTable._writer
+
+    def counting(stored, laid_out):
+        written.append(laid_out.count())
+        return writer(stored, laid_out)
+
+    with mock.patch.object(ParquetTable, "_writer", counting):
+        maintained = start(warehouse, stream_files(spark, inbox, BATCH_ROWS, bytes_per_trigger=1))
+        result = maintained.finish()
+    assert len(maintained.query.recentProgress) == 12 and sum(written) <= 3 * len(rows)
+    if start is maintain_snapshot:
+        assert values(result, "ts") == [hour(11)] * 100
+        assert spark.read.parquet(warehouse.folder("latest_snapshot")).count() <= 400
+    else:
+        assert values(result, "locations") == [100] * 12
+
+
+def test_landed_answers_reach_the_dashboard_and_an_earlier_one_takes_back_a_later(spark, warehouse, tmp_path):
+    inbox, place = str(tmp_path / "inbox"), {"city_id": 1, "city": "Aby", "country_code": "SE", "lat": 1, "lon": 2}
+    warehouse.cities.append(table(spark, CITIES, [place], id=1, is_active=True))
+    warehouse.geocoding_cache.append(table(spark, GEOCODING_CACHE, [place], id=1))
+    history = {"id": 1, "run_key": 1, "geo_id": "Aby,SE:1.0000,2.0000", "ts": hour(0), "pm2_5": 10}
+    warehouse.gold.append(table(spark, GOLD, [history], updated_at=hour(1), **place))
+
+    def land(response_id: int, *items: dict) -> None:
+        answer = {"response_id": response_id, "fetched_at": hour(90 + response_id), "payload_json": payload(*items)}
+        window = {"start_epoch": 0, "end_epoch": 3600, "status_code": 200}
+        land_answers(table(spark, HISTORY_RESPONSES, [answer], **place, **window), inbox)
+
+    def catch_up() -> list[tuple]:
+        gold = maintain_dashboard(warehouse, stream_answers(spark, inbox, HISTORY_RESPONSES)).finish()
+        return values(gold, "ts", "pm2_5", "pm2_5_24h_avg")
+
+    land(2, item(0, pm2_5=20), item(24, pm2_5=40), item(25, pm2_5=1e9))
+    assert catch_up() == [(hour(0), 20, 20), (hour(24), 40, 30)]
+    land(1, item(48, pm2_5=2))
+    with stopping(warehouse.raw_responses, "_apply"), pytest.raises(StreamingQueryException):
+        catch_up()
+    assert catch_up() == [(hour(0), 10, 10), (hour(48), 2, 6)]
+
+    assert values(warehouse.raw_responses.read(), "fetched_at") == [hour(91)]
+    assert values(warehouse.gold.read(), "raw_response_id") == [None, *values(warehouse.raw_responses.read(), "id")]
+    assert values(warehouse.rejects("landed_items"), "problem") == ["pm2_5"]
+    summary = spark.read.json(warehouse.folder("dashboard/summary")).first()
+    assert (summary.rowCount, summary.worstPm25City.pm2_5) == (2, 2)
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_files(spark, str(tmp_path / "absent"), BATCH_ROWS)
