@@ -91,7 +91,8 @@ class BytePairCodec:
 
         added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         self._added = {content: array("i", [number]).tobytes() for content, number in added.items()}
-        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
+        longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+        self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
 
         without_vocabulary = {**definition, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         splitter = Tokenizer.from_str(json.dumps(without_vocabulary))

@@ -111,7 +111,8 @@ def _summed(entries: Column) -> Column:
         def runs(borders: Column) -> Column:
             nothing = F.struct(*[F.lit(0)] * 4).cast(_CELL)
             ends = F.filter(borders, lambda border: border > 0)
-            return F.transform(ends, lambda end, run: F.aggregate(F.sequence(F.get(borders, run), end - 1), nothing, add))
+            places = F.transform(ends, lambda end, run: F.sequence(F.get(borders, run), end - 1))
+            return F.transform(places, lambda run: F.aggregate(run, nothing, add))
 
         def is_border(place: Column) -> Column:
             return ~F.get(ordered, place)["cell"].eqNullSafe(F.get(ordered, place - 1)["cell"])

@@ -66,7 +66,8 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     cuts = written_out(_cuts(sized, written_out(_leaf_budgets(sized, recipe)), recipe))
 
     leaf, cut = unused_name(docs, "leaf"), unused_name(docs, "cut")
-    placed = docs.withColumn(leaf, _leaf(recipe)).join(cuts.select(F.struct("*").alias(cut)), F.expr(f"{leaf} = {cut}.leaf"))
+    packed = cuts.select(F.struct("*").alias(cut))
+    placed = docs.withColumn(leaf, _leaf(recipe)).join(packed, F.col(leaf) == F.col(cut)["leaf"])
     full_epochs = F.col(cut)["full_epochs"]
     is_before_cut = _position(recipe, full_epochs) <= F.col(cut)["last"]
     uses = F.when(tokens > 0, full_epochs + F.when(is_before_cut, 1).otherwise(0))
@@ -75,7 +76,7 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
 
 
 def plan_budgets(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
-    """What :func:`mix` would aim for: each ``leaf`` of positive weight, its ``documents``, ``tokens`` and ``budget``."""
+    """What :func:`mix` would aim for: the ``documents``, ``tokens`` and ``budget`` of each weighted ``leaf``."""
     return _leaf_budgets(_sized(docs, recipe, _tokens(tokens)), recipe)
 
 

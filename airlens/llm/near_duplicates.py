@@ -59,7 +59,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     undecided = written_out(_undecided(members, grouped.select("node", "component"), minhash))
     further_links = _links_within_stars(undecided, sets, minhash)
     merged = with_component(grouped.withColumnsRenamed({"node": "doc_id", "component": "node"}), further_links)
-    return merged.selectExpr("doc_id", "n_shingles", "component AS component_id", "doc_id = component AS kept", "n_rows")
+    named = merged.withColumnRenamed("component", "component_id")
+    return named.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept", "n_rows")
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:

@@ -170,11 +170,11 @@ def _number(pattern: str) -> re.Pattern:
 
 
 _YEAR = r"(?:19|20)\d\d"
-_SECRET_LABEL = r"(?:token|secret|passw(?:or)?d|(?:api|access|private)[_-]?key)"
+_SECRET_LABEL = r"""(?:token|secret|passw(?:or)?d|(?:api|access|private)[_-]?key)["']? {0,8}[=:] {0,8}["']?"""
 # Where two values overlap, the format that is listed first wins. No pattern reaches across a line.
 FORMATS = (
     Format("email", re.compile(r"(?<![\w%+-])([\w%+-][\w.%+-]{0,127}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})"), _email),
-    Format("secret", re.compile(rf"""{_SECRET_LABEL}["']? {{0,8}}[=:] {{0,8}}["']?([\w+/-]{{8,1024}})""", re.I), _secret),
+    Format("secret", re.compile(_SECRET_LABEL + r"([\w+/-]{8,1024})", re.IGNORECASE), _secret),
     Format("iban", _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
     Format("ipv6", _number(r"[23][\da-fA-F]{3}(?::{1,2}[\da-fA-F]{1,4}){2,7}"), _ipv6),
     Format("card", _number(rf"(?<!\+)(?:{_CARD})"), _card),

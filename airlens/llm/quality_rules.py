@@ -108,8 +108,8 @@ def _repeated_words(all_words: Column) -> Column:
         return F.concat_ws(" ", *(F.get(all_words, place + shift) for shift in range(_WINDOW_WORDS)), place)
 
     def repeated(tagged: Column) -> Column:
-        def among(windows: Column) -> Column:
-            return F.filter(tagged, lambda _, at: F.get(windows, at).isin(F.get(windows, at - 1), F.get(windows, at + 1)))
+        def among(bare: Column) -> Column:
+            return F.filter(tagged, lambda _, at: F.get(bare, at).isin(F.get(bare, at - 1), F.get(bare, at + 1)))
 
         return bind(F.transform(tagged, lambda entry: F.substring_index(entry, " ", _WINDOW_WORDS)), among)
 

@@ -33,7 +33,8 @@ def test_merges_go_by_rank_then_from_the_left_and_stale_ones_are_skipped():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_any_text_is_encoded_and_decoded_as_by_the_tokenizers_package(name):
-    codec, expected = BytePairCodec(json.loads(vocabulary(name).read_text())), Tokenizer.from_file(str(vocabulary(name)))
+    codec = BytePairCodec(json.loads(vocabulary(name).read_text()))
+    expected = Tokenizer.from_file(str(vocabulary(name)))
 
     @settings(max_examples=500, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.sampled_from(TRICKY) | st.text(max_size=6)).map("".join))

@@ -23,7 +23,8 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
         *((lines(0, size), lines(size // 2, size + 2)) for size in range(60)),
         *zip(ODD_TEXTS, ODD_TEXTS[1:]),
     ]
-    versions = spark.createDataFrame([(place, *pair) for place, pair in enumerate(pairs)], "place int, old string, new string")
+    numbered = [(place, *pair) for place, pair in enumerate(pairs)]
+    versions = spark.createDataFrame(numbered, "place int, old string, new string")
     sketched = with_fields(versions, F.struct(*(sketch(F.col(name)).alias(name) for name in ("old", "new"))))
     compared = with_fields(sketched, compare_sketches(F.col("old"), F.col("new")))
     assert_stays_in_the_jvm(compared)
@@ -38,7 +39,8 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
 
 
 def test_stored_fingerprints_alone_tell_small_differences(spark):
-    docs = with_clashing_columns(documents(spark, [lines(0, 99), lines(0, 100), lines(0, 100), lines(50, 300)]), "paragraphs")
+    texts = [lines(0, 99), lines(0, 100), lines(0, 100), lines(50, 300)]
+    docs = with_clashing_columns(documents(spark, texts), "paragraphs")
     first, second, copy, distant = (row["fingerprint"] for row in records(with_fingerprints(docs), "doc_id"))
     assert second == copy != first
     pairs = list(enumerate([second, distant, None, "4"]))

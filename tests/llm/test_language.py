@@ -34,7 +34,7 @@ def test_lanes_give_the_parse_of_a_single_reader(seed):
 
 @pytest.fixture(scope="module")
 def samples(spark):
-    rows = [{"text": prose(seed, 300, letters), "lang": lang} for lang, letters in ALPHABETS.items() for seed in range(9)]
+    rows = [{"text": prose(seed, 300, ALPHABETS[lang]), "lang": lang} for lang in ALPHABETS for seed in range(9)]
     useless = [{"text": "unlabelled"}, {"text": None, "lang": "xx"}, {"text": "12 34", "lang": "yy"}]
     return fit_languages(documents(spark, [*rows, *useless, {"text": "a ke", "lang": "tiny"}]), sample_chars=4096)
 

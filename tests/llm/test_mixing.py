@@ -30,7 +30,8 @@ def tree(**language_weights: float) -> list[Level]:
     ],
 )
 def test_shortages_go_to_siblings_before_ancestors(spark, total, expected):
-    rows = [*leaf("de", "a", 10), *leaf("de", "b", 100), *leaf("en", "a", 1000), *leaf("en", "b", 1000), *leaf("xx", "a", 9)]
+    rows = [*leaf("de", "a", 10), *leaf("de", "b", 100), *leaf("en", "a", 1000), *leaf("en", "b", 1000)]
+    rows += leaf("xx", "a", 9)
     budgets = plan_budgets(documents(spark, rows), Recipe(tree(xx=0), total), F.col(TOKENS))
     assert [row["budget"] for row in records(budgets, "leaf")] == expected
 

@@ -29,7 +29,8 @@ VALUES = {
     "Jo.Doe+7@mail3.example.com": "email",
     "zoé@example.org": "email",
 }
-HARMLESS = "4111111111111112 DE88370400440532013000 666-12-3456 256.1.1.1 1.2.3.4.5 2023-02-29 3.14159 v4.0. 12:30:45 @me"
+HARMLESS = "4111111111111112 DE88370400440532013000 666-12-3456 256.1.1.1 1.2.3.4.5 2023-02-29"
+HARMLESS += " 3.14159 v4.0. 12:30:45 @me"
 
 
 def outline(text: str) -> str:
