@@ -3,7 +3,9 @@
 import json
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -57,6 +59,13 @@ class KeyRanges:
         """The place in ``ranges`` of the range that holds ``key``."""
         return _search(key, [each.first for each in self.ranges[1:]], self.key_type)
 
+    def joined(self, labels: Sequence) -> "KeyRanges":
+        """Coarser ranges: one for each run of neighbours with equal ``labels``."""
+        runs = ([each for _, each in run] for _, run in groupby(zip(labels, self.ranges), lambda pair: pair[0]))
+        columns = (zip(*run) for run in runs)
+        ranges = [Range(sum(rows), sum(size), max(top), first[0], last[-1]) for rows, size, top, first, last in columns]
+        return KeyRanges(self.key_type, ranges)
+
     def _subdivided(self, sized: DataFrame, target: float) -> list[dict]:
         """The first keys of the ranges after those that are overfull have been cut into pieces of ``target``."""
         is_overfull = [

@@ -1,17 +1,19 @@
 """Shards of near-equal bytes, by range-partitioning on sampled splitters. Everything here is Spark SQL."""
 
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.llm.columns import constant, or_empty, unused_name, with_fields
 from airlens.llm.key_ranges import KeyRanges, Range
+from airlens.session import shuffle_partitions
 
 # A shard is made of about this many ranges, so it misses its fair size by a hundredth or by a document.
 _RANGES_PER_SHARD = 256
 # Rows with equal keys stay in one shard while they are at most this share of it.
 _GROUP_SHARE = 0.05
+_PARTS_PER_TASK = 8
 
 
 def assign_shards(docs: DataFrame, shards: int, key: Column | None = None) -> DataFrame:
@@ -19,8 +21,8 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None) -> Da
 
     Shards and slots follow the order of ``key``, an integer or a string, and then of ``doc_id``; nulls come
     first. The default key is a hash of the text, which shuffles the corpus and puts equal texts side by side.
-    A large group of equal keys is cut by id like any overfull range. Slots are counted within the small ranges,
-    so no task gets a whole shard.
+    A large group of equal keys is cut by id like any overfull range. Slots are counted within parts of a shard,
+    several per shuffle partition, so few shards do not mean few tasks.
 
     A null text is an empty one, and a text larger than a shard is still placed whole. Repeated rows get
     consecutive slots. With too few rows some shards stay empty, and an empty table stays empty.
@@ -33,11 +35,12 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None) -> Da
     keyed = docs.withColumns({order: F.struct(key.alias("key"), F.col("doc_id").alias("id")), "size": size})
 
     fitted = KeyRanges.fit(keyed, F.col(order), F.col("size"), shards * _RANGES_PER_SHARD)
-    homes = _homes(fitted.ranges, shards)
+    places = _places(fitted.ranges, shards, _PARTS_PER_TASK * shuffle_partitions(docs.sparkSession))
+    parts, homes = fitted.joined(places), [home for (home, _), _ in groupby(places)]
     shard = F.get(constant(homes, "array<int>"), F.col(index))
-    first_slot = F.get(constant(_first_slots(fitted.ranges, homes), "array<long>"), F.col(index))
+    first_slot = F.get(constant(_first_slots(parts.ranges, homes), "array<long>"), F.col(index))
     slot = first_slot + F.row_number().over(Window.partitionBy(index).orderBy(order)) - 1
-    placed = with_fields(keyed, F.struct(fitted.index_of(F.col(order)).alias(index)))
+    placed = with_fields(keyed, F.struct(parts.index_of(F.col(order)).alias(index)))
     return placed.withColumns({"shard": shard, "slot": slot}).drop(order, index)
 
 
@@ -46,15 +49,18 @@ def write_shards(docs: DataFrame, folder: str, shards: int, key: Column | None =
     assign_shards(docs, shards, key).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _homes(ranges: list[Range], shards: int) -> list[int]:
-    """Each range goes to the shard that its middle byte falls into, unless that would part a small group."""
+def _places(ranges: list[Range], shards: int, parts: int) -> list[tuple[int, int]]:
+    """The shard and the part that each range's middle byte falls into. A small group stays in its first shard."""
     total = sum(each.size for each in ranges)
-    homes = []
-    for place, (each, end) in enumerate(zip(ranges, accumulate(each.size for each in ranges))):
-        middle = (end - each.size / 2) * shards / total
-        continues_group = place > 0 and ranges[place - 1].last.get("key") == each.first.get("key")
-        homes.append(homes[-1] if continues_group and middle < homes[-1] + 1 + _GROUP_SHARE else int(middle))
-    return homes
+    places, home, previous = [], 0, None
+    for each, end in zip(ranges, accumulate(each.size for each in ranges)):
+        middle = (end - each.size / 2) / total
+        continues_group = previous is not None and previous.last.get("key") == each.first.get("key")
+        if not continues_group or middle * shards >= home + 1 + _GROUP_SHARE:
+            home = int(middle * shards)
+        places.append((home, int(middle * parts)))
+        previous = each
+    return places
 
 
 def _first_slots(ranges: list[Range], homes: list[int]) -> list[int]:
