@@ -33,7 +33,7 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
 
 
 def restore(docs: DataFrame, secret: str) -> DataFrame:
-    """Undo :func:`pseudonymise`. A date that was written without leading zeros may come back with them."""
+    """Undo :func:`pseudonymise`. A date comes back as the same day, but may gain or lose leading zeros."""
     return _permuted(docs, secret, backwards=True)
 
 

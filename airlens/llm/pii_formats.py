@@ -23,6 +23,8 @@ _SSN_AREAS = [area for area in range(1, 900) if area != 666]
 # The values of an IPv4 octet with one, two and three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+# The English names of the months.
+_MONTHS = "January February March April May June July August September October November December".split()
 # A number is not a value of its own if it is part of a word, a decimal fraction or a longer dotted number.
 _OPENS, _CLOSES = r"(?<!\w)(?<!\d\.)", r"(?!\w|\.\d)"
 
@@ -110,12 +112,26 @@ def _date(value: str, cipher: Feistel) -> str | None:
     except ValueError:
         return None
     while True:
-        day = date.fromordinal(*cipher.permute_symbols([day.toordinal()], [_DAYS], "date"))
+        day = _permute_day(day, cipher)
         if layout != "%d/%m/%Y" or day.day > 12:
             padded = day.strftime(layout)
             return padded if min(map(len, written)) > 1 else re.sub(r"\b0", "", padded)
 
 
+def _spelled_date(value: str, cipher: Feistel) -> str | None:
+    day_of_month, year = map(int, re.findall(r"\d+", value))
+    try:
+        day = _permute_day(date(year, _MONTHS.index(re.search("[A-Za-z]+", value)[0]) + 1, day_of_month), cipher)
+    except ValueError:
+        return None
+    numbers = iter([day.day, day.year])
+    return re.sub(r"\d+", lambda _: str(next(numbers)), re.sub("[A-Za-z]+", _MONTHS[day.month - 1], value))
+
+
+def _permute_day(day: date, cipher: Feistel) -> date:
+    return date.fromordinal(*cipher.permute_symbols([day.toordinal()], [_DAYS], "date"))
+
+
 def _email(value: str, cipher: Feistel) -> str:
     """The top-level domain stays, and addresses at one domain still share a domain."""
     mailbox, _, domain = value.partition("@")
@@ -170,6 +186,7 @@ def _number(pattern: str) -> re.Pattern:
 
 
 _YEAR = r"(?:19|20)\d\d"
+_MONTH = f"(?:{'|'.join(_MONTHS)})"
 _SECRET_LABEL = r"""(?:token|secret|passw(?:or)?d|(?:api|access|private)[_-]?key)["']? {0,8}[=:] {0,8}["']?"""
 # Where two values overlap, the format that is listed first wins. No pattern reaches across a line.
 FORMATS = (
@@ -182,6 +199,7 @@ FORMATS = (
     Format("ssn", _number(r"(?<![-+])\d{3}-\d\d-\d{4}(?!-\d)"), _ssn),
     Format("date", _number(rf"{_YEAR}(?:-\d\d-|/\d\d/)\d\d|\d\d?(?:/\d\d?/|\.\d\d?\.){_YEAR}"), _date),
     Format("date", re.compile(rf"{_OPENS}({_YEAR}-\d\d-\d\d)T\d\d", re.ASCII), _date),
+    Format("date", _number(rf"(?:{_MONTH} \d\d?,|\d\d? {_MONTH}) {_YEAR}"), _spelled_date),
     Format("phone", _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"), _phone),
     Format("phone", _number(r"\+[1-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}"), _phone),
 )

@@ -1,4 +1,5 @@
 import re
+from datetime import datetime
 
 import pytest
 
@@ -77,6 +78,14 @@ def test_a_value_stays_linked_however_it_is_written():
     assert list(map(int, numbers("1984-02-03"))) == list(map(int, reversed(numbers("3.2.1984"))))
 
 
+def test_a_date_with_the_name_of_its_month_is_the_same_value():
+    text = "1984-02-03, February 3, 1984 and 3 February 1984, but not 30 February 1984"
+    replaced, spans = permute_text(text, FORWARDS)
+    layouts = ("%Y-%m-%d", "%B %d, %Y", "%d %B %Y")
+    days = {datetime.strptime(replaced[start:end], layout) for (_, start, end), layout in zip(spans, layouts)}
+    assert (len(days), len(spans)) == (1, 3) and permute_text(replaced, BACKWARDS)[0] == text != replaced
+
+
 def test_tables_make_the_round_trip(spark):
     everything = ", ".join(VALUES)
     texts = [*ODD_TEXTS, everything, everything, "word " * 300_000 + everything, "1" * 200_000 + " a.b" * 50_000 + "@"]
