@@ -2,7 +2,8 @@
 
 The tree has a level for each attribute, such as domain, language and source. A node divides its budget among its
 children by weight. A child can take no more than its documents offer over all allowed epochs, and what it cannot
-take goes to its siblings. Only when they are all full does the shortage reach the level above.
+take goes to its siblings. Only when they are all full does the shortage reach the level above. One task
+sorts the children of a node, as one row each; documents are never gathered.
 
 A leaf fills its budget from the start of a stream of epochs, each of which holds its documents in a seeded order.
 """

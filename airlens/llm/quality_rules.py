@@ -6,9 +6,10 @@ ratio between the two is near zero if it reads like trusted text, and falls as i
 only the rest of the corpus has. Everything here is Spark SQL.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.llm.columns import bind, constant, count_characters, or_empty, with_fields, worded_lines, words
@@ -32,10 +33,12 @@ def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 2**16, smo
         .groupBy("bucket")
         .agg(F.count_if("is_trusted").alias("trusted"), F.count_if(~F.col("is_trusted")).alias("raw"))
     )
-    all_buckets = Window.partitionBy()
-    expected = F.col("raw") * F.try_divide(F.sum("trusted").over(all_buckets), F.sum("raw").over(all_buckets))
-    ratios = dict(counts.select("bucket", F.log((F.col("trusted") + smoothing) / (expected + smoothing))).collect())
-    return [ratios.get(bucket) or 0.0 for bucket in range(buckets)]
+    counted = counts.collect()
+    trusted_total, raw_total = (sum(row[name] for row in counted) for name in ("trusted", "raw"))
+    ratios = [0.0] * buckets
+    for bucket, in_trusted, in_raw in counted if raw_total else ():
+        ratios[bucket] = math.log((in_trusted + smoothing) / (in_raw * trusted_total / raw_total + smoothing))
+    return ratios
 
 
 def apply_quality_rules(
