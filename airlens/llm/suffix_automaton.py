@@ -5,6 +5,7 @@ import numpy as np
 # UTF-8 never holds this byte. It ends a phrase, so texts that are joined by it are parsed independently.
 SEPARATOR = b"\xff"
 _LANE = 256
+_SIDE_BY_SIDE_PASSES = 2
 
 
 class PhraseParser:
@@ -35,18 +36,25 @@ class PhraseParser:
         """For each byte, whether a phrase begins with it.
 
         The data is cut into lanes that advance side by side from a guessed state. A lane is run again
-        whenever the one before it turns out to end in another state. Greedy parses soon fall into step,
-        so about two passes give exactly the parse of a single reader.
+        if the one before it turns out to end in another state. Greedy parses soon fall into step, so after
+        two passes only periodic stretches differ from the parse of a single reader. Those are read in order.
         """
         symbols = np.pad(self._symbols[data], (0, -len(data) % _LANE)).reshape(-1, _LANE)
         starts = np.empty(symbols.shape, bool)
         entered = np.zeros(len(symbols), self._table.dtype)
         left = np.zeros_like(entered)
         stale = np.arange(len(symbols))
-        while len(stale):
+        for _ in range(_SIDE_BY_SIDE_PASSES):
             starts[stale], left[stale] = self._run(symbols[stale], entered[stale])
             stale = np.flatnonzero(entered[1:] != left[:-1]) + 1
             entered[stale] = left[stale - 1]
+        for lane in stale.tolist():
+            while lane < len(symbols):
+                guessed = left[lane]
+                starts[lane], left[lane] = self._run_alone(symbols[lane], int(left[lane - 1]))
+                if left[lane] == guessed:
+                    break
+                lane += 1
         return starts.ravel()[: len(data)]
 
     def _run(self, lanes: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,6 +66,11 @@ class PhraseParser:
             np.less(states, self._width, out=starts[step])
         return starts.T, states
 
+    def _run_alone(self, lane: np.ndarray, state: int) -> tuple[np.ndarray, int]:
+        table, width = memoryview(self._table), self._width
+        states = [state := table[state * width + symbol] for symbol in lane.tolist()]
+        return np.less(states, width), state
+
 
 def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     """The moves of each state. The paths from state 0 spell exactly the substrings of ``symbols``."""

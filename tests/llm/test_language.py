@@ -32,6 +32,11 @@ def test_lanes_give_the_parse_of_a_single_reader(seed):
     assert np.flatnonzero(found).tolist() == greedy_phrase_starts(sample, data)
 
 
+def test_a_long_periodic_text_is_parsed_in_linear_time():
+    found = PhraseParser(b"aaa").phrase_starts(np.full(3_000_000, ord("a"), np.uint8))
+    assert np.array_equal(np.flatnonzero(found), np.arange(0, 3_000_000, 3))
+
+
 @pytest.fixture(scope="module")
 def samples(spark):
     rows = [{"text": prose(seed, 300, ALPHABETS[lang]), "lang": lang} for lang in ALPHABETS for seed in range(9)]
