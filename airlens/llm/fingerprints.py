@@ -1,9 +1,11 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup tables (Eppstein et al., 2011).
 
-A document is the set of its paragraphs, the lines that hold a word, each as a 64-bit digest. A digest is added
-to one cell in each of the table's three parts. A cell keeps a count, the XOR of its digests and the XOR of their
-checksums. Subtracting two tables cancels the paragraphs that both versions have, however many. Cells that are
-left with a single digest give it away, and taking that out frees others, until all differences are known.
+A document is the set of its paragraphs, each as a 64-bit digest. A paragraph is a line that holds a word. A long
+line is cut at sentence ends, so that one edit does not make all of it differ.
+
+A digest is added to one cell in each of the table's three parts. A cell keeps a count, the XOR of its digests and
+the XOR of their checksums. Subtracting two tables cancels the paragraphs that both versions have, however many.
+Cells that are left with a single digest give it away, and taking that out frees others, until all are known.
 
 A table is an array of its non-empty cells, and every step is a Spark SQL expression on one row.
 """
@@ -11,10 +13,12 @@ A table is an array of its non-empty cells, and every step is a Spark SQL expres
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.llm.columns import bind, with_fields, worded_lines
+from airlens.llm.columns import WORD, bind, or_empty, with_fields
 
 # Cells in each part of a fingerprint. That is enough for about twice as many differing paragraphs.
 WIDTH = 16
+# A paragraph runs to the first sentence end after 200 characters, or else to the end of its line.
+PARAGRAPH = r"[^\n]{200,}?[.!?] |[^\n]+"
 
 _PARTS = 3
 _GROWTH = 4
@@ -44,7 +48,8 @@ def sketch(text: Column, width: int = WIDTH) -> Column:
         )
         return F.struct(F.concat_ws(";", F.lit(width), cells).alias("fingerprint"), digests.alias("paragraphs"))
 
-    return bind(F.array_distinct(F.transform(worded_lines(text), lambda line: F.xxhash64(line))), from_digests)
+    paragraphs = F.filter(F.regexp_extract_all(or_empty(text), F.lit(PARAGRAPH), 0), lambda each: each.rlike(WORD))
+    return bind(F.array_distinct(F.transform(paragraphs, lambda each: F.xxhash64(each))), from_digests)
 
 
 def subtract_fingerprints(old: Column, new: Column) -> Column:

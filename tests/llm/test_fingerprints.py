@@ -49,5 +49,13 @@ def test_stored_fingerprints_alone_tell_small_differences(spark):
     assert [row["likeness"] for row in rows] == [0.99, None, None, None]
 
 
+def test_an_edit_in_a_long_line_changes_only_the_sentences_around_it(spark):
+    line = " ".join(f"This is sentence number {number}." for number in range(100, 200))
+    texts = [line, line.replace("150", "one"), "no sentence end " * 100_000]
+    rows = records(with_fingerprints(documents(spark, texts)), "doc_id")
+    old, new, endless = (set(row["paragraphs"]) for row in rows)
+    assert len(old) > 10 and (len(old - new), len(new - old), len(endless)) == (1, 1, 1)
+
+
 def test_an_empty_table(spark):
     assert with_fingerprints(documents(spark, [])).isEmpty()
