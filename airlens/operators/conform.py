@@ -93,4 +93,5 @@ def current_exports(exports: DataFrame) -> DataFrame:
 
 def current_with_versions(exports: DataFrame) -> DataFrame:
     """:func:`current_exports` with ``versions``: how many different exported rows the location and hour has."""
-    return keep_greatest(exports, GOLD_KEY, EXPORT_ORDER, F.count_distinct("row_id").alias("versions"))
+    versions = F.count_distinct("row_id").alias("versions")
+    return keep_greatest(exports, GOLD_KEY, EXPORT_ORDER, versions).select(*exports.columns, "versions")

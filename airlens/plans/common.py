@@ -35,7 +35,7 @@ def report(rows: DataFrame, *columns: str) -> DataFrame:
 
 def with_int_counts(runs: DataFrame) -> DataFrame:
     """The ledger's counts at the width in which status events are delivered; null for one that exceeds it."""
-    return runs.withColumns({name: F.col(name).try_cast("int") for name in RUN_COUNTS})
+    return runs.withColumns({name: F.col(name).try_cast("int") for name in RUN_COUNTS if name in runs.columns})
 
 
 def listed_records(spark: SparkSession, data_dir: str) -> DataFrame:

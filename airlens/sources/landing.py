@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.schemas import TableSpec
+from airlens.session import shuffle_partitions
 from airlens.sources.files import Location
 from airlens.sources.warehouse import Warehouse
 
 # Spark's default format would cut times to milliseconds, and with that change which answer came first.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-DEFAULT_BYTES_PER_TRIGGER = 8 * 2**30
+_BYTES_PER_TASK = 256 * 2**20
 UNREADABLE = "unreadable_line"
 _LINES = TableSpec("lines", {"value": "string"}, key=())
 
@@ -35,7 +36,7 @@ def read_answers(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame
 
 
 def stream_answers(
-    spark: SparkSession, folder: str, spec: TableSpec, bytes_per_trigger: int = DEFAULT_BYTES_PER_TRIGGER
+    spark: SparkSession, folder: str, spec: TableSpec, bytes_per_trigger: int | None = None
 ) -> DataFrame:
     """Follow a landing folder with :func:`parse_answers`."""
     return parse_answers(stream_files(spark, folder, _LINES, "text", bytes_per_trigger), spec)
@@ -59,9 +60,13 @@ def stream_files(
     path: str,
     spec: TableSpec,
     file_format: str = "parquet",
-    bytes_per_trigger: int = DEFAULT_BYTES_PER_TRIGGER,
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Follow a folder, or read a single file, as a stream with a declared schema."""
+    """Follow a folder, or read a single file, as a stream with a declared schema.
+
+    By default a micro-batch holds what the session's shuffle partitions can take, and so grows with the cluster.
+    """
+    bytes_per_trigger = bytes_per_trigger or _BYTES_PER_TASK * shuffle_partitions(spark)
     if not Location.at(spark, path).exists():
         raise FileNotFoundError(f"There is nothing to follow at {path}")
     reader = spark.readStream.schema(spec.ddl).format(file_format)

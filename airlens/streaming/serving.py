@@ -71,9 +71,7 @@ class _Loader:
     def take(self, batch: DataFrame, load: str) -> None:
         """Only appends. A replayed batch gets new ids, which supersede whatever its first attempt stored."""
         warehouse, raw = self.warehouse, self.warehouse.raw_responses
-        offered = checkpoint(chosen_responses(warehouse, batch, load))
-        from_runs = raw.read(raw.days_of(offered)).filter(~self.is_own)
-        responses = raw.with_new_ids(offered.join(from_runs, list(raw.spec.key), "left_anti"))
+        responses = raw.with_new_ids(chosen_responses(warehouse, batch, load))
         responses = responses.withColumns({"run_key": F.lit(self.run.key), "created_at": F.lit(as_utc())})
 
         carried = ("run_key", "city_id", "city", "country_code", "lat", "lon", "geo_id", *ATTEMPT_ORDER)
@@ -97,7 +95,8 @@ class _Loader:
         """Superseded responses leave the raw table last: while they are there, a repeat finds their gold rows."""
         warehouse, raw, gold = self.warehouse, self.warehouse.raw_responses, self.warehouse.gold
         record_status(warehouse, self.run.id, RUNNING)
-        chosen = checkpoint(self.choices.read().selectExpr("id AS raw_response_id", "city_id"))
+        unclaimed = self.choices.read().join(raw.read().filter(~self.is_own), list(raw.spec.key), "left_anti")
+        chosen = checkpoint(unclaimed.selectExpr("id AS raw_response_id", "city_id"))
         stored = raw.read().filter(self.is_own).selectExpr("id AS raw_response_id", raw.spec.day_column)
         superseded = checkpoint(stored.join(chosen, "raw_response_id", "left_anti"))
         raw_days = raw.days_of(superseded)

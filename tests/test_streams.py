@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from airlens.plans import streams_sql
-from airlens.plans.common import report
+from airlens.plans.common import report, with_int_counts
 from airlens.schemas import (
     BATCH_ROWS,
     CITIES,
@@ -66,7 +66,7 @@ def test_shuffled_repeated_and_interrupted_input_changes_nothing(spark, data_roo
         catch_up()
 
     expected = run_sql(sql, data_dir)
-    assert_same_rows(report(catch_up(), *expected.column_names), expected)
+    assert_same_rows(report(with_int_counts(catch_up()), *expected.column_names), expected)
 
 
 @pytest.mark.parametrize("start", [maintain_country_hours, maintain_snapshot])
@@ -110,7 +110,7 @@ def test_landed_answers_reach_the_dashboard_and_an_earlier_one_takes_back_a_late
     land(2, item(0, pm2_5=20), item(24, pm2_5=40), item(25, pm2_5=1e9))
     assert catch_up() == [(hour(0), 20, 20), (hour(24), 40, 30)]
     land(1, item(48, pm2_5=2))
-    with stopping(warehouse.raw_responses, "_apply"), pytest.raises(StreamingQueryException):
+    with stopping(warehouse.raw_responses, "_apply"), pytest.raises(Stopped):
         catch_up()
     assert catch_up() == [(hour(0), 10, 10), (hour(48), 2, 6)]
 
