@@ -1,8 +1,4 @@
-"""Byte-pair encoding and decoding with a published vocabulary in the ``tokenizer.json`` format.
-
-Merging and decoding are done here. The ``tokenizers`` package is given no vocabulary and only normalises and
-splits words, since those steps depend on its own editions of the Unicode tables.
-"""
+"""Byte-pair encoding and decoding with a published byte-level vocabulary in the ``tokenizer.json`` format."""
 
 import functools
 import json
@@ -16,16 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
+from airlens.llm.word_splitting import WordSplitter, byte_characters, bytes_of
 from airlens.llm.workers import with_computed
 from airlens.sources.files import Location
 
-# Unicode's White_Space characters. No token reaches across the start of a run of them.
-_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACES}]*+[^{_SPACES}]+|[{_SPACES}]+")
-# A worker remembers the tokens of this many chunks and as many words, if they are no longer than this.
-_REMEMBERED, _REMEMBERED_CHARS = 300_000, 48
+# A worker remembers the tokens of this many words, if they are no longer than this.
+_REMEMBERED, _REMEMBERED_CHARS = 650_000, 32
 
 _ENCODED = "token_ids array<int>, n_tokens long"
 _DECODED = "decoded string"
@@ -84,7 +77,10 @@ class BytePairCodec:
     def __init__(self, definition: dict):
         model = definition["model"]
         self._ids = model["vocab"]
-        self._word_end = model.get("end_of_word_suffix") or ""
+        self._inner_bytes, self._final_bytes = (
+            {value: self._ids[character + suffix] for character, value in byte_characters().items()}
+            for suffix in ("", model.get("end_of_word_suffix") or "")
+        )
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._ranks = {(self._ids[left], self._ids[right]): rank for rank, (left, right) in enumerate(merges)}
         self._merged = [self._ids[left + right] for left, right in merges]
@@ -94,14 +90,11 @@ class BytePairCodec:
         longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
         self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
 
-        without_vocabulary = {**definition, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        splitter = Tokenizer.from_str(json.dumps(without_vocabulary))
-        self._normalise = splitter.normalizer.normalize_str if splitter.normalizer is not None else str
-        self._split = splitter.pre_tokenizer.pre_tokenize_str
-        self._chunks, self._words = _Memory(self._encode_chunk), _Memory(self._encode_word)
+        self._split = WordSplitter(definition).split
+        self._words = _Memory(self._encode_word)
 
         self._restores_bytes = definition["decoder"] is not None
-        spelling = _bytes_of if self._restores_bytes else str.encode
+        spelling = bytes_of if self._restores_bytes else str.encode
         strings = {number: spelling(token) for token, number in (self._ids | added).items()}
         self._strings = pa.array([strings.get(number) for number in range(max(strings) + 1)], pa.binary())
 
@@ -122,17 +115,14 @@ class BytePairCodec:
 
     def _encode_text(self, text: str) -> bytes:
         parts = self._added_pattern.split(text)
-        parts[0::2] = [b"".join(map(self._chunks.__getitem__, _CHUNK.findall(part))) for part in parts[0::2]]
+        parts[0::2] = [b"".join(map(self._words.__getitem__, self._split(part))) for part in parts[0::2]]
         parts[1::2] = [self._added[part] for part in parts[1::2]]
         return b"".join(parts)
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join([self._words[word] for word, _ in self._split(self._normalise(chunk))])
-
     def _encode_word(self, word: str) -> bytes:
-        symbols = [*map(self._ids.get, word[:-1]), self._ids.get(word[-1] + self._word_end)]
-        known = [symbol for symbol in symbols if symbol is not None]
-        return array("i", merge_symbols(known, self._ranks, self._merged)).tobytes()
+        *inner, final = word.encode()
+        symbols = [*map(self._inner_bytes.get, inner), self._final_bytes[final]]
+        return array("i", merge_symbols(symbols, self._ranks, self._merged)).tobytes()
 
 
 class _Memory(dict):
@@ -165,31 +155,16 @@ def _codec(definition: str) -> BytePairCodec:
 
 
 def _check_supported(definition: dict) -> None:
-    """Refuse what would be encoded wrongly: anything but byte-level BPE whose words end at white space."""
-    model, splitting = definition["model"], definition["pre_tokenizer"] or {}
-    last_step = splitting.get("pretokenizers", [splitting])[-1]
+    """Refuse, before any job starts, what would be encoded wrongly."""
+    WordSplitter(definition)
+    model = definition["model"]
     options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     flags = ("single_word", "lstrip", "rstrip", "normalized")
     objections = {
         "a model other than BPE": model["type"] != "BPE",
-        "words that are not made of bytes": last_step.get("type") != "ByteLevel",
-        "add_prefix_space": last_step.get("add_prefix_space"),
         "its decoder": (definition["decoder"] or {}).get("type", "ByteLevel") != "ByteLevel",
         **{option: model.get(option) for option in options},
         **{flag: any(token[flag] for token in definition["added_tokens"]) for flag in flags},
     }
     if found := [objection for objection, applies in objections.items() if applies]:
         raise ValueError(f"The tokenizer file is not supported because of {', '.join(found)}")
-
-
-@functools.cache
-def _byte_values() -> dict[str, int]:
-    """Byte-level vocabularies write the visible Latin-1 bytes as themselves, and the others from U+0100 on."""
-    visible = [value for value in range(256) if chr(value).isprintable() and value != ord(" ")]
-    others = sorted(set(range(256)) - set(visible))
-    return {chr(value): value for value in visible} | {chr(256 + place): value for place, value in enumerate(others)}
-
-
-def _bytes_of(token: str) -> bytes:
-    values = list(map(_byte_values().get, token))
-    return token.encode() if None in values else bytes(values)

@@ -11,12 +11,15 @@ from tokenizers import Tokenizer
 from airlens.llm import recipe
 from airlens.llm.bpe import BytePairCodec, decode_tokens, encode_texts, merge_symbols
 from airlens.llm.queries import document_tokens
+from airlens.llm.word_splitting import WordSplitter, bytes_of
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import records, values
 
 # Special tokens, contractions, kinds of white space, letters with unusual lower cases, and combining marks.
 TRICKY = ["<|endoftext|>", "<|startoftext|>", "<|", "'s", "'LL", " ", "  ", "\n", "\xa0", "\x1c", "Σ", "İ", "12", "the"]
 TRICKY += ["e\N{COMBINING ACUTE ACCENT}", "\N{COMBINING ACUTE ACCENT}", "\N{EN QUAD}", "\N{ZERO WIDTH SPACE}"]
+# A capital, a letter, a digit and a mark that only recent editions of Unicode have.
+TRICKY += map(chr, [0xA7CB, 0x10940, 0x11DE0, 0x1ABF])
 
 
 def vocabulary(name: str = "word_bpe_49k.json") -> Path:
@@ -46,6 +49,14 @@ def test_any_text_is_encoded_and_decoded_as_by_the_tokenizers_package(name):
     agrees()
 
 
+def test_the_first_two_planes_are_normalised_and_cut_as_by_the_tokenizers_package():
+    splitter, expected = WordSplitter(json.loads(vocabulary().read_text())), Tokenizer.from_file(str(vocabulary()))
+    for start in [*range(0, 0xD800, 8), *range(0xE000, 0x20000, 8)]:
+        text = "a!".join(map(chr, range(start, start + 8)))
+        pieces = expected.pre_tokenizer.pre_tokenize_str(expected.normalizer.normalize_str(text))
+        assert [word.encode() for word in splitter.split(text)] == [bytes_of(piece) for piece, _ in pieces]
+
+
 def test_byte_level_texts_come_back_whole(spark):
     texts = [*ODD_TEXTS, "twice", "twice", prose(1, 200_000), "ab" * 100_000]
     file = str(vocabulary("byte_bpe_50k.json"))
