@@ -2,12 +2,15 @@
 
 Unigrams and bigrams of tokens are hashed into buckets, as in importance resampling for data selection (Xie et
 al., 2023). Trusted text and the raw corpus each give a multinomial over the buckets. A document's mean log
-ratio between the two is near zero if it reads like trusted text, and falls as it fills with n-grams that
-only the rest of the corpus has. Everything here is Spark SQL.
+ratio between the two falls as it fills with n-grams that only the rest of the corpus has. The threshold lies a
+fixed way below the ratio of trusted text itself, which is higher the more junk the corpus holds.
+
+Everything here is Spark SQL.
 """
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +23,14 @@ _SYMBOLS = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
 
 
-def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 2**16, smoothing: float = 4.0) -> list[float]:
+class LogRatios(NamedTuple):
+    """The log ratio of each bucket, and their mean over the n-grams of the trusted text."""
+
+    by_bucket: list[float]
+    trusted_mean: float
+
+
+def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 2**16, smoothing: float = 4.0) -> LogRatios:
     """For each bucket, the natural log of its probability in ``trusted`` over that in ``raw``.
 
     All texts of both tables are counted. Raw counts are scaled to the trusted total before ``smoothing`` is
@@ -38,13 +48,13 @@ def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 2**16, smo
     ratios = [0.0] * buckets
     for bucket, in_trusted, in_raw in counted if raw_total else ():
         ratios[bucket] = math.log((in_trusted + smoothing) / (in_raw * trusted_total / raw_total + smoothing))
-    return ratios
+    return LogRatios(ratios, math.fsum(row.trusted * ratios[row.bucket] for row in counted) / max(trusted_total, 1))
 
 
 def apply_quality_rules(
     docs: DataFrame,
-    log_ratios: Sequence[float],
-    min_log_ratio: float = -0.25,
+    log_ratios: LogRatios,
+    max_shortfall: float = 0.35,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
@@ -56,16 +66,16 @@ def apply_quality_rules(
     - ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` of them repeated.
     - ``log_ratio``: the mean of ``log_ratios`` over the text's n-grams.
 
-    A text is kept unless it failed or its ratio is below ``min_log_ratio``; one exactly at a limit passes. A null
-    or empty text measures zero throughout. Rows are judged singly, so repeated ones fare alike and an empty table
-    stays empty.
+    A text is kept unless it failed or its ratio is more than ``max_shortfall`` below the trusted mean; one exactly
+    at a limit passes. A null or empty text measures zero throughout. Rows are judged singly, so repeated ones fare
+    alike and an empty table stays empty.
     """
     text = F.col("text")
 
     def judged(measures: Column) -> Column:
         n_words, n_repeat_words = measures["n_words"], measures["n_repeat_words"]
         failed = (n_words < min_words) | (100 * n_repeat_words > max_repeat_percent * n_words)
-        kept = ~failed & (measures["log_ratio"] >= min_log_ratio)
+        kept = ~failed & (measures["log_ratio"] >= log_ratios.trusted_mean - max_shortfall)
         return measures.withField("base_failed", failed).withField("kept", kept)
 
     def measured(all_words: Column) -> Column:
@@ -77,7 +87,7 @@ def apply_quality_rules(
             "n_repeat_words": _repeated_words(all_words),
         }
         fields = [count.cast("long").alias(name) for name, count in counts.items()]
-        return F.struct(*fields, _mean_log_ratio(text, log_ratios).alias("log_ratio"))
+        return F.struct(*fields, _mean_log_ratio(text, log_ratios.by_bucket).alias("log_ratio"))
 
     return with_fields(docs, bind(bind(words(text), measured), judged))
 

@@ -4,14 +4,14 @@ import numpy as np
 import pytest
 
 from airlens.llm import columns, queries_sql
-from airlens.llm.quality_rules import apply_quality_rules, fit_log_ratios
+from airlens.llm.quality_rules import LogRatios, apply_quality_rules, fit_log_ratios
 from airlens.llm.queries import document_rule_verdicts
 from airlens.session import written_out
 from tests.llm.support import assert_stays_in_the_jvm, documents, prose, run_sql, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan, records, settings, values
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-NEUTRAL = [0.0]
+NEUTRAL = LogRatios([0.0] * 4, 0.0)
 
 
 def distinct_words(count: int, prefix: str = "w") -> str:
@@ -41,7 +41,7 @@ def test_measures_of_odd_texts(spark):
 def test_a_text_exactly_at_a_limit_passes(spark):
     repeated = distinct_words(25, "r")
     texts = [distinct_words(50), distinct_words(49), *(f"{repeated} {distinct_words(n)} {repeated}" for n in (50, 49))]
-    judged = apply_quality_rules(documents(spark, texts), [-0.25])
+    judged = apply_quality_rules(documents(spark, texts), LogRatios([-0.25], 0.25), max_shortfall=0.5)
     assert [row["kept"] for row in records(judged, "doc_id")] == [True, False, True, False]
 
 
@@ -61,9 +61,18 @@ def test_junk_at_the_far_end_of_a_text_counts(spark):
     assert values(judged.filter("kept"), "doc_id") == list(range(60))
 
 
+def test_a_flood_of_one_kind_of_junk_does_not_hide_another(spark):
+    clean = [prose(seed, 200) for seed in range(60)]
+    # Made-up junk: clean words with symbols stuck to them, and one phrase that makes up two thirds of the corpus.
+    junk = [*(prose(seed, 200).replace(" ", "@@ ") for seed in range(60, 70)), *["buy now " * 100] * 160]
+    docs = documents(spark, [*clean, *junk])
+    judged = apply_quality_rules(docs, fit_log_ratios(docs, documents(spark, clean[:20])))
+    assert values(judged.filter("kept"), "doc_id") == list(range(60))
+
+
 def test_empty_tables(spark):
     nothing, something = documents(spark, []), documents(spark, ["some text"])
-    assert fit_log_ratios(nothing, something, 4) == fit_log_ratios(something, nothing, 4) == [0.0] * 4
+    assert fit_log_ratios(nothing, something, 4) == fit_log_ratios(something, nothing, 4) == NEUTRAL
     assert apply_quality_rules(nothing, NEUTRAL).isEmpty()
 
 
