@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.llm.hash_arrays import HashArrays, shard_name, write_shard
-from airlens.llm.tallies import BLOCKS, Tally, for_each_shard
+from airlens.llm.tallies import BLOCKS, Tally, for_each_shard, run
 from airlens.llm.workers import hash_rows, hashed_words, narrowed, ship_library, slices, with_computed
 from airlens.session import scratch_folder
 from airlens.sources.files import Location
@@ -41,7 +41,7 @@ _SYMBOL_HASHES = np.array([0, 1], np.uint64)
 _START_NUMBER, _FIRST_WORD_NUMBER = 1, 2
 # For counts of 1, 2 and more, where a corpus is too small or too repetitive to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_GRAMS_AT_ONCE = 2**19
+_GRAMS_AT_ONCE = 2**20
 _DESCRIPTION = "model.json"
 
 
@@ -190,7 +190,7 @@ def _count_words(texts: DataFrame, files: CountFiles) -> None:
         files.write("words", shard, total.hashes, [counts, numbers])
         return []
 
-    for_each_shard(_tallied(texts, files, tally), files.shards, store).count()
+    run(for_each_shard(_tallied(texts, files, tally), files.shards, store))
 
 
 def _count_grams(texts: DataFrame, files: CountFiles) -> None:
@@ -205,21 +205,22 @@ def _count_grams(texts: DataFrame, files: CountFiles) -> None:
             occurring = np.flatnonzero(total.counts[0])
             for start in range(0, len(occurring), _GRAMS_AT_ONCE):
                 part = occurring[start : start + _GRAMS_AT_ONCE]
-                yield _shorter_grams([column[part] for column in total.keys], total.counts[0][part])
+                yield from _shorter_grams([column[part] for column in total.keys], total.counts[0][part])
 
     blocks = _tallied(texts, files, tally)
     for _ in range(files.order):
         blocks = for_each_shard(blocks, files.shards, store)
-    blocks.count()
+    run(blocks)
 
 
-def _shorter_grams(grams: list[np.ndarray], counts: np.ndarray) -> Tally:
-    """Each distinct n-gram is one more predecessor for its tail, and one more follower for its head."""
+def _shorter_grams(grams: list[np.ndarray], counts: np.ndarray) -> Iterator[Tally]:
+    """Each distinct n-gram is one more predecessor for its tail, and one more follower for its head.
+
+    Sent apart, both kinds have columns that are nearly constant, and so take almost no room.
+    """
     nothing = np.zeros(len(counts), np.uint8)
-    for_tails = [nothing + 1, nothing, nothing, nothing, nothing]
-    for_heads = [nothing, counts, counts == 1, counts == 2, counts > 2]
-    keys = [np.concatenate(pair) for pair in zip(grams[1:], grams[:-1])]
-    return Tally.of(keys, [np.concatenate(pair) for pair in zip(for_tails, for_heads)])
+    yield Tally.of(grams[1:], [nothing + 1, nothing, nothing, nothing, nothing])
+    yield Tally.of(grams[:-1], [nothing, counts, counts == 1, counts == 2, counts > 2])
 
 
 def _summarised(spark: SparkSession, files: CountFiles) -> LanguageModel:

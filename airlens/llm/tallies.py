@@ -65,6 +65,13 @@ def for_each_shard(blocks: DataFrame, shards: int, use: Callable[[int, Tally], I
     return blocks.repartitionById(shards, "shard").mapInArrow(reduce, BLOCKS)
 
 
+def run(blocks: DataFrame) -> None:
+    """Carry out all steps that lead to ``blocks``, and have Spark release their shuffle output at once."""
+    job = blocks.rdd
+    job.count()
+    job.cleanShuffleDependencies(blocking=True)
+
+
 def _packed(column: np.ndarray, compressor: zstandard.ZstdCompressor) -> list[bytes]:
     return [compressor.compress(plane.tobytes()) for plane in column.view(np.uint8).reshape(len(column), -1).T]
 
