@@ -4,53 +4,83 @@ Hash ``h`` belongs to shard ``h % shards``. A shard's directory tells where the
 begin, so only the bits after those are stored. Rows of counts repeat heavily and are stored by number.
 """
 
+import functools
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
-from pathlib import Path
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 
 from airlens.llm.workers import hash_rows, narrowed, run_starts
 
+# A worker maps whole tables only up to this many files in all, which is half of what Linux allows a process.
+MAPPED_FILES = 2**15
 _BUCKET_KEYS = 16
 
+# Gives a table's columns of counts for some hashes, with zeros for those that are not stored.
+Lookup = Callable[[str, np.ndarray], np.ndarray]
 
-def shard_name(table: str, shard: int) -> str:
-    return f"{table}-{shard:06d}.arrow"
 
-
-def write_shard(uri: str, hashes: np.ndarray, counts: Sequence[np.ndarray], key_type: type = np.uint32) -> None:
-    """Store sorted, distinct hashes with their counts.
-
-    With 32-bit keys, an absent hash is mistaken for a stored one less than once in 250 million lookups;
-    64-bit keys are exact. The file appears whole or not at all, and a repeated task writes the same again.
-    """
-    bits = max(1, (len(hashes) // _BUCKET_KEYS).bit_length())
-    buckets, keys = _split(hashes, bits, np.dtype(key_type))
-    _, firsts, codes = np.unique(hash_rows(counts), return_index=True, return_inverse=True)
-    directory = narrowed(np.searchsorted(buckets, np.arange(2**bits + 1)))
-    arrays = {"directory": directory, "keys": keys, "codes": narrowed(codes)}
-    arrays |= {f"counts_{number}": column[firsts] for number, column in enumerate(counts)}
-    row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
-
-    file_system, path = FileSystem.from_uri(quote(uri, safe=":/@"))
-    file_system.create_dir(path.rpartition("/")[0])
-    unfinished = f"{path}.{uuid.uuid4().hex}"
-    with file_system.open_output_stream(unfinished) as sink, pa.ipc.new_file(sink, row.schema) as writer:
-        writer.write(row)
-    file_system.move(unfinished, path)
+@dataclass(frozen=True)
+class HashArrays:
+    """Tables in one folder, with as many counts per hash as ``widths`` says. A shard without a hash has no file."""
+
+    folder: str
+    shards: int
+    widths: Mapping[str, int]
+
+    def can_be_mapped_whole(self) -> bool:
+        return urlsplit(self.folder).scheme in ("", "file") and self.shards * len(self.widths) <= MAPPED_FILES
+
+    def homes(self, hashes: np.ndarray) -> np.ndarray:
+        return narrowed(hashes % self.shards)
+
+    def write(self, table: str, hashes: np.ndarray, counts: Sequence[np.ndarray], key_type: type = np.uint32) -> None:
+        """Store all sorted, distinct hashes of one shard with their counts.
+
+        With 32-bit keys, an absent hash is mistaken for a stored one less than once in 250 million lookups;
+        64-bit keys are exact. The file appears whole or not at all, and a repeated task writes the same again.
+        """
+        bits = max(1, (len(hashes) // _BUCKET_KEYS).bit_length())
+        buckets, keys = _split(hashes, bits, np.dtype(key_type))
+        _, firsts, codes = np.unique(hash_rows(counts), return_index=True, return_inverse=True)
+        directory = narrowed(np.searchsorted(buckets, np.arange(2**bits + 1)))
+        arrays = {"directory": directory, "keys": keys, "codes": narrowed(codes)}
+        arrays |= {f"counts_{number}": column[firsts] for number, column in enumerate(counts)}
+        row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(each)], each) for name, each in arrays.items()})
+
+        file_system, path = _locate(self.folder, table, int(hashes[0]) % self.shards)
+        file_system.create_dir(path.rpartition("/")[0])
+        unfinished = f"{path}.{uuid.uuid4().hex}"
+        with file_system.open_output_stream(unfinished) as sink, pa.ipc.new_file(sink, row.schema) as writer:
+            writer.write(row)
+        file_system.move(unfinished, path)
+
+    def shard(self, table: str, number: int) -> "Shard | None":
+        """Mapped files stay open for the worker's later tasks; of the others, only those of the last few shards."""
+        return (_kept_shard if self.can_be_mapped_whole() else _recent_shard)(self.folder, table, number)
+
+    def lookup(self, table: str, hashes: np.ndarray) -> np.ndarray:
+        """A :data:`Lookup` that opens only the shards to which the hashes belong."""
+        counts = np.zeros((self.widths[table], len(hashes)), np.uint64)
+        homes = self.homes(hashes)
+        order = np.argsort(homes, kind="stable")
+        for start, end in pairwise([*run_starts(homes[order]), len(order)]):
+            asked = order[start:end]
+            if shard := self.shard(table, int(homes[asked[0]])):
+                found, columns = shard.find(hashes[asked])
+                counts[:, asked[found]] = columns
+        return counts
 
 
 class Shard:
-    """One mapped file. Its pages are loaded as they are touched, and shared by all workers of a machine."""
+    """One file. If it is mapped, its pages are loaded as they are touched, and shared by all workers of a machine."""
 
-    def __init__(self, path: Path):
-        with pa.memory_map(str(path)) as mapped:
-            row = pa.ipc.open_file(mapped).get_batch(0)
+    def __init__(self, row: pa.RecordBatch):
         self._directory, self._keys, self._codes, *self._counts = (column.values.to_numpy() for column in row.columns)
 
     def histogram(self) -> list[np.ndarray]:
@@ -70,26 +100,22 @@ class Shard:
         return found, [column.take(codes) for column in self._counts]
 
 
-class HashArrays:
-    """All shards of a table with ``width`` counts per hash. A shard that got no hash has no file."""
-
-    def __init__(self, folder: Path, table: str, shards: int, width: int):
-        stored = {path.name for path in folder.iterdir()}
-        names = (shard_name(table, shard) for shard in range(shards))
-        self.shards = [Shard(folder / name) if name in stored else None for name in names]
-        self._width = width
-
-    def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """The columns of counts for the given hashes, with zeros for those that are not stored."""
-        counts = np.zeros((self._width, len(hashes)), np.uint64)
-        homes = narrowed(hashes % len(self.shards))
-        order = np.argsort(homes, kind="stable")
-        for start, end in pairwise([*run_starts(homes[order]), len(order)]):
-            asked = order[start:end]
-            if shard := self.shards[homes[asked[0]]]:
-                found, columns = shard.find(hashes[asked])
-                counts[:, asked[found]] = columns
-        return counts
+def _locate(folder: str, table: str, shard: int) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(f"{folder}/{table}/shard-{shard:06d}.arrow", safe=":/@"))
+
+
+def _open_shard(folder: str, table: str, number: int) -> Shard | None:
+    file_system, path = _locate(folder, table, number)
+    if file_system.get_file_info(path).type == FileType.NotFound:
+        if file_system.get_file_info(path.rsplit("/", 2)[0]).type == FileType.NotFound:
+            raise FileNotFoundError(f"This executor cannot see {folder}")
+        return None
+    with pa.memory_map(path) if isinstance(file_system, LocalFileSystem) else file_system.open_input_file(path) as file:
+        return Shard(pa.ipc.open_file(file).get_batch(0))
+
+
+_kept_shard = functools.lru_cache(MAPPED_FILES)(_open_shard)
+_recent_shard = functools.lru_cache(8)(_open_shard)
 
 
 def _split(hashes: np.ndarray, bits: int, key_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:

@@ -9,27 +9,26 @@ contexts of its first tokens. The model is a folder of sorted hash arrays:
   its followers' counts and the numbers of followers with counts of one, two and more.
 
 Training takes one shuffle for the words and one per order; each order is derived from the one above it.
-Scoring takes none.
+Scoring takes none, as every worker maps the model. A model that is too large for that, or lies on no mounted file
+system, gives the same results through :mod:`airlens.llm.excerpts`.
 """
 
-import functools
 import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from pathlib import Path
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm.hash_arrays import HashArrays, shard_name, write_shard
+from airlens.llm.columns import unused_name, with_fields
+from airlens.llm.excerpts import Excerpts
+from airlens.llm.hash_arrays import HashArrays, Lookup
 from airlens.llm.tallies import BLOCKS, Tally, for_each_shard, run
 from airlens.llm.workers import hash_rows, hashed_words, narrowed, ship_library, slices, with_computed
-from airlens.session import scratch_folder
+from airlens.session import scratch_folder, written_out
 from airlens.sources.files import Location
 
 # Each shard gets the n-grams of about this much text, which bounds a task's memory at any corpus size.
@@ -43,49 +42,15 @@ _START_NUMBER, _FIRST_WORD_NUMBER = 1, 2
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _GRAMS_AT_ONCE = 2**20
 _DESCRIPTION = "model.json"
-
-
-@dataclass(frozen=True)
-class CountFiles:
-    """Where the counts are. Workers map a mounted folder in place; from any other, Spark copies it to them."""
-
-    folder: str
-    order: int
-    shards: int
-
-    def table_folder(self, table: str) -> str:
-        """Spark tells the folders that it copies apart by their last name, so that includes the model's."""
-        return f"{self.folder}/{self.folder.rpartition('/')[2]}-{table}"
-
-    def write(self, table: str, shard: int, hashes: np.ndarray, counts: list[np.ndarray]) -> None:
-        key_type = np.uint64 if table == "words" else np.uint32
-        write_shard(f"{self.table_folder(table)}/{shard_name(table, shard)}", hashes, counts, key_type)
-
-    def distribute(self, spark: SparkSession, tables: list[str]) -> None:
-        ship_library(spark)
-        if not self._is_mounted():
-            for table in tables:
-                spark.sparkContext.addFile(self.table_folder(table), recursive=True)
-
-    @functools.lru_cache(maxsize=8)
-    def mapped(self, table: str) -> HashArrays:
-        path = Path(urlsplit(self.table_folder(table)).path)
-        width = {"words": 2, self.gram_tables[-1]: 1}.get(table, 5)
-        return HashArrays(path if self._is_mounted() else Path(SparkFiles.get(path.name)), table, self.shards, width)
-
-    @property
-    def gram_tables(self) -> list[str]:
-        return [f"grams{length}" for length in range(1, self.order + 1)]
-
-    def _is_mounted(self) -> bool:
-        return urlsplit(self.folder).scheme in ("", "file")
+_SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double", "perplexity": "double"}
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """``discounts`` has three values per order, lowest order first; ``root`` describes the empty context."""
 
-    files: CountFiles
+    arrays: HashArrays
+    order: int
     tokens: int
     distinct_tokens: int
     discounts: list[list[float]]
@@ -94,8 +59,9 @@ class LanguageModel:
     @staticmethod
     def load(spark: SparkSession, folder: str) -> "LanguageModel":
         """The model that was trained into ``folder``."""
-        described = json.loads((Location.at(spark, folder) / _DESCRIPTION).read_text())
-        return LanguageModel(**{**described, "files": CountFiles(**described["files"])})
+        home = Location.at(spark, folder).qualified()
+        described = json.loads((home / _DESCRIPTION).read_text())
+        return LanguageModel(**{**described, "arrays": HashArrays(**{**described["arrays"], "folder": home.uri})})
 
 
 def train_language_model(docs: DataFrame, order: int = 3, folder: str | None = None) -> LanguageModel:
@@ -112,16 +78,14 @@ def train_language_model(docs: DataFrame, order: int = 3, folder: str | None = N
     texts = docs.select("text")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / SHARD_TEXT_BYTES))
-    files = CountFiles(home.uri, order, shards)
-    for table in ["words", *files.gram_tables]:
-        Location.at(spark, files.table_folder(table)).make_folder()
+    widths = {"words": 2} | {f"grams{length}": 5 if length < order else 1 for length in range(1, order + 1)}
+    arrays = HashArrays(home.uri, shards, widths)
 
+    home.make_folder()
     ship_library(spark)
-    _count_words(texts, files)
-    files.distribute(spark, ["words"])
-    _count_grams(texts, files)
-    files.distribute(spark, files.gram_tables)
-    model = _summarised(spark, files)
+    _count_words(texts, arrays)
+    _count_grams(texts, arrays, order)
+    model = _summarised(spark, arrays, order)
     (home / _DESCRIPTION).write_text(json.dumps(asdict(model)))
     return model
 
@@ -134,9 +98,26 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     or empty text is scored on its end token, repeated rows score alike, and an empty table stays empty. A
     model trained on nothing knows only the unknown token, and gives every text probability 1.
     """
-    model.files.distribute(docs.sparkSession, ["words", *model.files.gram_tables])
-    schema = "n_tokens long, n_known long, base_score double, score double, perplexity double"
-    return with_computed(docs, "text", functools.partial(_scores, model), schema)
+    schema = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
+    if model.arrays.can_be_mapped_whole():
+        return with_computed(docs, "text", lambda texts: _scores(model, texts, model.arrays.lookup), schema)
+
+    def wanted_grams(texts: pa.Array, lookup: Lookup) -> dict[str, np.ndarray]:
+        stream = _TokenStream(texts, model.order)
+        _, numbers = stream.counts_and_numbers(lookup)
+        return {f"grams{length}": stream.gram_hashes(numbers, length) for length in range(1, model.order + 1)}
+
+    def score(batch: pa.Table, lookup: Lookup) -> pa.Table:
+        scores = _scores(model, batch["text"].combine_chunks(), lookup)
+        return pa.table([batch["serial"], *scores], ["serial", *_SCORES])
+
+    ship_library(docs.sparkSession)
+    serial, found = unused_name(docs, "serial"), unused_name(docs, "found")
+    numbered = written_out(docs.withColumn(serial, F.monotonically_increasing_id()))
+    excerpts = Excerpts.of(numbered.select("text", F.col(serial).alias("serial")), model.arrays)
+    scored = excerpts.fetch(_wanted_words).fetch(wanted_grams).apply(score, f"serial long, {schema}")
+    joined = numbered.join(scored.select(F.col("serial").alias(serial), F.struct(*_SCORES).alias(found)), serial)
+    return with_fields(joined, F.col(found)).drop(serial, found)
 
 
 class _TokenStream:
@@ -153,9 +134,9 @@ class _TokenStream:
         self.codes[np.cumsum(words.counts + order) - 1] = end
         self.is_token = self.codes != start
 
-    def counts_and_numbers(self, files: CountFiles) -> tuple[np.ndarray, np.ndarray]:
+    def counts_and_numbers(self, lookup: Lookup) -> tuple[np.ndarray, np.ndarray]:
         """What the table of words holds for each of ``hashes``."""
-        counts, numbers = files.mapped("words").lookup(hash_rows([self.hashes]))
+        counts, numbers = lookup("words", hash_rows([self.hashes]))
         numbers[-1] = _START_NUMBER
         return counts, narrowed(numbers)
 
@@ -164,52 +145,69 @@ class _TokenStream:
         stream = numbers[self.codes]
         return [np.roll(stream, back) for back in reversed(range(length))]
 
+    def gram_hashes(self, numbers: np.ndarray, length: int) -> np.ndarray:
+        """The hash of the n-gram at each place; for single tokens, just one for each of ``hashes``."""
+        return hash_rows(self.grams(numbers, length) if length > 1 else [numbers])
+
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values[self.is_token], np.cumsum(self.n_tokens) - self.n_tokens)
 
 
-def _tallied(texts: DataFrame, files: CountFiles, tally: Callable[[_TokenStream], Tally]) -> DataFrame:
+def _wanted_words(texts: pa.Array, _lookup: Lookup) -> dict[str, np.ndarray]:
+    return {"words": hash_rows([_TokenStream(texts, 1).hashes])}
+
+
+def _tallied(texts: DataFrame, shards: int, tally: Callable[[pa.Array], Tally]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
-                yield tally(_TokenStream(part, files.order)).blocks(files.shards)
+                yield tally(part).blocks(shards)
 
     return texts.mapInArrow(count, BLOCKS)
 
 
-def _count_words(texts: DataFrame, files: CountFiles) -> None:
-    def tally(stream: _TokenStream) -> Tally:
-        counts = narrowed(np.bincount(stream.codes[stream.is_token], minlength=len(stream.hashes)))
+def _count_words(texts: DataFrame, arrays: HashArrays) -> None:
+    def tally(part: pa.Array) -> Tally:
+        stream = _TokenStream(part, 1)
+        counts = narrowed(np.bincount(stream.codes, minlength=len(stream.hashes)))
         return Tally.of([stream.hashes[counts > 0]], [counts[counts > 0]])
 
-    def store(shard: int, total: Tally) -> list[Tally]:
+    def store(total: Tally) -> list[Tally]:
         """Frequent words get low numbers, which compress well."""
         (counts,) = total.counts
         ranks = np.argsort(np.argsort(counts, kind="stable")[::-1])
-        numbers = narrowed(_FIRST_WORD_NUMBER + ranks * files.shards + shard)
-        files.write("words", shard, total.hashes, [counts, numbers])
+        numbers = narrowed(_FIRST_WORD_NUMBER + ranks * arrays.shards + arrays.homes(total.hashes))
+        arrays.write("words", total.hashes, [counts, numbers], np.uint64)
         return []
 
-    run(for_each_shard(_tallied(texts, files, tally), files.shards, store))
+    run(for_each_shard(_tallied(texts, arrays.shards, tally), arrays.shards, store))
 
 
-def _count_grams(texts: DataFrame, files: CountFiles) -> None:
-    def tally(stream: _TokenStream) -> Tally:
-        _, numbers = stream.counts_and_numbers(files)
-        grams = [column[stream.is_token] for column in stream.grams(numbers, files.order)]
+def _count_grams(texts: DataFrame, arrays: HashArrays, order: int) -> None:
+    def tally(part: pa.Array, lookup: Lookup = arrays.lookup) -> Tally:
+        stream = _TokenStream(part, order)
+        _, numbers = stream.counts_and_numbers(lookup)
+        grams = [column[stream.is_token] for column in stream.grams(numbers, order)]
         return Tally.of(grams, [np.ones(len(grams[0]), np.uint8)])
 
-    def store(shard: int, total: Tally) -> Iterator[Tally]:
-        files.write(files.gram_tables[len(total.keys) - 1], shard, total.hashes, total.counts)
+    def tally_batch(batch: pa.Table, lookup: Lookup) -> pa.Table:
+        return pa.table(tally(batch["text"].combine_chunks(), lookup).blocks(arrays.shards))
+
+    def store(total: Tally) -> Iterator[Tally]:
+        arrays.write(f"grams{len(total.keys)}", total.hashes, total.counts)
         if len(total.keys) > 1:
             occurring = np.flatnonzero(total.counts[0])
             for start in range(0, len(occurring), _GRAMS_AT_ONCE):
                 part = occurring[start : start + _GRAMS_AT_ONCE]
                 yield from _shorter_grams([column[part] for column in total.keys], total.counts[0][part])
 
-    blocks = _tallied(texts, files, tally)
-    for _ in range(files.order):
-        blocks = for_each_shard(blocks, files.shards, store)
+    if arrays.can_be_mapped_whole():
+        blocks = _tallied(texts, arrays.shards, tally)
+    else:
+        numbered = written_out(texts.withColumn("serial", F.monotonically_increasing_id()))
+        blocks = Excerpts.of(numbered, arrays).fetch(_wanted_words).apply(tally_batch, BLOCKS)
+    for _ in range(order):
+        blocks = for_each_shard(blocks, arrays.shards, store)
     run(blocks)
 
 
@@ -223,28 +221,28 @@ def _shorter_grams(grams: list[np.ndarray], counts: np.ndarray) -> Iterator[Tall
     yield Tally.of(grams[:-1], [nothing, counts, counts == 1, counts == 2, counts > 2])
 
 
-def _summarised(spark: SparkSession, files: CountFiles) -> LanguageModel:
+def _summarised(spark: SparkSession, arrays: HashArrays, order: int) -> LanguageModel:
     """Derive the model's few global figures from how many entries of each table have each count."""
-    tables = ["words", *files.gram_tables]
+    tables = list(arrays.widths)
 
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = [number for batch in batches for number in batch["id"].to_pylist()]
         for table in tables:
-            for shard in filter(None, (files.mapped(table).shards[number] for number in numbers)):
+            for shard in filter(None, (arrays.shard(table, number) for number in numbers)):
                 entries, counts, *_ = (column.astype(np.int64) for column in shard.histogram())
                 yield pa.record_batch({"name": pa.repeat(table, len(counts)), "count": counts, "entries": entries})
 
     kinds = [*(F.col("count") == count for count in range(1, 5)), F.col("count") > 4]
     sums = (
-        spark.range(files.shards)
+        spark.range(arrays.shards)
         .mapInArrow(histograms, "name string, count long, entries long")
         .groupBy("name")
         .agg(F.expr("sum(count * entries)"), *(F.sum(F.when(kind, F.col("entries")).otherwise(0)) for kind in kinds))
     )
     figures = {table: [0] * 6 for table in tables} | {name: list(rest) for name, *rest in sums.collect()}
     (tokens, *words_by_count), (bigrams, once, twice, *more) = figures["words"], figures["grams1"]
-    discounts = [_discounts(figures[table][1:5]) for table in files.gram_tables]
-    return LanguageModel(files, tokens, sum(words_by_count), discounts, [bigrams, once, twice, sum(more)])
+    discounts = [_discounts(figures[f"grams{length}"][1:5]) for length in range(1, order + 1)]
+    return LanguageModel(arrays, order, tokens, sum(words_by_count), discounts, [bigrams, once, twice, sum(more)])
 
 
 def _discounts(entries: list[int]) -> list[float]:
@@ -256,18 +254,16 @@ def _discounts(entries: list[int]) -> list[float]:
     return [estimate if estimate > 0 else fallback for estimate, fallback in zip(estimates, _FALLBACK_DISCOUNTS)]
 
 
-def _scores(model: LanguageModel, texts: pa.Array) -> tuple:
-    files = model.files
-    stream = _TokenStream(texts, files.order)
-    word_counts, numbers = stream.counts_and_numbers(files)
+def _scores(model: LanguageModel, texts: pa.Array, lookup: Lookup) -> tuple:
+    stream = _TokenStream(texts, model.order)
+    word_counts, numbers = stream.counts_and_numbers(lookup)
 
     probabilities = np.full(len(stream.codes), 1 / (model.distinct_tokens + 1))
     contexts = np.array(model.root)[:, None]
-    for length, (table, discounts) in enumerate(zip(files.gram_tables, model.discounts), 1):
+    for length, discounts in enumerate(model.discounts, 1):
+        entries = lookup(f"grams{length}", stream.gram_hashes(numbers, length))
         if length == 1:
-            entries = files.mapped(table).lookup(hash_rows([numbers])).take(stream.codes, axis=1)
-        else:
-            entries = files.mapped(table).lookup(hash_rows(stream.grams(numbers, length)))
+            entries = entries.take(stream.codes, axis=1)
         # A token's context is the shorter n-gram that ends just before it.
         totals = np.roll(contexts[0], 1)
         set_aside = np.roll(sum(discount * followers for discount, followers in zip(discounts, contexts[1:])), 1)

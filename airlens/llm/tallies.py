@@ -5,7 +5,7 @@ sums what it has read, and sends each shard one block of columns, at about four
 chosen by the hash of the whole key, so a frequent word or context burdens none of them.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -52,14 +52,14 @@ class Tally(NamedTuple):
         return pa.RecordBatch.from_pylist(rows, _BLOCK_SCHEMA)
 
 
-def for_each_shard(blocks: DataFrame, shards: int, use: Callable[[int, Tally], Iterator[Tally]]) -> DataFrame:
+def for_each_shard(blocks: DataFrame, shards: int, use: Callable[[Tally], Iterable[Tally]]) -> DataFrame:
     """Sum each shard's blocks in a task of its own, and call ``use``. What that yields becomes blocks again."""
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in batch.to_pylist()]
         if rows:
             total = Tally.of(_gathered(rows, "keys"), _gathered(rows, "counts"))
-            for onward in use(rows[0]["shard"], total):
+            for onward in use(total):
                 yield onward.blocks(shards)
 
     return blocks.repartitionById(shards, "shard").mapInArrow(reduce, BLOCKS)

@@ -4,8 +4,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from airlens.llm import queries_sql
-from airlens.llm.hash_arrays import HashArrays, shard_name, write_shard
+from airlens.llm import hash_arrays, queries_sql, workers
+from airlens.llm.hash_arrays import HashArrays
 from airlens.llm.kneser_ney import LanguageModel, score_texts, train_language_model
 from airlens.llm.queries import document_perplexities
 from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, split_words, with_clashing_columns
@@ -46,8 +46,11 @@ class TextbookModel:
         return sum(math.log10(self.probability(gram)) for gram in self.grams(text))
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_match_the_textbook_model(spark, order):
+@pytest.mark.parametrize("order, is_mapped_whole", [(1, True), (3, True), (4, True), (3, False)])
+def test_scores_match_the_textbook_model(spark, monkeypatch, order, is_mapped_whole):
+    if not is_mapped_whole:
+        monkeypatch.setattr(hash_arrays, "MAPPED_FILES", 0)
+        monkeypatch.setattr(workers, "SLICE_SIZE", 1000)
     training = [*(prose(seed, 150, vocabulary=3000 if order == 1 else 150) for seed in range(40)), *ODD_TEXTS, "x"]
     tested = [*ODD_TEXTS, training[0], training[0].upper(), prose(99, 80), "never seen words"]
     textbook = TextbookModel(training, order)
@@ -55,7 +58,8 @@ def test_scores_match_the_textbook_model(spark, order):
     assert sum(textbook.probability((*context, word)) for word in [*textbook.vocabulary, "unknown"]) == pytest.approx(1)
 
     model = train_language_model(with_clashing_columns(documents(spark, training), "shard", "keys"), order)
-    rows = records(score_texts(with_clashing_columns(documents(spark, tested), "score"), model), "doc_id")
+    rows = records(score_texts(with_clashing_columns(documents(spark, tested), "score", "serial"), model), "doc_id")
+    assert {row["serial"] for row in rows} == {"serial"}
     assert model.distinct_tokens == len(textbook.vocabulary)
     assert [row["score"] for row in rows] == pytest.approx([textbook.score(text) for text in tested])
     assert (rows[-1]["n_tokens"], rows[-1]["n_known"]) == (4, 1)
@@ -73,7 +77,9 @@ def test_a_saved_model_scores_a_very_long_repetitive_text(spark, tmp_path):
         train_language_model(docs, 2, folder)
 
 
-def test_empty_tables(spark):
+@pytest.mark.parametrize("mapped_files", [0, hash_arrays.MAPPED_FILES])
+def test_empty_tables(spark, monkeypatch, mapped_files):
+    monkeypatch.setattr(hash_arrays, "MAPPED_FILES", mapped_files)
     model = train_language_model(documents(spark, []))
     assert values(score_texts(documents(spark, ["a b"]), model), "n_tokens", "n_known", "score") == [(3, 0, 0.0)]
     assert score_texts(documents(spark, []), model).isEmpty()
@@ -83,12 +89,14 @@ def test_empty_tables(spark):
 @pytest.mark.parametrize("size", [1, 20_000])
 def test_hash_arrays_find_what_was_stored_and_nothing_else(tmp_path, key_type, size):
     stored, absent = np.sort(np.random.default_rng(size).integers(0, 2**64, (2, size), np.uint64))
+    arrays = HashArrays(str(tmp_path), shards=3, widths={"table": 2})
     for shard in np.unique(stored % 3):
         part = stored[stored % 3 == shard]
-        write_shard(str(tmp_path / shard_name("table", shard)), part, [part % 7 + 1, part >> 20], key_type)
-    arrays = HashArrays(tmp_path, "table", shards=3, width=2)
-    assert np.array_equal(arrays.lookup(stored), [stored % 7 + 1, stored >> 20])
-    assert not arrays.lookup(absent).any()
+        arrays.write("table", part, [part % 7 + 1, part >> 20], key_type)
+    assert np.array_equal(arrays.lookup("table", stored), [stored % 7 + 1, stored >> 20])
+    assert not arrays.lookup("table", absent).any()
+    with pytest.raises(FileNotFoundError):
+        HashArrays(str(tmp_path / "not shared"), 3, {"table": 2}).lookup("table", stored)
 
 
 def test_the_query_counts_like_its_sql_and_beats_unigrams_on_held_out_texts(spark, corpus_dir):
