@@ -27,8 +27,9 @@ _DECODED = "decoded string"
 def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each whole text and their number ``n_tokens``; ``decoded`` too, if asked.
 
-    Nothing is truncated, padded or added, but a special token that a text spells out gets its own id. A null
-    or empty text has no tokens, repeated rows are encoded alike, and an empty table stays empty.
+    Nothing is truncated, padded or added, but a special token that a text spells out gets its own id. A null or empty
+    text has no tokens, repeated rows are encoded alike, and an empty table stays empty. Other columns stay, unless
+    they are named like a result.
     """
 
     def encode(codec: BytePairCodec, texts: pa.Array) -> list:

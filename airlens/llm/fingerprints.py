@@ -30,7 +30,11 @@ _DIFFERENCE = "struct<removed: array<long>, added: array<long>, likeness: double
 
 
 def with_fingerprints(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Add the fields of :func:`sketch` for each whole text. Rows are taken singly; an empty table stays empty."""
+    """Add the fields of :func:`sketch` for each whole text.
+
+    Rows are taken singly, so repeated ones get equal fingerprints and an empty table stays empty. Other columns stay,
+    unless they are named like a result.
+    """
     return with_fields(docs, sketch(F.col("text"), width))
 
 

@@ -93,10 +93,10 @@ def train_language_model(docs: DataFrame, order: int = 3, folder: str | None = N
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``score``, the log10 probability of each whole text, and its ``perplexity`` per token.
 
-    Also added are ``n_tokens``, the ``n_known`` of them that occur in training, and for comparison
-    ``base_score``, the log10 probability under add-one unigram counts. Unknown words share one token. A null
-    or empty text is scored on its end token, repeated rows score alike, and an empty table stays empty. A
-    model trained on nothing knows only the unknown token, and gives every text probability 1.
+    Also added are ``n_tokens``, the ``n_known`` of them that occur in training, and for comparison ``base_score``,
+    the log10 probability under add-one unigram counts. Unknown words share one token. A null or empty text is scored
+    on its end token, repeated rows score alike, and an empty table stays empty. A model trained on nothing knows only
+    the unknown token, and gives every text probability 1. Other columns stay, unless they are named like a result.
     """
     schema = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
     if model.arrays.can_be_mapped_whole():

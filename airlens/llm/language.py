@@ -59,9 +59,10 @@ def fit_languages(docs: DataFrame, sample_chars: int = 32_768, max_languages: in
 def identify_languages(docs: DataFrame, samples: Mapping[str, bytes]) -> DataFrame:
     """Add ``lang_pred``, its posterior probability ``score``, and its cross-entropy ``bits_per_byte``.
 
-    Every row is judged on its own whole text, however long; case, digits and punctuation play no part.
-    Ties go to the label that sorts first. A text that is null or has no letter gets ``und``, score 0 and no
-    entropy, and so does every text if there are no samples. An empty table stays empty.
+    Every row is judged on its own whole text, however long; case, digits and punctuation play no part. Ties go to the
+    label that sorts first. A text that is null or has no letter gets ``und``, score 0 and no entropy, and so does
+    every text if there are no samples. An empty table stays empty. Other columns stay, unless they are named like a
+    result.
     """
     labels = sorted(samples)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(samples[label] for label in labels))

@@ -56,11 +56,11 @@ class Recipe:
 def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
     """The chosen documents, once for each ``epoch`` (from 0) in which they are used.
 
-    ``tokens`` is a document's size, by default its number of words. Documents are taken whole, so a leaf exceeds
-    its budget by less than its last document. Those without tokens, as with a null or empty text, are never
-    chosen. The order depends on the seed, the epoch and ``doc_id`` alone; rows of a leaf that share an id, or
-    lack one, are chosen together. If the corpus offers less than the budget, all of it is used. An empty table
-    stays empty.
+    ``tokens`` is a document's size, by default its number of words. Documents are taken whole, so a leaf exceeds its
+    budget by less than its last document. Those without tokens, as with a null or empty text, are never chosen. The
+    order depends on the seed, the epoch and ``doc_id`` alone; rows of a leaf that share an id, or lack one, are
+    chosen together. If the corpus offers less than the budget, all of it is used. An empty table stays empty. A null
+    attribute is a branch of its own. Other columns stay, but for one named ``epoch``.
     """
     tokens = _tokens(tokens)
     sized = _sized(docs, recipe, tokens)

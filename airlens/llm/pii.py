@@ -26,8 +26,8 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     """Replace the personal data in each whole ``text``, and add ``pii_spans``.
 
     A span has the ``kind`` of a pseudonym, and its ``start`` and exclusive ``end`` in code points of the new text.
-    Everything outside the spans is unchanged. Null and empty texts stay as they are and have no spans. Repeated
-    rows are treated alike, and an empty table stays empty.
+    Everything outside the spans is unchanged. Null and empty texts stay as they are and have no spans. Repeated rows
+    are treated alike, and an empty table stays empty. Other columns stay, unless they are named like a result.
     """
     return _permuted(docs, secret, backwards=False)
 

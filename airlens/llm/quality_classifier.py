@@ -70,9 +70,9 @@ def score_quality(
     - ``host_score`` and ``path_score``: the posterior shares of good documents there.
     - ``score``: by the text and all *other* documents of its site; ``kept`` if that is at least ``threshold``.
 
-    A null text is judged as an empty one, and one without a word is never kept. Documents with a null host
-    have no site and get the corpus's share; a null path is a path of its own. Repeated rows count singly and
-    score alike. An empty table gives an empty one.
+    A null text is judged as an empty one, and one without a word is never kept. Documents with a null host have no
+    site and get the corpus's share; a null path is a path of its own. Repeated rows count singly and score alike. An
+    empty table gives an empty one. Other columns are not read, whatever their names.
     """
     text = F.col("text")
     site = [host.cast("string").alias("host"), path.cast("string").alias("path")]

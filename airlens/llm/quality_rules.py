@@ -66,9 +66,9 @@ def apply_quality_rules(
     - ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` of them repeated.
     - ``log_ratio``: the mean of ``log_ratios`` over the text's n-grams.
 
-    A text is kept unless it failed or its ratio is more than ``max_shortfall`` below the trusted mean; one exactly
-    at a limit passes. A null or empty text measures zero throughout. Rows are judged singly, so repeated ones fare
-    alike and an empty table stays empty.
+    A text is kept unless it failed or its ratio is more than ``max_shortfall`` below the trusted mean; one exactly at
+    a limit passes. A null or empty text measures zero throughout. Rows are judged singly, so repeated ones fare alike
+    and an empty table stays empty. Other columns stay, unless they are named like a result.
     """
     text = F.col("text")
 

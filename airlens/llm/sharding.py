@@ -24,8 +24,9 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None) -> Da
     A large group of equal keys is cut by id like any overfull range. Slots are counted within parts of a shard,
     several per shuffle partition, so few shards do not mean few tasks.
 
-    A null text is an empty one, and a text larger than a shard is still placed whole. Repeated rows get
-    consecutive slots. With too few rows some shards stay empty, and an empty table stays empty.
+    A null text is an empty one, and a text larger than a shard is still placed whole. Repeated rows get consecutive
+    slots. With too few rows some shards stay empty, and an empty table stays empty. Other columns stay, unless they
+    are named like a result.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
