@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, pseudonymise, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is a data folder with ``documents`` and ``labels``.
-All but the last return the columns of ``documents``; other columns are left behind. A null or empty text fails
-the quality rules, and is harmless to any later stage that is given one. An empty table passes through empty.
+All but the last return the columns of ``documents``; other columns are left behind, whatever their names. An empty
+table passes through every stage empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,30 +21,45 @@ COLUMNS = list(recipe.DOCUMENTS.columns)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short or repetitive, or that read unlike the folder's well-labelled ones."""
+    """Drop documents that are short or repetitive, or that read unlike the folder's well-labelled ones.
+
+    Null and empty texts go. Texts of any length are judged whole, and repeated rows fare alike.
+    """
     log_ratios = fit_log_ratios(docs, recipe.trusted_documents(spark, sf_dir))
     return apply_quality_rules(docs, log_ratios).filter("kept").select(COLUMNS)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near duplicates, by five-word shingles and a Jaccard index of 0.8."""
+    """Keep the lowest id of each group of near duplicates, by five-word shingles and a Jaccard index of 0.8.
+
+    Of repeated rows one stays. Texts without a word and rows without an id are duplicates of nothing, and stay.
+    """
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in the place of personal data. Every document stays, and a changed one is measured again."""
+    """Put pseudonyms in the place of personal data. Every document stays, and a changed one is measured again.
+
+    Null and empty texts are left as they are, and repeated rows get the same pseudonyms.
+    """
     replaced = pseudonymise(docs, recipe.pseudonym_secret(spark))
     n_chars = F.when(F.size("pii_spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return replaced.withColumn("n_chars", n_chars).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose documents to the target weights. One that is used in two epochs appears twice."""
+    """Choose documents to the target weights. One that is used in two epochs appears twice.
+
+    Texts without a word go. A null language or source is a branch of its own, and repeated rows are chosen together.
+    """
     return mix(docs.select(COLUMNS), recipe.training_mix()).select(COLUMNS)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, with checksums of them and of the text that they decode to."""
+    """The token ids of every row, with checksums of them and of the text that they decode to.
+
+    A null or empty text has no tokens, nothing is truncated, and a repeated row is encoded again.
+    """
     encoded = encode_texts(docs, recipe.tokenizer_file(), with_decoded=True)
     return encoded.select("doc_id", "n_tokens", *token_checksums(), "lang", "source", "token_ids")
 
