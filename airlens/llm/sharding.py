@@ -11,8 +11,8 @@ from airlens.session import shuffle_partitions
 
 # A shard is made of about this many ranges, so it misses its fair size by a hundredth or by a document.
 _RANGES_PER_SHARD = 256
-# Rows with equal keys stay in one shard while they are at most this share of it.
-_GROUP_SHARE = 0.05
+# A shard may run over by this share of its size, if that keeps the rows with one key together.
+_GROUP_SHARE = 0.02
 _PARTS_PER_TASK = 8
 
 
@@ -53,11 +53,13 @@ def write_shards(docs: DataFrame, folder: str, shards: int, key: Column | None =
 def _places(ranges: list[Range], shards: int, parts: int) -> list[tuple[int, int]]:
     """The shard and the part that each range's middle byte falls into. A small group stays in its first shard."""
     total = sum(each.size for each in ranges)
+    ends = list(accumulate(each.size for each in ranges))
+    group_ends = {each.first.get("key"): end for each, end in zip(ranges, ends)}
     places, home, previous = [], 0, None
-    for each, end in zip(ranges, accumulate(each.size for each in ranges)):
-        middle = (end - each.size / 2) / total
-        continues_group = previous is not None and previous.last.get("key") == each.first.get("key")
-        if not continues_group or middle * shards >= home + 1 + _GROUP_SHARE:
+    for each, end in zip(ranges, ends):
+        middle, key = (end - each.size / 2) / total, each.first.get("key")
+        continues_group = previous is not None and previous.last.get("key") == key
+        if not continues_group or group_ends[key] / total * shards > home + 1 + _GROUP_SHARE:
             home = int(middle * shards)
         places.append((home, int(middle * parts)))
         previous = each
