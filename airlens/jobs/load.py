@@ -210,5 +210,6 @@ def _stamped(rows: DataFrame, loaded_at: datetime) -> DataFrame:
 def _upsert_database(warehouse: Warehouse, database: Database, rows: DataFrame, loaded_at: datetime) -> None:
     """Every row offers an id above all that are stored; only those that turn out to be new keep it."""
     _, last_id = database.bounds(warehouse.spark, warehouse.gold_table, "id")
-    numbered = checkpoint(rows.withColumn("id", F.monotonically_increasing_id() + int(last_id or 0) + 1))
+    shift = int(last_id or 0) - warehouse.gold.last_id()
+    numbered = warehouse.gold.with_new_ids(rows).withColumn("id", F.col("id") + shift)
     database.upsert(_stamped(numbered, loaded_at), warehouse.gold_table, GOLD_KEY, keep=IDENTITY_COLUMNS)

@@ -79,8 +79,9 @@ IS_CURRENT_EXPORT = "row_number() OVER (PARTITION BY geo_id, ts ORDER BY exporte
 
 FOLDED_EVENTS = """(
     SELECT run_id, count(DISTINCT seq) AS updates, max(seq) AS last_seq, arg_max(status, seq) AS status,
-           arg_max(city_count, seq) AS city_count, arg_max(raw_response_count, seq) AS raw_response_count,
-           arg_max(gold_row_count, seq) AS gold_row_count, arg_max(error_message, seq) AS error_message,
+           arg_max(city_count, seq)::INTEGER AS city_count,
+           arg_max(raw_response_count, seq)::INTEGER AS raw_response_count,
+           arg_max(gold_row_count, seq)::INTEGER AS gold_row_count, arg_max(error_message, seq) AS error_message,
            arg_max(finished_at, seq) AS finished_at, bool_or(status = 'failed') AS ever_failed
     FROM run_status_events GROUP BY run_id)"""
 RUN_STATES = f"""(SELECT * REPLACE (coalesce(status, 'running') AS status)

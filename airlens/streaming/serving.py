@@ -96,8 +96,11 @@ class _Loader:
         warehouse, raw, gold = self.warehouse, self.warehouse.raw_responses, self.warehouse.gold
         record_status(warehouse, self.run.id, RUNNING)
         unclaimed = self.choices.read().join(raw.read().filter(~self.is_own), list(raw.spec.key), "left_anti")
-        chosen = checkpoint(unclaimed.selectExpr("id AS raw_response_id", "city_id"))
         stored = raw.read().filter(self.is_own).selectExpr("id AS raw_response_id", raw.spec.day_column)
+        # A response that has been purged or archived since goes on supplying rows, but they are not linked to it.
+        links = stored.selectExpr("raw_response_id", "raw_response_id AS link")
+        chosen = unclaimed.selectExpr("id AS raw_response_id", "city_id").join(links, "raw_response_id", "left")
+        chosen = checkpoint(chosen)
         superseded = checkpoint(stored.join(chosen, "raw_response_id", "left_anti"))
         raw_days = raw.days_of(superseded)
         emptied = gold.days_of(gold.read().join(superseded, "raw_response_id", "left_semi")) if raw_days else []
@@ -114,7 +117,8 @@ class _Loader:
 
     def _load_gold(self, chosen: DataFrame, days: Sequence[date]) -> None:
         gold, key = self.warehouse.gold, list(GOLD_KEY)
-        candidates = lookup(self.items.table.read(days), chosen, ["raw_response_id"], "left_semi")
+        candidates = lookup(self.items.table.read(days), chosen.drop("city_id"), ["raw_response_id"])
+        candidates = candidates.withColumn("raw_response_id", F.col("link"))
         winners = gold.with_new_ids(keep_greatest(candidates, GOLD_KEY, [*ATTEMPT_ORDER, "city_id"]))
         winners = winners.withColumns(dict.fromkeys(["created_at", "updated_at"], F.lit(as_utc())))
         stored = gold.read(days)
