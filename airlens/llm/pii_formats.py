@@ -15,8 +15,9 @@ from typing import NamedTuple
 from airlens.llm.feistel import Feistel
 
 _DIGITS = string.digits
-# The first digits of payment cards, and the groupings in which their numbers are printed.
-_CARD_INDUSTRIES = "23456"
+# The first digits of the international card schemes. National ones use others too, always with sixteen digits.
+_CARD_SCHEMES = "23456"
+# The groupings in which card numbers are printed.
 _CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
 # The area numbers of US social security numbers that can be issued.
 _SSN_AREAS = [area for area in range(1, 900) if area != 666]
@@ -31,7 +32,8 @@ _OPENS, _CLOSES = r"(?<!\w)(?<!\d\.)", r"(?!\w|\.\d)"
 
 def _card(value: str, cipher: Feistel) -> str | None:
     digits = _digits(value)
-    if digits[0] not in _CARD_INDUSTRIES or digits[-1] != _luhn_digit(digits[:-1]):
+    is_plausible = digits[0] in _CARD_SCHEMES or (len(digits) == 16 and digits[0] != "0")
+    if not is_plausible or digits[-1] != _luhn_digit(digits[:-1]):
         return None
     body = digits[0] + _permute_characters(digits[1:-1], cipher, f"card{digits[0]}")
     return _fill_digits(value, body + _luhn_digit(body))

@@ -15,6 +15,7 @@ VALUES = {
     "4111111111111111": "card",
     "5500 0000 0000 0004": "card",
     "3400-000000-00009": "card",
+    "9792020000000001": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
     "078-05-1120": "ssn",
