@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from airlens.llm.workers import hash_rows, narrowed, run_starts
 
-# Each column is a list of compressed byte planes, least significant first.
+# Each column is a list of compressed byte planes, least significant first. The first key is sent as differences.
 BLOCKS = "shard int, keys array<array<binary>>, counts array<array<binary>>"
 _COLUMNS = pa.list_(pa.list_(pa.binary()))
 _BLOCK_SCHEMA = pa.schema({"shard": pa.int32(), "keys": _COLUMNS, "counts": _COLUMNS})
@@ -40,14 +40,16 @@ class Tally(NamedTuple):
         return Tally(hashes[firsts], [narrowed(column[firsts]) for column in keys], sums)
 
     def blocks(self, shards: int) -> pa.RecordBatch:
-        """One row for each shard that gets anything. Sorting by the first key makes that column nearly free."""
+        """One row for each shard that gets anything. Sorting by the first key keeps its differences small."""
         homes = self.hashes % shards
         order = np.argsort(homes << 32 | self.keys[0].astype(np.uint32))
         compressor = zstandard.ZstdCompressor(level=1)
         rows = []
         for start, end in pairwise([*run_starts(homes[order]), len(order)]):
             part = order[start:end]
-            keys, counts = ([_packed(column[part], compressor) for column in side] for side in (self.keys, self.counts))
+            keys, counts = ([column[part] for column in side] for side in (self.keys, self.counts))
+            keys[0] = np.ediff1d(keys[0], to_begin=keys[0][:1])
+            keys, counts = ([_packed(column, compressor) for column in side] for side in (keys, counts))
             rows.append({"shard": int(homes[part[0]]), "keys": keys, "counts": counts})
         return pa.RecordBatch.from_pylist(rows, _BLOCK_SCHEMA)
 
@@ -58,7 +60,9 @@ def for_each_shard(blocks: DataFrame, shards: int, use: Callable[[Tally], Iterab
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in batch.to_pylist()]
         if rows:
-            total = Tally.of(_gathered(rows, "keys"), _gathered(rows, "counts"))
+            keys, counts = _unpacked(rows, "keys"), _unpacked(rows, "counts")
+            keys[0] = [np.cumsum(differences, dtype=differences.dtype) for differences in keys[0]]
+            total = Tally.of(list(map(np.concatenate, keys)), list(map(np.concatenate, counts)))
             for onward in use(total):
                 yield onward.blocks(shards)
 
@@ -76,11 +80,12 @@ def _packed(column: np.ndarray, compressor: zstandard.ZstdCompressor) -> list[by
     return [compressor.compress(plane.tobytes()) for plane in column.view(np.uint8).reshape(len(column), -1).T]
 
 
-def _gathered(rows: list[dict], side: str) -> list[np.ndarray]:
+def _unpacked(rows: list[dict], side: str) -> list[list[np.ndarray]]:
+    """For each column of one side, its part in every block."""
     decompress = zstandard.ZstdDecompressor().decompress
 
-    def unpacked(planes: list[bytes]) -> np.ndarray:
+    def restored(planes: list[bytes]) -> np.ndarray:
         interleaved = np.column_stack([np.frombuffer(decompress(plane), np.uint8) for plane in planes])
         return interleaved.view(f"u{len(planes)}").ravel()
 
-    return [np.concatenate(list(map(unpacked, parts))) for parts in zip(*(row[side] for row in rows))]
+    return [list(map(restored, parts)) for parts in zip(*(row[side] for row in rows))]
