@@ -35,10 +35,11 @@ _SPANS_COMPONENTS = "min(component) <> max(component) AS spans_components"
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row per ``doc_id``: ``n_shingles``, ``component_id``, ``kept`` and ``n_rows``.
 
-    ``component_id`` is the smallest id that can be reached over links between similar texts, and that
-    document is kept. Whole texts are compared, with A to Z in lower case. A text that is null or has no word
-    is linked with nothing. The ``n_rows`` rows that share an id are one document, linked through any of
-    their texts. Rows with a null id cannot be named and get no result; an empty table gives an empty one.
+    ``component_id`` is the smallest id that can be reached over links between similar texts, and that document is
+    kept. Whole texts are compared, with A to Z in lower case. A text that is null or has no word is linked with
+    nothing. The ``n_rows`` rows that share an id are one document, linked through any of their texts. Rows with a
+    null id cannot be named and get no result; an empty table gives an empty one. A pair exactly at the threshold is
+    linked. Other columns are not read, whatever their names.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
     sketches = written_out(_sketches(texts, minhash))
@@ -121,7 +122,8 @@ def _undecided(members: DataFrame, components: DataFrame, minhash: MinHash) -> D
     placed = lookup(members, components, ["node"])
     spans = placed.groupBy("pivot").agg(F.expr(_SPANS_COMPONENTS), F.min("size").alias("smallest"))
     open_stars = lookup(spans.filter("spans_components"), components.toDF("pivot", "pivot_component"), ["pivot"])
-    placed = written_out(lookup(placed, open_stars, ["pivot"]))
+    # Left to itself, Spark would chain both joins on the pivot in one stage, where it cannot split a large star.
+    placed = written_out(lookup(placed, written_out(open_stars), ["pivot"]))
 
     extras = placed.select("pivot", "node", "component", F.explode("extra").alias("shingle"))
     crossing = extras.groupBy("pivot", "shingle").agg(F.expr(_SPANS_COMPONENTS)).filter("spans_components")
