@@ -58,11 +58,7 @@ def for_each_shard(blocks: DataFrame, shards: int, use: Callable[[Tally], Iterab
     """Sum each shard's blocks in a task of its own, and call ``use``. What that yields becomes blocks again."""
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in batch.to_pylist()]
-        if rows:
-            keys, counts = _unpacked(rows, "keys"), _unpacked(rows, "counts")
-            keys[0] = [np.cumsum(differences, dtype=differences.dtype) for differences in keys[0]]
-            total = Tally.of(list(map(np.concatenate, keys)), list(map(np.concatenate, counts)))
+        if total := _summed(batches):
             for onward in use(total):
                 yield onward.blocks(shards)
 
@@ -80,12 +76,20 @@ def _packed(column: np.ndarray, compressor: zstandard.ZstdCompressor) -> list[by
     return [compressor.compress(plane.tobytes()) for plane in column.view(np.uint8).reshape(len(column), -1).T]
 
 
-def _unpacked(rows: list[dict], side: str) -> list[list[np.ndarray]]:
-    """For each column of one side, its part in every block."""
+def _summed(batches: Iterator[pa.RecordBatch]) -> Tally | None:
+    """The sum of all blocks, if there are any. They are unpacked a column at a time, and nothing of them is kept."""
+    rows = [row for batch in batches for row in batch.to_pylist()]
     decompress = zstandard.ZstdDecompressor().decompress
 
-    def restored(planes: list[bytes]) -> np.ndarray:
+    def unpacked(planes: list[bytes], holds_differences: bool) -> np.ndarray:
         interleaved = np.column_stack([np.frombuffer(decompress(plane), np.uint8) for plane in planes])
-        return interleaved.view(f"u{len(planes)}").ravel()
+        values = interleaved.view(f"u{len(planes)}").ravel()
+        return np.cumsum(values, dtype=values.dtype) if holds_differences else values
 
-    return [list(map(restored, parts)) for parts in zip(*(row[side] for row in rows))]
+    def columns(side: str) -> list[np.ndarray]:
+        return [
+            np.concatenate([unpacked(planes, side == "keys" and place == 0) for planes in parts])
+            for place, parts in enumerate(zip(*(row[side] for row in rows)))
+        ]
+
+    return Tally.of(columns("keys"), columns("counts")) if rows else None

@@ -60,6 +60,8 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
     numbers = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // SLICE_SIZE
     for start, end in pairwise([*run_starts(numbers), len(values)]):
         yield values[start:end]
+    # Arrow's pool would keep what the slices have used, on top of what numpy takes in the worker's next task.
+    pa.default_memory_pool().release_unused()
 
 
 class HashedWords(NamedTuple):
