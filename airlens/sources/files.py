@@ -44,6 +44,10 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes stored here, in all subfolders."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

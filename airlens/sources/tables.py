@@ -22,6 +22,8 @@ Days = Sequence[date] | None
 _READY, _APPLIED = "_READY", "_APPLIED"
 # monotonically_increasing_id() keeps the row number in its low 33 bits and the partition above them.
 _ROW_BITS = 33
+# By default, Spark cuts no file into smaller pieces than this.
+_SMALLEST_SPLIT = 4 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -29,6 +31,13 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return _scan(spark, spec, [table_path(data_dir, spec)])
 
 
+def read_spread(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """:func:`read_table` before costly work on each row. Only a table too small to occupy all cores is shuffled."""
+    rows, cores = read_table(spark, data_dir, spec), spark.sparkContext.defaultParallelism
+    is_small = Location.at(spark, table_path(data_dir, spec)).size() < cores * _SMALLEST_SPLIT
+    return rows.repartition(cores, *spec.key) if is_small and len(rows.inputFiles()) < cores else rows
+
+
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
     return [read_table(spark, data_dir, spec) for spec in specs]
 

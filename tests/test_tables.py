@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from airlens.operators.merge import upsert
 from airlens.schemas import CITIES, GEOCODING_CACHE, TableSpec
-from airlens.sources.tables import ParquetTable
-from tests.support import Stopped, hour, stopping, table, values
+from airlens.sources.tables import ParquetTable, read_spread, table_path
+from tests.support import Stopped, hour, physical_plan, stopping, table, values
 
 NOTES = TableSpec("notes", {"id": "bigint", "ts": "timestamp", "note": "string"}, key=("ts",), day_column="ts")
 
@@ -105,3 +105,12 @@ def test_a_new_id_adopts_no_orphans(spark, warehouse):
     warehouse.cities.append(table(spark, CITIES, [{"id": 1}]))
     warehouse.geocoding_cache.append(table(spark, GEOCODING_CACHE, [{"id": 1, "city_id": 40}]))
     assert warehouse.cities.reserve_ids(1) == 41
+
+
+@pytest.mark.parametrize("file_count, is_shuffled", [(1, True), (4, False)])
+def test_only_a_table_too_small_for_all_cores_is_spread(spark, tmp_path, file_count, is_shuffled):
+    stored = notes(spark, dict(enumerate("abcdefghijkl"))).repartitionByRange(file_count, "ts")
+    stored.write.parquet(table_path(str(tmp_path), NOTES))
+    rows = read_spread(spark, str(tmp_path), NOTES)
+    assert ("Exchange" in physical_plan(rows)) == is_shuffled
+    assert values(rows, "note") == list("abcdefghijkl")
