@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airlens.models import apportionment, aqi, forecast, mixtures, profiles
+from airlens.models.splits import with_age
 from airlens.operators.conform import without_failed_readings
 from airlens.plans import models
 from airlens.schemas import OBSERVATIONS, POLLUTANTS
@@ -46,6 +47,14 @@ def test_the_forecast_beats_repeating_yesterday(spark, folder):
     assert (cases.predicted - cases.actual).abs().mean() <= 0.98 * (cases.baseline - cases.actual).abs().mean()
 
 
+@pytest.mark.parametrize("days_earlier", [3, 6])
+def test_the_forecast_also_beats_yesterday_on_earlier_days(spark, folder, days_earlier):
+    gold = read_table(spark, folder, OBSERVATIONS)
+    cases = frame(forecast.backtest(with_age(gold, gold).filter(f"age_hours >= {24 * days_earlier}")))
+    assert len(cases) > 10_000
+    assert (cases.predicted - cases.actual).abs().mean() <= 0.98 * (cases.baseline - cases.actual).abs().mean()
+
+
 def test_the_forecast_cannot_see_the_last_day(small_gold):
     is_last_day = F.unix_seconds("ts") > small_gold.agg(F.max(F.unix_seconds("ts"))).first()[0] - 24 * 3600
     changed = small_gold.withColumn("pm2_5", F.when(is_last_day, F.col("pm2_5") * 7).otherwise(F.col("pm2_5")))
