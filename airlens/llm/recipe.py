@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from airlens.llm.columns import constant, match_ids
 from airlens.llm.mixing import Level, Recipe
 from airlens.schemas import TableSpec
-from airlens.session import spread
-from airlens.sources.tables import read_table
+from airlens.sources.tables import read_spread, read_table
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +31,7 @@ OTHER_LANGUAGE_WEIGHT = 0.02
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, DOCUMENTS), "doc_id")
+    return read_spread(spark, data_dir, DOCUMENTS)
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
