@@ -2,9 +2,9 @@
 
 Card numbers, IBANs, social security and phone numbers, IP addresses and dates are validated first, so that
 order numbers and the like stay as they are. Each is then mapped by a keyed permutation to another valid value;
-so are e-mail addresses and labelled secrets. Equal values get equal pseudonyms in every document and different
-values different ones, without a table of values and without a shuffle. Whoever has the secret can undo it.
-Names and street addresses have no format, and are not found.
+so are e-mail addresses, and secrets with a label or a well-known prefix. Equal values get equal pseudonyms in every
+document and different values different ones, without a table of values and without a shuffle. Whoever has the secret
+can undo it. Names and street addresses have no format, and are not found.
 """
 
 import re

@@ -65,6 +65,23 @@ def test_a_labelled_secret_stays_hexadecimal():
     assert re.fullmatch('token = "(?!0123)[0-9a-f]{20}" but token: something 1', replaced) and len(spans) == 1
 
 
+@pytest.mark.parametrize(
+    "prefix, key",
+    [
+        ("AKIA", "MADEUP0123456789"),
+        ("ghp_", "madeUp0123456789madeUp"),
+        ("xoxb-", "0123456789-madeUp"),
+        ("Bearer ", "madeUp0123456789.madeUpClaims.madeUpSignature"),
+    ],
+)
+def test_a_key_with_a_known_prefix_needs_no_label(prefix, key):
+    text = f"use {prefix}{key}. Not {prefix}short1, nor the Bearer responsibilities."
+    replaced, spans = permute_text(text, FORWARDS)
+    assert spans == [("secret", 4 + len(prefix), 4 + len(prefix + key))]
+    assert not any(part in replaced for part in key.split(".")) and outline(replaced) == outline(text)
+    assert permute_text(replaced, BACKWARDS) == (text, spans)
+
+
 def test_values_are_found_beside_other_numbers_and_symbols():
     text = "1234 4111 1111 1111 1111!! +1 (202) 555-0143 192.0.2.17### jo@example.org%%% 1984-02-29T10:00Z"
     assert [kind for kind, _, _ in permute_text(text, FORWARDS)[1]] == ["card", "phone", "ipv4", "email", "date"]
