@@ -8,9 +8,9 @@ contexts of its first tokens. The model is a folder of sorted hash arrays:
   tokens at the others. Below the highest order it also describes the k-gram as a context, by the sum of
   its followers' counts and the numbers of followers with counts of one, two and more.
 
-Training takes one shuffle for the words and one per order; each order is derived from the one above it.
-Scoring takes none, as every worker maps the model. A model that is too large for that, or lies on no mounted file
-system, gives the same results through :mod:`airlens.llm.excerpts`.
+Training sums once for the words and once per order; each order is derived from the one above it.
+Scoring takes no shuffle, as every worker maps the model. A model that is too large for that, or lies on no mounted
+file system, gives the same results through :mod:`airlens.llm.excerpts`.
 """
 
 import json
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from airlens.llm.columns import unused_name, with_fields
 from airlens.llm.excerpts import Excerpts
 from airlens.llm.hash_arrays import HashArrays, Lookup
-from airlens.llm.tallies import BLOCKS, Tally, for_each_shard, run
+from airlens.llm.tallies import BLOCKS, Route, Tally, for_each_shard, run
 from airlens.llm.workers import hash_rows, hashed_words, narrowed, ship_library, slices, with_computed
 from airlens.session import scratch_folder, written_out
 from airlens.sources.files import Location
@@ -83,8 +83,9 @@ def train_language_model(docs: DataFrame, order: int = 3, folder: str | None = N
 
     home.make_folder()
     ship_library(spark)
-    _count_words(texts, arrays)
-    _count_grams(texts, arrays, order)
+    route = Route.to(shards)
+    _count_words(texts, arrays, route)
+    _count_grams(texts, arrays, route, order)
     model = _summarised(spark, arrays, order)
     (home / _DESCRIPTION).write_text(json.dumps(asdict(model)))
     return model
@@ -157,16 +158,16 @@ def _wanted_words(texts: pa.Array, _lookup: Lookup) -> dict[str, np.ndarray]:
     return {"words": hash_rows([_TokenStream(texts, 1).hashes])}
 
 
-def _tallied(texts: DataFrame, shards: int, tally: Callable[[pa.Array], Tally]) -> DataFrame:
+def _tallied(texts: DataFrame, route: Route, tally: Callable[[pa.Array], Tally]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
-                yield tally(part).blocks(shards)
+                yield tally(part).blocks(route)
 
     return texts.mapInArrow(count, BLOCKS)
 
 
-def _count_words(texts: DataFrame, arrays: HashArrays) -> None:
+def _count_words(texts: DataFrame, arrays: HashArrays, route: Route) -> None:
     def tally(part: pa.Array) -> Tally:
         stream = _TokenStream(part, 1)
         counts = narrowed(np.bincount(stream.codes, minlength=len(stream.hashes)))
@@ -180,10 +181,10 @@ def _count_words(texts: DataFrame, arrays: HashArrays) -> None:
         arrays.write("words", total.hashes, [counts, numbers], np.uint64)
         return []
 
-    run(for_each_shard(_tallied(texts, arrays.shards, tally), arrays.shards, store))
+    run(for_each_shard(_tallied(texts, route, tally), route, store))
 
 
-def _count_grams(texts: DataFrame, arrays: HashArrays, order: int) -> None:
+def _count_grams(texts: DataFrame, arrays: HashArrays, route: Route, order: int) -> None:
     def tally(part: pa.Array, lookup: Lookup = arrays.lookup) -> Tally:
         stream = _TokenStream(part, order)
         _, numbers = stream.counts_and_numbers(lookup)
@@ -191,7 +192,7 @@ def _count_grams(texts: DataFrame, arrays: HashArrays, order: int) -> None:
         return Tally.of(grams, [np.ones(len(grams[0]), np.uint8)])
 
     def tally_batch(batch: pa.Table, lookup: Lookup) -> pa.Table:
-        return pa.table(tally(batch["text"].combine_chunks(), lookup).blocks(arrays.shards))
+        return pa.table(tally(batch["text"].combine_chunks(), lookup).blocks(route))
 
     def store(total: Tally) -> Iterator[Tally]:
         arrays.write(f"grams{len(total.keys)}", total.hashes, total.counts)
@@ -202,12 +203,12 @@ def _count_grams(texts: DataFrame, arrays: HashArrays, order: int) -> None:
                 yield from _shorter_grams([column[part] for column in total.keys], total.counts[0][part])
 
     if arrays.can_be_mapped_whole():
-        blocks = _tallied(texts, arrays.shards, tally)
+        blocks = _tallied(texts, route, tally)
     else:
         numbered = written_out(texts.withColumn("serial", F.monotonically_increasing_id()))
         blocks = Excerpts.of(numbered, arrays).fetch(_wanted_words).apply(tally_batch, BLOCKS)
     for _ in range(order):
-        blocks = for_each_shard(blocks, arrays.shards, store)
+        blocks = for_each_shard(blocks, route, store)
     run(blocks)
 
 

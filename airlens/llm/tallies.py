@@ -3,25 +3,55 @@
 A corpus has nearly as many distinct n-grams as words, and as rows they would be many times its size. A task
 sums what it has read, and sends each shard one block of columns, at about four bytes per n-gram. Shards are
 chosen by the hash of the whole key, so a frequent word or context burdens none of them.
+
+With very many shards, a block for each would hold next to nothing. Blocks then go by way of relays, each of which
+sums a shard's worth of them for a span of shards and passes that on to narrower spans.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from airlens.llm.workers import hash_rows, narrowed, run_starts
 
+# The most blocks that a tally is cut into. About here their overhead equals the cost of one more shuffle.
+FAN_OUT = 3072
+
 # Each column is a list of compressed byte planes, least significant first. The first key is sent as differences.
 BLOCKS = "shard int, keys array<array<binary>>, counts array<array<binary>>"
 _COLUMNS = pa.list_(pa.list_(pa.binary()))
 _BLOCK_SCHEMA = pa.schema({"shard": pa.int32(), "keys": _COLUMNS, "counts": _COLUMNS})
 
 
+class Route(NamedTuple):
+    """The way to ``shards``: how many neighbouring ones a block is meant for at each step. The last span is 1."""
+
+    shards: int
+    spans: tuple[int, ...]
+
+    @staticmethod
+    def to(shards: int) -> "Route":
+        """As few steps as ``FAN_OUT`` allows, all branching alike."""
+        steps = next(steps for steps in count(1) if FAN_OUT**steps >= shards)
+        branching = math.ceil(shards ** (1 / steps))
+        return Route(shards, tuple(branching**step for step in reversed(range(steps))))
+
+    def receivers(self, hashes: np.ndarray, sender: int) -> np.ndarray:
+        """The task that gets each hash at the next step. The tasks of a span share its senders between them.
+
+        Nothing else decides, so a repeated task sends everyone the same sums, in whatever order it reads its rows.
+        """
+        firsts = hashes % self.shards // self.spans[0] * self.spans[0]
+        return firsts + sender % np.minimum(self.spans[0], self.shards - firsts)
+
+
 class Tally(NamedTuple):
     """Distinct rows of ``keys`` with their ``counts``, in the order of their ``hashes``."""
 
@@ -39,9 +69,9 @@ class Tally(NamedTuple):
         sums = [narrowed(np.add.reduceat(column[order], starts, dtype=np.uint64)) for column in counts]
         return Tally(hashes[firsts], [narrowed(column[firsts]) for column in keys], sums)
 
-    def blocks(self, shards: int) -> pa.RecordBatch:
-        """One row for each shard that gets anything. Sorting by the first key keeps its differences small."""
-        homes = self.hashes % shards
+    def blocks(self, route: Route) -> pa.RecordBatch:
+        """One row for each task that gets anything. Sorting by the first key keeps its differences small."""
+        homes = route.receivers(self.hashes, TaskContext.get().partitionId())
         order = np.argsort(homes << 32 | self.keys[0].astype(np.uint32))
         compressor = zstandard.ZstdCompressor(level=1)
         rows = []
@@ -54,15 +84,11 @@ class Tally(NamedTuple):
         return pa.RecordBatch.from_pylist(rows, _BLOCK_SCHEMA)
 
 
-def for_each_shard(blocks: DataFrame, shards: int, use: Callable[[Tally], Iterable[Tally]]) -> DataFrame:
-    """Sum each shard's blocks in a task of its own, and call ``use``. What that yields becomes blocks again."""
-
-    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if total := _summed(batches):
-            for onward in use(total):
-                yield onward.blocks(shards)
-
-    return blocks.repartitionById(shards, "shard").mapInArrow(reduce, BLOCKS)
+def for_each_shard(blocks: DataFrame, route: Route, use: Callable[[Tally], Iterable[Tally]]) -> DataFrame:
+    """Sum each shard's blocks in a task of its own, and call ``use``. What that yields sets out on the route again."""
+    for step in range(1, len(route.spans)):
+        blocks = _exchanged(blocks, lambda total: [total], Route(route.shards, route.spans[step:]))
+    return _exchanged(blocks, use, route)
 
 
 def run(blocks: DataFrame) -> None:
@@ -72,6 +98,15 @@ def run(blocks: DataFrame) -> None:
     job.cleanShuffleDependencies(blocking=True)
 
 
+def _exchanged(blocks: DataFrame, use: Callable[[Tally], Iterable[Tally]], onward: Route) -> DataFrame:
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if total := _summed(batches):
+            for tally in use(total):
+                yield tally.blocks(onward)
+
+    return blocks.repartitionById(onward.shards, "shard").mapInArrow(reduce, BLOCKS)
+
+
 def _packed(column: np.ndarray, compressor: zstandard.ZstdCompressor) -> list[bytes]:
     return [compressor.compress(plane.tobytes()) for plane in column.view(np.uint8).reshape(len(column), -1).T]
 

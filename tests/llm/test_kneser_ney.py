@@ -4,10 +4,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from airlens.llm import hash_arrays, queries_sql, workers
+from airlens.llm import hash_arrays, kneser_ney, queries_sql, tallies, workers
 from airlens.llm.hash_arrays import HashArrays
 from airlens.llm.kneser_ney import LanguageModel, score_texts, train_language_model
 from airlens.llm.queries import document_perplexities
+from airlens.llm.tallies import Route
 from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, split_words, with_clashing_columns
 from tests.support import assert_same_rows, records, values
 
@@ -66,6 +67,28 @@ def test_scores_match_the_textbook_model(spark, monkeypatch, order, is_mapped_wh
     assert rows[-1]["perplexity"] == pytest.approx(10 ** (-rows[-1]["score"] / 4))
 
 
+def test_counts_that_pass_through_relays_give_the_same_model(spark, monkeypatch):
+    training = [*(prose(seed, 150, vocabulary=150) for seed in range(40)), *ODD_TEXTS, "x"]
+    monkeypatch.setattr(kneser_ney, "SHARD_TEXT_BYTES", sum(len(text or "") for text in training) // 10 - 1)
+    monkeypatch.setattr(tallies, "FAN_OUT", 4)
+    model = train_language_model(documents(spark, training).repartition(5, "doc_id"))
+    assert Route.to(model.arrays.shards) == Route(11, (4, 1))
+    textbook, tested = TextbookModel(training, 3), [training[0], prose(99, 80)]
+    rows = records(score_texts(documents(spark, tested), model), "doc_id")
+    assert [row["score"] for row in rows] == pytest.approx([textbook.score(text) for text in tested])
+
+
+@pytest.mark.parametrize("shards, steps", [(1, 1), (tallies.FAN_OUT, 1), (tallies.FAN_OUT + 1, 2), (10_000_019, 3)])
+def test_a_route_ends_at_the_shard_and_spreads_the_load_at_every_step(shards, steps):
+    hashes = np.random.default_rng(1).integers(0, 2**64, 200_000, np.uint64)
+    route, tasks = Route.to(shards), np.arange(len(hashes), dtype=np.uint64)
+    assert len(route.spans) == steps and len(np.unique(route.receivers(hashes, 7))) <= tallies.FAN_OUT
+    for step in range(steps):
+        tasks = Route(shards, route.spans[step:]).receivers(hashes, tasks)
+        assert tasks.max() < shards and np.unique_counts(tasks).counts.max() < 5 + 2 * len(hashes) / shards
+    assert np.array_equal(tasks, hashes % shards)
+
+
 def test_a_saved_model_scores_a_very_long_repetitive_text(spark, tmp_path):
     docs = documents(spark, ["again and " * 600_000, "and again"])
     folder = str(tmp_path / "a model")
