@@ -8,7 +8,8 @@ import functools
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, batched, pairwise
+from typing import NamedTuple
 from urllib.parse import quote, urlsplit
 
 import numpy as np
@@ -20,6 +21,8 @@ from airlens.llm.workers import hash_rows, narrowed, run_starts
 # A worker maps whole tables only up to this many files in all, which is half of what Linux allows a process.
 MAPPED_FILES = 2**15
 _BUCKET_KEYS = 16
+# Few enough searches for their buckets to stay in the processor's cache from one step to the next.
+_SEARCHES_AT_ONCE = 2**13
 
 # Gives a table's columns of counts for some hashes, with zeros for those that are not stored.
 Lookup = Callable[[str, np.ndarray], np.ndarray]
@@ -69,35 +72,50 @@ class HashArrays:
         counts = np.zeros((self.widths[table], len(hashes)), np.uint64)
         homes = self.homes(hashes)
         order = np.argsort(homes, kind="stable")
-        for start, end in pairwise([*run_starts(homes[order]), len(order)]):
-            asked = order[start:end]
-            if shard := self.shard(table, int(homes[asked[0]])):
-                found, columns = shard.find(hashes[asked])
-                counts[:, asked[found]] = columns
+        runs = [order[start:end] for start, end in pairwise([*run_starts(homes[order]), len(order)])]
+        stored = ((shard, run) for run in runs if (shard := self.shard(table, int(homes[run[0]]))))
+        for group in batched(stored, 1 + _SEARCHES_AT_ONCE * len(runs) // max(len(hashes), 1)):
+            shards, parts = zip(*group)
+            asked = np.concatenate(parts)
+            counts[:, asked] = _search(shards, list(map(len, parts)), hashes[asked])
         return counts
 
 
-class Shard:
+class Shard(NamedTuple):
     """One file. If it is mapped, its pages are loaded as they are touched, and shared by all workers of a machine."""
 
-    def __init__(self, row: pa.RecordBatch):
-        self._directory, self._keys, self._codes, *self._counts = (column.values.to_numpy() for column in row.columns)
+    directory: np.ndarray
+    keys: np.ndarray
+    codes: np.ndarray
+    counts: list[np.ndarray]
 
     def histogram(self) -> list[np.ndarray]:
         """How many hashes have each distinct row of counts, followed by the columns of those rows."""
-        return [np.bincount(self._codes), *self._counts]
+        return [np.bincount(self.codes), *self.counts]
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Which of the hashes are stored, and the counts of those. All binary searches advance together."""
-        buckets, keys = _split(hashes, len(self._directory).bit_length() - 1, self._keys.dtype)
-        places, ends = (self._directory.take(buckets + side).astype(np.intp) for side in (0, 1))
-        is_filled, lasts = places < ends, ends - 1
-        for power in reversed(range(int((ends - places).max()).bit_length())):
-            probes = np.minimum(places + 2**power, lasts)
-            places += (probes - places) * (self._keys.take(probes) <= keys)
-        found = np.flatnonzero(is_filled & (self._keys.take(places, mode="clip") == keys))
-        codes = self._codes.take(places[found])
-        return found, [column.take(codes) for column in self._counts]
+
+def _search(shards: Sequence[Shard], sizes: Sequence[int], hashes: np.ndarray) -> list[np.ndarray]:
+    """The columns of counts for ``hashes``, which come in one run of the given size for each shard.
+
+    The binary searches of all shards advance together. Only reading is done shard by shard, so a large model, whose
+    shards are each asked for a few hashes, costs little more than a small one.
+    """
+    parts = [slice(*ends) for ends in pairwise(accumulate(sizes, initial=0))]
+
+    def read(arrays: Sequence[np.ndarray], places: np.ndarray) -> np.ndarray:
+        return np.concatenate([array.take(places[part], mode="clip") for array, part in zip(arrays, parts)])
+
+    directories, stored_keys, codes, counts = zip(*shards)
+    bits = np.array([len(directory).bit_length() - 1 for directory in directories], np.uint64)
+    buckets, keys = _split(hashes, bits.repeat(sizes), stored_keys[0].dtype)
+    places, ends = (read(directories, buckets + side).astype(np.intp) for side in (0, 1))
+    is_filled, lasts = places < ends, ends - 1
+    for power in reversed(range(int((ends - places).max()).bit_length())):
+        probes = np.minimum(places + 2**power, lasts)
+        places += (probes - places) * (read(stored_keys, probes) <= keys)
+    is_found = is_filled & (read(stored_keys, places) == keys)
+    rows = read(codes, places).astype(np.intp)
+    return [read(column, rows) * is_found for column in zip(*counts)]
 
 
 def _locate(folder: str, table: str, shard: int) -> tuple[FileSystem, str]:
@@ -111,13 +129,15 @@ def _open_shard(folder: str, table: str, number: int) -> Shard | None:
             raise FileNotFoundError(f"This executor cannot see {folder}")
         return None
     with pa.memory_map(path) if isinstance(file_system, LocalFileSystem) else file_system.open_input_file(path) as file:
-        return Shard(pa.ipc.open_file(file).get_batch(0))
+        row = pa.ipc.open_file(file).get_batch(0)
+        directory, keys, codes, *counts = (column.values.to_numpy() for column in row.columns)
+    return Shard(directory, keys, codes, counts)
 
 
 _kept_shard = functools.lru_cache(MAPPED_FILES)(_open_shard)
 _recent_shard = functools.lru_cache(8)(_open_shard)
 
 
-def _split(hashes: np.ndarray, bits: int, key_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def _split(hashes: np.ndarray, bits: int | np.ndarray, key_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     keys = (hashes << bits) >> (64 - 8 * key_type.itemsize)
     return (hashes >> (64 - bits)).astype(np.intp), keys.astype(key_type)

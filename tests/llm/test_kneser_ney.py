@@ -109,15 +109,16 @@ def test_empty_tables(spark, monkeypatch, mapped_files):
 
 
 @pytest.mark.parametrize("key_type", [np.uint32, np.uint64])
-@pytest.mark.parametrize("size", [1, 20_000])
-def test_hash_arrays_find_what_was_stored_and_nothing_else(tmp_path, key_type, size):
+@pytest.mark.parametrize("size, shards", [(1, 3), (60_000, 3), (300, 200), (20_000, 311)])
+def test_hash_arrays_find_what_was_stored_and_nothing_else(tmp_path, key_type, size, shards):
     stored, absent = np.sort(np.random.default_rng(size).integers(0, 2**64, (2, size), np.uint64))
-    arrays = HashArrays(str(tmp_path), shards=3, widths={"table": 2})
-    for shard in np.unique(stored % 3):
-        part = stored[stored % 3 == shard]
+    arrays = HashArrays(str(tmp_path), shards, widths={"table": 2})
+    for shard in np.unique(stored % shards):
+        part = stored[stored % shards == shard]
         arrays.write("table", part, [part % 7 + 1, part >> 20], key_type)
     assert np.array_equal(arrays.lookup("table", stored), [stored % 7 + 1, stored >> 20])
     assert not arrays.lookup("table", absent).any()
+    assert arrays.lookup("table", absent[:0]).shape == (2, 0)
     with pytest.raises(FileNotFoundError):
         HashArrays(str(tmp_path / "not shared"), 3, {"table": 2}).lookup("table", stored)
 
