@@ -193,11 +193,13 @@ _SECRET_LABEL = r"""(?:token|secret|passw(?:or)?d|(?:api|access|private)[_-]?key
 # What stands before a key that needs no label: the published prefixes of cloud, code-hosting, chat and payment
 # services, and the scheme of an HTTP authorisation header.
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_|Bearer )"
+# A signed web token has two more parts, each after a dot.
+_KEY = r"[\w+/-]{16,1024}(?:\.[\w-]{8,4096}){0,2}"
 # Where two values overlap, the format that is listed first wins. No pattern reaches across a line.
 FORMATS = (
     Format("email", re.compile(r"(?<![\w%+-])([\w%+-][\w.%+-]{0,127}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})"), _email),
     Format("secret", re.compile(_SECRET_LABEL + r"([\w+/-]{8,1024})", re.IGNORECASE), _secret),
-    Format("secret", re.compile(rf"\b{_KEY_PREFIX}([\w+/-]{{16,1024}}(?:\.[\w-]{{8,4096}}){{0,2}})", re.ASCII), _secret),
+    Format("secret", re.compile(rf"\b{_KEY_PREFIX}({_KEY})", re.ASCII), _secret),
     Format("iban", _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
     Format("ipv6", _number(r"[23][\da-fA-F]{3}(?::{1,2}[\da-fA-F]{1,4}){2,7}"), _ipv6),
     Format("card", _number(rf"(?<!\+)(?:{_CARD})"), _card),
