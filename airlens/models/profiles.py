@@ -26,8 +26,8 @@ def profiles(gold: DataFrame) -> DataFrame:
 def nearest_peers(gold: DataFrame, count: int = 5, probes: int | None = 24) -> DataFrame:
     """For every location, the others whose profiles are closest to its own, with their true distances.
 
-    Each location searches the ``probes`` nearest tiles of some fifty profiles, however many there are. That
-    misses a few per cent of the true peers; None makes the search exact, at a cost that grows with the table.
+    The result is exact for any ``probes``. That many tiles of some fifty profiles give each location a bound on
+    its peers' distances, and all further tiles within the bound are searched too.
     """
     places = checkpoint(profiles(gold)).withColumnRenamed("geo_id", "owner")
     queries, points = (places.withColumn(role, F.col("owner")) for role in ("query_id", "point_id"))

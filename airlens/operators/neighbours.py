@@ -3,8 +3,8 @@
 The points are packed into small tiles of equal count by cutting along one axis after the other
 (sort-tile-recursive packing; Leutenegger et al., 1997), so a dense cluster only means finer tiles. A
 query's own tile gives an upper bound on its k-th distance, and only the tiles within that bound are
-searched. Beyond three or four dimensions that bound rules out little, and it pays to search only a fixed
-number of the nearest tiles.
+searched. Beyond three or four dimensions that bound rules out little, and it pays to get a tighter one
+from several of the nearest tiles first.
 """
 
 import math
@@ -53,7 +53,8 @@ def nearest_neighbours(
     and any further columns. The result has ``query_id``, ``point_id``, those further columns, the
     Euclidean ``distance`` and a ``position`` from 1. Ties go to the smaller ``point_id``.
 
-    The search is exact, unless ``probes`` confines each query to that many tiles, the nearest ones.
+    The search is exact. A query first searches its own tile, or the ``probes`` nearest ones, and then every
+    other tile within the k-th distance found there.
     """
     carried = [name for name in points.columns if name not in ("owner", *axes)]
     queries = checkpoint(_at_root(queries.select("query_id", "owner", *axes), axes))
@@ -61,24 +62,39 @@ def nearest_neighbours(
     tiled = tiled.selectExpr("_tile", *carried, *[f"{name} AS _point_{name}" for name in ("owner", *axes)])
     distance = distance_sql(axes, [f"_point_{name}" for name in axes])
 
-    def search(bounded: DataFrame, reach: str) -> DataFrame:
+    def route(bounded: DataFrame, reach: str, most_tiles: int | None = None) -> DataFrame:
         # Queries are few bytes and much work, so they must not be gathered into tasks by their size.
         routed = bounded.repartition(shuffle_partitions(bounded.sparkSession), F.xxhash64("query_id"))
         routed = routed.withColumn("_reach", F.expr(reach))
         for cut in cuts:
             routed = _descend(routed, cut)
-            if probes and cut.tiles > probes:
-                routed = first_per_key(routed, ["query_id"], ["_away", "_tile"], probes, "_probe").drop("_probe")
+            if most_tiles and cut.tiles > most_tiles:
+                routed = first_per_key(routed, ["query_id"], ["_away", "_tile"], most_tiles, "_probe").drop("_probe")
+        return routed
+
+    def candidates(routed: DataFrame) -> DataFrame:
         pairs = routed.join(tiled, "_tile").withColumn("distance", F.expr(distance))
-        close = pairs.filter("owner <> _point_owner AND distance <= _bound").select("query_id", *carried, "distance")
+        return pairs.filter("owner <> _point_owner AND distance <= _bound").select("query_id", *carried, "distance")
+
+    def nearest(close: DataFrame) -> DataFrame:
         return first_per_key(close, ["query_id"], [F.expr(f"rint(distance / {_RESOLUTION}D)"), "point_id"], k)
 
-    if probes:
-        return search(queries.withColumn("_bound", F.lit(max_distance)), f"_bound + {_RESOLUTION}D")
-    at_home = search(queries.withColumn("_bound", F.lit(max_distance)), "0D")
-    bounds = at_home.filter(f"position = {k}").selectExpr("query_id", f"distance + {_RESOLUTION}D AS _bound")
-    bounded = queries.join(bounds, "query_id", "left").withColumn("_bound", F.least("_bound", F.lit(max_distance)))
-    return search(bounded, f"_bound * {1 + _RESOLUTION}D + {_RESOLUTION}D")
+    def route_within(found: DataFrame) -> DataFrame:
+        bounds = found.filter(f"position = {k}").selectExpr("query_id", f"distance + {_RESOLUTION}D AS _bound")
+        bounded = queries.join(bounds, "query_id", "left").withColumn("_bound", F.least("_bound", F.lit(max_distance)))
+        return route(bounded, f"_bound * {1 + _RESOLUTION}D + {_RESOLUTION}D")
+
+    unbounded = queries.withColumn("_bound", F.lit(max_distance))
+    if not probes:
+        at_home = nearest(candidates(route(unbounded, "0D")))
+        return nearest(candidates(route_within(at_home)))
+    probed = route(unbounded, f"_bound + {_RESOLUTION}D", probes)
+    if cuts[-1].tiles <= probes:
+        return nearest(candidates(probed))
+    probed = checkpoint(probed.select("query_id", "owner", *axes, "_bound", "_tile"))
+    found = checkpoint(nearest(candidates(probed)))
+    unprobed = route_within(found).join(probed, ["query_id", "_tile"], "left_anti")
+    return nearest(found.drop("position").unionByName(candidates(unprobed)))
 
 
 def _without_hopeless_twins(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:

@@ -107,6 +107,16 @@ def test_a_fixed_number_of_probes_finds_nine_in_ten_peers_among_many_profiles(sp
     assert np.mean([peers.distance[at] <= bound + 1e-9 for at, bound in fifth.items()]) >= 0.9
 
 
+def test_peers_beyond_the_probed_tiles_are_found(spark):
+    levels = np.random.default_rng(5).lognormal(4, 0.5, (6_000, 8)).round(4)
+    gold = spark.createDataFrame(pd.DataFrame(levels, columns=COLUMNS).reset_index(names="geo_id"))
+    peers = frame(profiles.nearest_peers(gold)).sort_values(["geo_id", "position"])
+    points = np.log1p(levels)
+    nearest = [np.argsort(np.linalg.norm(points - point, axis=1))[1:6] for point in points]
+    wrong_lists = (peers.peer_geo_id.to_numpy().reshape(-1, 5) != nearest).any(axis=1).sum()
+    assert wrong_lists == 0
+
+
 def test_clusters_are_tight_and_settled(spark, folder, places):
     members = frame(models.location_profile_clusters(spark, folder)).set_index("geo_id").loc[places.index]
     centres = places.groupby(members.cluster).mean()
