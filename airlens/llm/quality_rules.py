@@ -5,6 +5,9 @@ al., 2023). Trusted text and the raw corpus each give a multinomial over the buc
 ratio between the two falls as it fills with n-grams that only the rest of the corpus has. The threshold lies a
 fixed way below the ratio of trusted text itself, which is higher the more junk the corpus holds.
 
+A group of exact or near copies counts as one text in either multinomial. Otherwise a clean text that is often
+copied would make its own n-grams typical of the raw corpus, and be rejected with all its copies.
+
 Everything here is Spark SQL.
 """
 
@@ -15,12 +18,26 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.llm.columns import bind, constant, count_characters, or_empty, with_fields, worded_lines, words
+from airlens.llm.columns import (
+    BROADCAST_IDS,
+    bind,
+    constant,
+    count_characters,
+    or_empty,
+    with_fields,
+    worded_lines,
+    words,
+)
+from airlens.operators.joins import lookup
+from airlens.session import written_out
 
 # Runs of letters and digits, and runs of other visible characters. Case is kept, since shouting is a signal.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 _SYMBOLS = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_SHINGLE_WORDS = 5
+# With this many, a copy that has four fifths of its shingles from its group goes unnoticed once in some 700 times.
+_SKETCH_SHINGLES = 16
 
 
 class LogRatios(NamedTuple):
@@ -33,15 +50,16 @@ class LogRatios(NamedTuple):
 def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 2**16, smoothing: float = 4.0) -> LogRatios:
     """For each bucket, the natural log of its probability in ``trusted`` over that in ``raw``.
 
-    All texts of both tables are counted. Raw counts are scaled to the trusted total before ``smoothing`` is
-    added to both, so a bucket with little evidence stays near zero however small the trusted set is. If either
-    table has no token, all ratios are zero.
+    All texts of both tables are counted, each divided by the number of its copies in its table. Raw counts are
+    scaled to the trusted total before ``smoothing`` is added to both, so a bucket with little evidence stays near
+    zero however small the trusted set is. If either table has no token, all ratios are zero.
     """
     texts = raw.select("text", F.lit(False).alias("is_trusted")).union(trusted.select("text", F.lit(True)))
     counts = (
-        texts.select("is_trusted", F.explode(_hashed_ngrams(F.col("text"), buckets)).alias("bucket"))
+        _with_weights(texts)
+        .select("is_trusted", "weight", F.explode(_hashed_ngrams(F.col("text"), buckets)).alias("bucket"))
         .groupBy("bucket")
-        .agg(F.count_if("is_trusted").alias("trusted"), F.count_if(~F.col("is_trusted")).alias("raw"))
+        .agg(F.expr("sum(if(is_trusted, weight, 0)) AS trusted"), F.expr("sum(if(is_trusted, 0, weight)) AS raw"))
     )
     counted = counts.collect()
     trusted_total, raw_total = (sum(row[name] for row in counted) for name in ("trusted", "raw"))
@@ -92,6 +110,37 @@ def apply_quality_rules(
     return with_fields(docs, bind(bind(words(text), measured), judged))
 
 
+def _with_weights(texts: DataFrame) -> DataFrame:
+    """Add a ``weight`` that sums to about one over each group of copies with the same ``is_trusted``.
+
+    A text has n copies if at least half of the shingles in its sketch are each in n sketches. That needs no pairs,
+    however large the group. A text too short for a shingle is a copy of nothing.
+    """
+    keyed = texts.withColumn("key", F.xxhash64("is_trusted", "text"))
+    sketches = written_out(keyed.select("key", "is_trusted", _sketch(F.col("text")).alias("sketch")))
+    entries = sketches.selectExpr("key", "is_trusted", "size(sketch) AS size", "explode(sketch) AS shingle")
+    shared = entries.groupBy("is_trusted", "shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
+    sharing = lookup(entries, written_out(shared), ["is_trusted", "shingle"]).distinct()
+    median = F.expr("get(sort_array(collect_list(holders), false), (size - 1) >> 1) AS copies")
+    copied = written_out(sharing.groupBy("key", "size").agg(median).select("key", "copies").dropna())
+    if copied.count() <= BROADCAST_IDS:
+        copied = F.broadcast(copied)
+    return keyed.join(copied, "key", "left").withColumn("weight", F.expr("1 / coalesce(copies, 1)"))
+
+
+def _sketch(text: Column) -> Column:
+    """The lowest hashes among all shingles of the text, so that similar texts pick mostly the same ones."""
+
+    def shingles(all_words: Column) -> Column:
+        def shingle(place: Column) -> Column:
+            return F.xxhash64(*(F.get(all_words, place + shift) for shift in range(_SHINGLE_WORDS)))
+
+        last = F.size(all_words) - _SHINGLE_WORDS
+        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), shingle))
+
+    return F.slice(F.sort_array(F.array_distinct(bind(words(F.lower(text)), shingles))), 1, _SKETCH_SHINGLES)
+
+
 def _hashed_ngrams(text: Column, buckets: int) -> Column:
     """The bucket of every token, and of every token together with the one before it."""
 

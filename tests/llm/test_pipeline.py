@@ -1,8 +1,10 @@
+import random
+
 import pytest
 
 import corpus_pipeline
 from airlens.session import written_out
-from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.llm.test_near_duplicates import groups_by_all_pairs
 from tests.support import records, values
 
@@ -25,6 +27,26 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, corpus_dir, corpus,
     assert all(row["n_tokens"] == len(row["token_ids"]) >= 50 for row in encoded)
 
 
+@pytest.mark.parametrize("edits", [0, 3], ids=["exact", "near"])
+def test_a_clean_unlabelled_group_with_a_third_of_the_rows_leaves_one_document(spark, tmp_path, edits):
+    original, editor = prose(1000, 200).split(), random.Random(0)
+
+    def copy(seed: int) -> str:
+        changed = dict(zip(editor.sample(range(len(original)), edits), prose(seed, edits).split()))
+        return " ".join(changed.get(place, word) for place, word in enumerate(original))
+
+    # Made-up junk: clean words with symbols stuck to them.
+    junk = [prose(seed, 200).replace(" ", "@@ ") for seed in range(180, 200)]
+    group = [" ".join(original), *map(copy, range(99))]
+    docs = documents(spark, [*(prose(seed, 200) for seed in range(180)), *junk, *group])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(60).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+
+    good = written_out(corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path)))
+    assert good.filter("doc_id >= 200").count() == len(group)
+    assert values(corpus_pipeline.keep_one_of_each(spark, good, str(tmp_path)), "doc_id") == [*range(180), 200]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name, stage):
     docs = documents(spark, [*ODD_TEXTS[:3], {"doc_id": None, "text": "again and " * 50_000}])
