@@ -7,18 +7,14 @@ document and different values different ones, without a table of values and with
 can undo it. Names and street addresses have no format, and are not found.
 """
 
-import re
-
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from airlens.llm.feistel import Feistel
-from airlens.llm.pii_formats import FORMATS
+from airlens.llm.pii_formats import FORMATS, TELLTALE
 from airlens.llm.workers import with_computed
 
-# Every value holds one of these characters, which most lines of prose lack.
-_TELLTALE = re.compile("[0-9@]")
 _RESULT = "text string, pii_spans array<struct<kind: string, start: int, end: int>>"
 
 
@@ -42,7 +38,7 @@ def permute_text(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int,
     pieces, spans, length = [], [], 0
     for line in text.splitlines(keepends=True):
         copied = 0
-        for start, end, kind, pseudonym in _replacements(line, cipher) if _TELLTALE.search(line) else ():
+        for start, end, kind, pseudonym in _replacements(line, cipher) if TELLTALE.search(line) else ():
             pieces += line[copied:start], pseudonym
             length += start - copied + len(pseudonym)
             spans.append((kind, length - len(pseudonym), length))
@@ -73,7 +69,7 @@ def _permuted(docs: DataFrame, secret: str, backwards: bool) -> DataFrame:
     cipher = Feistel(secret.encode(), backwards)
 
     def permute(texts: pa.Array) -> list:
-        suspects = pc.match_substring_regex(texts, _TELLTALE.pattern).to_pylist()
+        suspects = pc.match_substring_regex(texts, TELLTALE.pattern).to_pylist()
         pairs = zip(texts.to_pylist(), suspects)
         return list(zip(*(permute_text(text, cipher) if is_suspect else (text, []) for text, is_suspect in pairs)))
 

@@ -142,9 +142,13 @@ def _email(value: str, cipher: Feistel) -> str:
     return f"{mailbox}@{_permute_characters(name, cipher, 'domain')}.{top_level}"
 
 
-def _secret(value: str, cipher: Feistel) -> str | None:
-    """Without a digit, what follows such a label is more likely a word or a name in code."""
-    return _permute_characters(value, cipher, "secret", _hex_alphabet) if _digits(value) else None
+def _secret(value: str, cipher: Feistel) -> str:
+    return _permute_characters(value, cipher, "secret", _hex_alphabet)
+
+
+def _secret_with_digit(value: str, cipher: Feistel) -> str | None:
+    """A digit tells a secret from a word, whatever surrounds it."""
+    return _secret(value, cipher) if _digits(value) else None
 
 
 @functools.cache
@@ -189,17 +193,32 @@ def _number(pattern: str) -> re.Pattern:
 
 _YEAR = r"(?:19|20)\d\d"
 _MONTH = f"(?:{'|'.join(_MONTHS)})"
-_SECRET_LABEL = r"""(?:token|secret|passw(?:or)?d|(?:api|access|private)[_-]?key)["']? {0,8}[=:] {0,8}["']?"""
+_SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|private)[_-]?key)["']? {0,8}[=:] {0,8}["']?"""
 # What stands before a key that needs no label: the published prefixes of cloud, code-hosting, chat and payment
 # services, and the scheme of an HTTP authorisation header.
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_|Bearer )"
 # A signed web token has two more parts, each after a dot.
 _KEY = r"[\w+/-]{16,1024}(?:\.[\w-]{8,4096}){0,2}"
+_LABELLED_SECRET = rf"{_SECRET_LABEL}([\w+/-]{{8,1024}})"
+_PREFIXED_SECRET = rf"\b{_KEY_PREFIX}({_KEY})"
+# Text that only begins like a secret: a sentence that goes on after an everyday word, a call in code, a label that
+# leads to another, and prefixes that are used as words.
+_LOOKALIKES = "|".join(
+    [
+        r"(?i:token|secret): [A-Za-z][a-z]*,? \w",
+        rf"{_SECRET_LABEL}(?<![\"'])[\w.]{{1,1024}}\(",
+        rf"{_SECRET_LABEL}[\w+/-]{{0,1024}}{_SECRET_LABEL}",
+        r"(?<!: )(?<![\"'=:])Bearer [A-Za-z][a-z-]*(?![\w+/-]|\.\w)",
+        r"ASIAN?[-/_]",
+    ]
+)
+# Every value holds or follows one of these, which most lines of prose lack. Arrow can search for it too.
+TELLTALE = re.compile(f"[0-9@]|{_SECRET_LABEL}|{_KEY_PREFIX}")
 # Where two values overlap, the format that is listed first wins. No pattern reaches across a line.
 FORMATS = (
     Format("email", re.compile(r"(?<![\w%+-])([\w%+-][\w.%+-]{0,127}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})"), _email),
-    Format("secret", re.compile(_SECRET_LABEL + r"([\w+/-]{8,1024})", re.IGNORECASE), _secret),
-    Format("secret", re.compile(rf"\b{_KEY_PREFIX}({_KEY})", re.ASCII), _secret),
+    Format("secret", re.compile(_LABELLED_SECRET), _secret_with_digit),
+    Format("secret", re.compile(_PREFIXED_SECRET, re.ASCII), _secret_with_digit),
     Format("iban", _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
     Format("ipv6", _number(r"[23][\da-fA-F]{3}(?::{1,2}[\da-fA-F]{1,4}){2,7}"), _ipv6),
     Format("card", _number(rf"(?<!\+)(?:{_CARD})"), _card),
@@ -210,4 +229,6 @@ FORMATS = (
     Format("date", _number(rf"(?:{_MONTH} \d\d?,|\d\d? {_MONTH}) {_YEAR}"), _spelled_date),
     Format("phone", _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"), _phone),
     Format("phone", _number(r"\+[1-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}"), _phone),
+    Format("secret", re.compile(f"(?={_SECRET_LABEL})(?!{_LOOKALIKES}){_LABELLED_SECRET}"), _secret),
+    Format("secret", re.compile(f"(?={_KEY_PREFIX})(?!{_LOOKALIKES}){_PREFIXED_SECRET}", re.ASCII), _secret),
 )

@@ -31,6 +31,18 @@ VALUES = {
     "Jo.Doe+7@mail3.example.com": "email",
     "zoé@example.org": "email",
 }
+LETTER_SECRETS = {
+    "use AKIA{} here": "MADEUPMADEUPMADE",
+    "use ASIA{} here": "MADEUPMADEUPMADE",
+    "use ghp_{} here": "madeupmadeupmadeup",
+    "use Bearer {} here": "madeUpMadeUpMadeUp",
+    "Authorization: Bearer {}": "madeupmadeupmadeup",
+    'PASSWORD = "{}"': "madeupphrase",
+    "token: '{}' as agreed": "madeupphrase",
+    "password: {} as agreed": "madeupphrase",
+    "?api_key={}&page=last": "madeupphrase",
+    "secret: {}": "madeupphrase",
+}
 HARMLESS = "4111111111111112 DE88370400440532013000 666-12-3456 256.1.1.1 1.2.3.4.5 2023-02-29"
 HARMLESS += " 3.14159 v4.0. 12:30:45 @me"
 
@@ -82,6 +94,34 @@ def test_a_key_with_a_known_prefix_needs_no_label(prefix, key):
     assert permute_text(replaced, BACKWARDS) == (text, spans)
 
 
+@pytest.mark.parametrize("template, secret", LETTER_SECRETS.items())
+def test_a_secret_needs_no_digit(template, secret):
+    text, start = template.format(secret), template.index("{}")
+    replaced, spans = permute_text(text, FORWARDS)
+    assert spans == [("secret", start, start + len(secret))]
+    assert secret not in replaced and outline(replaced) == outline(text)
+    assert permute_text(replaced, BACKWARDS) == (text, spans)
+
+
+def test_texts_without_a_digit_are_searched(spark):
+    texts = [f"first line\n{template.format(secret)}\nlast line" for template, secret in LETTER_SECRETS.items()]
+    rows = records(pseudonymise(documents(spark, texts), "made-up"), "doc_id")
+    assert sum(secret in row["text"] for row, secret in zip(rows, LETTER_SECRETS.values(), strict=True)) == 0
+
+
+@pytest.mark.parametrize(
+    "text", ["The secret: patience and care", "token = tokenizer.take_next()", "ASIA-PACIFIC/MIDDLE-EAST"]
+)
+def test_prose_and_calls_are_no_secrets(text):
+    assert permute_text(text, FORWARDS) == (text, [])
+
+
+def test_a_label_after_a_label_is_not_taken_for_the_secret():
+    text = "secret: db_password=madeupphrase"
+    replaced, spans = permute_text(text, FORWARDS)
+    assert spans == [("secret", 20, 32)] and permute_text(replaced, BACKWARDS) == (text, spans)
+
+
 def test_values_are_found_beside_other_numbers_and_symbols():
     text = "1234 4111 1111 1111 1111!! +1 (202) 555-0143 192.0.2.17### jo@example.org%%% 1984-02-29T10:00Z"
     assert [kind for kind, _, _ in permute_text(text, FORWARDS)[1]] == ["card", "phone", "ipv4", "email", "date"]
