@@ -1,13 +1,16 @@
-"""The corpus operators as ready-made queries over the ``documents`` and ``labels`` of a data folder."""
+"""The corpus operators as ready-made queries over the tables of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.llm import recipe
 from airlens.llm.bpe import encode_texts
-from airlens.llm.columns import or_empty, words
+from airlens.llm.columns import constant, or_empty, words
 from airlens.llm.kneser_ney import score_texts, train_language_model
 from airlens.llm.language import fit_languages, identify_languages
+from airlens.llm.line_dedup import drop_shared_lines
+from airlens.llm.line_index import build_line_index
+from airlens.llm.manifest import build_manifest
 from airlens.llm.minhash import MinHash
 from airlens.llm.mixing import mix
 from airlens.llm.near_duplicates import near_duplicate_groups
@@ -15,6 +18,7 @@ from airlens.llm.pii import pseudonymise
 from airlens.llm.quality_classifier import fit_classifier, score_quality
 from airlens.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from airlens.llm.sharding import assign_shards
+from airlens.llm.whitening import fit_list, fit_whitening, is_usable, padded, whiten
 from airlens.session import written_out
 from airlens.sources.tables import read_table
 
@@ -94,5 +98,53 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix(sized, wanted, F.col("n_tokens")).select("doc_id", "epoch", domain, "lang", "source", "n_tokens")
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4, steps: int = 256) -> DataFrame:
+    """Every usable embedding on each leading component, after its entries are rounded down to ``1 / steps``.
+
+    ``deviation`` is the exact squared distance from the mean in those steps, times the square of the number ``n`` of
+    distinct vectors. It is null where that does not fit 64 bits.
+    """
+    usable = read_table(spark, data_dir, recipe.EMBEDDINGS).filter(is_usable("embedding"))
+    rows = usable.select("vec_id", F.transform("embedding", lambda entry: F.floor(steps * entry)).alias("vector"))
+    listed = fit_list(rows, "vector")
+    model = fit_whitening(listed, components)
+
+    entries = listed.select(F.posexplode("vector")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(38, 0)")))
+    shares = [divmod(int(total), model.count) for _, total in sorted(entries.collect())]
+    n = F.lit(model.count).cast("long")
+
+    def square(entry: Column, share: Column) -> Column:
+        distance = F.try_subtract(F.try_multiply(n, F.try_subtract(entry, share[0])), share[1])
+        return F.try_multiply(distance, distance)
+
+    squares = F.zip_with(padded(F.col("vector"), model.dimension), constant(shares, "array<array<long>>"), square)
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda so_far, each: F.try_add(so_far, each))
+    whitened = whiten(rows.withColumn("deviation", deviation), model, "vector")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(constant(model.explained, "array<double>"), F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document has and loses as boilerplate, with a checksum of the text that is left."""
+    docs = recipe.read_documents(spark, data_dir)
+    cleaned = drop_shared_lines(docs, build_line_index(docs))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def verification_report(docs: DataFrame, received: DataFrame) -> DataFrame:
+    """Check a ``received`` copy of the documents against their manifest. Each proof is given by its checksum."""
+    checked = build_manifest(docs).verify(received)
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    proof_sha256 = F.sha2(siblings, 256).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof_sha256, "folded_root", "verified")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -48,3 +48,16 @@ TEXT_SIZES = f"""
 SELECT doc_id, strlen(body) + 1 AS size, {_crc32("body")} AS text_crc32
 FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)
 """
+
+KEPT_LINES = rf"""
+WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+placed AS (SELECT doc_id, unnest(lines) AS text, generate_subscripts(lines, 1) AS place FROM split),
+keyed AS (SELECT *, regexp_replace({_LOWER_CASE}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key FROM placed),
+shared AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+),
+judged AS (SELECT *, coalesce(keeper <> doc_id, false) AS goes FROM keyed LEFT JOIN shared USING (key))
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+       sha256(coalesce(string_agg(text, chr(10) ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""

@@ -35,23 +35,28 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(str(archive))
 
 
-def with_computed(rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
+def with_computed(
+    rows: DataFrame, column: str, compute: Callable[..., Sequence], schema: str, beside: Sequence[str] = ()
+) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns in that order for a slice of ``column``.
 
-    Only that column travels to Python.
+    It is also given the same rows of the columns ``beside``. No others travel to Python.
     """
     ship_library(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result_type))
 
     @F.arrow_udf(result_type)
-    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def computed(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch):
-                results = [pa.array(values, field.type) for values, field in zip(compute(part), fields, strict=True)]
-                yield pa.StructArray.from_arrays(results, fields=fields)
-
-    return with_fields(rows, computed(column))
+            (values, *others), start = batch if beside else [batch], 0
+            for part in slices(values):
+                results = compute(part, *(other.slice(start, len(part)) for other in others))
+                typed = [pa.array(result, field.type) for result, field in zip(results, fields, strict=True)]
+                yield pa.StructArray.from_arrays(typed, fields=fields)
+                start += len(part)
+
+    return with_fields(rows, computed(column, *beside))
 
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:

@@ -3,7 +3,8 @@
 import random
 import re
 import string
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.llm.recipe import DOCUMENTS
-from tests.support import physical_plan, table
+from airlens.session import shared_folder
+from tests.support import physical_plan, settings, table
 
 # Null, empty and blank texts, white space beyond ASCII, other scripts, and characters outside the basic plane.
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "a\xa0b \x85 c\x1fd", "ÉCOLE École", "你好 世界", "\U0001f600 \x00"]
@@ -41,6 +43,18 @@ def with_clashing_columns(docs: DataFrame, *names: str) -> DataFrame:
     return docs.withColumns({name: F.lit(name) for name in (*names, "FIELDS", "fields_", "a.b")})
 
 
+@contextmanager
+def remote_shared_folder(spark: SparkSession, folder: Path) -> Iterator[None]:
+    """While active, the shared folder has a path that only Hadoop can open."""
+    mount, context = f"fs.viewfs.mounttable.{folder.name.replace('_', '')}.link./shared", spark.sparkContext
+    context._jsc.hadoopConfiguration().set(mount, folder.as_uri())
+    context._jsc.sc().env().conf().set(f"spark.hadoop.{mount}", folder.as_uri())
+    shared_folder(spark)
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": f"viewfs://{folder.name.replace('_', '')}/shared"}):
+            yield
+
+
 def assert_stays_in_the_jvm(rows: DataFrame) -> None:
     assert not re.search("Python|Pandas|InArrow", physical_plan(rows))
 
