@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Results do not depend on any of these; they only make the jobs cheaper to run.
 RECOMMENDED_SETTINGS = {
@@ -68,6 +69,29 @@ def written_out(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def observed[T](rows: DataFrame, write: Callable[[DataFrame], T], *aggregates: Column) -> tuple[T, list]:
+    """What ``write`` returns for the rows, and their ``aggregates``, which are taken on the way and cost no job.
+
+    ``write`` must store all rows, once and without shuffling them first: only in a job's last stage does Spark count
+    a task that was run again just once. Aggregates are merged in the application, so each must stay small.
+    """
+    observation, names = Observation(), [f"figure_{number}" for number in range(len(aggregates))]
+    result = write(rows.observe(observation, *(each.alias(name) for each, name in zip(aggregates, names))))
+    figures = observation.get
+    return result, [figures[name] for name in names]
+
+
+@contextmanager
+def temporarily(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of Spark's SQL settings for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def spread(stored: DataFrame, by: str) -> DataFrame:
     """Share a scan or a checkpoint among all cores before costly work on each row, unless it is shared already."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

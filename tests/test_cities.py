@@ -59,12 +59,20 @@ def test_quoted_cells_may_span_lines_and_damaged_files_are_refused_whole(warehou
     write(folder / "b cut.csv", 'city,country_code\nLagos,NG\n"Abu')
     write(folder / "c empty.csv", "")
     with pytest.raises(ValueError, match="are empty; 1 file.* end inside a quoted cell"):
-        seed_cities(warehouse, str(folder), strict=True)
-    report = values(seed_cities(warehouse, str(folder)).report, "file_name", "verdict", "inserted")
+        seed_cities(warehouse, str(folder), strict=True, multiline=True)
+    report = values(seed_cities(warehouse, str(folder), multiline=True).report, "file_name", "verdict", "inserted")
     assert [row[1:] for row in report] == [("accepted", 2), ("unclosed_quote", 0), ("empty", 0)]
     assert values(warehouse.cities.read(), "id", "city") == [(1, "Oslo"), (2, "Bergen")]
 
 
+def test_a_stray_quote_spoils_only_its_own_line_unless_cells_may_span_lines(warehouse, tmp_path):
+    path = tmp_path / "cities.csv"
+    path.write_text('city,country_code,state\nAby,SE,\n"Broken,FR,\nBergen,NO,\nCork,IE,\n')
+    assert values(seed_cities(warehouse, str(path)).report, *COUNTS) == [(3, 0, 1)]
+    assert values(choose_cities(warehouse, CitySource("file", str(path)), "test"), "city") == ["Aby", "Bergen", "Cork"]
+    assert choose_cities(warehouse, CitySource("file", str(path), multiline=True), "test").isEmpty()
+
+
 def test_records_end_where_a_csv_reader_ends_them(spark, either_layout):
     draw = random.Random(4)
     texts = ["".join(draw.choices('a,,""', k=draw.randint(1, 6))) for _ in range(400)]
