@@ -1,8 +1,10 @@
 """The reports of :mod:`airlens.analytics` over a data folder."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from airlens.analytics import deliveries, operations, spatial, summaries, timeseries
+from airlens.analytics import deliveries, guidelines, operations, spatial, summaries, timeseries
 from airlens.operators.selection import union_all
 from airlens.plans.common import report
 from airlens.schemas import BATCH_ROWS, CITIES, GEOCODING_CACHE, HISTORY_RESPONSES, OBSERVATIONS, RAW_RESPONSES
@@ -24,6 +26,13 @@ def category_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.hours_by_category(read_table(spark, data_dir, OBSERVATIONS))
 
 
+def guideline_exceedances(
+    spark: SparkSession, data_dir: str, limits: Mapping[str, float] = guidelines.GUIDELINES
+) -> DataFrame:
+    """On how many sufficiently measured days each location exceeded each health guideline, and its worst day."""
+    return guidelines.exceedances(read_table(spark, data_dir, OBSERVATIONS), limits)
+
+
 def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical daily cycle of pollution per country, by local solar hour."""
     return summaries.daily_cycle(read_table(spark, data_dir, OBSERVATIONS))

@@ -236,3 +236,25 @@ EXACT_DAILY_COVERAGE = f"""
 EXACT_HEAVY_HITTERS = """
     SELECT geo_id, count(*) AS estimated_rows, (sum(count(*)) OVER ())::BIGINT AS total_rows
     FROM batch_rows WHERE geo_id IS NOT NULL GROUP BY geo_id QUALIFY 40 * estimated_rows >= total_rows"""
+
+GUIDELINE_EXCEEDANCES = f"""
+    WITH limits (pollutant, guideline) AS (
+        VALUES ('pm2_5', 15), ('pm10', 45), ('no2', 25), ('so2', 40), ('co', 4000), ('o3', 100)),
+    readings AS (UNPIVOT observations ON pm2_5, pm10, no2, so2, co, o3 INTO NAME pollutant VALUE reading),
+    hourly AS (
+        SELECT geo_id, pollutant, {_HOUR} AS hour,
+               (2 * (sum(reading) * 10000)::HUGEINT + count(*)) // (2 * count(*)) AS units
+        FROM readings WHERE reading >= 0 GROUP BY ALL),
+    running AS (
+        SELECT geo_id, pollutant, hour + later AS last_hour, (2 * sum(units) + count(*)) // (2 * count(*)) AS mean
+        FROM hourly, range(8) AS shifts(later) WHERE pollutant = 'o3' GROUP BY ALL HAVING count(*) >= 6),
+    levels AS (
+        SELECT geo_id, pollutant, floor(hour / 24) AS day, (2 * sum(units) + count(*)) // (2 * count(*)) AS level
+        FROM hourly WHERE pollutant <> 'o3' GROUP BY ALL HAVING count(*) >= 18
+        UNION ALL
+        SELECT geo_id, pollutant, floor(last_hour / 24), max(mean) FROM running GROUP BY ALL HAVING count(*) >= 18)
+    SELECT geo_id, pollutant, count(level) AS valid_days, count(*) FILTER (level > guideline * 10000) AS exceeded_days,
+           max(level)::DOUBLE / 1e4 AS worst_level,
+           DATE '1970-01-01' + first(day ORDER BY level DESC, day)::INTEGER AS worst_day
+    FROM (SELECT DISTINCT geo_id FROM observations) CROSS JOIN limits LEFT JOIN levels USING (geo_id, pollutant)
+    GROUP BY geo_id, pollutant"""
