@@ -17,7 +17,7 @@ from airlens.jobs.ledger import register_requests
 from airlens.jobs.load import merge_exports, merge_exports_into_database
 from airlens.jobs.rebuild import REPLAYED_GOLD, rekey_locations, replay_runs, rescore_gold
 from airlens.jobs.retention import archive_responses, compact, purge
-from airlens.jobs.serving import export_dashboard, register_views
+from airlens.jobs.serving import export_dashboard, refresh_dashboard, register_views
 from airlens.jobs.settings import CITY_SOURCES, CitySource, RunSettings, Targets
 from airlens.operators.quality import audit_lineage, verify_cutover
 from airlens.plans.catalog import all_queries
@@ -26,6 +26,7 @@ from airlens.sources.database import Database
 from airlens.sources.exports import DEFAULT_OBJECT_PATH
 from airlens.sources.landing import stream_answers, stream_files, take_answers
 from airlens.sources.warehouse import DEFAULT_GOLD_TABLE, Warehouse
+from airlens.streaming.deliveries import maintain_deliveries
 from airlens.streaming.exports import maintain_alerts, maintain_country_hours, maintain_snapshot
 from airlens.streaming.ledger import maintain_ledger
 from airlens.streaming.responses import maintain_api_health, maintain_gold, maintain_responses, streamed_gold
@@ -33,6 +34,7 @@ from airlens.streaming.serving import maintain_dashboard
 
 STREAMS = {
     "dashboard": (schemas.HISTORY_RESPONSES, maintain_dashboard),
+    "deliveries": (schemas.BATCH_ROWS, maintain_deliveries),
     "responses": (schemas.HISTORY_RESPONSES, maintain_responses),
     "api-health": (schemas.HISTORY_RESPONSES, maintain_api_health),
     "gold": (schemas.RAW_RESPONSES, maintain_gold),
@@ -62,7 +64,7 @@ def _database(args: argparse.Namespace) -> Database | None:
 
 def _seed(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Add the cities of CSV files to the city table."""
-    seed_cities(warehouse, args.path, strict=not args.lenient).report.show(truncate=False)
+    seed_cities(warehouse, args.path, strict=not args.lenient, multiline=True).report.show(truncate=False)
 
 
 def _plan(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -83,7 +85,7 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
         object_path_template=args.object_path,
         database=database if args.to_database else None,
     )
-    cities = CitySource(args.city_source, args.cities_path, database)
+    cities = CitySource(args.city_source, args.cities_path, database, multiline=True)
     settings = RunSettings(args.geocoder_dir, args.history_dir, cities, targets, strict=not args.lenient)
     run_etl(warehouse, settings, args.source, args.history_hours, args.end, args.started_at)
 
@@ -145,13 +147,14 @@ def _compact(warehouse: Warehouse, _args: argparse.Namespace) -> None:
 
 
 def _export_dashboard(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Write the dashboard's payload as JSON Lines, from one of the warehouse's gold tables or from a database."""
+    """Write the dashboard's payload as JSON Lines: the changed days of gold, or all of another table or a database."""
     if database := _database(args):
-        rows = database.read(warehouse.spark, warehouse.gold_table, split_by="ts")
+        export_dashboard(database.read(warehouse.spark, warehouse.gold_table, split_by="ts"), args.folder)
+    elif args.source == "gold":
+        print(f"{len(refresh_dashboard(warehouse, args.folder))} day(s) exported")
     else:
-        tables = {"gold": warehouse.gold, "stream": streamed_gold(warehouse), "replay": warehouse.table(REPLAYED_GOLD)}
-        rows = tables[args.source].read()
-    export_dashboard(rows, args.folder)
+        table = streamed_gold(warehouse) if args.source == "stream" else warehouse.table(REPLAYED_GOLD)
+        export_dashboard(table.read(), args.folder)
 
 
 def _verify(warehouse: Warehouse, _args: argparse.Namespace) -> int:

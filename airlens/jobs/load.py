@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.times import as_utc, run_id_at, utc_day
-from airlens.jobs.rebuild import store_scored
+from airlens.jobs.rebuild import Changes, merge_and_rescore
 from airlens.jobs.settings import Targets
 from airlens.operators import conform
-from airlens.operators.merge import IDENTITY_COLUMNS, upsert
+from airlens.operators.merge import IDENTITY_COLUMNS
 from airlens.operators.quality import check_key
 from airlens.operators.selection import keep_greatest, union_all
 from airlens.operators.transform import risk_columns, with_risk
@@ -28,12 +28,16 @@ class NoPublishTarget(ValueError):
 
 
 class GoldLoad(NamedTuple):
-    """One merge into gold: the ``keys`` and ``days`` it touched, its time, and the last id given out before."""
+    """One merge into gold: the ``keys`` and ``days`` it touched, its time, and the last id given out before.
+
+    A merge that rescored also knows its ``changes``.
+    """
 
     keys: DataFrame
     days: Sequence[date]
     loaded_at: datetime
     last_id_before: int
+    changes: Changes | None = None
 
     def with_action(self, gold: DataFrame, time_is_unique: bool = True) -> DataFrame:
         """Tell for each row of gold whether this load ``inserted``, ``updated`` or ``kept`` it.
@@ -84,23 +88,24 @@ def merge_exports(
     loaded_at: datetime | None = None,
     measures: Sequence[str] = MEASURES,
     rescore: bool = False,
+    load: str | None = None,
 ) -> GoldLoad:
     """Upsert exported rows into gold, writing whichever of ``measures`` they supply.
 
-    Rows that gold cannot store go to the rejects ``exported_rows``. Of the others, the last exported wins.
-    Category and risk score follow each merged row. With ``rescore``, the same write also brings the rolling
-    means up to date, which takes rewriting all days from the first one touched.
+    Rows that gold cannot store go to the rejects ``exported_rows``, under ``load`` or else the time. Of the others,
+    the last exported wins. Category and risk score follow each merged row. With ``rescore``, the same write also
+    brings the rolling means up to date, in the merged rows and in the 23 rows after each.
     """
     loaded_at, gold = as_utc(loaded_at), warehouse.gold
     picked = _winners_and_refused(exports, measures)
     last_id_before = gold.last_id()
     picked, (days,) = gold.with_new_ids_and_figures(picked, _storable_days())
-    rows = _stamped(_without_refused(warehouse, picked, "exported_rows", run_id_at(loaded_at)), loaded_at)
+    rows = _stamped(_without_refused(warehouse, picked, "exported_rows", load or run_id_at(loaded_at)), loaded_at)
+    merged = GoldLoad(rows.select(*GOLD_KEY), days, loaded_at, last_id_before)
     if rescore:
-        store_scored(gold, upsert(gold.read(days), rows, GOLD_KEY), days)
-    else:
-        gold.overwrite(upsert(gold.read(days), rows, GOLD_KEY, risk_columns()), days)
-    return GoldLoad(rows.select(*GOLD_KEY), days, loaded_at, last_id_before)
+        return merged._replace(changes=merge_and_rescore(warehouse, rows))
+    gold.upsert(rows, days, risk_columns())
+    return merged
 
 
 def merge_exports_into_database(
@@ -152,7 +157,7 @@ def publish(
         raise ValueError(f"The batch has {repeated} location-hours more than once")
 
     if targets.table:
-        gold.overwrite(upsert(gold.read(days), _stamped(storable, loaded_at), GOLD_KEY), days)
+        gold.upsert(_stamped(storable, loaded_at), days)
         gold_load = GoldLoad(storable.select(*GOLD_KEY), days, loaded_at, last_id_before)
         destinations.append(Destination("table", name, gold.read))
     for target, root, template in (

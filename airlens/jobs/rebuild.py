@@ -1,29 +1,48 @@
-"""Deriving gold anew: from the stored payloads, or from its own measures."""
+"""Deriving gold anew: from the stored payloads, or from its own measures, whole or around a batch."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.scoring import RISK_WEIGHTS
 from airlens.functions.text import geo_id
+from airlens.functions.times import utc_day
+from airlens.jobs.location_days import location_days
 from airlens.operators.conform import to_gold_types
 from airlens.operators.dashboard import recent_rows
 from airlens.operators.geocoding import cached_places
 from airlens.operators.joins import lookup
+from airlens.operators.rescoring import CHANGES, days_in_reach, scored_changes
 from airlens.operators.runs import SUCCEEDED, with_state
 from airlens.operators.selection import keep_greatest
 from airlens.operators.transform import ROLLING_ROWS, build_gold, name_responses, score
-from airlens.schemas import GOLD_KEY, SCORED_ROWS
-from airlens.session import checkpoint, spread, written_out
-from airlens.sources.tables import ParquetTable
+from airlens.schemas import DAY_FOLDER, GOLD_KEY, SCORED_ROWS
+from airlens.session import checkpoint, observed, spread, written_out
 from airlens.sources.warehouse import Warehouse
 
 REPLAYED_GOLD = replace(SCORED_ROWS, name="replayed_gold")
 
 
+class Changes(NamedTuple):
+    """How many rows a merge changed in each way, and the ``days`` on which it did more than reload rows."""
+
+    inserted: int = 0
+    corrected: int = 0
+    rescored: int = 0
+    reloaded: int = 0
+    withdrawn: int = 0
+    days: Sequence[date] = ()
+
+    @property
+    def loaded(self) -> int:
+        """The rows that were written with new values or a new lineage."""
+        return self.inserted + self.corrected + self.rescored + self.reloaded
+
+
 def replay_runs(warehouse: Warehouse) -> DataFrame:
     """Rebuild gold from the payloads of all successful runs, into the table ``replayed_gold``.
 
@@ -52,26 +71,35 @@ def rescore_gold(warehouse: Warehouse, since: date | None = None, weights: Mappi
     if since is None:
         gold.overwrite(to_gold_types(score(gold.read(), weights=weights)))
         return
-    days = [day for day in gold.stored_days() if day >= since]
-    store_scored(gold, gold.read(days), days, weights)
+    stored_days = gold.stored_days()
+    earlier, days = [day for day in stored_days if day < since], [day for day in stored_days if day >= since]
+    lead_in = recent_rows(gold.read(earlier).select(*GOLD_KEY, "pm2_5"), ROLLING_ROWS - 1).drop("position")
+    due = gold.read(days).withColumn("is_due", F.lit(True))
+    scored = score(due.unionByName(checkpoint(lead_in), allowMissingColumns=True), weights=weights)
+    gold.overwrite(to_gold_types(scored.filter("is_due")), days)
 
 
-def store_scored(
-    gold: ParquetTable, rows: DataFrame, days: Sequence[date], weights: Mapping[str, float] = RISK_WEIGHTS
-) -> None:
-    """Make ``rows`` all that gold holds for ``days``, and rescore from the first of them on, in one write.
+def merge_and_rescore(warehouse: Warehouse, incoming: DataFrame) -> Changes:
+    """Upsert stored ``incoming`` rows of gold's types, and rescore them and the rows whose means they change.
 
-    Of the days before, three columns are read once, for each location's last readings.
+    A table whose scores were those of its whole history stays so. Only days within 23 rows of an incoming key are read
+    and only days with a changed row are rewritten, all in one write. Beyond that, the cost is one narrow scan of the
+    summaries of :func:`location_days`.
     """
-    if not days:
-        return
-    other_days = sorted(set(gold.stored_days()) - set(days))
-    earlier, later = [day for day in other_days if day < min(days)], [day for day in other_days if day > min(days)]
-    due = checkpoint(rows.select(*gold.spec.columns)).unionByName(gold.read(later)).withColumn("is_due", F.lit(True))
-    lead_in = recent_rows(gold.read(earlier).select(*GOLD_KEY, "pm2_5"), ROLLING_ROWS - 1).drop("position")
-    lead_in = checkpoint(lead_in.join(due.select("geo_id").distinct(), "geo_id", "left_semi"))
-    scored = score(due.unionByName(lead_in, allowMissingColumns=True), weights=weights)
-    gold.overwrite(to_gold_types(scored.filter("is_due")), [*days, *later])
+    gold, day = warehouse.gold, utc_day("ts")
+    reach = days_in_reach(incoming, location_days(warehouse))
+    reach, (nearby_days, largest) = observed(reach, written_out, F.collect_set(DAY_FOLDER), F.max("location_rows"))
+    if not nearby_days:
+        return Changes()
+    changes, (written_days, changed_days, *counts) = observed(
+        scored_changes(gold.read(sorted(nearby_days)), incoming, reach, largest),
+        checkpoint,
+        F.collect_set(day),
+        F.collect_set(F.when(F.col("change") != "reloaded", day)),
+        *(F.count_if(F.col("change") == kind) for kind in CHANGES),
+    )
+    gold.upsert(changes, sorted(written_days))
+    return Changes(*counts, days=sorted(changed_days))
 
 
 def rekey_locations(warehouse: Warehouse) -> DataFrame:

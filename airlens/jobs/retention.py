@@ -1,14 +1,17 @@
 """Keeping the live tables lean: purges on request, archiving of old payloads, and compaction."""
 
+import operator
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.times import DEFAULT_HISTORY_HOURS, utc_day
+from airlens.jobs.location_days import refresh_location_days
 from airlens.jobs.rebuild import REPLAYED_GOLD
-from airlens.operators.joins import lookup
+from airlens.operators.id_sets import IdSet
 from airlens.operators.selection import union_all
 from airlens.schemas import RAW_RESPONSES
 from airlens.session import checkpoint
@@ -30,19 +33,18 @@ def purge(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
     Gold rows outlive their response and are only unlinked from it. Returns one row per change:
     ``table_name``, ``id`` and the ``action``, ``deleted`` or ``unlinked``. The same rows are taken, unreported,
-    from the copies of raw and gold rows that streams, replays and stopped writes have made.
+    from the copies of raw and gold rows that streams, replays, summaries and stopped writes have made.
+
+    Short lists of ids are searched for with filters, which skip the row groups that have none of them.
     """
     archive = warehouse.table(RAW_ARCHIVE)
-
-    def requested(column: str) -> DataFrame:
-        return requests.selectExpr(f"{column} AS id").filter("id IS NOT NULL").distinct()
-
-    of_cities, of_runs = _Rule({"id": requested("city_id")}), _Rule({"id": requested("run_key")})
+    of_cities, of_runs = _Rule({"id": IdSet.of(requests, "city_id")}), _Rule({"id": IdSet.of(requests, "run_key")})
     cities, runs = of_cities.changes(warehouse.cities), of_runs.changes(warehouse.runs)
-    parents = {"city_id": cities, "run_key": runs}
-    of_responses = _Rule({"id": requested("raw_response_id"), **parents})
+    parents = {"city_id": IdSet.of(cities), "run_key": IdSet.of(runs)}
+    of_responses = _Rule({"id": IdSet.of(requests, "raw_response_id"), **parents})
     responses = of_responses.changes(warehouse.raw_responses)
-    of_gold, of_city_rows = _Rule(parents, unlink={"raw_response_id": responses}), _Rule({"city_id": cities})
+    of_gold = _Rule(parents, unlink={"raw_response_id": IdSet.of(responses)})
+    of_city_rows = _Rule({"city_id": parents["city_id"]})
 
     # A superseded row of a pool would come back into view once the row that beat it is gone.
     for pool in (streamed_gold(warehouse), streamed_responses(warehouse)):
@@ -67,6 +69,7 @@ def purge(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     ]
     for table, rule, changes in steps:
         rule.apply(table, changes)
+    refresh_location_days(warehouse)
     return union_all(
         changes.selectExpr(f"'{table.spec.name}' AS table_name", "id", "action") for table, _, changes in steps
     )
@@ -76,13 +79,15 @@ def purge(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 class _Rule:
     """Per column, the ids for which a row is deleted, and those for which the column only becomes null."""
 
-    delete: dict[str, DataFrame]
-    unlink: dict[str, DataFrame] = field(default_factory=dict)
+    delete: dict[str, IdSet]
+    unlink: dict[str, IdSet] = field(default_factory=dict)
 
     def changes(self, table: ParquetTable) -> DataFrame:
         """The table's rows that the rule hits, with their id and time where they have them, and the ``action``."""
         kept = [name for name in ("id", table.spec.day_column) if name in table.spec.columns]
-        return checkpoint(self._with_action(table.read()).select(*kept, "action").filter("action IS NOT NULL"))
+        filters = (ids.may_hold(column) for column, ids in (self.delete | self.unlink).items())
+        candidates = table.read().filter(reduce(operator.or_, filters))
+        return checkpoint(self._with_action(candidates).select(*kept, "action").filter("action IS NOT NULL"))
 
     def apply(self, table: ParquetTable, changes: DataFrame) -> None:
         """Rewrite the days of the ``changes``, and whatever stopped writes to the table have left behind."""
@@ -97,7 +102,7 @@ class _Rule:
         action = "CASE"
         for outcome, doomed in (("deleted", self.delete), ("unlinked", self.unlink)):
             for column, ids in doomed.items():
-                rows = lookup(rows, ids.selectExpr(f"id AS {column}", f"true AS {column}_goes"), [column], "left")
+                rows = ids.mark(rows, column, f"{column}_goes")
                 action += f" WHEN {column}_goes THEN '{outcome}'"
         return rows.withColumn("action", F.expr(f"{action} END"))
 

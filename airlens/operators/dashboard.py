@@ -8,9 +8,10 @@ from pyspark.sql.types import DecimalType, DoubleType, TimestampType
 
 from airlens.functions.numbers import round_binary
 from airlens.functions.text import location_label
-from airlens.functions.times import iso_text, parse_utc
+from airlens.functions.times import iso_text, parse_utc, utc_day
 from airlens.operators.selection import first_per_key, first_rows, keep_greatest, keep_least
 from airlens.operators.series import Series, number_rows
+from airlens.schemas import DASHBOARD_COLUMNS, DAY_FOLDER
 from airlens.session import checkpoint
 
 # The metrics that can be charted and compared.
@@ -31,6 +32,25 @@ def latest_rows(gold: DataFrame) -> DataFrame:
     return keep_greatest(gold, ["geo_id"], ["ts"], F.count("*").alias("row_count"))
 
 
+def day_summaries(gold: DataFrame) -> DataFrame:
+    """Per location and UTC day: its newest row as served, its ``row_count``, and a ``digest`` of all it serves.
+
+    Summaries merge: counts add up, digests combine by exclusive or, and the newest row wins.
+    """
+    # The hash function passes over nulls, so without the flags a value could move to another column unnoticed.
+    hashed = ", ".join(f"{name}, {name} IS NULL" for name in DASHBOARD_COLUMNS)
+    figures = F.count("*").alias("row_count"), F.expr(f"bit_xor(xxhash64({hashed})) AS digest")
+    dated = gold.select(*DASHBOARD_COLUMNS, utc_day("ts").alias(DAY_FOLDER))
+    return keep_greatest(dated, ["geo_id", DAY_FOLDER], ["ts"], *figures).hint("rebalance", DAY_FOLDER)
+
+
+def latest_of_summaries(summaries: DataFrame) -> DataFrame:
+    """The :func:`latest_rows` of the gold rows that the :func:`day_summaries` stand for."""
+    days = summaries.select(*DASHBOARD_COLUMNS, F.col("row_count").alias("day_rows"))
+    latest = keep_greatest(days, ["geo_id"], ["ts"], F.sum("day_rows").alias("row_count"))
+    return latest.select(*DASHBOARD_COLUMNS, "row_count")
+
+
 def directory(latest: DataFrame) -> DataFrame:
     """Add each location's ``label`` and its ``position`` in the list."""
     return number_rows(latest, DIRECTORY_ORDER).withColumn("label", location_label())
@@ -87,14 +107,27 @@ def select_locations(latest: DataFrame, requested: Sequence[str]) -> DataFrame:
 
 
 def trends(gold: DataFrame, requested: Sequence[str]) -> DataFrame:
-    """The whole series of each selected location, numbered by time in ``position``."""
-    latest = latest_rows(gold.select("ts", *DIRECTORY_ORDER))
-    selections = select_locations(latest, requested).select("requested", "geo_id")
-    # One row per requested id is broadcast, whatever the size of the table.
-    series = checkpoint(gold.join(F.broadcast(selections), "geo_id"))
+    """The whole series of each selected location, numbered by time in ``position``.
+
+    Known locations are read through a filter that reaches the files. Only for an unknown one is the whole directory
+    needed, to find its first entry.
+    """
+    known = [geo_id for (geo_id,) in series_of(gold, requested).select("geo_id").distinct().collect()]
+    askers = {geo_id: [geo_id] for geo_id in known}
+    if unknown := sorted(set(requested) - set(known)):
+        for first in latest_rows(gold.select("ts", *DIRECTORY_ORDER)).orderBy(*DIRECTORY_ORDER).take(1):
+            askers.setdefault(first.geo_id, []).extend(unknown)
+    by_location = F.create_map(*(F.lit(part) for entry in askers.items() for part in entry))
+    asker = F.explode(by_location.cast("map<string, array<string>>")[F.col("geo_id")])
+    series = checkpoint(series_of(gold, list(askers)).withColumn("requested", asker))
     return number_rows(series, ["ts"], within=["requested"])
 
 
+def series_of(gold: DataFrame, geo_ids: Sequence[str]) -> DataFrame:
+    """The rows of a few locations. Parquet skips the row groups that have none of them."""
+    return gold.filter(F.col("geo_id").isin(list(geo_ids)))
+
+
 def recent_rows(gold: DataFrame, count: int = 8) -> DataFrame:
     """The last rows of every location; ``position`` 1 is the newest."""
     return first_per_key(gold, ["geo_id"], [F.desc("ts")], count)

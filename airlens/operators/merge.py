@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 IDENTITY_COLUMNS = ("id", "created_at")
+WITHDRAWN = "is_withdrawn"
 
 
 def upsert(
@@ -16,7 +17,11 @@ def upsert(
     Every column that ``incoming`` supplies overwrites the stored value, also with null. Columns that it
     lacks are left alone, and a stored row keeps its ``id`` and ``created_at``. In the rows that
     ``incoming`` touches, the ``derived`` columns are then worked out from the merged values.
+    A row whose ``is_withdrawn`` is true, if there is such a column, deletes its key.
     """
+    if WITHDRAWN in incoming.columns and WITHDRAWN not in stored.columns:
+        flagged = upsert(stored.withColumn(WITHDRAWN, F.lit(False)), incoming, key, derived)
+        return flagged.filter(f"{WITHDRAWN} IS NOT TRUE").drop(WITHDRAWN)
     supplied = [name for name in stored.columns if name in incoming.columns and name not in key]
 
     def merged(name: str) -> str:

@@ -44,17 +44,24 @@ class Series:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], sized_like: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        sized_like: DataFrame | None = None,
+        largest: int | None = None,
     ) -> "Series":
         """Prepare ``rows``, which takes one job to count the keys.
 
         If ``rows`` is costly to compute, checkpoint it, or pass cheaper rows that have at least as many
-        of each key as ``sized_like``.
+        of each key as ``sized_like``. If no key can have more than ``largest`` rows and those are too few
+        to be hot, nothing is counted.
         """
         keys, order = tuple(keys), tuple(order)
         if not keys:
             return cls(_as_slices(rows.repartitionByRange(*order)), keys, order, is_sliced=True)
-        hot_keys = _hot_keys(rows if sized_like is None else sized_like, keys)
+        may_be_hot = largest is None or largest > _hot_key_floor(rows)
+        hot_keys = _hot_keys(rows if sized_like is None else sized_like, keys) if may_be_hot else None
         if hot_keys is None:
             return cls(rows, keys, order, is_sliced=False)
         hot, ordinary = (lookup(rows, F.broadcast(hot_keys), keys, how) for how in ("left_semi", "left_anti"))
@@ -248,14 +255,16 @@ def _totals_by_probes(
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hot keys, if there are any. By their definition there are fewer than two per task."""
-    spark = rows.sparkSession
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     largest, total = sizes.selectExpr("coalesce(max(_size), 0)", "coalesce(sum(_size), 0)").first()
-    floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    limit = max(floor, total // (2 * shuffle_partitions(spark)))
+    limit = max(_hot_key_floor(rows), total // (2 * shuffle_partitions(rows.sparkSession)))
     return checkpoint(sizes.filter(f"_size > {limit}").drop("_size")) if largest > limit else None
 
 
+def _hot_key_floor(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def _as_slices(ranges: DataFrame) -> DataFrame:
     # Range bounds come from a sample; the checkpoint makes every later pass see the same slices.
     return checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))

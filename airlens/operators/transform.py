@@ -12,7 +12,7 @@ from airlens.operators.payloads import read_items, rejected_items, usable_items
 from airlens.operators.selection import first_per_key, keep_greatest
 from airlens.operators.series import Series
 from airlens.schemas import BATCH_COLUMNS, GOLD_KEY, POLLUTANTS
-from airlens.session import checkpoint
+from airlens.session import checkpoint, observed
 
 # The "24h" mean covers this many rows, whatever the gaps between them.
 ROLLING_ROWS = 24
@@ -59,8 +59,8 @@ def build_gold(
     All responses form one batch, unless ``per`` names columns whose every value is a batch of its own.
     The rolling mean sees only its batch. The gold columns come first; other input columns follow.
     """
-    items = checkpoint(winning_items(responses, precedence, per))
-    rows = score(usable_items(items), per)
+    items, (count,) = observed(winning_items(responses, precedence, per), checkpoint, F.count("*"))
+    rows = score(usable_items(items), per, largest=count)
     others = [name for name in rows.columns if name not in (*BATCH_COLUMNS, "position")]
     return Transformed(rows.select(*BATCH_COLUMNS, *others), rejected_items(items))
 
@@ -70,9 +70,14 @@ def stamp_run(rows: DataFrame, run_key: int) -> DataFrame:
     return rows.withColumn("run_key", F.lit(run_key).cast("bigint"))
 
 
-def score(rows: DataFrame, per: Sequence[str] = (), weights: Mapping[str, float] = RISK_WEIGHTS) -> DataFrame:
-    """Add all three derived columns to rows that are unique per location and hour."""
-    return with_risk(with_rolling_mean(rows, per), weights)
+def score(
+    rows: DataFrame, per: Sequence[str] = (), weights: Mapping[str, float] = RISK_WEIGHTS, largest: int | None = None
+) -> DataFrame:
+    """Add all three derived columns to rows that are unique per location and hour.
+
+    ``largest`` is a bound on the rows of any one location, where the caller knows one.
+    """
+    return with_risk(with_rolling_mean(rows, per, largest=largest), weights)
 
 
 def risk_columns(weights: Mapping[str, float] = RISK_WEIGHTS) -> dict[str, Column]:
@@ -85,15 +90,16 @@ def with_risk(rows: DataFrame, weights: Mapping[str, float] = RISK_WEIGHTS) -> D
     return rows.withColumns(risk_columns(weights))
 
 
-def with_rolling_mean(rows: DataFrame, per: Sequence[str] = (), length: int = ROLLING_ROWS) -> DataFrame:
+def with_rolling_mean(
+    rows: DataFrame, per: Sequence[str] = (), length: int = ROLLING_ROWS, largest: int | None = None
+) -> DataFrame:
     """Add ``pm2_5_24h_avg``, over this and the location's previous rows. A null takes a slot."""
 
     def rolling_mean(window):
         return {"pm2_5_24h_avg": exact_mean("pm2_5", window.rowsBetween(1 - length, 0))}
 
-    keys = (*per, "geo_id")
     # The series of one response is no longer than its payload, so there is no hot key to look for.
-    series = Series(rows, keys, ("ts",), False) if "raw_response_id" in per else Series.of(rows, keys, ["ts"])
+    series = Series.of(rows, (*per, "geo_id"), ["ts"], largest=0 if "raw_response_id" in per else largest)
     return series.look_back(length - 1, rolling_mean).to_frame()
 
 

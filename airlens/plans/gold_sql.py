@@ -64,9 +64,11 @@ OBSERVATIONS_DEDUP = f"""
            count(*) OVER (PARTITION BY geo_id, ts) AS versions
     FROM {KEYED_EXPORTS} QUALIFY {IS_CURRENT_EXPORT}"""
 
+CONFORMED_EXPORTS = _conformed(POLLUTANTS)
+
 GOLD_CONFORM = f"""
     SELECT row_id, problem IS NULL AS accepted, problem, geo_id, ts, lat, lon, aqi, {POLLUTANT_VALUES}
-    FROM {_conformed(POLLUTANTS)}"""
+    FROM {CONFORMED_EXPORTS}"""
 
 # ``id`` is null in inserted rows, since new ids are free.
 UPSERTED_GOLD_WITHOUT_NEW_IDS = f"""

@@ -18,6 +18,7 @@ from airlens.plans.common_sql import (
     scored,
     utc_day,
 )
+from airlens.plans.gold_sql import CONFORMED_EXPORTS
 from airlens.plans.responses_sql import GEO_ID, GOOD_ANSWERS
 
 GOLD_INCREMENTAL_STREAM = f"""
@@ -75,3 +76,49 @@ LANDING_TO_DASHBOARD_STREAM = f"""
     SELECT geo_id, ts, origin, ts = max(ts) OVER (PARTITION BY geo_id) AS is_latest, city, country_code, lat, lon, aqi,
            {POLLUTANT_VALUES}, pm2_5_24h_avg, aqi_category, risk_score
     FROM ({scored("merged")})"""
+
+# Without ``error_message``, which is free. The whole table is scored anew after each delivery.
+DELIVERY_ATTEMPTS_WITHOUT_MESSAGES = f"""
+    WITH deliveries AS (
+        SELECT day, row_number() OVER (ORDER BY day) AS step
+        FROM (SELECT DISTINCT {utc_day("exported_at")} AS day FROM batch_rows)),
+    steps AS (SELECT 0 AS step UNION ALL SELECT step FROM deliveries),
+    versions AS (
+        SELECT {READING}, 0 AS since, NULL AS exported_at, NULL AS row_id FROM observations
+        UNION ALL
+        SELECT {READING}, step, exported_at, row_id
+        FROM {CONFORMED_EXPORTS} JOIN deliveries ON day = {utc_day("exported_at")} WHERE problem IS NULL),
+    merged AS (
+        FROM versions JOIN steps ON since <= step
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY step, geo_id, ts ORDER BY since DESC, exported_at DESC, row_id DESC)),
+    states AS MATERIALIZED (
+        SELECT *, [city, country_code] AS place, [lat, lon, aqi, {each_pollutant("{p}")}] AS reading
+        FROM ({scored("merged", "step, geo_id")})),
+    compared AS (
+        SELECT a.step, a.ts,
+               CASE WHEN b.ts IS NULL THEN 'inserted'
+                    WHEN a.place <> b.place OR a.reading IS DISTINCT FROM b.reading THEN 'corrected'
+                    WHEN a.pm2_5_24h_avg IS DISTINCT FROM b.pm2_5_24h_avg THEN 'rescored' END AS change
+        FROM states a LEFT JOIN states b ON a.step = b.step + 1 AND a.geo_id = b.geo_id AND a.ts = b.ts),
+    latest AS (
+        SELECT *, count(*) OVER (PARTITION BY step, geo_id) AS size
+        FROM states QUALIFY ts = max(ts) OVER (PARTITION BY step, geo_id)),
+    served AS (
+        SELECT step AS shown, coalesce(sum(size), 0)::BIGINT AS row_count, count(geo_id) AS location_count,
+               max(ts) AS latest_ts, avg(aqi) AS average_aqi,
+               first(geo_id ORDER BY risk_score DESC, city, country_code, geo_id) AS highest_risk_geo_id,
+               first(geo_id ORDER BY pm2_5 DESC NULLS LAST, city, country_code, geo_id) AS worst_pm25_geo_id
+        FROM steps LEFT JOIN latest USING (step) GROUP BY step),
+    attempts AS (
+        SELECT day, if(step = max(step) OVER (), 2, 1) AS attempt, 'succeeded' AS status, step, step AS shown
+        FROM deliveries
+        UNION ALL
+        SELECT day, 1, 'failed', NULL, step - 1 FROM deliveries WHERE step = (SELECT max(step) FROM deliveries)),
+    counted AS (
+        SELECT day, attempt, status, shown, count(*) FILTER (change = 'inserted') AS inserted_rows,
+               count(*) FILTER (change = 'corrected') AS corrected_rows,
+               count(*) FILTER (change = 'rescored') AS rescored_rows,
+               count(DISTINCT {utc_day("ts")}) FILTER (change IS NOT NULL) AS changed_days
+        FROM attempts LEFT JOIN compared USING (step) GROUP BY ALL)
+    SELECT * EXCLUDE (shown) FROM counted JOIN served USING (shown)"""

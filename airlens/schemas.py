@@ -24,14 +24,16 @@ READING_COLUMNS = ("ts", "city", "country_code", "lat", "lon", "geo_id", *MEASUR
 DASHBOARD_COLUMNS = (*READING_COLUMNS, *DERIVED_COLUMNS)
 BATCH_COLUMNS = (*LINEAGE_COLUMNS, *DASHBOARD_COLUMNS)
 RUN_COUNTS = ("city_count", "raw_response_count", "gold_row_count")
+# The partition column of stored tables and exports that are kept by UTC day.
+DAY_FOLDER = "utc_day"
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's columns and natural key.
 
-    ``day_column`` is the timestamp by whose UTC day the stored table is partitioned, and
-    ``id_column`` the surrogate key, if it has one.
+    ``day_column`` is the timestamp by whose UTC day the stored table is partitioned, and ``id_column`` the surrogate
+    key, if it has one. Its days may be ``bucketed_by`` a column. Single rows are ``looked_up_by`` some columns.
     """
 
     name: str
@@ -39,11 +41,19 @@ class TableSpec:
     key: tuple[str, ...]
     day_column: str | None = None
     id_column: str = "id"
+    bucketed_by: str | None = None
+    looked_up_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
 
+    @property
+    def parquet_options(self) -> dict[str, str]:
+        """Bloom filters, sized to each row group, for the columns by which rows are looked up."""
+        filters = [f"parquet.bloom.filter.enabled#{name}" for name in self.looked_up_by]
+        return dict.fromkeys(["parquet.bloom.filter.adaptive.enabled", *filters], "true")
+
 
 class ForeignKey(NamedTuple):
     """A column of ``child`` whose non-null values should be found in ``parent``."""
@@ -134,6 +144,7 @@ RAW_RESPONSES = TableSpec(
     },
     key=("city_id", "request_start_utc", "request_end_utc"),
     day_column="request_end_utc",
+    looked_up_by=("id", "run_key", "city_id"),
 )
 
 
@@ -165,6 +176,8 @@ GOLD = TableSpec(
     },
     key=GOLD_KEY,
     day_column="ts",
+    bucketed_by="geo_id",
+    looked_up_by=("geo_id", *LINEAGE_COLUMNS),
 )
 
 # Gold as it is handed over in a data folder, without the columns that can be derived.

@@ -1,7 +1,10 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import hashlib
+import json
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -44,6 +47,13 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
+    def signature(self) -> str:
+        """A checksum of the folder's listing. Spark never names two files alike, so any write changes it."""
+        jvm = SparkContext._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._path))
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths).strip("{}").split(",")
+        return hashlib.sha256("".join(sorted(listing)).encode()).hexdigest()
+
     def size(self) -> int:
         """The bytes stored here, in all subfolders."""
         return self._file_system.getContentSummary(self._path).getLength()
@@ -76,3 +86,19 @@ class OwnFolder(Location):
 
     def discard(self) -> None:
         self._file_system.delete(self._path, True)
+
+
+class Note:
+    """A small JSON value in a file. Where there is none, or a stop tore it, it reads as ``default``."""
+
+    def __init__(self, file: Location):
+        self._file = file
+
+    def read(self, default=None):
+        try:
+            return json.loads(self._file.read_text()) if self._file.exists() else default
+        except json.JSONDecodeError:
+            return default
+
+    def write(self, value) -> None:
+        self._file.write_text(json.dumps(value))

@@ -2,20 +2,22 @@
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.functions.times import utc_day
-from airlens.schemas import TableSpec
-from airlens.session import checkpoint
+from airlens.operators.merge import upsert
+from airlens.schemas import DAY_FOLDER, TableSpec
+from airlens.session import checkpoint, observed
+from airlens.sources.buckets import Buckets
 from airlens.sources.files import Location, OwnFolder
 
 log = logging.getLogger(__name__)
 
-DAY_FOLDER = "utc_day"
 # The days to which an operation is confined. None stands for the whole table.
 Days = Sequence[date] | None
 
@@ -99,6 +101,13 @@ class ParquetTable:
         names = (name.partition("=") for name in self._folder.names())
         return sorted(date.fromisoformat(day) for prefix, _, day in names if prefix == DAY_FOLDER)
 
+    def day_versions(self) -> dict[date, str]:
+        """For each of the :meth:`stored_days`, a text that stays the same only while its rows do."""
+        days = self.stored_days()
+        if not self._is_settled():
+            return dict.fromkeys(days, uuid.uuid4().hex)
+        return {day: (self._folder / name).signature() for day, name in zip(days, _folder_names(days))}
+
     def leftovers(self) -> list["ParquetTable"]:
         """The copies of rows that stopped writes left in the staging folder, each as a table of its own."""
         self._finish_stopped_write()
@@ -116,7 +125,8 @@ class ParquetTable:
         self._finish_stopped_write()
         rows = rows.selectExpr(*self.spec.columns)
         if self._folder.exists():
-            self._writer(self._laid_out(rows)).mode("append").parquet(self.path)
+            buckets = self._buckets(is_whole=False)
+            self._write(self._laid_out(rows, buckets), self._folder, buckets)
         else:
             self.overwrite(self.read().unionByName(rows))
 
@@ -126,37 +136,31 @@ class ParquetTable:
         self.overwrite(combine(self.read(days), incoming), days)
         return days
 
-    def overwrite(self, rows: DataFrame, days: Days = None) -> None:
-        """Make ``rows``, which may be derived from this table, all that is stored for ``days``."""
-        if days is not None and not days:
-            return
+    def upsert(self, incoming: DataFrame, days: Days, derived: Mapping[str, Column] | None = None) -> None:
+        """Merge rows of these ``days`` on the table's key. Stored rows that lie in buckets are not shuffled."""
         self._finish_stopped_write()
-        is_first_write = not self._folder.exists()
-        rows = rows.selectExpr(*self.spec.columns)
-        if is_first_write and days is not None and self._initial_path:
-            rows = rows.unionByName(self.read().filter(~self._is_on(days)))
-
-        staged = OwnFolder(self._staging)
-        self._writer(self._laid_out(rows)).parquet(staged.uri)
-        if is_first_write:
-            staged.move_to(self._folder)
+        buckets = self._buckets(is_whole=False)
+        if days and buckets and buckets.is_worth_scanning(self._folder, days):
+            with buckets.scan(self._folder, days) as stored:
+                merged = upsert(stored, buckets.with_bucket_columns(incoming), buckets.join_key, derived)
+                self._replace(merged, days, is_laid_out=True)
         else:
-            note = staged / f"{_READY}.partial"
-            note.write_text(json.dumps(None if days is None else _folder_names(days)))
-            note.move_to(staged / _READY)
-            self._apply(staged)
-            staged.discard()
+            self.overwrite(upsert(self.read(days), incoming, self.spec.key, derived), days)
+
+    def overwrite(self, rows: DataFrame, days: Days = None) -> None:
+        """Make ``rows``, which may be derived from this table, all that is stored for ``days``."""
+        self._replace(rows, days, is_laid_out=False)
 
     def with_new_ids(self, rows: DataFrame) -> DataFrame:
         """Checkpoint ``rows`` and give each an id that this table never gave out before. No shuffle."""
         return self.with_new_ids_and_figures(rows)[0]
 
     def with_new_ids_and_figures(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
-        """Like :meth:`with_new_ids`; the one pass that this needs also computes the ``aggregates``."""
-        numbered = checkpoint(rows.withColumn("_serial", F.monotonically_increasing_id()))
+        """Like :meth:`with_new_ids`, with ``aggregates`` that are taken while the checkpoint is written."""
+        serials = rows.withColumn("_serial", F.monotonically_increasing_id())
         partition, place = f"shiftright(_serial, {_ROW_BITS})", f"_serial % {2**_ROW_BITS}"
         extents = [F.expr(f"coalesce(max({part}) + 1, 0)") for part in (partition, place)]
-        width, depth, *figures = numbered.agg(*extents, *aggregates).first()
+        numbered, (width, depth, *figures) = observed(serials, checkpoint, *extents, *aggregates)
         new_id = F.expr(f"{self.reserve_ids(width * depth)}L + {place} * {width} + {partition}")
         return numbered.withColumn(self.spec.id_column, new_id).drop("_serial"), figures
 
@@ -178,6 +182,26 @@ class ParquetTable:
         self._sequence.write_text(f"{last}\n")
         return last
 
+    def _replace(self, rows: DataFrame, days: Days, is_laid_out: bool) -> None:
+        if days is not None and not days:
+            return
+        self._finish_stopped_write()
+        is_first_write = not self._folder.exists()
+        rows = rows.selectExpr(*self.spec.columns)
+        if is_first_write and days is not None and self._initial_path:
+            rows = rows.unionByName(self.read().filter(~self._is_on(days)))
+
+        staged, buckets = OwnFolder(self._staging), self._buckets(is_whole=is_first_write or days is None)
+        self._write(self._typed(rows) if is_laid_out else self._laid_out(rows, buckets), staged, buckets, "static")
+        if is_first_write:
+            staged.move_to(self._folder)
+        else:
+            note = staged / f"{_READY}.partial"
+            note.write_text(json.dumps(None if days is None else _folder_names(days)))
+            note.move_to(staged / _READY)
+            self._apply(staged)
+            staged.discard()
+
     def _is_settled(self) -> bool:
         return self._folder.exists() and self._unfinished_write() is None
 
@@ -208,11 +232,9 @@ class ParquetTable:
 
     def _apply(self, staged: Location) -> None:
         replaced = _replaced_folders(staged)
-        rows = _scan(self.spark, self.spec, [staged.uri])
-        if self.spec.day_column is not None:
-            rows = rows.withColumn(DAY_FOLDER, utc_day(self.spec.day_column))
-        scope = "static" if replaced is None else "dynamic"
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
+        rows = self._typed(_scan(self.spark, self.spec, [staged.uri]))
+        is_whole = replaced is None
+        self._write(rows, self._folder, self._buckets(is_whole), "static" if is_whole else "dynamic")
         # A dynamic overwrite passes over a day that has no rows left, so such a day is emptied by name.
         for folder in replaced or []:
             if self._folder.has(folder) and not staged.has(folder):
@@ -223,16 +245,36 @@ class ParquetTable:
         listed = ", ".join(f"DATE '{day}'" for day in days)
         return F.array_contains(F.expr(f"CAST(array({listed}) AS array<date>)"), utc_day(self.spec.day_column))
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Cast to the declared types, and gather each day into files of even size, sorted by key."""
+    def _buckets(self, is_whole: bool) -> Buckets | None:
+        """A write of the whole table may change its buckets; any other keeps to those it has."""
+        return Buckets.wanted(self.spark, self.spec) if is_whole else Buckets.found(self.spark, self.spec, self._folder)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        """Cast to the declared types, and add the day by which the table is partitioned."""
         rows = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()])
-        if self.spec.day_column is None:
-            return rows
-        dated = rows.withColumn(DAY_FOLDER, utc_day(self.spec.day_column))
-        return dated.hint("rebalance", DAY_FOLDER).sortWithinPartitions(DAY_FOLDER, *self.spec.key)
+        return rows.withColumn(DAY_FOLDER, utc_day(self.spec.day_column)) if self.spec.day_column else rows
+
+    def _laid_out(self, rows: DataFrame, buckets: Buckets | None) -> DataFrame:
+        """:meth:`_typed`, with each day gathered into files of even size, sorted by key."""
+        rows = self._typed(rows)
+        if buckets:
+            return buckets.gathered(rows)
+        if self.spec.day_column:
+            return rows.hint("rebalance", DAY_FOLDER).sortWithinPartitions(DAY_FOLDER, *self.spec.key)
+        return rows
+
+    def _write(self, rows: DataFrame, folder: Location, buckets: Buckets | None, overwrite: str | None = None) -> None:
+        """Append, or ``overwrite`` the whole folder (``static``) or the days of the rows (``dynamic``)."""
+        if buckets:
+            buckets.write(rows, folder, overwrite)
+        elif overwrite:
+            self._writer(rows).mode("overwrite").option("partitionOverwriteMode", overwrite).parquet(folder.uri)
+        else:
+            self._writer(rows).mode("append").parquet(folder.uri)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(DAY_FOLDER) if self.spec.day_column else rows.write
+        writer = rows.write.options(**self.spec.parquet_options)
+        return writer.partitionBy(DAY_FOLDER) if self.spec.day_column else writer
 
 
 def _scan(spark: SparkSession, spec: TableSpec, paths: Sequence[str]) -> DataFrame:

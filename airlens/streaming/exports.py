@@ -13,6 +13,7 @@ from airlens.operators.conform import current_exports, keyed_exports
 from airlens.operators.selection import keep_greatest
 from airlens.operators.transform import with_risk
 from airlens.schemas import BATCH_ROWS, EXPORT_ORDER, GOLD_KEY, TableSpec
+from airlens.session import checkpoint
 from airlens.sources.warehouse import Warehouse
 from airlens.streaming.base import Maintained, Pool, maintain, maintain_figures
 
@@ -63,13 +64,20 @@ POOR_AIR_ALERTS = TableSpec(
 
 
 def maintain_snapshot(warehouse: Warehouse, exports: DataFrame, every: str | None = None) -> Maintained:
-    """Keep ``latest_snapshot`` current. A correction of the newest hour counts; a late older hour does not."""
-    pool = Pool(warehouse.table(LATEST_SNAPSHOT), lambda rows: keep_greatest(rows, ["geo_id"], ["ts", *EXPORT_ORDER]))
+    """Keep ``latest_snapshot`` current. A correction of the newest hour counts; a late older hour does not.
 
-    def update(batch: DataFrame, _load: str) -> None:
-        pool.add(with_risk(keyed_exports(batch)))
+    Spark's state store holds each location's newest row, so the state grows with the locations and needs no watermark.
+    After every batch the folder has exactly one row per location, for any Parquet reader.
+    """
+    snapshot = warehouse.table(LATEST_SNAPSHOT)
+    scored = with_risk(keyed_exports(exports)).select(*LATEST_SNAPSHOT.columns)
+    newest = keep_greatest(scored, LATEST_SNAPSHOT.key, ["ts", *EXPORT_ORDER])
+
+    def update(changed: DataFrame, _load: str) -> None:
+        # The checkpoint runs the aggregate exactly once and to its end, which is what commits the state.
+        snapshot.upsert(checkpoint(changed), days=None)
 
-    return maintain(exports, pool.table, update, pool.read, every)
+    return maintain(newest, snapshot, update, snapshot.read, every)
 
 
 def country_figures(current: DataFrame) -> DataFrame:

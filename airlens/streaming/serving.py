@@ -3,6 +3,8 @@
 A city's window is served by its earliest good answer, and that may land after a later one has been loaded.
 The stream must then take back what the later one brought. It therefore remembers which answer each of its raw
 responses is, all their items, and the gold rows that those displaced.
+
+A load reads the days of its own windows and items. It rewrites and exports only those on which a row has changed.
 """
 
 from collections.abc import Sequence
@@ -12,21 +14,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.functions.times import RunWindow, as_utc
-from airlens.jobs.ledger import Run, open_run, record_status
-from airlens.jobs.rebuild import store_scored
-from airlens.jobs.serving import export_dashboard
+from airlens.functions.times import as_utc, utc_day
+from airlens.jobs.ledger import record_status, standing_run
+from airlens.jobs.rebuild import merge_and_rescore
+from airlens.jobs.serving import refresh_dashboard
 from airlens.operators import conform
 from airlens.operators.history import ATTEMPT_ORDER
+from airlens.operators.id_sets import IdSet
 from airlens.operators.joins import lookup
-from airlens.operators.merge import upsert
+from airlens.operators.merge import WITHDRAWN
 from airlens.operators.payloads import read_items, rejected_items, usable_items
-from airlens.operators.runs import RUNNING, SUCCEEDED
+from airlens.operators.runs import FAILED, RUNNING, SUCCEEDED
 from airlens.operators.selection import keep_greatest, keep_least
-from airlens.schemas import GOLD, GOLD_KEY, LINEAGE_COLUMNS, RAW_RESPONSES, READING_COLUMNS, TableSpec
-from airlens.session import checkpoint, spread
+from airlens.schemas import GOLD, GOLD_KEY, LINEAGE_COLUMNS, OBSERVATIONS, RAW_RESPONSES, READING_COLUMNS, TableSpec
+from airlens.session import checkpoint, observed, spread
 from airlens.sources.warehouse import Warehouse
-from airlens.streaming.base import Dependent, Maintained, Pool, maintain
+from airlens.streaming.base import ChangedDays, Dependent, Maintained, Pool, maintain
 from airlens.streaming.responses import chosen_responses
 
 # The ledger's source for the one run to which everything that this stream loads is credited.
@@ -40,30 +43,36 @@ LANDED_CHOICES = replace(
 )
 LANDED_ITEMS = TableSpec(
     "landed_items",
-    {name: GOLD.columns[name] for name in LINEAGE_COLUMNS + READING_COLUMNS} | _ANSWER_COLUMNS | {"position": "int"},
+    {
+        **{name: GOLD.columns[name] for name in LINEAGE_COLUMNS + READING_COLUMNS},
+        **_ANSWER_COLUMNS,
+        "request_end_utc": "timestamp",
+        "position": "int",
+    },
     key=(*GOLD_KEY, "raw_response_id"),
     day_column="ts",
 )
-DISPLACED_GOLD = replace(GOLD, name="displaced_gold")
+DISPLACED_GOLD = replace(GOLD, name="displaced_gold", bucketed_by=None)
 
 
 def maintain_dashboard(warehouse: Warehouse, answers: DataFrame, every: str | None = None) -> Maintained:
     """Load landed history answers into the raw and gold tables, and export the dashboard to ``dashboard``.
 
     A response that a batch run has stored for the city and window stays. Of the stream's items for a location
-    and hour, that of the newest answer wins. This stream writes the tables of the batch jobs, so none of those
-    may run at the same time.
+    and hour, that of the newest answer wins. The run ledger gets the counts of each load, and any failure. This stream
+    writes the tables of the batch jobs, so none of those may run at the same time.
     """
     loader = _Loader(warehouse, after_every_batch=bool(every))
-    return maintain(answers, loader.choices.table, loader.take, loader.finish, every)
+    return maintain(answers, loader.choices.table, loader.take, loader.finish, every, on_failure=loader.fail)
 
 
 class _Loader:
     def __init__(self, warehouse: Warehouse, after_every_batch: bool):
         self.warehouse = warehouse
-        self.run = stream_run(warehouse)
+        self.run = standing_run(warehouse, STREAM_SOURCE)
         self.is_own = F.col("run_key") == self.run.key
         self.choices = Pool(warehouse.table(LANDED_CHOICES), _earliest)
+        self.changed_windows = ChangedDays(self.choices.table)
         self.items = Pool(warehouse.table(LANDED_ITEMS), _last_listed)
         self.displaced = Pool(warehouse.table(DISPLACED_GOLD), _last_updated)
         self.served = Dependent(self.items, self._publish, after_every_batch)
@@ -74,60 +83,78 @@ class _Loader:
         responses = raw.with_new_ids(chosen_responses(warehouse, batch, load))
         responses = responses.withColumns({"run_key": F.lit(self.run.key), "created_at": F.lit(as_utc())})
 
-        carried = ("run_key", "city_id", "city", "country_code", "lat", "lon", "geo_id", *ATTEMPT_ORDER)
-        payloads = spread(responses, "id").selectExpr("id AS raw_response_id", *carried, "payload_json")
+        carried = ("run_key", "city_id", "city", "country_code", "lat", "lon", "geo_id", "request_end_utc")
+        payloads = spread(responses, "id").selectExpr("id AS raw_response_id", *carried, *ATTEMPT_ORDER, "payload_json")
         items = checkpoint(read_items(payloads))
         checked = conform.with_problem(usable_items(items))
         warehouse.quarantine(rejected_items(items), "payloads", load)
         warehouse.quarantine(conform.refused_rows(checked), "landed_items", load)
 
         def store_responses() -> None:
+            self.changed_windows.add(responses)
             self.choices.add(responses)
             raw.append(responses)
 
         self.served.add(conform.to_gold_types(conform.accepted_rows(checked)), then=store_responses)
 
     def finish(self) -> DataFrame:
-        self.served.refresh()
+        try:
+            self.served.refresh()
+        except Exception as error:
+            self.fail(f"{type(error).__name__}: {error}")
+            raise
         return self.warehouse.gold.read()
 
-    def _publish(self, changed_days: Sequence[date]) -> None:
+    def fail(self, message: str) -> None:
+        record_status(self.warehouse, self.run.id, FAILED, error_message=message, finished_at=as_utc())
+
+    def _publish(self, item_days: Sequence[date]) -> None:
         """Superseded responses leave the raw table last: while they are there, a repeat finds their gold rows."""
         warehouse, raw, gold = self.warehouse, self.warehouse.raw_responses, self.warehouse.gold
         record_status(warehouse, self.run.id, RUNNING)
-        unclaimed = self.choices.read().join(raw.read().filter(~self.is_own), list(raw.spec.key), "left_anti")
-        stored = raw.read().filter(self.is_own).selectExpr("id AS raw_response_id", raw.spec.day_column)
-        # A response that has been purged or archived since goes on supplying rows, but they are not linked to it.
-        links = stored.selectExpr("raw_response_id", "raw_response_id AS link")
-        chosen = unclaimed.selectExpr("id AS raw_response_id", "city_id").join(links, "raw_response_id", "left")
-        chosen = checkpoint(chosen)
-        superseded = checkpoint(stored.join(chosen, "raw_response_id", "left_anti"))
-        raw_days = raw.days_of(superseded)
-        emptied = gold.days_of(gold.read().join(superseded, "raw_response_id", "left_semi")) if raw_days else []
-
-        self._load_gold(chosen, sorted({*changed_days, *emptied}))
-        gone = superseded.selectExpr("raw_response_id AS id")
-        raw.overwrite(raw.read(raw_days).join(gone, "id", "left_anti"), raw_days)
-        export_dashboard(gold.read(), warehouse.folder("dashboard"))
+        window_days = self.changed_windows.read() or []
+        chosen = self._chosen(window_days)
+        superseded = raw.read(window_days).filter(self.is_own).select("id", raw.spec.day_column)
+        superseded, (raw_days,) = observed(
+            superseded.join(chosen, "id", "left_anti"), checkpoint, F.collect_set(utc_day(raw.spec.day_column))
+        )
+        emptied = gold.days_of(IdSet.of(superseded).select(gold.read(), "raw_response_id")) if raw_days else []
+
+        changes = merge_and_rescore(warehouse, self._gold_changes(sorted({*item_days, *emptied})))
+        raw.overwrite(raw.read(raw_days).join(superseded, "id", "left_anti"), raw_days)
+        refresh_dashboard(warehouse, warehouse.folder("dashboard"))
 
         cities, responses = chosen.agg(F.count_distinct("city_id"), F.count("*")).first()
-        rows = gold.read().filter(self.is_own).count()
-        counts = {"city_count": cities, "raw_response_count": responses, "gold_row_count": rows}
+        counts = {"city_count": cities, "raw_response_count": responses, "gold_row_count": changes.loaded}
         record_status(warehouse, self.run.id, SUCCEEDED, finished_at=as_utc(), **counts)
-
-    def _load_gold(self, chosen: DataFrame, days: Sequence[date]) -> None:
-        gold, key = self.warehouse.gold, list(GOLD_KEY)
-        candidates = lookup(self.items.table.read(days), chosen.drop("city_id"), ["raw_response_id"])
-        candidates = candidates.withColumn("raw_response_id", F.col("link"))
+        self.changed_windows.clear()
+
+    def _chosen(self, window_days: Sequence[date]) -> DataFrame:
+        """The responses that serve the windows ending on these days, each with the ``link`` that its rows get.
+
+        A response that has been purged or archived since goes on supplying rows, but they are not linked to it.
+        """
+        stored = self.warehouse.raw_responses.read(window_days)
+        unclaimed = self.choices.read(window_days).join(stored.filter(~self.is_own), [*RAW_RESPONSES.key], "left_anti")
+        links = stored.filter(self.is_own).selectExpr("id", "id AS link")
+        return checkpoint(unclaimed.select("id", "city_id").join(links, "id", "left"))
+
+    def _gold_changes(self, days: Sequence[date]) -> DataFrame:
+        """What gold lacks on these days: new winners, displaced rows that return, and withdrawals."""
+        gold, key, items = self.warehouse.gold, list(GOLD_KEY), self.items.table.read(days)
+        chosen = self._chosen(self.choices.table.days_of(items)).selectExpr("id AS raw_response_id", "link")
+        candidates = lookup(items, chosen, ["raw_response_id"]).withColumn("raw_response_id", F.col("link"))
         winners = gold.with_new_ids(keep_greatest(candidates, GOLD_KEY, [*ATTEMPT_ORDER, "city_id"]))
         winners = winners.withColumns(dict.fromkeys(["created_at", "updated_at"], F.lit(as_utc())))
         stored = gold.read(days)
         self.displaced.add(stored.filter(~self.is_own).join(winners, key, "left_semi"))
 
-        withdrawn = checkpoint(stored.filter(self.is_own).select(*key).join(winners, key, "left_anti"))
-        restored = self.displaced.read(days).join(withdrawn, key, "left_semi")
-        remaining = stored.join(withdrawn, key, "left_anti").unionByName(restored)
-        store_scored(gold, upsert(remaining, winners, GOLD_KEY), days)
+        loaded = stored.filter(self.is_own).select(*key, "raw_response_id")
+        arriving = winners.join(loaded, loaded.columns, "left_anti").withColumn(WITHDRAWN, F.lit(False))
+        vacated = loaded.select(*key).join(winners, key, "left_anti").join(self.displaced.read(days), key, "left")
+        leaving = vacated.withColumn(WITHDRAWN, F.col("run_key").isNull())
+        columns = [*OBSERVATIONS.columns, WITHDRAWN]
+        return checkpoint(arriving.select(columns).union(leaving.select(columns)))
 
 
 def _earliest(choices: DataFrame) -> DataFrame:
@@ -142,10 +169,3 @@ def _last_listed(items: DataFrame) -> DataFrame:
 
 def _last_updated(gold: DataFrame) -> DataFrame:
     return keep_greatest(gold, GOLD_KEY, ["updated_at"])
-
-
-def stream_run(warehouse: Warehouse) -> Run:
-    """The run that an earlier start of the stream registered, or a new one."""
-    known = warehouse.runs.read().filter(F.col("source") == STREAM_SOURCE).orderBy("id").select("run_id", "id").first()
-    window = RunWindow.ending(hours=0)
-    return Run(*known) if known else open_run(warehouse, STREAM_SOURCE, window, window.end)

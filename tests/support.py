@@ -4,7 +4,7 @@ import io
 import json
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
@@ -36,6 +36,7 @@ DATA_TABLES = (
     schemas.PURGE_REQUESTS,
 )
 START = datetime(2025, 3, 1, tzinfo=UTC)
+PLACE = {"run_key": 1, "city_id": 1, "city": 'Åby "東"', "country_code": "SE", "lat": 1, "lon": 2, "geo_id": "aby"}
 
 
 def start_session() -> SparkSession:
@@ -62,6 +63,10 @@ def hour(number: float) -> datetime:
     return START + timedelta(hours=number)
 
 
+def day(number: int) -> date:
+    return hour(24 * number).date()
+
+
 def table(spark: SparkSession, spec: TableSpec, rows: Iterable[Mapping], **defaults) -> DataFrame:
     """A DataFrame of the table's schema; what neither a row nor ``defaults`` gives is null."""
 
@@ -81,6 +86,11 @@ def observations(spark: SparkSession, rows: Iterable[Mapping], **defaults) -> Da
     return table(spark, schemas.OBSERVATIONS, rows, **{**place, **defaults})
 
 
+def exports(spark: SparkSession, *rows: Mapping) -> DataFrame:
+    numbered = [{"row_id": number, **row} for number, row in enumerate(rows)]
+    return table(spark, schemas.BATCH_ROWS, numbered, ts=hour(0), exported_at=hour(50), **PLACE)
+
+
 def item(at_hour: float, aqi: int | None = None, **components: float) -> dict:
     return {"dt": int(hour(at_hour).timestamp()), "main": {"aqi": aqi}, "components": components}
 
@@ -110,6 +120,24 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def rewritten_days(folder: str | Path) -> Iterator[list[date]]:
+    """A list that, after the block, holds the days whose files in the folder are no longer the same."""
+    days, before = [], set(Path(folder).rglob("part-*"))
+    yield days
+    changed = before ^ set(Path(folder).rglob("part-*"))
+    days += sorted({date.fromisoformat(file.parent.name.partition("=")[2]) for file in changed})
+
+
+@contextmanager
+def started_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the ids of the Spark jobs that it ran."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs, before = [], scheduler.numTotalJobs()
+    yield jobs
+    jobs += range(before, scheduler.numTotalJobs())
+
+
 class Stopped(Exception):
     """Stands for a job that was killed."""
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from airlens.operators.joins import lookup, optional_lookup, salted_lookup
 from airlens.operators.series import number_rows
 from airlens.plans import analytics, dashboard, responses, steps
-from airlens.session import checkpoint, spread
-from tests.support import physical_plan, settings, values
+from airlens.session import checkpoint, observed, spread, written_out
+from tests.support import physical_plan, settings, started_jobs, values
 
 LARGE_TABLES = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -54,6 +54,17 @@ def test_spreading_never_lowers_parallelism(spark):
     assert [spread(rows, "id").rdd.getNumPartitions() for rows in (narrow, wide)] == [2, 64]
 
 
+@pytest.mark.parametrize("write", [checkpoint, written_out])
+def test_figures_are_taken_during_a_write_and_cost_no_job(spark, one_third_hot, write):
+    figures = F.count("*"), F.max("id")
+    with started_jobs(spark) as jobs:
+        assert observed(one_third_hot, write, *figures)[1] == [60_000, 59_999]
+    assert len(jobs) == 1
+    unmatched = one_third_hot.join(one_third_hot.filter("id < 0").select("id").distinct(), "id")
+    for nothing in (one_third_hot.limit(0), unmatched):
+        assert observed(nothing, write, *figures)[1] == [0, None]
+
+
 def test_ids_and_ranks_outlive_the_loss_of_all_shuffle_output(spark, warehouse, one_third_hot):
     with settings(spark, LARGE_TABLES):
         rows = warehouse.gold.with_new_ids(one_third_hot.toDF("key", "n").repartition("key"))

@@ -10,17 +10,10 @@ from airlens.jobs.load import describe_destinations, merge_exports, merge_export
 from airlens.jobs.rebuild import rekey_locations, rescore_gold
 from airlens.jobs.settings import Targets
 from airlens.operators.conform import to_gold_types, with_problem
-from airlens.schemas import BATCH_COLUMNS, BATCH_ROWS, CITIES, DERIVED_COLUMNS, GEOCODING_CACHE, GOLD, SCORED_ROWS
+from airlens.schemas import BATCH_COLUMNS, CITIES, DERIVED_COLUMNS, GEOCODING_CACHE, GOLD, SCORED_ROWS
 from airlens.sources.database import Database
 from airlens.sources.exports import object_path
-from tests.support import hour, physical_plan, table, values
-
-PLACE = {"run_key": 1, "city_id": 1, "city": 'Åby "東"', "country_code": "SE", "lat": 1, "lon": 2, "geo_id": "aby"}
-
-
-def exports(spark, *rows):
-    numbered = [{"row_id": number, **row} for number, row in enumerate(rows)]
-    return table(spark, BATCH_ROWS, numbered, ts=hour(0), exported_at=hour(50), **PLACE)
+from tests.support import PLACE, exports, hour, physical_plan, table, values
 
 
 def scored(spark, by_hour: dict):

@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from airlens.plans import analytics_sql, cities_sql, dashboard_sql, etl_sql, gold_sql, steps_sql
+from airlens.plans import analytics_sql, cities_sql, dashboard_sql, etl_sql, gold_sql, steps_sql, streams_sql
 from airlens.plans.catalog import all_queries
 from airlens.schemas import OBSERVATIONS
 from airlens.sources.tables import read_table
@@ -27,6 +27,7 @@ PARTLY_FREE = {
     "gold_upsert",
     "gold_database_merge",
     "etl_failure_restart",
+    "dashboard_refresh_stream",
     "serving_json",
     "approx_daily_coverage",
     "approx_pollutant_quantiles",
@@ -79,6 +80,13 @@ def test_failure_drill_matches_and_explains_each_failure(spark, data_dir):
     assert all(bool(row["error_message"]) == (row["status"] == "failed") for row in records(rows))
 
 
+def test_delivery_drill_matches_and_explains_its_failure(spark, data_dir):
+    rows = QUERIES["dashboard_refresh_stream"](spark, data_dir)
+    assert_same_rows(rows.drop("error_message"), run_sql(streams_sql.DELIVERY_ATTEMPTS_WITHOUT_MESSAGES, data_dir))
+    for row in records(rows):
+        assert "unavailable" in row["error_message"] if row["status"] == "failed" else row["error_message"] is None
+
+
 def test_served_json_holds_the_exported_values(spark, data_dir):
     def by_key(documents):
         return {(document["geo_id"], document["ts"]): document for document in documents}

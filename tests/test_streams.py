@@ -37,15 +37,15 @@ STREAMS = {
 }
 
 
-def stopping_after_the_next_append():
+def stopping_after_the_next(write: str):
     """The worst moment to stop: a batch is stored, but Spark has not noted that and will send it again."""
-    append = ParquetTable.append
+    original = getattr(ParquetTable, write)
 
-    def append_and_stop(stored, rows):
-        append(stored, rows)
+    def write_and_stop(*args, **options):
+        original(*args, **options)
         raise Stopped
 
-    return mock.patch.object(ParquetTable, "append", append_and_stop)
+    return mock.patch.object(ParquetTable, write, write_and_stop)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -62,7 +62,7 @@ def test_shuffled_repeated_and_interrupted_input_changes_nothing(spark, data_roo
     rows.filter(lot >= 2).write.parquet(inbox)
     catch_up()
     rows.filter(lot <= 2).write.mode("append").parquet(inbox)
-    with stopping_after_the_next_append(), pytest.raises(StreamingQueryException):
+    with stopping_after_the_next("upsert" if name == "snapshot" else "append"), pytest.raises(StreamingQueryException):
         catch_up()
 
     expected = run_sql(sql, data_dir)
