@@ -1,8 +1,8 @@
 """Whitening embeddings along their leading principal components.
 
 The covariance matrix is never formed. A pass over the vectors multiplies it by a narrow block: every task centres
-its rows, multiplies them by the block and back, and Spark sums the results by dimension. Tasks and the application
-thus hold a few blocks of the dimension's length, however many rows there are.
+its rows, multiplies them by the block and back, and hands on one sum. What tasks and the application hold thus depends
+on the dimension, but not on the number of rows.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,6 +19,9 @@ from airlens.llm.jacobi_davidson import Eigenpairs, leading_eigenpairs
 from airlens.llm.workers import ship_library, slices, with_computed
 from airlens.session import written_out
 
+# The most partial sums that reach the application in a pass. Those of more tasks are first added up in as many groups.
+COLLECTED_SUMS = 64
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -75,8 +78,10 @@ def fit_whitening(listed: DataFrame, components: int = 4) -> Whitening:
         nothing = np.empty(0)
         return Whitening(count, nothing, nothing, 0.0, Eigenpairs(nothing, np.empty((0, 0)), nothing), 0.0)
 
+    tasks = listed.rdd.getNumPartitions()
+
     def average(measure: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
-        return _summed(listed, lambda vectors: measure(_matrix(vectors, dimension)), width) / count
+        return _summed(listed, lambda vectors: measure(_matrix(vectors, dimension)), tasks).reshape(-1, width) / count
 
     (mean,) = average(lambda rows: rows.sum(axis=0)[:, None], 1).T
     rest, squares = average(lambda rows: np.column_stack([((rows - mean) ** n).sum(axis=0) for n in (1, 2)]), 2).T
@@ -120,17 +125,23 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> Data
     return with_computed(prepared, usable, project, "whitened array<double>").drop(usable)
 
 
-def _summed(listed: DataFrame, measure: Callable[[pa.Array], np.ndarray], width: int) -> np.ndarray:
-    """The sum of the matrices, ``width`` columns wide, that ``measure`` makes of all slices of the vectors."""
+def _summed(listed: DataFrame, measure: Callable[[pa.Array], np.ndarray], tasks: int) -> np.ndarray:
+    """The cells of the matrices that ``measure`` makes of all slices of the vectors, added up."""
 
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (measure(part) for batch in batches for part in slices(batch["vector"]))
+    def one_row(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         if (first := next(parts, None)) is not None:
-            cells = sum(parts, first).ravel()
-            yield pa.record_batch({"cell": np.arange(len(cells)), "value": cells})
+            yield pa.record_batch({"cells": [sum(parts, first).ravel()]})
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return one_row(measure(part) for batch in batches for part in slices(batch["vector"]))
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return one_row(cells.values.to_numpy() for batch in batches for cells in batch["cells"])
 
-    cells = listed.mapInArrow(per_task, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
-    return cells.toArrow().sort_by("cell")["value"].to_numpy().reshape(-1, width)
+    sums = listed.mapInArrow(measured, "cells array<double>")
+    if tasks > COLLECTED_SUMS:
+        sums = sums.repartition(COLLECTED_SUMS).mapInArrow(added, sums.schema)
+    return sum(cells.values.to_numpy() for cells in sums.toArrow()["cells"])
 
 
 def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:

@@ -1,14 +1,17 @@
 import math
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from airlens.llm import whitening
 from airlens.llm.jacobi_davidson import leading_eigenpairs, minres
 from airlens.llm.queries import whitened_embeddings
 from airlens.llm.whitening import fit_list, fit_whitening, whiten
+from airlens.session import checkpoint
 from tests.llm.support import with_clashing_columns
 from tests.support import records
 
@@ -113,3 +116,12 @@ def test_short_vectors_are_padded_and_other_columns_stay(spark):
     assert found[0]["whitened"] == found[1]["whitened"] and found[5]["whitened"] == pytest.approx([0, 0])
     assert [row["whitened"] for row in found[6:]] == [None, None]
     assert all(row[name] == name for row in found for name in ("vector", "usable", "a.b"))
+
+
+def test_the_sums_of_many_tasks_are_added_up_in_groups(spark):
+    vectors = np.random.default_rng(4).standard_normal((50, 5)).astype(np.float32)
+    listed = checkpoint(fit_list(spark.createDataFrame(embeddings(vectors.tolist()))).repartition(7))
+    with mock.patch.object(whitening, "COLLECTED_SUMS", 2):
+        model = fit_whitening(listed)
+    expected = np.linalg.eigvalsh(np.cov(vectors.astype(float).T, bias=True))[::-1]
+    assert model.components.values == pytest.approx(expected[:4], rel=1e-13)
