@@ -45,6 +45,14 @@ def constant(value: object, data_type: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def dense_list(entries: DataFrame, length: int) -> list:
+    """Rows of a place below ``length`` and its number, as a list in the application. Other places hold zero."""
+    numbers = [0] * length
+    for place, number in zip(*entries.agg(*map(F.collect_list, entries.columns)).first()):
+        numbers[place] = number
+    return numbers
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, made longer until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}

@@ -1,72 +1,77 @@
 """Quality rules: hard limits on length and repetition, and a likelihood ratio against trusted text.
 
-Unigrams and bigrams of tokens are hashed into buckets, as in importance resampling for data selection (Xie et
-al., 2023). Trusted text and the raw corpus each give a multinomial over the buckets. A document's mean log
-ratio between the two falls as it fills with n-grams that only the rest of the corpus has. The threshold lies a
-fixed way below the ratio of trusted text itself, which is higher the more junk the corpus holds.
+Every word gives two n-grams, which are hashed into buckets as in importance resampling for data selection (Xie et al.,
+2023): the bigram of words that it begins, and its last three characters. Trusted text and the raw corpus each give a
+multinomial over the buckets. A document's mean log ratio between the two falls as it fills with n-grams that trusted
+text lacks. Bigrams soon fill every bucket, but a language has few endings, so gibberish shows at any corpus size.
 
-A group of exact or near copies counts as one text in either multinomial. Otherwise a clean text that is often
-copied would make its own n-grams typical of the raw corpus, and be rejected with all its copies.
+Both multinomials weigh down groups of exact or near copies. Otherwise a clean text that is often copied would make its
+own n-grams typical of the raw corpus, and be rejected with all its copies.
 
-Everything here is Spark SQL.
+Everything here is Spark SQL, and no text is shuffled.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.llm.columns import (
-    BROADCAST_IDS,
     bind,
     constant,
     count_characters,
+    dense_list,
     or_empty,
+    unused_name,
     with_fields,
     worded_lines,
-    words,
 )
-from airlens.operators.joins import lookup
-from airlens.session import written_out
+from airlens.llm.copy_weights import copy_weights
 
-# Runs of letters and digits, and runs of other visible characters. Case is kept, since shouting is a signal.
-_TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 _SYMBOLS = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
-_SHINGLE_WORDS = 5
-# With this many, a copy that has four fifths of its shingles from its group goes unnoticed once in some 700 times.
-_SKETCH_SHINGLES = 16
+_ENDING_CHARS = 3
+# Trusted text lacks a bucket if that has no more than this part of an even share.
+_LACKING_SHARE = 1 / 32
+# However well trusted text covers the buckets, a new good text may have this share of n-grams that it lacks.
+_LEAST_NOVELTY = 0.01
+_PLACE_BITS = 32
+_PLACE_MASK = 2**_PLACE_BITS - 1
 
 
 class LogRatios(NamedTuple):
-    """The log ratio of each bucket, and their mean over the n-grams of the trusted text."""
+    """The log ratio of each bucket, those of bigrams before those of endings, and its mean for new trusted text."""
 
     by_bucket: list[float]
     trusted_mean: float
 
 
-def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 2**16, smoothing: float = 4.0) -> LogRatios:
-    """For each bucket, the natural log of its probability in ``trusted`` over that in ``raw``.
+def fit_log_ratios(raw: DataFrame, trusted: DataFrame, bucket_bits: int = 15, smoothing: float = 4.0) -> LogRatios:
+    """For each of the ``2^bucket_bits`` buckets of either kind, the log of its share in ``trusted`` over ``raw``.
 
-    All texts of both tables are counted, each divided by the number of its copies in its table. Raw counts are
-    scaled to the trusted total before ``smoothing`` is added to both, so a bucket with little evidence stays near
-    zero however small the trusted set is. If either table has no token, all ratios are zero.
+    All texts of both tables are counted, each with its weight among the copies in its table. Raw counts are scaled to
+    the trusted total before ``smoothing`` is added to both, so a bucket with little evidence stays near zero. The ratio
+    of a bucket that trusted text lacks is at most the chance that new trusted text falls on such a bucket, as estimated
+    by Good and Turing. If either table has no word, all ratios are zero.
     """
-    texts = raw.select("text", F.lit(False).alias("is_trusted")).union(trusted.select("text", F.lit(True)))
-    counts = (
-        _with_weights(texts)
-        .select("is_trusted", "weight", F.explode(_hashed_ngrams(F.col("text"), buckets)).alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.expr("sum(if(is_trusted, weight, 0)) AS trusted"), F.expr("sum(if(is_trusted, 0, weight)) AS raw"))
-    )
-    counted = counts.collect()
-    trusted_total, raw_total = (sum(row[name] for row in counted) for name in ("trusted", "raw"))
-    ratios = [0.0] * buckets
-    for bucket, in_trusted, in_raw in counted if raw_total else ():
-        ratios[bucket] = math.log((in_trusted + smoothing) / (in_raw * trusted_total / raw_total + smoothing))
-    return LogRatios(ratios, math.fsum(row.trusted * ratios[row.bucket] for row in counted) / max(trusted_total, 1))
+    half = 2**bucket_bits
+    trusted_counts, raw_counts = _weighted_counts(trusted, half), _weighted_counts(raw, half)
+    total, raw_total = math.fsum(trusted_counts[:half]), math.fsum(raw_counts[:half])
+    if not total or not raw_total:
+        return LogRatios([0.0] * 2 * half, 0.0)
+
+    ratios, expected, lacking = [], 0.0, _LACKING_SHARE * total / half
+    for kind in (slice(half), slice(half, None)):
+        novelty = math.fsum(count for count in trusted_counts[kind] if count - 1 <= lacking) / total
+        penalty = math.log(max(novelty, _LEAST_NOVELTY))
+        for count, raw_count in zip(trusted_counts[kind], raw_counts[kind]):
+            ratio = math.log((count + smoothing) / (raw_count * total / raw_total + smoothing))
+            ratios.append(min(ratio, penalty) if count <= lacking else ratio)
+            expected += count * (min(ratio, penalty) if count - 1 <= lacking else ratio)
+    return LogRatios(ratios, expected / (2 * total))
 
 
 def apply_quality_rules(
@@ -80,7 +85,7 @@ def apply_quality_rules(
 
     - ``n_words``, the code points in them ``word_chars``, and ``n_symbols``, the characters of ``#*$%&|<>``.
     - ``n_dup_lines``: lines with a word that equal an earlier line.
-    - ``n_repeat_words``: words inside a three-word window that occurs more than once in the text.
+    - ``n_repeat_words``: words inside a three-word window that occurs more than once in the text, by its 64-bit hash.
     - ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` of them repeated.
     - ``log_ratio``: the mean of ``log_ratios`` over the text's n-grams.
 
@@ -88,97 +93,114 @@ def apply_quality_rules(
     a limit passes. A null or empty text measures zero throughout. Rows are judged singly, so repeated ones fare alike
     and an empty table stays empty. Other columns stay, unless they are named like a result.
     """
-    text = F.col("text")
+    names = [unused_name(docs, name) for name in ("of_words", "hashes", "windows", "suspects", "measures")]
+    text, (of_words, hashes, windows, suspects, measures) = F.col("text"), map(F.col, names)
 
-    def judged(measures: Column) -> Column:
-        n_words, n_repeat_words = measures["n_words"], measures["n_repeat_words"]
-        failed = (n_words < min_words) | (100 * n_repeat_words > max_repeat_percent * n_words)
-        kept = ~failed & (measures["log_ratio"] >= log_ratios.trusted_mean - max_shortfall)
-        return measures.withField("base_failed", failed).withField("kept", kept)
+    def from_words(pieces: Column, all_words: Column, bigrams: Column) -> Column:
+        return F.struct(
+            F.size(all_words).alias("count"),
+            (F.length(or_empty(text)) + 1 - F.size(pieces)).alias("chars"),
+            _mean_log_ratio(all_words, bigrams, log_ratios.by_bucket).alias("log_ratio"),
+            bigrams.alias("bigrams"),
+        )
 
-    def measured(all_words: Column) -> Column:
-        counts = {
-            "n_words": F.size(all_words),
-            "word_chars": F.length(F.array_join(all_words, "")),
-            "n_symbols": count_characters(text, _SYMBOLS),
-            "n_dup_lines": bind(worded_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-            "n_repeat_words": _repeated_words(all_words),
-        }
-        fields = [count.cast("long").alias(name) for name, count in counts.items()]
-        return F.struct(*fields, _mean_log_ratio(text, log_ratios.by_bucket).alias("log_ratio"))
+    def from_pieces(pieces: Column) -> Column:
+        return bind(F.array_remove(pieces, ""), lambda each: bind(_paired(each), partial(from_words, pieces, each)))
 
-    return with_fields(docs, bind(bind(words(text), measured), judged))
+    counts = {
+        "n_words": of_words["count"],
+        "word_chars": of_words["chars"],
+        "n_symbols": count_characters(text, _SYMBOLS),
+        "n_dup_lines": bind(worded_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+        "n_repeat_words": _repeated_words(hashes, suspects),
+    }
+    fields = [count.cast("long").alias(name) for name, count in counts.items()]
+    # Each step is a projection of its own, since Spark compiles sorts and slices only outside a lambda.
+    steps = [
+        F.explode(F.array(bind(_pieces(text), from_pieces))),
+        _paired(of_words["bigrams"]),
+        _sorted_windows(hashes),
+        _with_equal_neighbour(windows, lambda window, following: following <= window.bitwiseOR(_PLACE_MASK)),
+        F.struct(*fields, of_words["log_ratio"].alias("log_ratio")),
+    ]
+    for name, step in zip(names, steps):
+        docs = docs.withColumn(name, step)
 
+    n_words = measures["n_words"]
+    failed = (n_words < min_words) | (100 * measures["n_repeat_words"] > max_repeat_percent * n_words)
+    kept = ~failed & (measures["log_ratio"] >= log_ratios.trusted_mean - max_shortfall)
+    return with_fields(docs, measures.withField("base_failed", failed).withField("kept", kept)).drop(*names)
 
-def _with_weights(texts: DataFrame) -> DataFrame:
-    """Add a ``weight`` that sums to about one over each group of copies with the same ``is_trusted``.
 
-    A text has n copies if at least half of the shingles in its sketch are each in n sketches. That needs no pairs,
-    however large the group. A text too short for a shingle is a copy of nothing.
-    """
-    keyed = texts.withColumn("key", F.xxhash64("is_trusted", "text"))
-    sketches = written_out(keyed.select("key", "is_trusted", _sketch(F.col("text")).alias("sketch")))
-    entries = sketches.selectExpr("key", "is_trusted", "size(sketch) AS size", "explode(sketch) AS shingle")
-    shared = entries.groupBy("is_trusted", "shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
-    sharing = lookup(entries, written_out(shared), ["is_trusted", "shingle"]).distinct()
-    median = F.expr("get(sort_array(collect_list(holders), false), (size - 1) >> 1) AS copies")
-    copied = written_out(sharing.groupBy("key", "size").agg(median).select("key", "copies").dropna())
-    if copied.count() <= BROADCAST_IDS:
-        copied = F.broadcast(copied)
-    return keyed.join(copied, "key", "left").withColumn("weight", F.expr("1 / coalesce(copies, 1)"))
+def _pieces(text: Column) -> Column:
+    """What stands between white space: words, and empty texts. This takes half the time of matching each word."""
+    return F.split(F.regexp_replace(or_empty(text), r"[\x09-\x0D]", " "), " ")
+
 
+def _following(items: Column) -> Column:
+    return F.slice(items, 2, F.size(items))
 
-def _sketch(text: Column) -> Column:
-    """The lowest hashes among all shingles of the text, so that similar texts pick mostly the same ones."""
 
-    def shingles(all_words: Column) -> Column:
-        def shingle(place: Column) -> Column:
-            return F.xxhash64(*(F.get(all_words, place + shift) for shift in range(_SHINGLE_WORDS)))
+def _paired(items: Column) -> Column:
+    """The hash of each item together with the next; the last is hashed alone."""
+    return F.zip_with(items, _following(items), lambda item, following: F.xxhash64(item, following))
 
-        last = F.size(all_words) - _SHINGLE_WORDS
-        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), shingle))
 
-    return F.slice(F.sort_array(F.array_distinct(bind(words(F.lower(text)), shingles))), 1, _SKETCH_SHINGLES)
+def _bigram_bucket(digest: Column, half: int) -> Column:
+    return F.shiftrightunsigned(digest, 65 - half.bit_length()).cast("int")
 
 
-def _hashed_ngrams(text: Column, buckets: int) -> Column:
-    """The bucket of every token, and of every token together with the one before it."""
+def _ending_bucket(word: Column, half: int) -> Column:
+    return F.shiftrightunsigned(F.hash(F.substr(word, F.lit(-_ENDING_CHARS))), 33 - half.bit_length())
 
-    def both_orders(hashes: Column) -> Column:
-        unigrams = F.transform(hashes, lambda token: F.pmod(token, buckets))
-        bigrams = F.transform(hashes, lambda token, place: F.pmod(F.hash(F.get(hashes, place - 1), token), buckets))
-        return F.concat(unigrams, bigrams)
 
-    tokens = F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0)
-    return bind(F.transform(tokens, lambda token: F.hash(token)), both_orders)
+def _weighted_counts(docs: DataFrame, half: int) -> list[float]:
+    weighted = with_fields(docs.select("text"), F.struct(copy_weights(docs).alias("weight")))
+    # From a plain column, the optimizer would derive a filter that splits every text twice more.
+    split = weighted.withColumn("words", F.explode(F.array(F.array_remove(_pieces(F.col("text")), ""))))
+    placed = split.select("weight", "words", F.posexplode("words").alias("place", "word"))
+    bigram = _bigram_bucket(F.xxhash64("word", F.get("words", F.col("place") + 1)), half)
+    buckets = F.explode(F.array(bigram, _ending_bucket(F.col("word"), half) + half))
+    sums = placed.select("weight", buckets.alias("bucket")).groupBy("bucket").sum("weight")
+    return dense_list(sums, 2 * half)
 
 
-def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
-    ratios = constant(list(log_ratios), "array<float>")
+def _mean_log_ratio(all_words: Column, bigrams: Column, log_ratios: Sequence[float]) -> Column:
+    half = len(log_ratios) // 2
 
-    def mean(ngrams: Column) -> Column:
-        total = F.aggregate(ngrams, F.lit(0.0), lambda so_far, bucket: so_far + F.get(ratios, bucket))
-        return total / F.greatest(F.size(ngrams), F.lit(1))
+    def total(items: Column, bucket: Callable[[Column, int], Column], by_bucket: Sequence[float]) -> Column:
+        ratios = constant(list(by_bucket), "array<double>")
+        return F.aggregate(items, F.lit(0.0), lambda so_far, item: ratios[bucket(item, half)] + so_far)
 
-    return bind(_hashed_ngrams(text, len(log_ratios)), mean)
+    both = total(bigrams, _bigram_bucket, log_ratios[:half]) + total(all_words, _ending_bucket, log_ratios[half:])
+    return both / F.greatest(2 * F.size(all_words), F.lit(1))
 
 
-def _repeated_words(all_words: Column) -> Column:
-    """Windows are tagged with their place and sorted, which puts equal ones side by side in n log n steps."""
+def _sorted_windows(hashes: Column) -> Column:
+    """A number for each window, with half of its hash in the high bits and its place in the low ones."""
+    return F.sort_array(F.transform(hashes, lambda digest, place: F.shiftleft(digest, _PLACE_BITS).bitwiseOR(place)))
 
-    def tagged_window(place: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(all_words, place + shift) for shift in range(_WINDOW_WORDS)), place)
 
-    def repeated(tagged: Column) -> Column:
-        def among(bare: Column) -> Column:
-            return F.filter(tagged, lambda _, at: F.get(bare, at).isin(F.get(bare, at - 1), F.get(bare, at + 1)))
+def _repeated_words(hashes: Column, suspects: Column) -> Column:
+    """The few windows that agree with a neighbour in half of their hash are sorted again by all 64 bits."""
 
-        return bind(F.transform(tagged, lambda entry: F.substring_index(entry, " ", _WINDOW_WORDS)), among)
+    def in_full(window: Column) -> Column:
+        place = window.bitwiseAND(_PLACE_MASK).cast("int")
+        return F.struct(hashes[place].alias("hash"), place.alias("place"))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_WINDOW_WORDS)))
         return F.aggregate(gains, F.lit(0), lambda so_far, gain: so_far + gain)
 
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(all_words) - _WINDOW_WORDS), tagged_window))
-    places = F.transform(bind(in_order, repeated), lambda entry: F.substring_index(entry, " ", -1).cast("int"))
-    return F.when(F.size(all_words) > _WINDOW_WORDS, bind(F.sort_array(places), covered)).otherwise(0)
+    in_order = F.sort_array(F.transform(F.array_distinct(suspects), in_full))
+    repeated = bind(in_order, lambda each: _with_equal_neighbour(each, lambda one, other: one["hash"] == other["hash"]))
+    return F.when(F.size(suspects) > 0, bind(F.sort_array(F.array_distinct(repeated["place"])), covered)).otherwise(0)
+
+
+def _with_equal_neighbour(items: Column, are_equal: Callable[[Column, Column], Column]) -> Column:
+    """Both items of each pair of neighbours that ``are_equal``."""
+
+    def pair(item: Column, following: Column) -> Column:
+        return F.call_function("if", are_equal(item, following), F.array(item, following), F.array())
+
+    return F.flatten(F.zip_with(items, _following(items), pair))

@@ -33,6 +33,12 @@ def prose(seed: int, n_words: int, letters: str = string.ascii_lowercase, vocabu
     return " ".join(writer.choices(known, [1 / rank for rank in range(1, vocabulary + 1)], k=n_words))
 
 
+def gibberish(text: str, seed: int) -> str:
+    """The text, corrupted on purpose: every lower-case letter is a random one."""
+    chooser = random.Random(seed)
+    return "".join(chooser.choice(string.ascii_lowercase) if letter.islower() else letter for letter in text)
+
+
 def split_words(text: str | None, lower: bool = False) -> list[str]:
     folded = (text or "").encode().lower().decode() if lower else text or ""
     return re.findall(r"[^\x20\x09-\x0D]+", folded)

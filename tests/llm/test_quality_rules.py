@@ -1,13 +1,25 @@
 import math
+import re
+import struct
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
-from airlens.llm import columns, queries_sql
+from airlens.llm import columns, copy_weights, queries_sql
 from airlens.llm.quality_rules import LogRatios, apply_quality_rules, fit_log_ratios
 from airlens.llm.queries import document_rule_verdicts
 from airlens.session import written_out
-from tests.llm.support import assert_stays_in_the_jvm, documents, prose, run_sql, with_clashing_columns
+from tests.llm.support import (
+    assert_stays_in_the_jvm,
+    documents,
+    gibberish,
+    prose,
+    run_sql,
+    split_words,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, physical_plan, records, settings, values
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -18,6 +30,53 @@ def distinct_words(count: int, prefix: str = "w") -> str:
     return " ".join(f"{prefix}{number}" for number in range(count))
 
 
+def murmur(text: str) -> int:
+    """MurmurHash3 as Spark applies it to text: with the seed 42, and each byte of the tail as a signed block."""
+
+    def turned(value: int, bits: int) -> int:
+        return (value % 2**32 << bits | value % 2**32 >> 32 - bits) % 2**32
+
+    data, state = text.encode(), 42
+    for block in struct.unpack(f"<{len(data) // 4}i{len(data) % 4}b", data):
+        state = (turned(state ^ turned(block * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64) % 2**32
+    state ^= len(data)
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> shift) * factor % 2**32
+    return state
+
+
+def ratios_by_hand(raw: list[str], trusted: list[str], half: int = 2**15) -> tuple[list[float], float]:
+    """The log ratio of each raw text, and the mean for new trusted text."""
+
+    def digest(*parts: str) -> int:
+        state = 42
+        for part in parts:
+            state = xxhash.xxh64_intdigest(part.encode(), state)
+        return state - 2**64 * (state >= 2**63)
+
+    def ngrams(text: str) -> list[int]:
+        words = split_words(text)
+        bigrams = [digest(*words[place : place + 2]) % 2**64 * half >> 64 for place in range(len(words))]
+        return bigrams + [half + (murmur(word[-3:]) * half >> 32) for word in words]
+
+    def counts(texts: list[str]) -> np.ndarray:
+        sketches = [sorted(set(map(digest, [text, *re.findall(copy_weights.PIECE, text)])))[:16] for text in texts]
+        loads, found = Counter(each % 2**16 for sketch in sketches for each in sketch), np.zeros(2 * half)
+        for text, sketch in zip(texts, sketches):
+            median = sorted(loads[each % 2**16] for each in sketch)[len(sketch) // 2]
+            np.add.at(found, ngrams(text), min(1, (1 + sum(map(len, sketches)) / 2**16) / median))
+        return found.reshape(2, half)
+
+    target, background = counts(trusted), counts(raw)
+    plain = np.log((target + 4) / (background * target.sum() / background.sum() + 4))
+    is_lacking, would_lack = (target - left_out <= target.mean() / 32 for left_out in (0, 1))
+    novelty = (target * would_lack).sum(axis=1, keepdims=True) / target[0].sum()
+    penalised = np.minimum(plain, np.log(novelty.clip(0.01)))
+    ratios = np.where(is_lacking, penalised, plain).ravel()
+    means = [ratios[ngrams(text)].mean() if split_words(text) else 0.0 for text in raw]
+    return means, np.average(np.where(would_lack, penalised, plain), weights=target)
+
+
 def test_measures_of_odd_texts(spark):
     expected = {
         None: (0, 0, 0, 0, 0),
@@ -41,15 +100,28 @@ def test_measures_of_odd_texts(spark):
 def test_a_text_exactly_at_a_limit_passes(spark):
     repeated = distinct_words(25, "r")
     texts = [distinct_words(50), distinct_words(49), *(f"{repeated} {distinct_words(n)} {repeated}" for n in (50, 49))]
-    judged = apply_quality_rules(documents(spark, texts), LogRatios([-0.25], 0.25), max_shortfall=0.5)
+    judged = apply_quality_rules(documents(spark, texts), LogRatios([-0.25] * 4, 0.25), max_shortfall=0.5)
     assert [row["kept"] for row in records(judged, "doc_id")] == [True, False, True, False]
 
 
-def test_ratios_compare_scaled_and_smoothed_counts(spark):
-    trusted = documents(spark, ["good"] * 6)
-    ratios = fit_log_ratios(documents(spark, ["good"] * 10 + ["bad"] * 20 + [None]), trusted, smoothing=1)
-    rows = records(apply_quality_rules(documents(spark, ["good", "bad", "new"]), ratios), "doc_id")
-    assert [row["log_ratio"] for row in rows] == pytest.approx([math.log(7 / 3), math.log(1 / 5), 0])
+def test_ratios_compare_scaled_and_smoothed_counts_and_penalise_what_trusted_text_lacks(spark):
+    raw, trusted = ["good " * 11, "fair " * 19, None], ["good " * 7, "fair " * 3]
+    ratios = fit_log_ratios(documents(spark, raw), documents(spark, trusted), smoothing=1)
+    rows = records(apply_quality_rules(documents(spark, ["good", "fair", "new"]), ratios), "doc_id")
+    # Two of the ten trusted bigrams occur once, those that close a text, and none of the endings does.
+    closing, lacking = 2 / (1 / 3 + 1), 0.2 * 0.01
+    expected = [math.log(ratio) / 2 for ratio in (closing * 8 / (11 / 3 + 1), closing * 4 / (19 / 3 + 1), lacking)]
+    assert [row["log_ratio"] for row in rows] == pytest.approx(expected, abs=1e-6)
+
+
+def test_gibberish_goes_whether_copied_or_not_and_a_clean_third_of_copies_stays(spark, corpus):
+    good = [row["text"] for row in corpus.values() if row["quality"] == 1 and 100 < len(split_words(row["text"])) < 900]
+    junk = [*(gibberish(text, seed) for seed, text in enumerate(good[:50])), *[gibberish(good[50], 0)] * 200]
+    texts = [*junk, *[good[0]] * (len(corpus) * 2 // 3), *(row["text"] for row in corpus.values())]
+    docs = documents(spark, texts)
+    judged = apply_quality_rules(docs, fit_log_ratios(docs, documents(spark, good[1:])))
+    kept = [verdict for _, verdict in values(judged, "doc_id", "kept")]
+    assert not any(kept[: len(junk)]) and all(kept[len(junk) : -len(corpus)])
 
 
 def test_junk_at_the_far_end_of_a_text_counts(spark):
@@ -72,7 +144,7 @@ def test_a_flood_of_one_kind_of_junk_does_not_hide_another(spark):
 
 def test_empty_tables(spark):
     nothing, something = documents(spark, []), documents(spark, ["some text"])
-    assert fit_log_ratios(nothing, something, 4) == fit_log_ratios(something, nothing, 4) == NEUTRAL
+    assert fit_log_ratios(nothing, something, 1) == fit_log_ratios(something, nothing, 1) == NEUTRAL
     assert apply_quality_rules(nothing, NEUTRAL).isEmpty()
 
 
@@ -91,3 +163,10 @@ def test_the_query_measures_like_its_sql_and_agrees_with_the_labels(spark, corpu
     verdicts = [(corpus[row["doc_id"]]["quality"], row["kept"]) for row in records(judged.filter("NOT base_failed"))]
     assert np.mean([kept for quality, kept in verdicts if quality == 1]) > 0.99
     assert np.mean([kept for quality, kept in verdicts if quality == 0]) < 0.05
+
+    rows = records(judged, "doc_id")
+    trusted = [doc["text"] or "" for doc in corpus.values() if doc["quality"] == 1 and doc["toxic"] != 1]
+    ratios, trusted_mean = ratios_by_hand([corpus[row["doc_id"]]["text"] or "" for row in rows], trusted)
+    assert [row["log_ratio"] for row in rows] == pytest.approx(ratios, abs=1e-5)
+    for row, ratio in zip(rows, ratios):
+        assert row["kept"] == (not row["base_failed"] and ratio >= trusted_mean - 0.35)
