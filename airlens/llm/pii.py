@@ -2,9 +2,9 @@
 
 Card numbers, IBANs, social security and phone numbers, IP addresses and dates are validated first, so that
 order numbers and the like stay as they are. Each is then mapped by a keyed permutation to another valid value;
-so are e-mail addresses, and secrets with a label or a well-known prefix. Equal values get equal pseudonyms in every
-document and different values different ones, without a table of values and without a shuffle. Whoever has the secret
-can undo it. Names and street addresses have no format, and are not found.
+so are e-mail addresses, passwords in URLs, and secrets of any length with a label or a well-known prefix. Equal values
+get equal pseudonyms in every document and different values different ones, without a table of values and without a
+shuffle. Whoever has the secret can undo it. Names and street addresses have no format, and are not found.
 """
 
 import pyarrow as pa
@@ -29,7 +29,7 @@ def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
 
 
 def restore(docs: DataFrame, secret: str) -> DataFrame:
-    """Undo :func:`pseudonymise`. A date comes back as the same day, but may gain or lose leading zeros."""
+    """Undo :func:`pseudonymise`. A date comes back as the same day, but its zeros or its month may be written anew."""
     return _permuted(docs, secret, backwards=True)
 
 
@@ -54,9 +54,9 @@ def _replacements(line: str, cipher: Feistel) -> list[tuple[int, int, str, str]]
     for kind, pattern, pseudonym_of in FORMATS:
         position = 0
         while match := pattern.search(line, position):
-            start, end = match.span(1)
+            start, end = match.span(match.lastindex)
             position = match.start() + 1
-            if not any(taken[start:end]) and (pseudonym := pseudonym_of(match[1], cipher)) is not None:
+            if not any(taken[start:end]) and (pseudonym := pseudonym_of(line[start:end], cipher)) is not None:
                 found.append((start, end, kind, pseudonym))
                 taken[start:end] = b"\x01" * (end - start)
                 position = end

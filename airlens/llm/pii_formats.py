@@ -3,6 +3,7 @@
 Each function takes the text of a match and returns its pseudonym, or None if the value is not valid.
 """
 
+import bisect
 import functools
 import ipaddress
 import re
@@ -10,6 +11,7 @@ import string
 import unicodedata
 from collections.abc import Callable, Iterable
 from datetime import date
+from itertools import batched, combinations
 from typing import NamedTuple
 
 from airlens.llm.feistel import Feistel
@@ -23,7 +25,13 @@ _CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
 _SSN_AREAS = [area for area in range(1, 900) if area != 666]
 # The values of an IPv4 octet with one, two and three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
-_DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+_YEARS = range(1900, 2100)
+# The numbers that can stand for a month as well as for a day: every pair of different ones, and of equal ones.
+_UNEQUAL_PAIRS, _EQUAL_PAIRS = list(combinations(range(1, 13), 2)), [(number, number) for number in range(1, 13)]
+# Marks that a secret may exchange for one another. None of them ends a value.
+_MARKS = "!#$%*?@^~"
+# Longer values are permuted in blocks of this many characters, which keeps the time linear.
+_BLOCK_CHARS = 1024
 # The English names of the months.
 _MONTHS = "January February March April May June July August September October November December".split()
 # A number is not a value of its own if it is part of a word, a decimal fraction or a longer dotted number.
@@ -113,25 +121,42 @@ def _date(value: str, cipher: Feistel) -> str | None:
         day = date(fields["Y"], fields["m"], fields["d"])
     except ValueError:
         return None
-    while True:
-        day = _permute_day(day, cipher)
-        if layout != "%d/%m/%Y" or day.day > 12:
-            padded = day.strftime(layout)
-            return padded if min(map(len, written)) > 1 else re.sub(r"\b0", "", padded)
+    padded = _permute_day(day, cipher).strftime(layout)
+    return padded if min(map(len, written)) > 1 else re.sub(r"\b0", "", padded)
 
 
 def _spelled_date(value: str, cipher: Feistel) -> str | None:
-    day_of_month, year = map(int, re.findall(r"\d+", value))
+    """The month stays written out or short, and an ordinal day stays one."""
+    (day_of_month, year), month = map(int, re.findall(r"\d+", value)), re.search("[A-Z][a-z]+", value)[0]
     try:
-        day = _permute_day(date(year, _MONTHS.index(re.search("[A-Za-z]+", value)[0]) + 1, day_of_month), cipher)
+        day = date(year, [name[:3] for name in _MONTHS].index(month[:3]) + 1, day_of_month)
     except ValueError:
         return None
-    numbers = iter([day.day, day.year])
-    return re.sub(r"\d+", lambda _: str(next(numbers)), re.sub("[A-Za-z]+", _MONTHS[day.month - 1], value))
+    day = _permute_day(day, cipher)
+    name, numbers = _MONTHS[day.month - 1], iter([day.day, day.year])
+    ending = {1: "st", 2: "nd", 3: "rd"}.get(day.day if day.day < 20 else day.day % 10, "th")
+    renamed = value.replace(month, name if month in _MONTHS and "." not in value else name[:3])
+    return re.sub(r"\d+([a-z]*)", lambda old: f"{next(numbers)}{ending if old[1] else ''}", renamed)
 
 
 def _permute_day(day: date, cipher: Feistel) -> date:
-    return date.fromordinal(*cipher.permute_symbols([day.toordinal()], [_DAYS], "date"))
+    """Days from the 13th on stay among themselves, since they give away which number is the month.
+
+    In the others, day and month are permuted as an unordered pair. So ``03/04/1984`` has the right pseudonym whichever
+    way it was meant.
+    """
+    if day.day > 12:
+        late_days = _late_days()
+        return late_days[cipher.permute(bisect.bisect_left(late_days, day), len(late_days), "date")]
+    pair, pairs = tuple(sorted([day.month, day.day])), _EQUAL_PAIRS if day.month == day.day else _UNEQUAL_PAIRS
+    year, pair = cipher.permute_symbols([day.year, pair], [_YEARS, pairs], "date")
+    return date(year, *(pair if day.month < day.day else reversed(pair)))
+
+
+@functools.cache
+def _late_days() -> list[date]:
+    days = map(date.fromordinal, range(date(_YEARS.start, 1, 1).toordinal(), date(_YEARS.stop, 1, 1).toordinal()))
+    return [day for day in days if day.day > 12]
 
 
 def _email(value: str, cipher: Feistel) -> str:
@@ -143,12 +168,8 @@ def _email(value: str, cipher: Feistel) -> str:
 
 
 def _secret(value: str, cipher: Feistel) -> str:
-    return _permute_characters(value, cipher, "secret", _hex_alphabet)
-
-
-def _secret_with_digit(value: str, cipher: Feistel) -> str | None:
-    """A digit tells a secret from a word, whatever surrounds it."""
-    return _secret(value, cipher) if _digits(value) else None
+    blocks = enumerate(map("".join, batched(value, _BLOCK_CHARS)))
+    return "".join(_permute_characters(block, cipher, f"secret{at or ''}", _secret_alphabet) for at, block in blocks)
 
 
 @functools.cache
@@ -160,8 +181,11 @@ def _alphabet(character: str) -> str:
     return "".join(other for other in block if unicodedata.category(other) == unicodedata.category(character))
 
 
-def _hex_alphabet(character: str) -> str:
-    """Hexadecimal strings stay hexadecimal."""
+@functools.cache
+def _secret_alphabet(character: str) -> str:
+    """Hexadecimal strings stay hexadecimal, and marks stay marks."""
+    if character in _MARKS:
+        return _MARKS
     is_hex = character in string.hexdigits
     return "".join(other for other in _alphabet(character) if (other in string.hexdigits) == is_hex)
 
@@ -180,7 +204,7 @@ def _fill_digits(value: str, digits: Iterable[str]) -> str:
 
 
 class Format(NamedTuple):
-    """``pattern`` holds the value in its only group."""
+    """``pattern`` holds the value in the only group that takes part in a match."""
 
     kind: str
     pattern: re.Pattern
@@ -192,33 +216,39 @@ def _number(pattern: str) -> re.Pattern:
 
 
 _YEAR = r"(?:19|20)\d\d"
-_MONTH = f"(?:{'|'.join(_MONTHS)})"
-_SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|private)[_-]?key)["']? {0,8}[=:] {0,8}["']?"""
+_MONTH = rf"(?:{'|'.join(_MONTHS)}|(?:Sept|{'|'.join(name[:3] for name in _MONTHS)})\.?)"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+_SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|private)[_-]?key)["']? {0,8}[=:] {0,8}"""
 # What stands before a key that needs no label: the published prefixes of cloud, code-hosting, chat and payment
 # services, and the scheme of an HTTP authorisation header.
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_|Bearer )"
-# A signed web token has two more parts, each after a dot.
-_KEY = r"[\w+/-]{16,1024}(?:\.[\w-]{8,4096}){0,2}"
-_LABELLED_SECRET = rf"{_SECRET_LABEL}([\w+/-]{{8,1024}})"
-_PREFIXED_SECRET = rf"\b{_KEY_PREFIX}({_KEY})"
+# A signed web token has further parts, each after a dot.
+_KEY = r"[\w+/-]{16,}(?:\.[\w+/-]{8,})*"
+# A labelled value runs to its closing quote. Without one, it runs to white space, another label or a URL's next field.
+_QUOTED = "|".join(rf"{quote}((?:[^{quote}\\]|\\.){{4,}}+){quote}" for quote in "\"'")
+_UNQUOTED = rf"""(?:["'](?![^"']{{0,3}}["'])|(?!["']))((?:(?!{_SECRET_LABEL}|&\w{{1,64}}=)\S){{8,}}+)"""
 # Text that only begins like a secret: a sentence that goes on after an everyday word, a call in code, a label that
-# leads to another, and prefixes that are used as words.
+# leads to another, and prefixes that are used as words. None of them has a digit in its first word.
 _LOOKALIKES = "|".join(
     [
         r"(?i:token|secret): [A-Za-z][a-z]*,? \w",
-        rf"{_SECRET_LABEL}(?<![\"'])[\w.]{{1,1024}}\(",
-        rf"{_SECRET_LABEL}[\w+/-]{{0,1024}}{_SECRET_LABEL}",
-        r"(?<!: )(?<![\"'=:])Bearer [A-Za-z][a-z-]*(?![\w+/-]|\.\w)",
-        r"ASIAN?[-/_]",
+        rf"{_SECRET_LABEL}[^\W\d]{{1,7}}[.,;:)]+(?!\S)",
+        rf"{_SECRET_LABEL}[A-Za-z_.]{{1,256}}\((?:[^)]{{0,256}}\)|$)",
+        rf"{_SECRET_LABEL}[A-Za-z_-]{{0,64}}{_SECRET_LABEL}",
+        r"(?<!: )(?<![\"'=:])Bearer [A-Za-z][a-z-]*+(?![\w+/-]|\.\w)",
+        r"ASIAN?[-/_][A-Za-z/_-]{0,256}+(?![\w+])",
     ]
 )
+_LABELLED_SECRET = f"(?={_SECRET_LABEL})(?!{_LOOKALIKES}){_SECRET_LABEL}(?:{_QUOTED}|{_UNQUOTED})"
+_PREFIXED_SECRET = rf"\b(?={_KEY_PREFIX})(?!{_LOOKALIKES}){_KEY_PREFIX}({_KEY})"
 # Every value holds or follows one of these, which most lines of prose lack. Arrow can search for it too.
 TELLTALE = re.compile(f"[0-9@]|{_SECRET_LABEL}|{_KEY_PREFIX}")
 # Where two values overlap, the format that is listed first wins. No pattern reaches across a line.
 FORMATS = (
+    Format("secret", re.compile(r"://[^\s/:@]*+:([^\s/]+)@(?=[\w\[])"), _secret),
+    Format("secret", re.compile(_LABELLED_SECRET), _secret),
+    Format("secret", re.compile(_PREFIXED_SECRET, re.ASCII), _secret),
     Format("email", re.compile(r"(?<![\w%+-])([\w%+-][\w.%+-]{0,127}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})"), _email),
-    Format("secret", re.compile(_LABELLED_SECRET), _secret_with_digit),
-    Format("secret", re.compile(_PREFIXED_SECRET, re.ASCII), _secret_with_digit),
     Format("iban", _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
     Format("ipv6", _number(r"[23][\da-fA-F]{3}(?::{1,2}[\da-fA-F]{1,4}){2,7}"), _ipv6),
     Format("card", _number(rf"(?<!\+)(?:{_CARD})"), _card),
@@ -226,9 +256,7 @@ FORMATS = (
     Format("ssn", _number(r"(?<![-+])\d{3}-\d\d-\d{4}(?!-\d)"), _ssn),
     Format("date", _number(rf"{_YEAR}(?:-\d\d-|/\d\d/)\d\d|\d\d?(?:/\d\d?/|\.\d\d?\.){_YEAR}"), _date),
     Format("date", re.compile(rf"{_OPENS}({_YEAR}-\d\d-\d\d)T\d\d", re.ASCII), _date),
-    Format("date", _number(rf"(?:{_MONTH} \d\d?,|\d\d? {_MONTH}) {_YEAR}"), _spelled_date),
+    Format("date", _number(f"(?:{_MONTH} {_DAY}|{_DAY} (?:of )?{_MONTH}),? {_YEAR}"), _spelled_date),
     Format("phone", _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"), _phone),
     Format("phone", _number(r"\+[1-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}"), _phone),
-    Format("secret", re.compile(f"(?={_SECRET_LABEL})(?!{_LOOKALIKES}){_LABELLED_SECRET}"), _secret),
-    Format("secret", re.compile(f"(?={_KEY_PREFIX})(?!{_LOOKALIKES}){_PREFIXED_SECRET}", re.ASCII), _secret),
 )

@@ -23,7 +23,8 @@ COLUMNS = list(recipe.DOCUMENTS.columns)
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short or repetitive, or that read unlike the folder's well-labelled ones.
 
-    Null and empty texts go. Texts of any length are judged whole, and repeated rows fare alike.
+    Null and empty texts go. Texts of any length are judged whole, one exactly at a limit stays, and repeated rows
+    fare alike.
     """
     log_ratios = fit_log_ratios(docs, recipe.trusted_documents(spark, sf_dir))
     return apply_quality_rules(docs, log_ratios).filter("kept").select(COLUMNS)
@@ -33,6 +34,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the lowest id of each group of near duplicates, by five-word shingles and a Jaccard index of 0.8.
 
     Of repeated rows one stays. Texts without a word and rows without an id are duplicates of nothing, and stay.
+    Texts of any length are compared whole, and a pair exactly at the limit counts as duplicates.
     """
     return drop_near_duplicates(docs.select(COLUMNS))
 
@@ -40,7 +42,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in the place of personal data. Every document stays, and a changed one is measured again.
 
-    Null and empty texts are left as they are, and repeated rows get the same pseudonyms.
+    Null and empty texts are left as they are, and repeated rows get the same pseudonyms. Texts and values of any
+    length are covered whole; where two values overlap, a secret wins over any other.
     """
     replaced = pseudonymise(docs, recipe.pseudonym_secret(spark))
     n_chars = F.when(F.size("pii_spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -51,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Choose documents to the target weights. One that is used in two epochs appears twice.
 
     Texts without a word go. A null language or source is a branch of its own, and repeated rows are chosen together.
+    A text of any length is taken whole or not at all, and ties in the seeded order go by id.
     """
     return mix(docs.select(COLUMNS), recipe.training_mix()).select(COLUMNS)
 

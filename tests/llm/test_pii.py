@@ -1,5 +1,5 @@
 import re
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -103,6 +103,33 @@ def test_a_secret_needs_no_digit(template, secret):
     assert permute_text(replaced, BACKWARDS) == (text, spans)
 
 
+@pytest.mark.parametrize(
+    "template, secret",
+    [
+        ("token={} and on", "madeUp0123" * 500),
+        ("Bearer {}", "madeUp0123" * 20_000),
+        ("password: {}", "abcd1234!TailInClear$9"),
+        ('password = "{}", user = "bob"', r'P@ssw0rd! with \" and spaces'),
+        ("{{'secret': '{}'}}", "pin42"),
+        ('api_key: "{}', "never-closed-0123"),
+        ("postgres://bob:{}@db/main", "m@de:up!"),
+    ],
+    ids=range(7),
+)
+def test_a_secret_is_replaced_to_its_very_end(template, secret):
+    text = template.format(secret)
+    replaced, spans = permute_text(text, FORWARDS)
+    assert spans == [("secret", text.index(secret), text.index(secret) + len(secret))]
+    pseudonym = replaced[slice(*spans[0][1:])]
+    assert all(secret[at : at + 5] != pseudonym[at : at + 5] for at in (0, len(secret) // 2 - 2, len(secret) - 5))
+    assert permute_text(replaced, BACKWARDS) == (text, spans)
+
+
+def test_a_long_run_of_labels_takes_linear_time():
+    for text in ("token=" * 30_000, "ASIA-" * 30_000, "://a:" * 30_000, 'secret:"' * 30_000):
+        assert len(permute_text(text, FORWARDS)[0]) == len(text)
+
+
 def test_texts_without_a_digit_are_searched(spark):
     texts = [f"first line\n{template.format(secret)}\nlast line" for template, secret in LETTER_SECRETS.items()]
     rows = records(pseudonymise(documents(spark, texts), "made-up"), "doc_id")
@@ -144,6 +171,23 @@ def test_a_date_with_the_name_of_its_month_is_the_same_value():
     assert (len(days), len(spans)) == (1, 3) and permute_text(replaced, BACKWARDS)[0] == text != replaced
 
 
+def test_every_day_of_two_centuries_maps_alike_in_all_layouts_and_comes_back():
+    layouts = "%Y-%m-%d, %d/%m/%Y, %m/%d/%Y, %d.%m.%Y"
+    days = [date.fromordinal(number) for number in range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())]
+    replaced = permute_text("\n".join(day.strftime(layouts) for day in days), FORWARDS)[0].split("\n")
+    pseudonyms = [date.fromisoformat(line[:10]) for line in replaced]
+    assert replaced == [day.strftime(layouts) for day in pseudonyms] and sorted(pseudonyms) == days != pseudonyms
+    restored = permute_text("\n".join(f"{day:%d/%m/%Y}" for day in pseudonyms), BACKWARDS)[0]
+    assert restored.split("\n") == [f"{day:%d/%m/%Y}" for day in days]
+
+
+@pytest.mark.parametrize("text", ["Feb 3, 1984", "Feb. 3rd 1984", "3rd February 1984", "3rd of Feb, 1984"])
+def test_short_months_and_ordinal_days_are_the_same_value(text):
+    day, replaced = date.fromisoformat(permute_text("1984-02-03", FORWARDS)[0]), permute_text(text, FORWARDS)[0]
+    assert re.findall(r"\d+", replaced) == [str(day.day), str(day.year)] and f"{day:%b}" in replaced
+    assert permute_text(replaced, BACKWARDS)[0].replace("ruary", "") == text.replace("ruary", "")
+
+
 def test_tables_make_the_round_trip(spark):
     everything = ", ".join(VALUES)
     texts = [*ODD_TEXTS, everything, everything, "word " * 300_000 + everything, "1" * 200_000 + " a.b" * 50_000 + "@"]
