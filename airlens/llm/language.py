@@ -22,14 +22,16 @@ from airlens.llm.workers import with_computed
 UNDETERMINED = "und"
 _PASSAGE_CHARS = 128
 _OVERSAMPLING = 4
+# A score weighs the evidence of this many bytes of a text. By all of them, any long text would look certain.
+_SCORED_BYTES = 4
 
 
-def fit_languages(docs: DataFrame, sample_chars: int = 32_768, max_languages: int = 128) -> dict[str, bytes]:
+def fit_languages(docs: DataFrame, sample_chars: int = 32_768, total_chars: int = 2**22) -> dict[str, bytes]:
     """A sample of text for each value of ``lang``: passages drawn evenly from the whole of its documents.
 
-    ``sample_chars`` bounds each sample, and more than ``max_languages`` labels raise ``ValueError``. Rows
-    with a null label or without a letter teach nothing, and copies of a text count once. The draw depends
-    on the texts alone.
+    ``sample_chars`` bounds each sample. Many labels share ``total_chars`` evenly instead, down to one passage each.
+    Rows with a null label or without a letter teach nothing, and copies of a text count once. The draw depends on
+    the texts alone.
     """
     starts = F.sequence(F.lit(1), F.length("text"), F.lit(_PASSAGE_CHARS))
     passages = (
@@ -38,11 +40,8 @@ def fit_languages(docs: DataFrame, sample_chars: int = 32_768, max_languages: in
         .select("*", F.explode(starts).alias("start"))
         .withColumn("draw", uniform("digest", "start"))
     )
-    available = passages.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(max_languages + 1).collect()
-    if len(available) > max_languages:
-        raise ValueError(f"The documents carry more than {max_languages} language labels")
-
-    wanted = math.ceil(sample_chars / _PASSAGE_CHARS)
+    available = passages.groupBy("lang").agg(F.approx_count_distinct("draw")).collect()
+    wanted = math.ceil(min(sample_chars, total_chars / max(len(available), 1)) / _PASSAGE_CHARS)
     rates = constant({lang: _OVERSAMPLING * wanted / count for lang, count in available}, "map<string, double>")
     drawn = (
         passages.filter(F.col("draw") < rates[F.col("lang")])
@@ -57,7 +56,7 @@ def fit_languages(docs: DataFrame, sample_chars: int = 32_768, max_languages: in
 
 
 def identify_languages(docs: DataFrame, samples: Mapping[str, bytes]) -> DataFrame:
-    """Add ``lang_pred``, its posterior probability ``score``, and its cross-entropy ``bits_per_byte``.
+    """Add ``lang_pred``, its cross-entropy ``bits_per_byte``, and a ``score``: its probability by four average bytes.
 
     Every row is judged on its own whole text, however long; case, digits and punctuation play no part. Ties go to the
     label that sorts first. A text that is null or has no letter gets ``und``, score 0 and no entropy, and so does
@@ -73,7 +72,7 @@ def identify_languages(docs: DataFrame, samples: Mapping[str, bytes]) -> DataFra
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), pa.nulls(len(texts))
         bits = _code_lengths(texts, shared.value)
         best, fewest = bits.argmin(axis=0), bits.min(axis=0)
-        posterior = 1 / np.exp2(fewest - bits).sum(axis=0)
+        posterior = 1 / np.exp2((fewest - bits) * _SCORED_BYTES / np.maximum(lengths, _SCORED_BYTES)).sum(axis=0)
         return (
             [labels[index] if length else UNDETERMINED for index, length in zip(best, lengths)],
             np.where(lengths > 0, posterior, 0.0),

@@ -1,3 +1,4 @@
+import math
 import random
 
 import numpy as np
@@ -75,9 +76,23 @@ def test_empty_tables(spark, samples):
     assert values(identify_languages(documents(spark, ["text"]), fit_languages(nothing)), "lang_pred") == ["und"]
 
 
-def test_too_many_labels_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 2"):
-        fit_languages(documents(spark, [{"text": "word", "lang": lang} for lang in "abc"]), max_languages=2)
+def test_predictions_match_a_parse_by_hand(spark, samples):
+    texts = [prose(seed, seed, letters) for seed in (1, 3, 40) for letters in [*ALPHABETS.values(), "aeiouklmrstxyz"]]
+    for text, row in zip(texts, records(identify_languages(documents(spark, texts), samples), "doc_id")):
+        data = text.encode()
+        phrases = {lang: len(greedy_phrase_starts(sample, data)) for lang, sample in samples.items()}
+        rates = {lang: phrases[lang] * math.log2(len(samples[lang]) + 256) / len(data) for lang in sorted(samples)}
+        best = min(rates, key=rates.get)
+        score = 1 / sum(2 ** ((rates[best] - rate) * min(len(data), 4)) for rate in rates.values())
+        assert (row["lang_pred"], [row["bits_per_byte"], row["score"]]) == (best, pytest.approx([rates[best], score]))
+
+
+def test_many_labels_share_the_total_sample(spark):
+    rows = [{"text": prose(0, 200, f"abcdefghij{'k' * number}", 30), "lang": f"l{number}"} for number in range(200)]
+    many = fit_languages(documents(spark, rows), total_chars=200 * 512)
+    assert len(many) == 200 and sum(map(len, many.values())) <= 200 * 516
+    predicted = values(identify_languages(documents(spark, rows), many), "lang", "lang_pred")
+    assert np.mean([lang == guess for lang, guess in predicted if int(lang[1:]) < 10]) == 1
 
 
 def test_held_out_accuracy(spark, corpus_dir, corpus):
