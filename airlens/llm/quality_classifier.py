@@ -14,12 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.llm.columns import bind, count_characters, or_empty, worded_lines, words
+from airlens.llm.spelling import BUCKETS, fit_spelling, spelling_evidence
+from airlens.llm.workers import ship_library
 from airlens.operators.joins import lookup
 from airlens.session import written_out
 
 # Kinds of characters whose share of the text is a feature: capitals, digits, sentence marks and other symbols.
 _CHARACTER_CLASSES = (r"\p{Lu}", r"\p{N}", "[.,]", r"[^\p{L}\s\p{N}\p{M}.,]")
-_FEATURES = 5 + len(_CHARACTER_CLASSES)
+_FEATURES = 6 + len(_CHARACTER_CLASSES)
+# One good example in this many is shown once more, written backwards, as a bad one.
+_EXAMPLES_PER_DECOY = 8
+_FITTING_TASKS = 16
 _RIDGE = 1.0
 # A parent counts for at least this many documents, and for the most if its children do not differ.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 1.0, 1e12
@@ -28,14 +33,22 @@ _SMALLEST_SHARE = 1e-6
 
 @dataclass(frozen=True)
 class DocumentClassifier:
-    """Logistic regression on the shape of a text. ``prior`` is the share of good documents that it was shown."""
+    """Logistic regression on a text's shape and ``spelling``. ``prior`` is the share of good texts it was shown.
+
+    A measure of shape counts only within the ``extremes`` of the examples, beyond which nothing was learned.
+    """
 
     weights: tuple[float, ...]
     intercept: float
     prior: float
+    spelling: np.ndarray
+    extremes: np.ndarray
 
     def log_odds(self, text: Column) -> Column:
-        terms = F.zip_with(_features(text), F.lit(list(self.weights)), lambda feature, weight: feature * weight)
+        extremes = F.lit(self.extremes.tolist())
+        shape = F.zip_with(_shape(text), extremes, lambda measure, ends: F.least(F.greatest(measure, ends[0]), ends[1]))
+        features = F.array_append(shape, spelling_evidence(text, self.spelling))
+        terms = F.zip_with(features, F.lit(list(self.weights)), lambda feature, weight: feature * weight)
         return F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
 
 
@@ -43,22 +56,29 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     """Learn ``quality`` (1 good, 0 not) from at most ``sample_rows`` labelled documents, drawn by a hash of their id.
 
     Null labels teach nothing, and several labels of one document are averaged. With no example at all, every
-    text gets even odds.
+    text gets even odds. Labelled junk tends to give itself away by its shape, so some good texts are also shown
+    backwards, as bad ones: only spelling tells those apart, as it does gibberish.
     """
     known = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    described = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    described = described.select("doc_id", "quality", _features(F.col("text")).alias("features"))
-    examples = sorted(described.groupBy("doc_id", "quality").agg(F.min("features")).collect())
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "quality")
+    sample = written_out(texts.agg(F.min("text").alias("text")))
+    spelling, text = fit_spelling(sample.coalesce(_FITTING_TASKS)), F.col("text")
+    evidence = [spelling_evidence(version, spelling) for version in (text, F.reverse(text))]
+    examples = sorted(sample.select("doc_id", "quality", _shape(text), *evidence).collect())
     if not examples:
-        return DocumentClassifier((0.0,) * _FEATURES, 0.0, 0.5)
-    _, targets, features = map(np.array, zip(*examples))
+        return DocumentClassifier((0.0,) * _FEATURES, 0.0, 0.5, np.zeros(BUCKETS), np.zeros((_FEATURES - 1, 2)))
+    _, targets, shapes, forwards, backwards = map(np.array, zip(*examples))
+    decoys = np.column_stack([shapes, backwards])[targets == 1][::_EXAMPLES_PER_DECOY]
+    features = np.vstack([np.column_stack([shapes, forwards]), decoys])
+    targets = np.append(targets, np.zeros(len(decoys)))
     centres, scales = features.mean(axis=0), np.maximum(features.std(axis=0), 1e-3)
     intercept, *weights = _logistic_regression((features - centres) / scales, targets)
     weights = np.array(weights) / scales
     prior = (targets.sum() + 1) / (len(targets) + 2)
-    return DocumentClassifier(tuple(weights.tolist()), float(intercept - weights @ centres), float(prior))
+    intercept, extremes = float(intercept - weights @ centres), np.quantile(shapes, [0, 1], axis=0).T
+    return DocumentClassifier(tuple(weights.tolist()), intercept, float(prior), spelling, extremes)
 
 
 def score_quality(
@@ -74,6 +94,7 @@ def score_quality(
     site and get the corpus's share; a null path is a path of its own. Repeated rows count singly and score alike. An
     empty table gives an empty one. Other columns are not read, whatever their names.
     """
+    ship_library(docs.sparkSession)
     text = F.col("text")
     site = [host.cast("string").alias("host"), path.cast("string").alias("path")]
     has_word = F.coalesce(text.rlike(r"\S"), F.lit(False)).alias("has_word")
@@ -116,7 +137,14 @@ def url_section(url: Column) -> Column:
     return F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]*)/", 1)
 
 
-def _features(text: Column) -> Column:
+def page_text(html: Column) -> Column:
+    """Roughly what a page shows: a line for each block, without its head, scripts, menus and footer."""
+    hidden = r"(?is)<(head|script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+    lines = F.regexp_replace(F.regexp_replace(html, hidden, ""), r"(?i)</(?:p|div|li|tr|h\d)>|<br\s*/?>", "\n")
+    return F.regexp_replace(F.regexp_replace(lines, "<[^<>]*>", ""), "&amp;", "&")
+
+
+def _shape(text: Column) -> Column:
     """Length, word length, three kinds of repetition, and the shares of the kinds of characters."""
 
     def of(parts: Column) -> Column:

@@ -15,12 +15,12 @@ from airlens.llm.minhash import MinHash
 from airlens.llm.mixing import mix
 from airlens.llm.near_duplicates import near_duplicate_groups
 from airlens.llm.pii import pseudonymise
-from airlens.llm.quality_classifier import fit_classifier, score_quality
+from airlens.llm.quality_classifier import fit_classifier, page_text, score_quality, url_host, url_section
 from airlens.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from airlens.llm.sharding import assign_shards
 from airlens.llm.whitening import fit_list, fit_whitening, is_usable, padded, whiten
 from airlens.session import written_out
-from airlens.sources.tables import read_table
+from airlens.sources.tables import read_spread, read_table
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +83,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, classifier, F.col("source"), F.col("lang")).withColumn("held_out", held_out)
 
 
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's probability of being good, by its text and by the other pages of its host and first folder."""
+    classifier = fit_classifier(recipe.read_documents(spark, data_dir), read_table(spark, data_dir, recipe.LABELS))
+    pages, url = read_spread(spark, data_dir, recipe.PAGES), F.col("url")
+    texts = pages.select(F.col("page_id").alias("doc_id"), url, page_text(F.col("html")).alias("text"))
+    return score_quality(texts, classifier, url_host(url), url_section(url)).withColumnRenamed("doc_id", "page_id")
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with pseudonyms for its personal data, and where they are."""
     replaced = pseudonymise(recipe.read_documents(spark, data_dir), recipe.pseudonym_secret(spark))

@@ -19,6 +19,7 @@ DOCUMENTS = TableSpec(
     key=("doc_id",),
 )
 LABELS = TableSpec("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"}, key=("doc_id",))
+PAGES = TableSpec("pages", {"page_id": "bigint", "url": "string", "html": "string"}, key=("page_id",))
 EMBEDDINGS = TableSpec("embeddings", {"vec_id": "bigint", "embedding": "array<double>"}, key=("vec_id",))
 
 SECRET_SETTING = "spark.airlens.pseudonymSecret"

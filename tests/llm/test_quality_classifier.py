@@ -1,11 +1,20 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from airlens.llm.quality_classifier import _prior_strength, fit_classifier, score_quality, url_host, url_section
-from airlens.llm.queries import document_quality
-from airlens.llm.recipe import LABELS
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from airlens.llm.quality_classifier import (
+    _prior_strength,
+    fit_classifier,
+    page_text,
+    score_quality,
+    url_host,
+    url_section,
+)
+from airlens.llm.queries import document_quality, page_quality
+from airlens.llm.recipe import LABELS, PAGES, read_documents
+from airlens.sources.tables import read_table
+from tests.llm.support import ODD_TEXTS, documents, gibberish, prose, with_clashing_columns
 from tests.support import evaluate, records, table, values
 
 
@@ -18,6 +27,58 @@ class StatedOdds:
         return text.cast("double")
 
 
+def assert_shrunk_as_by_hand(rows: list[dict]) -> pd.Series:
+    """Check the posteriors of hosts and paths, and return each document's prior from the others of its site."""
+    scored = pd.DataFrame(rows).dropna(subset="host").fillna({"path": "none"})
+    own, overall = scored.document_score, np.mean([row["document_score"] for row in rows])
+
+    def strength(families: list[pd.DataFrame], child: str) -> float:
+        excess = room = 0
+        for family in families:
+            mean, children = family.document_score.mean(), family.groupby(child).document_score
+            chance = mean * (1 - mean) * (len(children) - 1)
+            excess += (children.size() * (children.mean() - mean) ** 2).sum() - chance
+            room += mean * (1 - mean) * (len(family) - (children.size() ** 2).sum() / len(family)) - chance
+        return max(room / excess - 1, 1) if min(excess, room) > 0 else 1e12
+
+    def totals(*site: str) -> list[pd.Series]:
+        return [scored.groupby(list(site)).document_score.transform(figure) for figure in ("sum", "size")]
+
+    hosts, paths = strength([scored], "host"), strength([family for _, family in scored.groupby("host")], "path")
+    (host_good, host_n), (path_good, path_n) = totals("host"), totals("host", "path")
+    other_paths = (host_good - path_good + hosts * overall) / (host_n - path_n + hosts)
+    np.testing.assert_allclose(scored.host_score, (host_good + hosts * overall) / (host_n + hosts))
+    np.testing.assert_allclose(scored.path_score, (path_good + paths * other_paths) / (path_n + paths))
+    return (path_good - own + paths * other_paths) / (path_n - 1 + paths)
+
+
+def test_all_three_levels_match_a_calculation_by_hand(spark):
+    draw = np.random.default_rng(0)
+    levels = draw.normal(0, 3, (12, 1)) + draw.normal(0, 3, (12, 3))
+    sites = zip(draw.integers(0, 12, 600), draw.integers(0, 3, 600))
+    rows = [{"text": str(draw.normal(levels[site], 3)), "source": str(site[0]), "lang": str(site[1])} for site in sites]
+    found = records(score_quality(documents(spark, rows), StatedOdds(), F.col("source"), F.col("lang")))
+    prior, own = assert_shrunk_as_by_hand(found), np.array([row["document_score"] for row in found])
+    np.testing.assert_allclose([row["score"] for row in found], prior * own / (prior * own + (1 - prior) * (1 - own)))
+    assert np.ptp([row["host_score"] for row in found]) > 0.4
+
+
+def test_gibberish_in_the_shape_of_good_text_is_rejected(spark, corpus_dir, corpus):
+    classifier = fit_classifier(read_documents(spark, corpus_dir), read_table(spark, corpus_dir, LABELS))
+    good = [row["text"] for row in corpus.values() if row["quality"] == 1 and len(row["text"] or "") > 200][:200]
+    docs = documents(spark, [gibberish(text, seed) for seed, text in enumerate(good)])
+    assert max(values(docs.select(classifier.log_odds(F.col("text")).alias("log_odds")), "log_odds")) < 0
+
+
+def test_pages_are_judged_by_their_text_host_and_folder(spark, corpus_dir):
+    html = '<head><title>No</title></head><script>t="</p>"</script><!-- no --><p>A <b>b</b> &amp; c</p><P>D'
+    assert evaluate(spark, page_text(F.col("html")), "html string", [html, None]) == ["A b & c\nD", None]
+    rows = records(page_quality(spark, corpus_dir))
+    assert len(rows) == read_table(spark, corpus_dir, PAGES).count() and len({row["host"] for row in rows}) > 10
+    assert 0.6 < np.mean([row["kept"] for row in rows]) < 1
+    assert_shrunk_as_by_hand(rows)
+
+
 def test_a_doubtful_document_follows_its_site_as_far_as_that_is_known(spark):
     sites = {("good", "a"): (40, 0), ("bad", "a"): (0, 40), ("mixed", "a"): (30, 0), ("mixed", "b"): (0, 30)}
     sites |= {("sparse", "a"): (0, 1), ("new", "a"): (0, 0), ("bad", "new"): (0, 0), (None, "a"): (0, 1)}
