@@ -9,7 +9,8 @@ from airlens.functions.scoring import is_poor
 from airlens.functions.times import DEFAULT_HISTORY_HOURS, HOUR_MICROS, hour_number, hour_start, hours_between
 from airlens.operators.conform import without_failed_readings
 from airlens.operators.joins import lookup
-from airlens.operators.series import Series, total_between, with_sliding_median, with_totals_until
+from airlens.operators.medians import with_sliding_median
+from airlens.operators.series import Series, total_between, with_totals_until
 from airlens.operators.transform import ROLLING_ROWS
 
 _HOURS_PER_CHUNK = 10_000

@@ -11,7 +11,6 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -26,7 +25,6 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 
 _SLICE = "_slice"
 _SLICES_PER_TASK = 4
-_DENSE_BLOCK_ROWS = 400
 # Weights inside one decay epoch span this many powers of ten, which a double holds with room to spare.
 _EPOCH_DECADES = 200
 
@@ -60,7 +58,7 @@ class Series:
         keys, order = tuple(keys), tuple(order)
         if not keys:
             return cls(_as_slices(rows.repartitionByRange(*order)), keys, order, is_sliced=True)
-        may_be_hot = largest is None or largest > _hot_key_floor(rows)
+        may_be_hot = largest is None or largest > hot_key_floor(rows)
         hot_keys = _hot_keys(rows if sized_like is None else sized_like, keys) if may_be_hot else None
         if hot_keys is None:
             return cls(rows, keys, order, is_sliced=False)
@@ -191,37 +189,6 @@ def total_between(name: str, earlier: int, later: int) -> Column:
     return F.expr(f"totals[{later}].{name} - totals[{earlier}].{name}")
 
 
-def with_sliding_median(rows: DataFrame, keys: Sequence[str], value: str, hours: int) -> DataFrame:
-    """``keys``, ``ts`` and the whole number ``value``, with the ``count`` and ``median`` of the values before.
-
-    The frame runs from ``hours`` before ``ts``, inclusive, up to ``ts``, exclusive. A series is cut into blocks
-    as long as the frame, each of which is also lent to the next, so a task holds two frames at most. Sparse
-    blocks sort each frame in the JVM. Dense ones slide a skip list along, at a logarithmic cost per row.
-    """
-    span = hours * HOUR_MICROS
-    micros = f"pmod(unix_micros(ts), {span})"
-    blocks = rows.selectExpr(*keys, "ts", value, "explode(array(0, 1)) AS _lent").selectExpr(
-        *keys, value, f"unix_micros(ts) - {micros} + _lent * {span} AS _block", f"{micros} - _lent * {span} AS _offset"
-    )
-    in_time = Window.partitionBy(*keys, "_block").orderBy("_offset")
-    whole_block = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sized = blocks.withColumn("_is_dense", F.count("*").over(whole_block) > _DENSE_BLOCK_ROWS)
-
-    frame = F.sort_array(F.collect_list(value).over(in_time.rangeBetween(-span, -1)))
-    sparse = sized.filter("NOT _is_dense").withColumn("_frame", frame).filter("_offset >= 0")
-    middle_two = "get(_frame, (size(_frame) - 1) >> 1) + get(_frame, size(_frame) >> 1)"
-    sparse = sparse.selectExpr(*blocks.columns, "bigint(size(_frame)) AS count", f"({middle_two}) / 2 AS median")
-
-    def slide(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.drop(columns="_is_dense").sort_values("_offset")
-        frames = block[value].set_axis(pd.to_timedelta(block["_offset"], "us")).rolling(f"{hours}h", closed="left")
-        counts, medians = frames.count().fillna(0).to_numpy("int64"), frames.median().to_numpy()
-        return block.assign(count=counts, median=medians)[block["_offset"] >= 0]
-
-    dense = sized.filter("_is_dense").groupBy(*keys, "_block").applyInPandas(slide, sparse.schema)
-    return sparse.union(dense).selectExpr(*keys, "timestamp_micros(_block + _offset) AS ts", value, "count", "median")
-
-
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Per key with a non-null ``value``, its median: the mean of the middle two for an even count.
 
@@ -236,6 +203,11 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))
 
 
+def hot_key_floor(rows: DataFrame) -> int:
+    """The number of rows up to which the session takes no key for hot."""
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def _totals_by_probes(
     rows: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column], hours_ago: Sequence[int]
 ) -> DataFrame:
@@ -257,14 +229,10 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hot keys, if there are any. By their definition there are fewer than two per task."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     largest, total = sizes.selectExpr("coalesce(max(_size), 0)", "coalesce(sum(_size), 0)").first()
-    limit = max(_hot_key_floor(rows), total // (2 * shuffle_partitions(rows.sparkSession)))
+    limit = max(hot_key_floor(rows), total // (2 * shuffle_partitions(rows.sparkSession)))
     return checkpoint(sizes.filter(f"_size > {limit}").drop("_size")) if largest > limit else None
 
 
-def _hot_key_floor(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 def _as_slices(ranges: DataFrame) -> DataFrame:
     # Range bounds come from a sample; the checkpoint makes every later pass see the same slices.
     return checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))

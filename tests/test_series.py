@@ -7,15 +7,17 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from airlens.operators import medians
+from airlens.operators.medians import with_sliding_median
 from airlens.operators.series import (
+    HOT_KEY_ROWS_SETTING,
     Series,
     exact_median,
     number_rows,
     total_between,
-    with_sliding_median,
     with_totals_until,
 )
-from tests.support import hour, physical_plan, values
+from tests.support import hour, physical_plan, settings, values
 
 _draw = random.Random(5)
 SIZES = {"hot": 900, "one": 1, "short": 5, "usual": 60, None: 30}
@@ -94,6 +96,26 @@ def test_totals_over_clock_time_also_within_a_hot_key(spark, either_layout):
     ]
 
 
+def test_a_dense_hour_is_cut_by_rows_and_keeps_its_exact_medians(spark, monkeypatch):
+    draw, pieces, sliced = random.Random(4), [], medians._sliced
+    seconds = {"hot": [*range(0, 7200), 9000, 30_000], "usual": range(0, 7200, 60)}
+    levels = {
+        key: {at: draw.choice([7, at // 3, draw.randrange(3000)]) for at in times} for key, times in seconds.items()
+    }
+    rows = [(key, at, level) for key, series in levels.items() for at, level in series.items()]
+    readings = spark.createDataFrame(rows, "key string, at long, level long")
+    readings = readings.withColumn("ts", F.timestamp_seconds("at"))
+    monkeypatch.setattr(medians, "_sliced", lambda *args: pieces.extend(sliced(*args)) or pieces)
+    with settings(spark, {HOT_KEY_ROWS_SETTING: 0}):
+        found = with_sliding_median(readings, ["key"], "level", 1).withColumn("at", F.unix_seconds("ts"))
+
+    frames = ([levels[key][other] for other in range(at - 3600, at) if other in levels[key]] for key, at, _ in rows)
+    expected = [(*row, len(frame), statistics.median(frame) if frame else None) for row, frame in zip(rows, frames)]
+    assert values(found, "key", "at", "level", "count", "median") == expected
+    members, middles = (max(values(each.groupBy("_block", "_stretch").count(), "count")) for each in pieces)
+    assert members == 400 and middles < 1300
+
+
 def test_sliding_medians_in_sparse_and_dense_stretches(spark):
     draw = random.Random(3)
     seconds = sorted({*range(-7200, 0, 900), *draw.sample(range(7200), 1500), 3600, 9000, 30_000})
