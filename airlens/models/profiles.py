@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airlens.functions.sphere import distance_sql
 from airlens.operators.conform import without_failed_readings
-from airlens.operators.neighbours import nearest_neighbours
+from airlens.operators.neighbour_graph import nearest_others
 from airlens.schemas import POLLUTANTS
 from airlens.session import checkpoint
 
@@ -23,15 +23,12 @@ def profiles(gold: DataFrame) -> DataFrame:
     return mean_levels(gold).dropna().selectExpr("geo_id", *[f"log1p({name}) AS {name}" for name in POLLUTANTS])
 
 
-def nearest_peers(gold: DataFrame, count: int = 5, probes: int | None = 24) -> DataFrame:
+def nearest_peers(gold: DataFrame, count: int = 5, min_recall: float = 0.96) -> DataFrame:
     """For every location, the others whose profiles are closest to its own, with their true distances.
 
-    The result is exact for any ``probes``. That many tiles of some fifty profiles give each location a bound on
-    its peers' distances, and all further tiles within the bound are searched too.
+    ``min_recall`` is the measured share of peers that are truly among the closest. With 1 the result is exact.
     """
-    places = checkpoint(profiles(gold)).withColumnRenamed("geo_id", "owner")
-    queries, points = (places.withColumn(role, F.col("owner")) for role in ("query_id", "point_id"))
-    peers = nearest_neighbours(queries, points, POLLUTANTS, count, probes=probes)
+    peers = nearest_others(profiles(gold).withColumnRenamed("geo_id", "point_id"), POLLUTANTS, count, min_recall)
     return peers.selectExpr("query_id AS geo_id", "position", "point_id AS peer_geo_id", "distance")
 
 

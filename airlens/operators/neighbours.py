@@ -23,7 +23,7 @@ TILE_POINTS = 48
 _USUAL_FANOUT = 4
 _BROADCAST_TILES = 200_000
 # Distances this close are equal but for rounding, which must neither break a tie nor hide a tile.
-_RESOLUTION = 1e-9
+RESOLUTION = 1e-9
 
 
 class _Cut(NamedTuple):
@@ -46,6 +46,7 @@ def nearest_neighbours(
     max_distance: float = math.inf,
     tile_points: int = TILE_POINTS,
     probes: int | None = None,
+    exact: bool = True,
 ) -> DataFrame:
     """For each query, the ``k`` nearest points within ``max_distance`` that have another ``owner``.
 
@@ -53,8 +54,8 @@ def nearest_neighbours(
     and any further columns. The result has ``query_id``, ``point_id``, those further columns, the
     Euclidean ``distance`` and a ``position`` from 1. Ties go to the smaller ``point_id``.
 
-    The search is exact. A query first searches its own tile, or the ``probes`` nearest ones, and then every
-    other tile within the k-th distance found there.
+    A query first searches its own tile, or the ``probes`` nearest ones. Unless ``exact`` is turned off, it then
+    searches every other tile within the k-th distance found there.
     """
     carried = [name for name in points.columns if name not in ("owner", *axes)]
     queries = checkpoint(_at_root(queries.select("query_id", "owner", *axes), axes))
@@ -77,19 +78,19 @@ def nearest_neighbours(
         return pairs.filter("owner <> _point_owner AND distance <= _bound").select("query_id", *carried, "distance")
 
     def nearest(close: DataFrame) -> DataFrame:
-        return first_per_key(close, ["query_id"], [F.expr(f"rint(distance / {_RESOLUTION}D)"), "point_id"], k)
+        return closest(close, k)
 
     def route_within(found: DataFrame) -> DataFrame:
-        bounds = found.filter(f"position = {k}").selectExpr("query_id", f"distance + {_RESOLUTION}D AS _bound")
+        bounds = found.filter(f"position = {k}").selectExpr("query_id", f"distance + {RESOLUTION}D AS _bound")
         bounded = queries.join(bounds, "query_id", "left").withColumn("_bound", F.least("_bound", F.lit(max_distance)))
-        return route(bounded, f"_bound * {1 + _RESOLUTION}D + {_RESOLUTION}D")
+        return route(bounded, f"_bound * {1 + RESOLUTION}D + {RESOLUTION}D")
 
     unbounded = queries.withColumn("_bound", F.lit(max_distance))
     if not probes:
         at_home = nearest(candidates(route(unbounded, "0D")))
-        return nearest(candidates(route_within(at_home)))
-    probed = route(unbounded, f"_bound + {_RESOLUTION}D", probes)
-    if cuts[-1].tiles <= probes:
+        return nearest(candidates(route_within(at_home))) if exact else at_home
+    probed = route(unbounded, f"_bound + {RESOLUTION}D", probes)
+    if cuts[-1].tiles <= probes or not exact:
         return nearest(candidates(probed))
     probed = checkpoint(probed.select("query_id", "owner", *axes, "_bound", "_tile"))
     found = checkpoint(nearest(candidates(probed)))
@@ -97,6 +98,11 @@ def nearest_neighbours(
     return nearest(found.drop("position").unionByName(candidates(unprobed)))
 
 
+def closest(pairs: DataFrame, k: int) -> DataFrame:
+    """For each ``query_id`` the ``k`` pairs of least ``distance``, then ``point_id``, with their ``position``."""
+    return first_per_key(pairs, ["query_id"], [F.expr(f"rint(distance / {RESOLUTION}D)"), "point_id"], k)
+
+
 def _without_hopeless_twins(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
     """Leave out the points that no query can get, because k others at the very same spot come first.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airlens.models import apportionment, aqi, forecast, mixtures, profiles
 from airlens.models.splits import with_age
+from airlens.operators import neighbour_graph
 from airlens.operators.conform import without_failed_readings
 from airlens.plans import models
 from airlens.schemas import OBSERVATIONS, POLLUTANTS
@@ -97,7 +98,7 @@ def test_peers_are_the_true_nearest(spark, folder, places):
     np.testing.assert_allclose(peers.distance, np.sort(distances)[:, :5].ravel(), atol=1e-9)
 
 
-def test_a_fixed_number_of_probes_finds_nine_in_ten_peers_among_many_profiles(spark):
+def test_neighbours_of_neighbours_give_nine_in_ten_peers_among_many_profiles(spark):
     levels = np.random.default_rng(4).lognormal(4, 0.5, (16_000, 8)).round(4)
     gold = spark.createDataFrame(pd.DataFrame(levels, columns=COLUMNS).reset_index(names="geo_id"))
     peers = frame(profiles.nearest_peers(gold)).set_index("geo_id")
@@ -107,10 +108,13 @@ def test_a_fixed_number_of_probes_finds_nine_in_ten_peers_among_many_profiles(sp
     assert np.mean([peers.distance[at] <= bound + 1e-9 for at, bound in fifth.items()]) >= 0.9
 
 
-def test_peers_beyond_the_probed_tiles_are_found(spark):
+@pytest.mark.parametrize("min_recall", [1, 0.9999], ids=["asked for", "after too low a recall"])
+def test_the_exact_search_finds_peers_beyond_the_probed_tiles(spark, monkeypatch, min_recall):
+    monkeypatch.setattr(neighbour_graph, "MAX_ROUNDS", 1)
+    monkeypatch.setattr(neighbour_graph, "PROBED_TILES", 1)
     levels = np.random.default_rng(5).lognormal(4, 0.5, (6_000, 8)).round(4)
     gold = spark.createDataFrame(pd.DataFrame(levels, columns=COLUMNS).reset_index(names="geo_id"))
-    peers = frame(profiles.nearest_peers(gold)).sort_values(["geo_id", "position"])
+    peers = frame(profiles.nearest_peers(gold, min_recall=min_recall)).sort_values(["geo_id", "position"])
     points = np.log1p(levels)
     nearest = [np.argsort(np.linalg.norm(points - point, axis=1))[1:6] for point in points]
     wrong_lists = (peers.peer_geo_id.to_numpy().reshape(-1, 5) != nearest).any(axis=1).sum()
