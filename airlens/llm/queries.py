@@ -18,6 +18,7 @@ from airlens.llm.pii import pseudonymise
 from airlens.llm.quality_classifier import fit_classifier, page_text, score_quality, url_host, url_section
 from airlens.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from airlens.llm.sharding import assign_shards
+from airlens.llm.versions import compare_versions
 from airlens.llm.whitening import fit_list, fit_whitening, is_usable, padded, whiten
 from airlens.session import written_out
 from airlens.sources.tables import read_spread, read_table
@@ -73,6 +74,22 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     return assign_shards(docs, shards).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def fingerprint_report(versions: DataFrame) -> DataFrame:
+    """Every document's fingerprint, and its likeness to the ``edited_text`` and the ``next_text`` beside it."""
+    return compare_versions(versions, ["edited", "next"]).select(
+        "doc_id",
+        F.length(or_empty("text")).cast("long").alias("n_chars"),
+        F.sha2(or_empty("edited_text"), 256).alias("edited_sha256"),
+        F.col("own.fingerprint").alias("fingerprint"),
+        F.col("edited.fingerprint").alias("edited_fingerprint"),
+        F.col("to_edited.likeness").alias("near_edited"),
+        F.col("to_next.likeness").alias("near_next"),
+        F.size("to_edited.removed").alias("n_removed"),
+        F.size("to_edited.added").alias("n_added"),
+        F.col("to_edited.width").alias("width_needed"),
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good. A fifth of the labels are held out of learning.
 

@@ -1,5 +1,8 @@
 """DuckDB SQL, over a view ``documents``, for those columns of the corpus queries that need no model."""
 
+from airlens.llm.columns import WORD
+from airlens.llm.fingerprints import PARAGRAPH
+
 _WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
 _LOWER_CASE = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
@@ -61,3 +64,24 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
        sha256(coalesce(string_agg(text, chr(10) ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+# Over a view ``versions`` of ``doc_id``, ``text``, ``edited_text`` and ``next_text``, none of them null.
+VERSION_LIKENESS = rf"""
+WITH split AS (
+    SELECT *, [
+        list_distinct([part FOR part IN regexp_extract_all(version, '{PARAGRAPH}') IF regexp_matches(part, '{WORD}')])
+        FOR version IN [text, edited_text, next_text]
+    ] AS sets
+    FROM versions
+),
+compared AS (
+    SELECT *, [
+        coalesce(len(list_intersect(sets[1], other)) / nullif(len(list_distinct(sets[1] || other)), 0), 1)
+        FOR other IN sets
+    ] AS likeness
+    FROM split
+)
+SELECT doc_id, length(text) AS n_chars, sha256(edited_text) AS edited_sha256,
+       likeness[2] AS near_edited, likeness[3] AS near_next
+FROM compared
+"""
