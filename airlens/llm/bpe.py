@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from airlens.llm.word_splitting import WordSplitter, byte_characters, bytes_of
-from airlens.llm.workers import with_computed
+from airlens.llm.workers import SMALL_SLICE_SIZE, with_computed
 from airlens.sources.files import Location
 
 # A worker remembers the tokens of this many words, if they are no longer than this.
@@ -147,7 +147,9 @@ def _with_codec(rows: DataFrame, column: str, tokenizer_file: str, compute: Call
     definition = Location.at(rows.sparkSession, tokenizer_file).read_text()
     _check_supported(json.loads(definition))
     shared = rows.sparkSession.sparkContext.broadcast(definition)
-    return with_computed(rows, column, lambda values: compute(_codec(shared.value), values), schema)
+    return with_computed(
+        rows, column, lambda values: compute(_codec(shared.value), values), schema, slice_size=SMALL_SLICE_SIZE
+    )
 
 
 @functools.lru_cache(maxsize=1)

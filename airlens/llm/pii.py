@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from airlens.llm.feistel import Feistel
 from airlens.llm.pii_formats import FORMATS, TELLTALE
-from airlens.llm.workers import with_computed
+from airlens.llm.workers import SMALL_SLICE_SIZE, with_computed
 
 _RESULT = "text string, pii_spans array<struct<kind: string, start: int, end: int>>"
 
@@ -73,4 +73,4 @@ def _permuted(docs: DataFrame, secret: str, backwards: bool) -> DataFrame:
         pairs = zip(texts.to_pylist(), suspects)
         return list(zip(*(permute_text(text, cipher) if is_suspect else (text, []) for text, is_suspect in pairs)))
 
-    return with_computed(docs, "text", permute, _RESULT)
+    return with_computed(docs, "text", permute, _RESULT, slice_size=SMALL_SLICE_SIZE)

@@ -1,5 +1,7 @@
 """Running numpy and Arrow code on the executors, a few megabytes of text at a time."""
 
+import ctypes
+import sys
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -20,6 +22,8 @@ from airlens.llm.columns import with_fields
 
 # The bytes of text, or items of lists, that are worked on at once. A longer value is still taken whole.
 SLICE_SIZE = 4 * 2**20
+# For work that goes text by text, and so gains nothing from holding more.
+SMALL_SLICE_SIZE = 2**19
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -36,7 +40,12 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def with_computed(
-    rows: DataFrame, column: str, compute: Callable[..., Sequence], schema: str, beside: Sequence[str] = ()
+    rows: DataFrame,
+    column: str,
+    compute: Callable[..., Sequence],
+    schema: str,
+    beside: Sequence[str] = (),
+    slice_size: int | None = None,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns in that order for a slice of ``column``.
 
@@ -50,7 +59,7 @@ def with_computed(
     def computed(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             (values, *others), start = batch if beside else [batch], 0
-            for part in slices(values):
+            for part in slices(values, slice_size):
                 results = compute(part, *(other.slice(start, len(part)) for other in others))
                 typed = [pa.array(result, field.type) for result, field in zip(results, fields, strict=True)]
                 yield pa.StructArray.from_arrays(typed, fields=fields)
@@ -59,14 +68,20 @@ def with_computed(
     return with_fields(rows, computed(column, *beside))
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Cut an array of strings or lists into non-empty runs of about ``SLICE_SIZE``."""
+def slices(values: pa.Array, size: int | None = None) -> Iterator[pa.Array]:
+    """Cut an array of strings or lists into non-empty runs of about ``size``, by default ``SLICE_SIZE``."""
     sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-    numbers = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // SLICE_SIZE
+    numbers = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // (size or SLICE_SIZE)
     for start, end in pairwise([*run_starts(numbers), len(values)]):
         yield values[start:end]
-    # Arrow's pool would keep what the slices have used, on top of what numpy takes in the worker's next task.
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Arrow's pool and the C library would each keep what the slices have used, on top of what the next task takes."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 class HashedWords(NamedTuple):
