@@ -1,11 +1,11 @@
-"""Lookups in hash arrays that workers cannot map whole, because they are too large or on no mounted file system.
+"""Lookups in hash arrays that workers cannot map whole, because they are too large.
 
-Texts are grouped into batches. A batch's hashes travel to the tasks of their shards, each of which opens only its
+Texts are grouped into batches. A batch's hashes travel to the tasks of their shards, each of which is sent only its
 own files, and the entries that they find travel back. No task holds more than a shard or a batch's excerpt.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.llm import workers
-from airlens.llm.hash_arrays import HashArrays, Lookup
+from airlens.llm.hash_arrays import HashArrays, Lookup, Shard
+from airlens.llm.shard_files import unpacked
 from airlens.session import written_out
 
 _QUESTIONS = "batch long, name string, hash long, shard int"
@@ -37,8 +38,8 @@ class Excerpts:
         batch = F.pmod(F.xxhash64("serial"), max(1, math.ceil(size / workers.SLICE_SIZE)))
         return Excerpts(texts.withColumn("batch", batch), arrays, texts.sparkSession.createDataFrame([], _ENTRIES))
 
-    def fetch(self, wanted: Callable[[pa.Array, Lookup], Mapping[str, np.ndarray]]) -> "Excerpts":
-        """Add the entries for the hashes, by table, that each batch of texts has ``wanted``."""
+    def fetch(self, tables: Sequence[str], wanted: Callable[[pa.Array, Lookup], Iterable[np.ndarray]]) -> "Excerpts":
+        """Add the entries for the hashes that each batch of texts has ``wanted`` from each of ``tables``."""
         arrays = self.arrays
 
         def ask(batch: pa.Table, lookup: Lookup) -> pa.Table:
@@ -46,18 +47,30 @@ class Excerpts:
                 senders = {"batch": pa.repeat(batch["batch"][0], len(hashes)), "name": pa.repeat(table, len(hashes))}
                 return pa.table({**senders, "hash": hashes.view(np.int64), "shard": arrays.homes(hashes).astype("i4")})
 
-            by_table = wanted(batch["text"].combine_chunks(), lookup)
-            return pa.concat_tables(questions(table, np.unique(hashes)) for table, hashes in by_table.items())
+            by_table = zip(tables, wanted(batch["text"].combine_chunks(), lookup), strict=True)
+            return pa.concat_tables(questions(table, np.unique(hashes)) for table, hashes in by_table)
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shards = {}
             for batch in batches:
-                for table in batch["name"].unique().to_pylist():
-                    asked = batch.filter(pc.equal(batch["name"], table)).drop_columns("shard")
-                    counts = arrays.lookup(table, asked["hash"].to_numpy().view(np.uint64)).view(np.int64)
-                    offsets = np.arange(len(asked) + 1) * len(counts)
-                    yield asked.append_column("counts", pa.ListArray.from_arrays(offsets, counts.T.ravel()))
-
-        answers = self.apply(ask, _QUESTIONS).repartitionById(arrays.shards, "shard").mapInArrow(answer, _ENTRIES)
+                for file in batch.filter(batch["content"].is_valid()).to_pylist():
+                    shards[file["name"]] = Shard.of(unpacked(file["content"]))
+                questions = batch.select(["batch", "name", "hash"]).drop_null()
+                for table in questions["name"].unique().to_pylist():
+                    asked = questions.filter(pc.equal(questions["name"], table))
+                    counts = np.zeros((len(asked), arrays.tables[table].width), np.int64)
+                    if table in shards:
+                        counts[:] = shards[table].find(asked["hash"].to_numpy().view(np.uint64)).T
+                    offsets = np.arange(len(asked) + 1) * counts.shape[1]
+                    yield asked.append_column("counts", pa.ListArray.from_arrays(offsets, counts.ravel()))
+
+        sent = self.apply(ask, _QUESTIONS)
+        for table in tables:
+            files = arrays.files(table).read(sent.sparkSession).withColumn("name", F.lit(table))
+            sent = sent.unionByName(files, allowMissingColumns=True)
+        # Files belong to no batch and so come first; the questions then stream past them.
+        by_shard = sent.repartitionById(arrays.shards, "shard").sortWithinPartitions("batch")
+        answers = by_shard.mapInArrow(answer, _ENTRIES)
         return replace(self, entries=self.entries.union(written_out(answers)))
 
     def apply(self, compute: Callable[[pa.Table, Lookup], pa.Table], schema: str) -> DataFrame:

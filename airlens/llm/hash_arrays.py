@@ -1,79 +1,126 @@
 """Counts by 64-bit hash, as sorted arrays in Arrow files that workers map into memory.
 
-Hash ``h`` belongs to shard ``h % shards``. A shard's directory tells where the hashes with given leading bits
-begin, so only the bits after those are stored. Rows of counts repeat heavily and are stored by number.
+A key's hash is Spark's ``xxhash64`` of its columns, and its shard is that modulo the number of shards. A shard's
+directory tells where the hashes with given leading bits begin, so only the bits after those are stored. Rows of counts
+repeat heavily and are stored by number.
 """
 
 import functools
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate, batched, pairwise
 from typing import NamedTuple
-from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airlens.llm.workers import hash_rows, narrowed, run_starts
+from airlens.llm.shard_files import CONTENTS, MAPPED_FILES, Arrays, ShardFiles, packed
+from airlens.llm.workers import hash_rows, narrowed, run_starts, ship_library
 
-# A worker maps whole tables only up to this many files in all, which is half of what Linux allows a process.
-MAPPED_FILES = 2**15
+# The most that every executor copies to its own disk, where the arrays lie on no mounted file system.
+COPIED_BYTES = 8 * 2**30
 _BUCKET_KEYS = 16
 # Few enough searches for their buckets to stay in the processor's cache from one step to the next.
 _SEARCHES_AT_ONCE = 2**13
+# The five primes of XXH64, and the seed with which Spark starts it.
+_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+_SEED = 42
 
 # Gives a table's columns of counts for some hashes, with zeros for those that are not stored.
 Lookup = Callable[[str, np.ndarray], np.ndarray]
 
 
+def key_hashes(column: np.ndarray, before: np.ndarray | int = _SEED) -> np.ndarray:
+    """Spark's ``xxhash64`` of keys that end in a ``column`` of longs, given the hashes of the columns ``before``."""
+
+    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
+        return values << bits | values >> 64 - bits
+
+    state = rotated(column.astype(np.uint64) * _PRIMES[1], 31) * _PRIMES[0]
+    state ^= before + (_PRIMES[4] + 8)
+    state = rotated(state, 27) * _PRIMES[0] + _PRIMES[3]
+    state ^= state >> 33
+    state *= _PRIMES[1]
+    state ^= state >> 29
+    state *= _PRIMES[2]
+    state ^= state >> 32
+    return state
+
+
+class Table(NamedTuple):
+    """A ``subfolder`` of ``size`` bytes, with ``width`` counts for each hash."""
+
+    subfolder: str
+    size: int
+    width: int
+
+
 @dataclass(frozen=True)
 class HashArrays:
-    """Tables in one folder, with as many counts per hash as ``widths`` says. A shard without a hash has no file."""
+    """Named ``tables`` in one folder, on any file system that Spark reaches. A shard without a hash has no file."""
 
     folder: str
     shards: int
-    widths: Mapping[str, int]
+    tables: Mapping[str, Table]
+
+    def with_table(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        key_type: type = np.uint32,
+        derived: Sequence[Callable[..., np.ndarray]] = (),
+    ) -> "HashArrays":
+        """Store rows with distinct ``keys``, whose other columns are counts. All columns are longs.
+
+        Each of ``derived`` adds a column, given a shard's number and its counts. With 32-bit keys, an absent hash is
+        mistaken for a stored one less than once in 250 million lookups; 64-bit keys are exact.
+        """
+        shards = self.shards
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if received := list(batches):
+                signed, *counts = (column.to_numpy() for column in pa.Table.from_batches(received).columns)
+                shard, hashes = int(signed[0]) % shards, signed.view(np.uint64)
+                order = np.argsort(hashes)
+                counts = [narrowed(column)[order] for column in counts]
+                counts += [narrowed(derive(shard, *counts)) for derive in derived]
+                content = packed(_laid_out(hashes[order], counts, np.dtype(key_type)))
+                yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "content": [content]})
+
+        ship_library(rows.sparkSession)
+        entries = rows.select(F.xxhash64(*keys).alias("hash"), *rows.drop(*keys).columns)
+        contents = entries.repartitionById(shards, F.pmod("hash", shards).cast("int")).mapInArrow(pack, CONTENTS)
+        subfolder = f"{name}-{uuid.uuid4().hex}"
+        size = ShardFiles.write(contents, f"{self.folder}/{subfolder}").size
+        table = Table(subfolder, size, len(rows.columns) - len(keys) + len(derived))
+        return replace(self, tables={**self.tables, name: table})
+
+    def files(self, table: str) -> ShardFiles:
+        return ShardFiles(f"{self.folder}/{self.tables[table].subfolder}", self.tables[table].size)
 
     def can_be_mapped_whole(self) -> bool:
-        return urlsplit(self.folder).scheme in ("", "file") and self.shards * len(self.widths) <= MAPPED_FILES
+        copied = sum(files.size for files in map(self.files, self.tables) if not files.is_mounted)
+        return copied <= COPIED_BYTES and self.shards * len(self.tables) <= MAPPED_FILES
 
-    def homes(self, hashes: np.ndarray) -> np.ndarray:
-        return narrowed(hashes % self.shards)
+    def shared_lookup(self, spark: SparkSession) -> Lookup:
+        """A lookup for use in any task. It maps only the shards to which the hashes belong."""
+        for table in self.tables:
+            self.files(table).share(spark)
+        return self._lookup
 
-    def write(self, table: str, hashes: np.ndarray, counts: Sequence[np.ndarray], key_type: type = np.uint32) -> None:
-        """Store all sorted, distinct hashes of one shard with their counts.
+    def homes(self, hashes: np.ndarray) -> np.ndarray:
+        return narrowed(hashes.view(np.int64) % self.shards)
 
-        With 32-bit keys, an absent hash is mistaken for a stored one less than once in 250 million lookups;
-        64-bit keys are exact. The file appears whole or not at all, and a repeated task writes the same again.
-        """
-        bits = max(1, (len(hashes) // _BUCKET_KEYS).bit_length())
-        buckets, keys = _split(hashes, bits, np.dtype(key_type))
-        _, firsts, codes = np.unique(hash_rows(counts), return_index=True, return_inverse=True)
-        directory = narrowed(np.searchsorted(buckets, np.arange(2**bits + 1)))
-        arrays = {"directory": directory, "keys": keys, "codes": narrowed(codes)}
-        arrays |= {f"counts_{number}": column[firsts] for number, column in enumerate(counts)}
-        row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(each)], each) for name, each in arrays.items()})
-
-        file_system, path = _locate(self.folder, table, int(hashes[0]) % self.shards)
-        file_system.create_dir(path.rpartition("/")[0])
-        unfinished = f"{path}.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(unfinished) as sink, pa.ipc.new_file(sink, row.schema) as writer:
-            writer.write(row)
-        file_system.move(unfinished, path)
-
-    def shard(self, table: str, number: int) -> "Shard | None":
-        """Mapped files stay open for the worker's later tasks; of the others, only those of the last few shards."""
-        return (_kept_shard if self.can_be_mapped_whole() else _recent_shard)(self.folder, table, number)
-
-    def lookup(self, table: str, hashes: np.ndarray) -> np.ndarray:
-        """A :data:`Lookup` that opens only the shards to which the hashes belong."""
-        counts = np.zeros((self.widths[table], len(hashes)), np.uint64)
-        homes = self.homes(hashes)
+    def _lookup(self, table: str, hashes: np.ndarray) -> np.ndarray:
+        counts = np.zeros((self.tables[table].width, len(hashes)), np.uint64)
+        files, homes = self.files(table), self.homes(hashes)
         order = np.argsort(homes, kind="stable")
         runs = [order[start:end] for start, end in pairwise([*run_starts(homes[order]), len(order)])]
-        stored = ((shard, run) for run in runs if (shard := self.shard(table, int(homes[run[0]]))))
+        stored = ((shard, run) for run in runs if (shard := _mapped_shard(files, int(homes[run[0]]))))
         for group in batched(stored, 1 + _SEARCHES_AT_ONCE * len(runs) // max(len(hashes), 1)):
             shards, parts = zip(*group)
             asked = np.concatenate(parts)
@@ -89,9 +136,26 @@ class Shard(NamedTuple):
     codes: np.ndarray
     counts: list[np.ndarray]
 
-    def histogram(self) -> list[np.ndarray]:
-        """How many hashes have each distinct row of counts, followed by the columns of those rows."""
-        return [np.bincount(self.codes), *self.counts]
+    @staticmethod
+    def of(arrays: Arrays) -> "Shard":
+        directory, keys, codes, *counts = arrays.values()
+        return Shard(directory, keys, codes, counts)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The columns of counts for some of this shard's hashes."""
+        return np.array(_search([self], [len(hashes)], hashes), np.uint64)
+
+
+def _laid_out(hashes: np.ndarray, counts: Sequence[np.ndarray], key_type: np.dtype) -> Arrays:
+    """The arrays of a shard with these sorted hashes."""
+    bits = max(1, (len(hashes) // _BUCKET_KEYS).bit_length())
+    buckets, keys = _split(hashes, bits, key_type)
+    encoded = pa.array(hash_rows(counts)).dictionary_encode()
+    codes, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.intp)
+    examples[codes] = np.arange(len(codes))
+    directory = narrowed(np.searchsorted(buckets, np.arange(2**bits + 1)))
+    arrays = {"directory": directory, "keys": keys, "codes": narrowed(codes)}
+    return arrays | {f"counts_{number}": column[examples] for number, column in enumerate(counts)}
 
 
 def _search(shards: Sequence[Shard], sizes: Sequence[int], hashes: np.ndarray) -> list[np.ndarray]:
@@ -118,24 +182,10 @@ def _search(shards: Sequence[Shard], sizes: Sequence[int], hashes: np.ndarray) -
     return [read(column, rows) * is_found for column in zip(*counts)]
 
 
-def _locate(folder: str, table: str, shard: int) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(f"{folder}/{table}/shard-{shard:06d}.arrow", safe=":/@"))
-
-
-def _open_shard(folder: str, table: str, number: int) -> Shard | None:
-    file_system, path = _locate(folder, table, number)
-    if file_system.get_file_info(path).type == FileType.NotFound:
-        if file_system.get_file_info(path.rsplit("/", 2)[0]).type == FileType.NotFound:
-            raise FileNotFoundError(f"This executor cannot see {folder}")
-        return None
-    with pa.memory_map(path) if isinstance(file_system, LocalFileSystem) else file_system.open_input_file(path) as file:
-        row = pa.ipc.open_file(file).get_batch(0)
-        directory, keys, codes, *counts = (column.values.to_numpy() for column in row.columns)
-    return Shard(directory, keys, codes, counts)
-
-
-_kept_shard = functools.lru_cache(MAPPED_FILES)(_open_shard)
-_recent_shard = functools.lru_cache(8)(_open_shard)
+@functools.lru_cache(MAPPED_FILES)
+def _mapped_shard(files: ShardFiles, number: int) -> Shard | None:
+    arrays = files.mapped(number)
+    return Shard.of(arrays) if arrays else None
 
 
 def _split(hashes: np.ndarray, bits: int | np.ndarray, key_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:

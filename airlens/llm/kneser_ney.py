@@ -8,9 +8,9 @@ contexts of its first tokens. The model is a folder of sorted hash arrays:
   tokens at the others. Below the highest order it also describes the k-gram as a context, by the sum of
   its followers' counts and the numbers of followers with counts of one, two and more.
 
-Training sums once for the words and once per order; each order is derived from the one above it.
-Scoring takes no shuffle, as every worker maps the model. A model that is too large for that, or lies on no mounted
-file system, gives the same results through :mod:`airlens.llm.excerpts`.
+Python only splits the texts and lays out the arrays; Spark does all the summing, in :mod:`airlens.llm.gram_counts`.
+Scoring takes no shuffle, as every worker maps the model. A model that is too large for that gives the same results
+through :mod:`airlens.llm.excerpts`.
 """
 
 import json
@@ -25,9 +25,16 @@ from pyspark.sql import functions as F
 
 from airlens.llm.columns import unused_name, with_fields
 from airlens.llm.excerpts import Excerpts
-from airlens.llm.hash_arrays import HashArrays, Lookup
-from airlens.llm.tallies import BLOCKS, Route, Tally, for_each_shard, run
-from airlens.llm.workers import hash_rows, hashed_words, narrowed, ship_library, slices, with_computed
+from airlens.llm.gram_counts import (
+    FIRST_WORD_NUMBER,
+    START_NUMBER,
+    CountTable,
+    counting_settings,
+    shorter_grams,
+    token_columns,
+)
+from airlens.llm.hash_arrays import HashArrays, Lookup, Table, key_hashes
+from airlens.llm.workers import hashed_words, ship_library, slices, with_computed
 from airlens.session import scratch_folder, written_out
 from airlens.sources.files import Location
 
@@ -36,11 +43,8 @@ SHARD_TEXT_BYTES = 10 * 2**20
 
 # Stand-ins for the hashes of the two symbols that no text holds.
 _SYMBOL_HASHES = np.array([0, 1], np.uint64)
-# Token number 0 is any unknown word.
-_START_NUMBER, _FIRST_WORD_NUMBER = 1, 2
 # For counts of 1, 2 and more, where a corpus is too small or too repetitive to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_GRAMS_AT_ONCE = 2**20
 _DESCRIPTION = "model.json"
 _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double", "perplexity": "double"}
 
@@ -61,7 +65,8 @@ class LanguageModel:
         """The model that was trained into ``folder``."""
         home = Location.at(spark, folder).qualified()
         described = json.loads((home / _DESCRIPTION).read_text())
-        return LanguageModel(**{**described, "arrays": HashArrays(**{**described["arrays"], "folder": home.uri})})
+        tables = {name: Table(*table) for name, table in described["arrays"]["tables"].items()}
+        return LanguageModel(**{**described, "arrays": HashArrays(home.uri, described["arrays"]["shards"], tables)})
 
 
 def train_language_model(docs: DataFrame, order: int = 3, folder: str | None = None) -> LanguageModel:
@@ -78,15 +83,10 @@ def train_language_model(docs: DataFrame, order: int = 3, folder: str | None = N
     texts = docs.select("text")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / SHARD_TEXT_BYTES))
-    widths = {"words": 2} | {f"grams{length}": 5 if length < order else 1 for length in range(1, order + 1)}
-    arrays = HashArrays(home.uri, shards, widths)
 
-    home.make_folder()
     ship_library(spark)
-    route = Route.to(shards)
-    _count_words(texts, arrays, route)
-    _count_grams(texts, arrays, route, order)
-    model = _summarised(spark, arrays, order)
+    with counting_settings(spark, shards):
+        model = _trained(texts, order, HashArrays(home.uri, shards, {}))
     (home / _DESCRIPTION).write_text(json.dumps(asdict(model)))
     return model
 
@@ -101,12 +101,13 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     schema = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
     if model.arrays.can_be_mapped_whole():
-        return with_computed(docs, "text", lambda texts: _scores(model, texts, model.arrays.lookup), schema)
+        mapped = model.arrays.shared_lookup(docs.sparkSession)
+        return with_computed(docs, "text", lambda texts: _scores(model, texts, mapped), schema)
 
-    def wanted_grams(texts: pa.Array, lookup: Lookup) -> dict[str, np.ndarray]:
+    def wanted_grams(texts: pa.Array, lookup: Lookup) -> Iterator[np.ndarray]:
         stream = _TokenStream(texts, model.order)
         _, numbers = stream.counts_and_numbers(lookup)
-        return {f"grams{length}": stream.gram_hashes(numbers, length) for length in range(1, model.order + 1)}
+        return stream.gram_hashes(numbers, model.order)
 
     def score(batch: pa.Table, lookup: Lookup) -> pa.Table:
         scores = _scores(model, batch["text"].combine_chunks(), lookup)
@@ -116,7 +117,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     serial, found = unused_name(docs, "serial"), unused_name(docs, "found")
     numbered = written_out(docs.withColumn(serial, F.monotonically_increasing_id()))
     excerpts = Excerpts.of(numbered.select("text", F.col(serial).alias("serial")), model.arrays)
-    scored = excerpts.fetch(_wanted_words).fetch(wanted_grams).apply(score, f"serial long, {schema}")
+    gram_tables = [f"grams{length}" for length in range(1, model.order + 1)]
+    excerpts = excerpts.fetch(["words"], _wanted_words).fetch(gram_tables, wanted_grams)
+    scored = excerpts.apply(score, f"serial long, {schema}")
     joined = numbered.join(scored.select(F.col("serial").alias(serial), F.struct(*_SCORES).alias(found)), serial)
     return with_fields(joined, F.col(found)).drop(serial, found)
 
@@ -137,113 +140,89 @@ class _TokenStream:
 
     def counts_and_numbers(self, lookup: Lookup) -> tuple[np.ndarray, np.ndarray]:
         """What the table of words holds for each of ``hashes``."""
-        counts, numbers = lookup("words", hash_rows([self.hashes]))
-        numbers[-1] = _START_NUMBER
-        return counts, narrowed(numbers)
-
-    def grams(self, numbers: np.ndarray, length: int) -> list[np.ndarray]:
-        """The columns of the n-gram that ends at each place."""
-        stream = numbers[self.codes]
-        return [np.roll(stream, back) for back in reversed(range(length))]
-
-    def gram_hashes(self, numbers: np.ndarray, length: int) -> np.ndarray:
-        """The hash of the n-gram at each place; for single tokens, just one for each of ``hashes``."""
-        return hash_rows(self.grams(numbers, length) if length > 1 else [numbers])
+        counts, numbers = lookup("words", key_hashes(self.hashes))
+        numbers[-1] = START_NUMBER
+        return counts, numbers
+
+    def grams(self, numbers: np.ndarray, length: int) -> pa.RecordBatch:
+        """A row for the n-gram that ends at each token."""
+        stream, ends = numbers.view(np.int64)[self.codes], np.flatnonzero(self.is_token)
+        return pa.record_batch([stream[ends - back] for back in reversed(range(length))], token_columns(length))
+
+    def gram_hashes(self, numbers: np.ndarray, order: int) -> Iterator[np.ndarray]:
+        """By rising length, the hash of the n-gram at each place; for single tokens, one for each of ``hashes``."""
+        singles = key_hashes(numbers)
+        yield singles
+        stream, hashes = numbers[self.codes], singles[self.codes]
+        for _ in range(1, order):
+            hashes = key_hashes(stream, before=np.roll(hashes, 1))
+            yield hashes
 
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values[self.is_token], np.cumsum(self.n_tokens) - self.n_tokens)
 
 
-def _wanted_words(texts: pa.Array, _lookup: Lookup) -> dict[str, np.ndarray]:
-    return {"words": hash_rows([_TokenStream(texts, 1).hashes])}
+def _wanted_words(texts: pa.Array, _lookup: Lookup) -> list[np.ndarray]:
+    return [key_hashes(_TokenStream(texts, 1).hashes)]
+
+
+def _trained(texts: DataFrame, order: int, arrays: HashArrays) -> LanguageModel:
+    """Count the words, then the longest n-grams by their words' numbers, then each order from the one above it."""
+    shards = arrays.shards
+
+    def word_numbers(shard: int, counts: np.ndarray) -> np.ndarray:
+        """Frequent words get low numbers, which compress well."""
+        return FIRST_WORD_NUMBER + np.argsort(np.argsort(counts, kind="stable")[::-1]) * shards + shard
+
+    words = CountTable.of(_words(texts).groupBy("word").agg(F.sum("count").alias("count")))
+    arrays = arrays.with_table("words", words.rows, ["word"], np.uint64, derived=[word_numbers])
+    tokens, words_by_count = words.spectrum()
+    words.folder.discard()
+
+    grams = {order: CountTable.of(_grams(texts, order, arrays).groupBy(*token_columns(order)).count())}
+    for length in range(order, 1, -1):
+        grams[length - 1] = CountTable.of(shorter_grams(grams[length].rows, length, are_occurrences=length == order))
+    spectra = []
+    for length, table in sorted(grams.items()):
+        arrays = arrays.with_table(f"grams{length}", table.rows, token_columns(length))
+        spectra.append(table.spectrum())
+        table.folder.discard()
+
+    total, (once, twice, *more) = spectra[0]
+    discounts = [_discounts(entries[:4]) for _, entries in spectra]
+    return LanguageModel(arrays, order, tokens, sum(words_by_count), discounts, [total, once, twice, sum(more)])
 
 
-def _tallied(texts: DataFrame, route: Route, tally: Callable[[pa.Array], Tally]) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                yield tally(part).blocks(route)
+def _rows_of(texts: DataFrame, split: Callable[[pa.Array], pa.RecordBatch], schema: str) -> DataFrame:
+    return texts.mapInArrow(lambda batches: (split(part) for each in batches for part in slices(each["text"])), schema)
 
-    return texts.mapInArrow(count, BLOCKS)
 
+def _words(texts: DataFrame) -> DataFrame:
+    """The hash of each token of each slice of the texts, with its ``count`` there."""
 
-def _count_words(texts: DataFrame, arrays: HashArrays, route: Route) -> None:
-    def tally(part: pa.Array) -> Tally:
+    def split(part: pa.Array) -> pa.RecordBatch:
         stream = _TokenStream(part, 1)
-        counts = narrowed(np.bincount(stream.codes, minlength=len(stream.hashes)))
-        return Tally.of([stream.hashes[counts > 0]], [counts[counts > 0]])
+        counts = np.bincount(stream.codes, minlength=len(stream.hashes))
+        return pa.record_batch({"word": stream.hashes.view(np.int64), "count": counts}).filter(counts > 0)
 
-    def store(total: Tally) -> list[Tally]:
-        """Frequent words get low numbers, which compress well."""
-        (counts,) = total.counts
-        ranks = np.argsort(np.argsort(counts, kind="stable")[::-1])
-        numbers = narrowed(_FIRST_WORD_NUMBER + ranks * arrays.shards + arrays.homes(total.hashes))
-        arrays.write("words", total.hashes, [counts, numbers], np.uint64)
-        return []
+    return _rows_of(texts, split, "word long, count long")
 
-    run(for_each_shard(_tallied(texts, route, tally), route, store))
 
+def _grams(texts: DataFrame, order: int, words: HashArrays) -> DataFrame:
+    """A row for every occurrence of an n-gram of the highest order."""
+    schema = ", ".join(f"{name} long" for name in token_columns(order))
 
-def _count_grams(texts: DataFrame, arrays: HashArrays, route: Route, order: int) -> None:
-    def tally(part: pa.Array, lookup: Lookup = arrays.lookup) -> Tally:
+    def split(part: pa.Array, lookup: Lookup) -> pa.RecordBatch:
         stream = _TokenStream(part, order)
         _, numbers = stream.counts_and_numbers(lookup)
-        grams = [column[stream.is_token] for column in stream.grams(numbers, order)]
-        return Tally.of(grams, [np.ones(len(grams[0]), np.uint8)])
-
-    def tally_batch(batch: pa.Table, lookup: Lookup) -> pa.Table:
-        return pa.table(tally(batch["text"].combine_chunks(), lookup).blocks(route))
-
-    def store(total: Tally) -> Iterator[Tally]:
-        arrays.write(f"grams{len(total.keys)}", total.hashes, total.counts)
-        if len(total.keys) > 1:
-            occurring = np.flatnonzero(total.counts[0])
-            for start in range(0, len(occurring), _GRAMS_AT_ONCE):
-                part = occurring[start : start + _GRAMS_AT_ONCE]
-                yield from _shorter_grams([column[part] for column in total.keys], total.counts[0][part])
-
-    if arrays.can_be_mapped_whole():
-        blocks = _tallied(texts, route, tally)
-    else:
-        numbered = written_out(texts.withColumn("serial", F.monotonically_increasing_id()))
-        blocks = Excerpts.of(numbered, arrays).fetch(_wanted_words).apply(tally_batch, BLOCKS)
-    for _ in range(order):
-        blocks = for_each_shard(blocks, route, store)
-    run(blocks)
-
-
-def _shorter_grams(grams: list[np.ndarray], counts: np.ndarray) -> Iterator[Tally]:
-    """Each distinct n-gram is one more predecessor for its tail, and one more follower for its head.
-
-    Sent apart, both kinds have columns that are nearly constant, and so take almost no room.
-    """
-    nothing = np.zeros(len(counts), np.uint8)
-    yield Tally.of(grams[1:], [nothing + 1, nothing, nothing, nothing, nothing])
-    yield Tally.of(grams[:-1], [nothing, counts, counts == 1, counts == 2, counts > 2])
-
-
-def _summarised(spark: SparkSession, arrays: HashArrays, order: int) -> LanguageModel:
-    """Derive the model's few global figures from how many entries of each table have each count."""
-    tables = list(arrays.widths)
-
-    def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = [number for batch in batches for number in batch["id"].to_pylist()]
-        for table in tables:
-            for shard in filter(None, (arrays.shard(table, number) for number in numbers)):
-                entries, counts, *_ = (column.astype(np.int64) for column in shard.histogram())
-                yield pa.record_batch({"name": pa.repeat(table, len(counts)), "count": counts, "entries": entries})
-
-    kinds = [*(F.col("count") == count for count in range(1, 5)), F.col("count") > 4]
-    sums = (
-        spark.range(arrays.shards)
-        .mapInArrow(histograms, "name string, count long, entries long")
-        .groupBy("name")
-        .agg(F.expr("sum(count * entries)"), *(F.sum(F.when(kind, F.col("entries")).otherwise(0)) for kind in kinds))
-    )
-    figures = {table: [0] * 6 for table in tables} | {name: list(rest) for name, *rest in sums.collect()}
-    (tokens, *words_by_count), (bigrams, once, twice, *more) = figures["words"], figures["grams1"]
-    discounts = [_discounts(figures[f"grams{length}"][1:5]) for length in range(1, order + 1)]
-    return LanguageModel(arrays, order, tokens, sum(words_by_count), discounts, [bigrams, once, twice, sum(more)])
+        return stream.grams(numbers, order)
+
+    if words.can_be_mapped_whole():
+        mapped = words.shared_lookup(texts.sparkSession)
+        return _rows_of(texts, lambda part: split(part, mapped), schema)
+    numbered = written_out(texts.withColumn("serial", F.monotonically_increasing_id()))
+    excerpts = Excerpts.of(numbered, words).fetch(["words"], _wanted_words)
+    return excerpts.apply(lambda batch, lookup: pa.table(split(batch["text"].combine_chunks(), lookup)), schema)
 
 
 def _discounts(entries: list[int]) -> list[float]:
@@ -261,8 +240,8 @@ def _scores(model: LanguageModel, texts: pa.Array, lookup: Lookup) -> tuple:
 
     probabilities = np.full(len(stream.codes), 1 / (model.distinct_tokens + 1))
     contexts = np.array(model.root)[:, None]
-    for length, discounts in enumerate(model.discounts, 1):
-        entries = lookup(f"grams{length}", stream.gram_hashes(numbers, length))
+    for length, (discounts, hashes) in enumerate(zip(model.discounts, stream.gram_hashes(numbers, model.order)), 1):
+        entries = lookup(f"grams{length}", hashes)
         if length == 1:
             entries = entries.take(stream.codes, axis=1)
         # A token's context is the shorter n-gram that ends just before it.

@@ -49,9 +49,12 @@ class ShardFiles:
     size: int
 
     @staticmethod
-    def write(contents: DataFrame) -> "ShardFiles":
-        """Store rows of ``CONTENTS``, at most one for each shard, in the shared folder."""
-        folder = Location.at(contents.sparkSession, scratch_folder(contents.sparkSession)).qualified()
+    def write(contents: DataFrame, path: str | None = None) -> "ShardFiles":
+        """Store rows of ``CONTENTS``, at most one for each shard, at a new ``path`` or else in the shared folder.
+
+        Executors keep their copies under the last part of the path, so that must be unique.
+        """
+        folder = Location.at(contents.sparkSession, path or scratch_folder(contents.sparkSession)).qualified()
         # The text writer copies a string's bytes as they are. The line end that it adds lies behind the stream's end.
         as_text = contents.select("shard", F.col("content").cast("string"))
         as_text.write.partitionBy("shard").text(folder.uri, compression="none")
@@ -65,17 +68,17 @@ class ShardFiles:
 
     def share(self, spark: SparkSession) -> None:
         """Let workers call :meth:`mapped`. Unless the folder is mounted, every executor then fetches a copy."""
-        if not self._is_mounted:
+        if not self.is_mounted:
             spark.sparkContext.addFile(self.folder, recursive=True)
 
     def mapped(self, shard: int) -> Arrays | None:
         """A shard's arrays. Pages are loaded as they are touched, and are shared by all workers of a machine."""
-        if self._is_mounted:
+        if self.is_mounted:
             return _mapped(self.folder.removeprefix("file:"), shard)
         return _mapped(SparkFiles.get(self.folder.rpartition("/")[2]), shard)
 
     @property
-    def _is_mounted(self) -> bool:
+    def is_mounted(self) -> bool:
         return urlsplit(self.folder).scheme == "file"
 
 

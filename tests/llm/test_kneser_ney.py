@@ -1,16 +1,24 @@
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from airlens.llm import hash_arrays, kneser_ney, queries_sql, tallies, workers
-from airlens.llm.hash_arrays import HashArrays
+from airlens.llm import hash_arrays, kneser_ney, queries_sql, workers
+from airlens.llm.hash_arrays import HashArrays, key_hashes
 from airlens.llm.kneser_ney import LanguageModel, score_texts, train_language_model
 from airlens.llm.queries import document_perplexities
-from airlens.llm.tallies import Route
-from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, split_words, with_clashing_columns
-from tests.support import assert_same_rows, records, values
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    remote_shared_folder,
+    run_sql,
+    split_words,
+    with_clashing_columns,
+)
+from tests.support import assert_same_rows, physical_plan, records, values
 
 START, END = object(), object()
 
@@ -47,12 +55,12 @@ class TextbookModel:
         return sum(math.log10(self.probability(gram)) for gram in self.grams(text))
 
 
-@pytest.mark.parametrize("order, is_mapped_whole", [(1, True), (3, True), (4, True), (3, False)])
+@pytest.mark.parametrize("order, is_mapped_whole", [(1, True), (2, True), (3, True), (4, True), (3, False)])
 def test_scores_match_the_textbook_model(spark, monkeypatch, order, is_mapped_whole):
     if not is_mapped_whole:
         monkeypatch.setattr(hash_arrays, "MAPPED_FILES", 0)
         monkeypatch.setattr(workers, "SLICE_SIZE", 1000)
-    training = [*(prose(seed, 150, vocabulary=3000 if order == 1 else 150) for seed in range(40)), *ODD_TEXTS, "x"]
+    training = [*(prose(seed, 150, vocabulary=3000 if order < 3 else 150) for seed in range(40)), *ODD_TEXTS, "x"]
     tested = [*ODD_TEXTS, training[0], training[0].upper(), prose(99, 80), "never seen words"]
     textbook = TextbookModel(training, order)
     context = next(iter(textbook.grams(training[1])))[:-1]
@@ -67,26 +75,21 @@ def test_scores_match_the_textbook_model(spark, monkeypatch, order, is_mapped_wh
     assert rows[-1]["perplexity"] == pytest.approx(10 ** (-rows[-1]["score"] / 4))
 
 
-def test_counts_that_pass_through_relays_give_the_same_model(spark, monkeypatch):
+def test_the_model_does_not_depend_on_shards_or_partitions(spark, monkeypatch):
     training = [*(prose(seed, 150, vocabulary=150) for seed in range(40)), *ODD_TEXTS, "x"]
     monkeypatch.setattr(kneser_ney, "SHARD_TEXT_BYTES", sum(len(text or "") for text in training) // 10 - 1)
-    monkeypatch.setattr(tallies, "FAN_OUT", 4)
     model = train_language_model(documents(spark, training).repartition(5, "doc_id"))
-    assert Route.to(model.arrays.shards) == Route(11, (4, 1))
+    assert model.arrays.shards == 11
     textbook, tested = TextbookModel(training, 3), [training[0], prose(99, 80)]
     rows = records(score_texts(documents(spark, tested), model), "doc_id")
     assert [row["score"] for row in rows] == pytest.approx([textbook.score(text) for text in tested])
 
 
-@pytest.mark.parametrize("shards, steps", [(1, 1), (tallies.FAN_OUT, 1), (tallies.FAN_OUT + 1, 2), (10_000_019, 3)])
-def test_a_route_ends_at_the_shard_and_spreads_the_load_at_every_step(shards, steps):
-    hashes = np.random.default_rng(1).integers(0, 2**64, 200_000, np.uint64)
-    route, tasks = Route.to(shards), np.arange(len(hashes), dtype=np.uint64)
-    assert len(route.spans) == steps and len(np.unique(route.receivers(hashes, 7))) <= tallies.FAN_OUT
-    for step in range(steps):
-        tasks = Route(shards, route.spans[step:]).receivers(hashes, tasks)
-        assert tasks.max() < shards and np.unique_counts(tasks).counts.max() < 5 + 2 * len(hashes) / shards
-    assert np.array_equal(tasks, hashes % shards)
+def test_keys_hash_alike_in_spark_and_in_numpy(spark):
+    keys = [(0, 1), (-1, 2**63 - 1), (-(2**63), 12345)]
+    first, second = np.array(keys).T
+    expected = [row[0] for row in spark.createDataFrame(keys, "a long, b long").selectExpr("xxhash64(a, b)").collect()]
+    assert key_hashes(second, before=key_hashes(first)).view(np.int64).tolist() == expected
 
 
 def test_a_saved_model_scores_a_very_long_repetitive_text(spark, tmp_path):
@@ -100,6 +103,17 @@ def test_a_saved_model_scores_a_very_long_repetitive_text(spark, tmp_path):
         train_language_model(docs, 2, folder)
 
 
+@pytest.mark.parametrize("copied_bytes", [0, hash_arrays.COPIED_BYTES])
+def test_a_model_on_a_remote_file_system(spark, monkeypatch, tmp_path, copied_bytes):
+    monkeypatch.setattr(hash_arrays, "COPIED_BYTES", copied_bytes)
+    training, tested = [prose(seed, 150, vocabulary=3000) for seed in range(40)], prose(99, 80)
+    with remote_shared_folder(spark, tmp_path):
+        model = train_language_model(documents(spark, training), 2)
+        scored = score_texts(documents(spark, [tested]), model)
+        assert model.arrays.folder.startswith("viewfs:") and ("Join" in physical_plan(scored)) == (copied_bytes == 0)
+        assert values(scored, "score") == pytest.approx([TextbookModel(training, 2).score(tested)])
+
+
 @pytest.mark.parametrize("mapped_files", [0, hash_arrays.MAPPED_FILES])
 def test_empty_tables(spark, monkeypatch, mapped_files):
     monkeypatch.setattr(hash_arrays, "MAPPED_FILES", mapped_files)
@@ -110,17 +124,16 @@ def test_empty_tables(spark, monkeypatch, mapped_files):
 
 @pytest.mark.parametrize("key_type", [np.uint32, np.uint64])
 @pytest.mark.parametrize("size, shards", [(1, 3), (60_000, 3), (300, 200), (20_000, 311)])
-def test_hash_arrays_find_what_was_stored_and_nothing_else(tmp_path, key_type, size, shards):
-    stored, absent = np.sort(np.random.default_rng(size).integers(0, 2**64, (2, size), np.uint64))
-    arrays = HashArrays(str(tmp_path), shards, widths={"table": 2})
-    for shard in np.unique(stored % shards):
-        part = stored[stored % shards == shard]
-        arrays.write("table", part, [part % 7 + 1, part >> 20], key_type)
-    assert np.array_equal(arrays.lookup("table", stored), [stored % 7 + 1, stored >> 20])
-    assert not arrays.lookup("table", absent).any()
-    assert arrays.lookup("table", absent[:0]).shape == (2, 0)
+def test_hash_arrays_find_what_was_stored_and_nothing_else(spark, tmp_path, key_type, size, shards):
+    stored, absent = np.arange(2 * size).reshape(2, size)
+    rows = spark.range(size).selectExpr("id", "id % 7 + 1 AS small", "shiftleft(id, 30) AS large")
+    arrays = HashArrays(f"file:{tmp_path}", shards, {}).with_table("table", rows, ["id"], key_type)
+    lookup = arrays.shared_lookup(spark)
+    assert np.array_equal(lookup("table", key_hashes(stored)), [stored % 7 + 1, stored << 30])
+    assert not lookup("table", key_hashes(absent)).any()
+    assert lookup("table", key_hashes(absent[:0])).shape == (2, 0)
     with pytest.raises(FileNotFoundError):
-        HashArrays(str(tmp_path / "not shared"), 3, {"table": 2}).lookup("table", stored)
+        replace(arrays, folder=f"file:{tmp_path}/not shared").shared_lookup(spark)("table", key_hashes(stored))
 
 
 def test_the_query_counts_like_its_sql_and_beats_unigrams_on_held_out_texts(spark, corpus_dir):
