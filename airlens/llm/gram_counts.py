@@ -4,7 +4,7 @@ An n-gram is a row of token numbers, ``token_0`` onwards. Every sum is grouped b
 each task first, so a frequent word or context burdens no task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
@@ -18,6 +18,9 @@ from airlens.sources.files import Location, OwnFolder
 START_NUMBER, FIRST_WORD_NUMBER = 1, 2
 # Of an n-gram as a context: the sum of its followers' counts, and how many of them have counts of one, two and more.
 CONTEXT_FIGURES = ["total", "once", "twice", "more"]
+# A corpus has nearly as many distinct n-grams as words, and their shuffle is three times its size. So they are summed
+# in this many parts, one after the other, of which only one is on the executors' disks.
+_PARTS = 2
 # Bit-packed numbers are smaller than a dictionary of so many values, and quicker to write.
 _PARQUET_OPTIONS = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false", "compression": "none"}
 
@@ -29,10 +32,14 @@ class CountTable(NamedTuple):
     folder: OwnFolder
 
     @staticmethod
-    def of(sums: DataFrame) -> "CountTable":
-        spark = sums.sparkSession
+    def of(counts: DataFrame, keys: Sequence[str]) -> "CountTable":
+        """Sum all other columns of ``counts`` by ``keys``. Single words are few enough to be summed at once."""
+        spark, parts = counts.sparkSession, _PARTS if len(keys) > 1 else 1
         folder = OwnFolder(Location.at(spark, shared_folder(spark)))
-        sums.write.options(**_PARQUET_OPTIONS).parquet(folder.uri)
+        totals = [F.sum(name).alias(name) for name in counts.drop(*keys).columns]
+        for part in range(parts):
+            sums = counts.filter(F.pmod(F.xxhash64(*keys), parts) == part).groupBy(*keys).agg(*totals)
+            sums.write.options(**_PARQUET_OPTIONS).parquet(folder.uri, mode="append")
         return CountTable(spark.read.schema(sums.schema).parquet(folder.uri), folder)
 
     def spectrum(self) -> tuple[int, list[int]]:
@@ -60,7 +67,7 @@ def counting_settings(spark: SparkSession, tasks: int) -> Iterator[None]:
         yield
 
 
-def shorter_grams(grams: DataFrame, length: int, are_occurrences: bool) -> DataFrame:
+def shorter_grams(grams: DataFrame, length: int, are_occurrences: bool) -> CountTable:
     """The order below ``length``: after how many distinct tokens each n-gram stands, and its ``CONTEXT_FIGURES``.
 
     Each longer n-gram is one more predecessor for its tail, and one more follower for its head. Where their counts
@@ -79,4 +86,4 @@ def shorter_grams(grams: DataFrame, length: int, are_occurrences: bool) -> DataF
 
     tails = shares(F.lit(True), *tokens[1:], F.lit(1), credit, credit, nothing, nothing)
     heads = shares(credited != 1, *tokens[:-1], nothing, count - credited, once - credited, twice, more)
-    return tails.union(heads).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
+    return CountTable.of(tails.union(heads), keys)

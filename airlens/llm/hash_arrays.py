@@ -73,11 +73,13 @@ class HashArrays:
         keys: Sequence[str],
         key_type: type = np.uint32,
         derived: Sequence[Callable[..., np.ndarray]] = (),
+        parts: int = 1,
     ) -> "HashArrays":
         """Store rows with distinct ``keys``, whose other columns are counts. All columns are longs.
 
         Each of ``derived`` adds a column, given a shard's number and its counts. With 32-bit keys, an absent hash is
-        mistaken for a stored one less than once in 250 million lookups; 64-bit keys are exact.
+        mistaken for a stored one less than once in 250 million lookups; 64-bit keys are exact. The shards are
+        written in so many ``parts``, one after the other, which makes each shuffle that much smaller.
         """
         shards = self.shards
 
@@ -93,9 +95,10 @@ class HashArrays:
 
         ship_library(rows.sparkSession)
         entries = rows.select(F.xxhash64(*keys).alias("hash"), *rows.drop(*keys).columns)
-        contents = entries.repartitionById(shards, F.pmod("hash", shards).cast("int")).mapInArrow(pack, CONTENTS)
-        subfolder = f"{name}-{uuid.uuid4().hex}"
-        size = ShardFiles.write(contents, f"{self.folder}/{subfolder}").size
+        home = F.pmod("hash", shards).cast("int")
+        by_part = (entries.filter(home % parts == part).repartitionById(shards, home) for part in range(parts))
+        contents, subfolder = [part.mapInArrow(pack, CONTENTS) for part in by_part], f"{name}-{uuid.uuid4().hex}"
+        size = ShardFiles.write(*contents, path=f"{self.folder}/{subfolder}").size
         table = Table(subfolder, size, len(rows.columns) - len(keys) + len(derived))
         return replace(self, tables={**self.tables, name: table})
 

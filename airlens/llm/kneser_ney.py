@@ -174,17 +174,17 @@ def _trained(texts: DataFrame, order: int, arrays: HashArrays) -> LanguageModel:
         """Frequent words get low numbers, which compress well."""
         return FIRST_WORD_NUMBER + np.argsort(np.argsort(counts, kind="stable")[::-1]) * shards + shard
 
-    words = CountTable.of(_words(texts).groupBy("word").agg(F.sum("count").alias("count")))
+    words = CountTable.of(_words(texts), ["word"])
     arrays = arrays.with_table("words", words.rows, ["word"], np.uint64, derived=[word_numbers])
     tokens, words_by_count = words.spectrum()
     words.folder.discard()
 
-    grams = {order: CountTable.of(_grams(texts, order, arrays).groupBy(*token_columns(order)).count())}
+    grams = {order: CountTable.of(_grams(texts, order, arrays).withColumn("count", F.lit(1)), token_columns(order))}
     for length in range(order, 1, -1):
-        grams[length - 1] = CountTable.of(shorter_grams(grams[length].rows, length, are_occurrences=length == order))
+        grams[length - 1] = shorter_grams(grams[length].rows, length, are_occurrences=length == order)
     spectra = []
     for length, table in sorted(grams.items()):
-        arrays = arrays.with_table(f"grams{length}", table.rows, token_columns(length))
+        arrays = arrays.with_table(f"grams{length}", table.rows, token_columns(length), parts=length)
         spectra.append(table.spectrum())
         table.folder.discard()
 

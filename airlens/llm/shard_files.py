@@ -49,15 +49,17 @@ class ShardFiles:
     size: int
 
     @staticmethod
-    def write(contents: DataFrame, path: str | None = None) -> "ShardFiles":
+    def write(*contents: DataFrame, path: str | None = None) -> "ShardFiles":
         """Store rows of ``CONTENTS``, at most one for each shard, at a new ``path`` or else in the shared folder.
 
         Executors keep their copies under the last part of the path, so that must be unique.
         """
-        folder = Location.at(contents.sparkSession, path or scratch_folder(contents.sparkSession)).qualified()
+        spark = contents[0].sparkSession
+        folder = Location.at(spark, path or scratch_folder(spark)).qualified()
         # The text writer copies a string's bytes as they are. The line end that it adds lies behind the stream's end.
-        as_text = contents.select("shard", F.col("content").cast("string"))
-        as_text.write.partitionBy("shard").text(folder.uri, compression="none")
+        for part in contents:
+            as_text = part.select("shard", F.col("content").cast("string"))
+            as_text.write.mode("append").partitionBy("shard").text(folder.uri, compression="none")
         return ShardFiles(folder.uri, folder.size())
 
     def read(self, spark: SparkSession) -> DataFrame:
