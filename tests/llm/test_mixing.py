@@ -1,4 +1,6 @@
+import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +38,38 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, expected):
     assert [row["budget"] for row in records(budgets, "leaf")] == expected
 
 
+def poured(budget: float, offers: dict[tuple, int], weights: dict, depth: int = 0) -> dict[tuple, float]:
+    """Each leaf's budget, by offering every branch its share again and again until none overflows."""
+    if depth == len(next(iter(offers))):
+        return dict.fromkeys(offers, budget)
+    branches = {key[depth]: {other: offers[other] for other in offers if other[depth] == key[depth]} for key in offers}
+    room, shares = {name: sum(branch.values()) for name, branch in branches.items()}, {}
+    while room:
+        rate = (budget - sum(shares.values())) / sum(weights.get(name, 1) for name in room)
+        offered = {name: rate * weights.get(name, 1) for name in room}
+        shares |= {name: room[name] for name in room if room[name] <= offered[name]} or offered
+        room = {name: size for name, size in room.items() if name not in shares}
+    below = (poured(shares[name], branch, weights, depth + 1) for name, branch in branches.items())
+    return {key: share for budgets in below for key, share in budgets.items()}
+
+
+@pytest.mark.parametrize("share, epochs", [(0.4, 1), (1.7, 2)])
+def test_budgets_of_three_levels_match_plain_python(spark, share, epochs):
+    chooser, names = random.Random(epochs), (["web", "books", "code"], ["de", "en", None], ["a", "b", "c"])
+    sizes = {key: round(10 ** chooser.uniform(1, 5)) for key in product(*names) if chooser.random() < 0.8}
+    weights = {name: chooser.uniform(0.2, 5) for level in names for name in level if name}
+    rows = [(number, *key, size) for number, (key, size) in enumerate(sizes.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, domain string, lang string, source string, size long")
+    levels = [Level(F.col(attribute), weights) for attribute in ("domain", "lang", "source")]
+
+    planned = plan_budgets(docs, Recipe(levels, share=share, max_epochs=epochs), F.col("size"))
+    budgets = {tuple(row["leaf"]): row["budget"] for row in records(planned)}
+    total, offers = round(share * sum(sizes.values())), {key: epochs * size for key, size in sizes.items()}
+    assert budgets == pytest.approx(poured(total, offers, weights), abs=len(levels))
+    assert sum(budgets.values()) == total
+    assert 0 < sum(budgets[key] == offers[key] for key in offers) < len(offers)
+
+
 def test_each_leaf_takes_the_shortest_prefix_of_its_epochs_that_fills_its_budget(spark):
     rows = [*leaf("en", "hot", *(1 + number % 17 for number in range(3000))), *leaf("de", "small", *range(1, 40))]
     docs = documents(spark, rows)
