@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.session import shared_folder, shuffle_partitions, temporarily
+from airlens.session import shared_folder, temporarily
 from airlens.sources.files import Location, OwnFolder
 
 # Token number 0 is any unknown word.
@@ -55,9 +55,13 @@ def token_columns(length: int) -> list[str]:
 
 @contextmanager
 def counting_settings(spark: SparkSession, tasks: int) -> Iterator[None]:
-    """Sum in at least so many ``tasks``, whose groups fit in memory, and free each shuffle once its sums are stored."""
+    """Sum in so many ``tasks``, whose groups fit in memory, and free each shuffle once its sums are stored.
+
+    Most n-grams occur once, so a small first-level map of frequent groups would only be one more place to look.
+    """
     settings = {
-        "spark.sql.shuffle.partitions": str(max(tasks, shuffle_partitions(spark))),
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     }
