@@ -11,6 +11,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# The JSON parser refuses a body whose numbers are very long, so those have to stay in their quotes.
+_SHORT_NUMBER = r"-?(?:0|[1-9]\d{0,99}+)(?:\.\d{1,100}+)?(?:[eE][+-]?\d{1,3}+)?"
 
 
 def item_schema(pollutants: Sequence[str], leaf: str = "double") -> str:
@@ -19,6 +21,22 @@ def item_schema(pollutants: Sequence[str], leaf: str = "double") -> str:
     return f"struct<dt: {leaf}, main: struct<aqi: {leaf}>, components: struct<{components}>>"
 
 
+def with_plain_values(payload: str, pollutants: Sequence[str]) -> Column:
+    """The body with its measures' quoted numbers unquoted, and their placeholders such as ``"n/a"`` made null.
+
+    Such a body fits :func:`item_schema` and can be read in one typed pass. Only a whole, valid value is ever replaced,
+    and by another, so a body is valid JSON afterwards exactly if it was before. Rarer spellings are left as they are.
+    """
+    names = "|".join(["dt", "aqi", *pollutants])
+    # Few colons have a quote after them, so that is tested before the name in front.
+    opening = rf':(?= ?")(?<="(?:{names})":) ?"'
+    # The spaces keep the new value apart from any debris that follows it.
+    unquoted = F.regexp_replace(payload, rf'{opening}({_SHORT_NUMBER})"', ":$1 ")
+    plain = F.regexp_replace(unquoted, rf'{opening}[^"\\\d\x00-\x1f]*+"', ":null ")
+    body = F.col(payload)
+    return F.when(body.contains(':"') | body.contains(' "'), plain).otherwise(body)
+
+
 def parse_whole(payload: str, body_schema: str) -> Column:
     """Parse a body into ``struct<bodies: array<...>, ...>``, for :func:`parsed_whole` to check.
 

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.numbers import finite
-from airlens.functions.payload import is_json_object, item_schema, lenient_items, parse_whole, parsed_whole
+from airlens.functions.payload import (
+    is_json_object,
+    item_schema,
+    lenient_items,
+    parse_whole,
+    parsed_whole,
+    with_plain_values,
+)
 from airlens.functions.times import from_epoch
 from airlens.schemas import POLLUTANTS
 
@@ -20,18 +27,18 @@ def read_items(responses: DataFrame, pollutants: Sequence[str] = POLLUTANTS, wit
     usable time; a body that is not one JSON object gives a single ``broken_json`` row at position -1.
     ``with_dt`` adds ``dt`` in whole seconds, also where that is too large for a date.
 
-    A body made of plain numbers is read in one typed pass. Only the others take the slower way, item by
-    item.
+    A body is parsed once, also if it has quoted numbers, placeholders or text fields of its own. Only one that
+    still does not fit, as when an item is no object, takes the slower way, item by item.
     """
     carried = [name for name in responses.columns if name != "payload_json"]
-    has_text_values = F.col("payload_json").contains('":"')
-    typed = parse_whole("payload_json", f"struct<list: array<{item_schema(pollutants)}>>")
+    typed = parse_whole("_plain", f"struct<list: array<{item_schema(pollutants)}>>")
     is_plain = parsed_whole(F.col("_typed"))
     items = F.when(is_plain, F.expr("get(_typed.bodies, 0).list")).when(
         F.col("_is_object"), lenient_items("payload_json", pollutants)
     )
     exploded = (
-        responses.withColumn("_typed", F.when(~has_text_values, typed))
+        responses.withColumn("_plain", with_plain_values("payload_json", pollutants))
+        .withColumn("_typed", typed)
         .withColumn("_is_object", is_plain | is_json_object())
         .select(*carried, "_is_object", items.alias("_items"))
         .select(*carried, "_is_object", F.posexplode_outer("_items").alias("_position", "_item"))

@@ -104,4 +104,5 @@ def test_series_without_a_hot_key_take_one_shuffle(spark, data_root, query):
 
 def test_a_plain_payload_is_parsed_once(spark, data_root):
     plan = physical_plan(responses.observations_explode(spark, f"{data_root}/sf0.001"))
-    assert plan.count("Contains(payload_json") == 1
+    typed_parse = "from_json(StructField(bodies,ArrayType(StructType(StructField(list"
+    assert plan.count(typed_parse) == plan.count("regexp_replace(payload_json") == 1

@@ -2,9 +2,13 @@
 
 import json
 from datetime import UTC, datetime
+from unittest import mock
+
+from pyspark.sql import functions as F
 
 from airlens.analytics.deliveries import payload_fields
 from airlens.functions.payload import is_json_object, record_count
+from airlens.operators import payloads
 from airlens.operators.payloads import read_items, rejected_items, usable_items
 from airlens.schemas import POLLUTANTS, RAW_RESPONSES
 from tests.support import evaluate, hour, table, values
@@ -27,8 +31,8 @@ BROKEN = [
 EMPTY = ["{}", ' {"list":[]}\n', '{"list":null}', '{"list":"none"}', '{"LIST":[{"dt":1}]}']
 
 
-def items_of(spark, *payloads):
-    rows = [(number, "here", payload) for number, payload in enumerate(payloads)]
+def items_of(spark, *bodies):
+    rows = [(number, "here", body) for number, body in enumerate(bodies)]
     return read_items(spark.createDataFrame(rows, "raw_response_id long, geo_id string, payload_json string"))
 
 
@@ -78,18 +82,44 @@ def test_only_finite_numbers_count_quoted_or_not(spark):
     assert rows == [(0, 2, *[None] * 6, 1.5, None), (1, -2, *[None] * 6, -9999.0, None)]
 
 
+def body_with(value: str, separator: str = ":") -> str:
+    """A body with a text field of its own, whose second item has this JSON value for its time and measures."""
+    dt, aqi, pm10 = (f'"{name}"{separator}{value}' for name in ("dt", "aqi", "pm10"))
+    return f'{{"unit":"ug/m3","list":[{{"dt":5}},{{{dt},"main":{{{aqi}}},"components":{{{pm10}}}}}]}}'
+
+
+def test_quoted_numbers_and_placeholders_need_no_second_parse(spark):
+    texts = {'"2.5"': 2.5, '"-1e2"': -100.0, '"0"': 0.0, '"n/a"': None, '""': None, '"NaN"': None, "7": 7.0}
+    bodies = [body_with(text, separator) for separator in (":", ": ") for text in texts]
+    with mock.patch.object(payloads, "is_json_object", lambda: F.lit(False)):
+        items = items_of(spark, *bodies).filter("position = 1")
+    assert values(items, "raw_response_id", "pm10") == list(enumerate([*texts.values()] * 2))
+
+
+def test_one_parse_gives_the_rows_of_reading_item_by_item(spark):
+    numbers = ["1", "-0.0", "0.1", "1E+2", "1e400", "1e-400", "9007199254740993"]
+    numbers += ["1" * 25, "1" * 2000, "0." + "3" * 2000]
+    spellings = [" 1", "1 ", "+1", "01", ".5", "1.", "1,5", "1d", "0x10", "-", "inf", "-Infinity", "٣", "null"]
+    escapes = [r"1", r"a\"b", r"\q", "a\tb", r"\"dt\":\"1\"", "}", ":"]
+    debris = ['"1"2', '"1".5', '"1"e3', '""1', '"1', '"a""b"', '"1":2', "true", '["1"]', '{"dt":"1"}']
+    bodies = [body_with(value) for value in [*(f'"{text}"' for text in numbers + spellings + escapes), *debris]]
+    with mock.patch.object(payloads, "parsed_whole", lambda _: F.lit(False)):
+        item_by_item = items_of(spark, *bodies)
+    assert values(items_of(spark, *bodies), *item_by_item.columns) == values(item_by_item, *item_by_item.columns)
+
+
 def test_record_count_counts_every_item(spark):
     counts = evaluate(spark, record_count(), "payload_json string", ['{"list":[1,null,{"dt":2}]}', *EMPTY])
     assert counts == [3] + [0] * len(EMPTY)
 
 
 def test_field_inventory_finds_undeclared_fields_and_tells_types_apart(spark):
-    payloads = [
+    bodies = [
         r'{"a\":1":"{\"x\":2}","list":[{"dt":"5","main":null},{"dt":-1e3,"components":{"pm1":[]}},"{\"dt\":1}"]}',
         '\n{"list" : [{"dt" : 7,"ok":false},{"dt":8,"ok":true}]}',
         '{"list":[{"cut":',
     ]
-    rows = [{"id": number, "fetched_at": hour(number), "payload_json": body} for number, body in enumerate(payloads)]
+    rows = [{"id": number, "fetched_at": hour(number), "payload_json": body} for number, body in enumerate(bodies)]
     inventory = payload_fields(table(spark, RAW_RESPONSES, rows))
     assert values(inventory, "path", "json_type", "occurrences", "responses", "first_fetched_at", "known") == [
         ('a":1', "string", 1, 1, hour(0), False),
