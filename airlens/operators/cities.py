@@ -30,6 +30,19 @@ def with_record_numbers(lines: DataFrame) -> DataFrame:
     return ended.selectExpr(*quoted.columns, "_ended + int(ends_quoted) AS record_no")
 
 
+def misquoted_files(numbered: DataFrame, max_lines: int) -> DataFrame:
+    """The files of :func:`with_record_numbers` whose records must not be joined, each with its ``verdict``.
+
+    That is ``unclosed_quote`` if the file ends in mid-cell, or else ``runaway_quote`` if a record has more than
+    ``max_lines``. Lines are only counted, so no task has to hold such a record.
+    """
+    records = numbered.groupBy("file_name", "record_no").agg(
+        F.count("*").alias("lines"), F.bool_and("ends_quoted").alias("is_open")
+    )
+    verdict = F.when(F.bool_or("is_open"), "unclosed_quote").when(F.max("lines") > max_lines, "runaway_quote")
+    return records.groupBy("file_name").agg(verdict.alias("verdict")).filter("verdict IS NOT NULL")
+
+
 def join_records(numbered: DataFrame) -> DataFrame:
     """The lines of :func:`with_record_numbers`, with those of each record made into one."""
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]

@@ -73,6 +73,16 @@ def test_a_stray_quote_spoils_only_its_own_line_unless_cells_may_span_lines(ware
     assert choose_cities(warehouse, CitySource("file", str(path), multiline=True), "test").isEmpty()
 
 
+def test_a_file_is_refused_if_two_stray_quotes_swallow_too_many_lines(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("airlens.jobs.cities.MAX_RECORD_LINES", 5)
+    folder, start, between = tmp_path / "lists", 'city,country_code,note\nOslo,NO,"stray\n', "Cork,IE,\n"
+    write(folder / "a.csv", start + between * 3 + 'stray"\n')
+    write(folder / "b.csv", start + between * 4 + 'stray"\nLima,PE,\n')
+    write(folder / "c.csv", start + between * 9)
+    report = values(seed_cities(warehouse, str(folder), multiline=True).report, "file_name", "verdict", "inserted")
+    assert [row[1:] for row in report] == [("accepted", 1), ("runaway_quote", 0), ("unclosed_quote", 0)]
+
+
 def test_records_end_where_a_csv_reader_ends_them(spark, either_layout):
     draw = random.Random(4)
     texts = ["".join(draw.choices('a,,""', k=draw.randint(1, 6))) for _ in range(400)]
