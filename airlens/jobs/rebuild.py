@@ -83,8 +83,8 @@ def merge_and_rescore(warehouse: Warehouse, incoming: DataFrame) -> Changes:
     """Upsert stored ``incoming`` rows of gold's types, and rescore them and the rows whose means they change.
 
     A table whose scores were those of its whole history stays so. Only days within 23 rows of an incoming key are read
-    and only days with a changed row are rewritten, all in one write. Beyond that, the cost is one narrow scan of the
-    summaries of :func:`location_days`.
+    and only days with a changed row are rewritten, all in one write. Rows that merely continue their series rewrite
+    nothing. Beyond that, the cost is one narrow scan of the summaries of :func:`location_days`.
     """
     gold, day = warehouse.gold, utc_day("ts")
     reach = days_in_reach(incoming, location_days(warehouse))
@@ -98,8 +98,9 @@ def merge_and_rescore(warehouse: Warehouse, incoming: DataFrame) -> Changes:
         F.collect_set(F.when(F.col("change") != "reloaded", day)),
         *(F.count_if(F.col("change") == kind) for kind in CHANGES),
     )
-    gold.upsert(changes, sorted(written_days))
-    return Changes(*counts, days=sorted(changed_days))
+    made = Changes(*counts, days=sorted(changed_days))
+    gold.upsert(changes, sorted(written_days), all_new=made.inserted == sum(counts))
+    return made
 
 
 def rekey_locations(warehouse: Warehouse) -> DataFrame:

@@ -1,6 +1,7 @@
 """Keeping the live tables lean: purges on request, archiving of old payloads, and compaction."""
 
 import operator
+import re
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from functools import reduce
@@ -13,8 +14,9 @@ from airlens.jobs.location_days import refresh_location_days
 from airlens.jobs.rebuild import REPLAYED_GOLD
 from airlens.operators.id_sets import IdSet
 from airlens.operators.selection import union_all
-from airlens.schemas import RAW_RESPONSES
+from airlens.schemas import DAY_FOLDER, RAW_RESPONSES
 from airlens.session import checkpoint
+from airlens.sources.files import Location
 from airlens.sources.tables import ParquetTable
 from airlens.sources.warehouse import Warehouse
 from airlens.streaming.responses import STREAMED_GOLD, STREAMED_RESPONSES, streamed_gold, streamed_responses
@@ -26,6 +28,8 @@ RAW_ARCHIVE = replace(
     columns={**RAW_RESPONSES.columns, "payload_sha256": "string"},
     day_column="fetched_at",
 )
+# Spark puts one UUID into the names of all files of a write.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
 
 def purge(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -133,6 +137,13 @@ def archive_responses(warehouse: Warehouse, keep_for: timedelta = timedelta(hour
 
 
 def compact(warehouse: Warehouse) -> None:
-    """Gather the small files that every run appends to the ledger and the dimension tables."""
+    """Gather the small files that runs append to the ledger, the dimension tables and gold.
+
+    Of gold, only the days that hold the files of several writes are read and rewritten.
+    """
     for table in (warehouse.cities, warehouse.geocoding_cache, warehouse.runs, warehouse.run_events):
         table.overwrite(table.read().hint("rebalance", table.spec.id_column))
+    gold, folder = warehouse.gold, Location.at(warehouse.spark, warehouse.gold.path)
+    listings = ((day, " ".join((folder / f"{DAY_FOLDER}={day}").names())) for day in gold.stored_days())
+    days = [day for day, names in listings if len(set(_WRITE_ID.findall(names))) > 1]
+    gold.overwrite(gold.read(days), days)

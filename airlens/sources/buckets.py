@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from airlens.functions.times import HOUR_MICROS
 from airlens.schemas import DAY_FOLDER, TableSpec
 from airlens.session import temporarily
-from airlens.sources.files import Location, Note
+from airlens.sources.files import Location, Note, own_attempt
 
 # The number of buckets that a table gets whenever it is written whole. By default, one for every two cores.
 BUCKETS_SETTING = "spark.airlens.goldBuckets"
@@ -68,7 +68,7 @@ class Buckets:
     def write(self, dated: DataFrame, folder: Location, overwrite: str | None = None) -> None:
         """Append the rows, or ``overwrite`` the whole folder (``static``) or just their days (``dynamic``)."""
         rows = self.with_bucket_columns(dated).selectExpr(*self.spec.columns, _PAST_HOUR, DAY_FOLDER)
-        with self._catalogued(folder, partitionOverwriteMode=overwrite or "static") as name:
+        with self._catalogued(folder, partitionOverwriteMode=overwrite or "static", **own_attempt()) as name:
             rows.write.insertInto(name, overwrite=overwrite is not None)
         if overwrite == "static":
             Note(folder / _COUNT_NOTE).write(self.count)

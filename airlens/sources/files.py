@@ -2,12 +2,22 @@
 
 import hashlib
 import json
+import secrets
 import uuid
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+def own_attempt() -> dict[str, str]:
+    """The writer's option that keeps one write from committing the files of another.
+
+    Finished tasks leave their files under the number of the job's attempt, which Spark leaves at 0. The next append
+    would thus also publish what a killed application left there, and a repeated load would store those rows twice.
+    """
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+
+
 class Location:
     """A path on any Hadoop file system: local, HDFS or an object store."""
 

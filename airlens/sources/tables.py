@@ -4,6 +4,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,7 +15,7 @@ from airlens.operators.merge import upsert
 from airlens.schemas import DAY_FOLDER, TableSpec
 from airlens.session import checkpoint, observed
 from airlens.sources.buckets import Buckets
-from airlens.sources.files import Location, OwnFolder
+from airlens.sources.files import Location, OwnFolder, own_attempt
 
 log = logging.getLogger(__name__)
 
@@ -136,16 +137,28 @@ class ParquetTable:
         self.overwrite(combine(self.read(days), incoming), days)
         return days
 
-    def upsert(self, incoming: DataFrame, days: Days, derived: Mapping[str, Column] | None = None) -> None:
-        """Merge rows of these ``days`` on the table's key. Stored rows that lie in buckets are not shuffled."""
+    def upsert(
+        self, incoming: DataFrame, days: Days, derived: Mapping[str, Column] | None = None, all_new: bool | None = None
+    ) -> None:
+        """Merge rows of these ``days`` on the table's key. Stored rows that lie in buckets are not shuffled.
+
+        If their keys are ``all_new``, the rows are only appended. A caller that cannot tell costs a table of days one
+        look at its stored keys. A stop may leave part of an append behind, which repeating the merge completes.
+        """
         self._finish_stopped_write()
+        if days is not None and not days:
+            return
         buckets = self._buckets(is_whole=False)
-        if days and buckets and buckets.is_worth_scanning(self._folder, days):
-            with buckets.scan(self._folder, days) as stored:
-                merged = upsert(stored, buckets.with_bucket_columns(incoming), buckets.join_key, derived)
-                self._replace(merged, days, is_laid_out=True)
-        else:
-            self.overwrite(upsert(self.read(days), incoming, self.spec.key, derived), days)
+        in_place = bool(days and buckets and buckets.is_worth_scanning(self._folder, days))
+        key = buckets.join_key if in_place else self.spec.key
+        keyed = buckets.with_bucket_columns(incoming) if in_place else incoming
+        with buckets.scan(self._folder, days) if in_place else nullcontext(self.read(days)) as stored:
+            if all_new is None and days and self._folder.exists():
+                all_new = stored.join(keyed, list(key), "left_semi").isEmpty()
+            if all_new:
+                self.append(upsert(_scan(self.spark, self.spec, []), incoming, self.spec.key, derived))
+            else:
+                self._replace(upsert(stored, keyed, key, derived), days, is_laid_out=in_place)
 
     def overwrite(self, rows: DataFrame, days: Days = None) -> None:
         """Make ``rows``, which may be derived from this table, all that is stored for ``days``."""
@@ -273,7 +286,7 @@ class ParquetTable:
             self._writer(rows).mode("append").parquet(folder.uri)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.options(**self.spec.parquet_options)
+        writer = rows.write.options(**self.spec.parquet_options, **own_attempt())
         return writer.partitionBy(DAY_FOLDER) if self.spec.day_column else writer
 
 

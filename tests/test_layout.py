@@ -61,6 +61,54 @@ def test_a_merge_shuffles_the_batch_but_not_the_stored_rows(spark, tmp_path):
     assert not spark.catalog.listTables(pattern="airlens_*")
 
 
+def stored_files(stored: ParquetTable) -> set[str]:
+    return {str(file) for file in Path(stored.path).rglob("part-*")}
+
+
+@pytest.mark.parametrize("rescore", [False, True])
+def test_new_hours_are_written_once_and_leave_every_stored_file_alone(spark, warehouse, rescore):
+    def merge(hours: range) -> None:
+        rows = [{"geo_id": place, "ts": hour(n), "aqi": 2, "pm2_5": float(n)} for place in "abc" for n in hours]
+        merge_exports(warehouse, exports(spark, *rows), rescore=rescore)
+
+    merge(range(22))
+    before = stored_files(warehouse.gold)
+    with mock.patch.object(Buckets, "write", autospec=True, side_effect=Buckets.write) as writes:
+        merge(range(22, 26))
+    after = stored_files(warehouse.gold)
+    assert writes.call_count == 1 and before < after
+    assert spark.read.parquet(*after - before).filter("risk_score IS NOT NULL").count() == 12
+
+    # As after a stop in mid-append: some of the batch is there already.
+    merge(range(22, 28))
+    assert values(warehouse.gold.read(), "geo_id", "ts") == [(place, hour(n)) for place in "abc" for n in range(28)]
+
+
+def test_compaction_rewrites_only_the_days_that_were_appended_to(spark, warehouse):
+    gold, first_day = warehouse.gold, f"={day(0)}/"
+    for hours in ("id * 24", "id + 25"):
+        times = f"timestamp_seconds({START.timestamp()} + ({hours}) * 3600)"
+        gold.append(generated_gold(spark, 2, geo_id="'a'", ts=times))
+    before = stored_files(gold)
+    retention.compact(warehouse)
+    after = stored_files(gold)
+    assert (len(before), len(after)) == (3, 2) and [first_day in file for file in before & after] == [True]
+    assert values(gold.read(), "ts") == [hour(n) for n in (0, 24, 25, 26)]
+
+
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, warehouse):
+    gold_row = generated_gold(spark, 1, geo_id="'a'", ts="timestamp_seconds(0)")
+    for stored, row in [(warehouse.gold, gold_row), (warehouse.cities, table(spark, CITIES, [{"id": 0}]))]:
+        stored.append(row.withColumn("id", F.lit(1)))
+        # A made-up remnant: the files of a task that finished just before its application was killed.
+        for file in map(Path, stored_files(stored)):
+            remnant = Path(stored.path, "_temporary/0/task_202501010000_0001_m_000000", file.relative_to(stored.path))
+            remnant.parent.mkdir(parents=True, exist_ok=True)
+            remnant.with_name(file.name.replace("part-", "part-9")).write_bytes(file.read_bytes())
+        stored.append(row.withColumns({"id": F.lit(2), "geo_id": F.lit("b")}))
+        assert values(stored.read(), "id") == [1, 2]
+
+
 def test_a_dense_series_is_spread_over_all_buckets(spark, warehouse):
     rows = generated_gold(spark, 9000, geo_id="if(id % 3 = 0, 'hot', string(id))", ts="timestamp_seconds(id)")
     with settings(spark, {BUCKETS_SETTING: 16}):
