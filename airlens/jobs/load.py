@@ -17,7 +17,7 @@ from airlens.operators.quality import check_key
 from airlens.operators.selection import keep_greatest, union_all
 from airlens.operators.transform import risk_columns, with_risk
 from airlens.schemas import BATCH_COLUMNS, EXPORT_ORDER, GOLD_KEY, MEASURES
-from airlens.session import checkpoint
+from airlens.session import checkpoint, small_splits
 from airlens.sources.database import Database
 from airlens.sources.exports import export_parquet, object_path
 from airlens.sources.warehouse import Warehouse
@@ -99,7 +99,8 @@ def merge_exports(
     loaded_at, gold = as_utc(loaded_at), warehouse.gold
     picked = _winners_and_refused(exports, measures)
     last_id_before = gold.last_id()
-    picked, (days,) = gold.with_new_ids_and_figures(picked, _storable_days())
+    with small_splits(exports.sparkSession):
+        picked, (days,) = gold.with_new_ids_and_figures(picked, _storable_days())
     rows = _stamped(_without_refused(warehouse, picked, "exported_rows", load or run_id_at(loaded_at)), loaded_at)
     merged = GoldLoad(rows.select(*GOLD_KEY), days, loaded_at, last_id_before)
     if rescore:

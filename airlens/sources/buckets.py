@@ -7,6 +7,7 @@ Spark knows buckets only through its catalog. A folder is therefore entered ther
 of one scan or write. To every other reader it remains plain Parquet.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -22,7 +23,8 @@ from airlens.schemas import DAY_FOLDER, TableSpec
 from airlens.session import temporarily
 from airlens.sources.files import Location, Note, own_attempt
 
-# The number of buckets that a table gets whenever it is written whole. By default, one for every two cores.
+# The number of buckets that a table gets whenever it is written whole. By default, one for every two cores, or
+# as many as the rows of its fullest day call for.
 BUCKETS_SETTING = "spark.airlens.goldBuckets"
 
 _PAST_HOUR = "micros_past_hour"
@@ -30,6 +32,9 @@ _COUNT_NOTE = "_buckets"
 _BUCKET_OR_HIDDEN_FILE = re.compile(r"[._].*|.*_\d{5,}\..*")
 # With more cores than this for each bucket, a shuffle that uses them all is faster than staying in place.
 _CORES_PER_BUCKET = 8
+# One task sorts its bucket of all the merged days, so a bucket gets only so many rows of each.
+_DAY_ROWS_PER_BUCKET = 25_000
+_MOST_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -41,9 +46,10 @@ class Buckets:
     count: int
 
     @staticmethod
-    def wanted(spark: SparkSession, spec: TableSpec) -> "Buckets | None":
-        """The layout for a table that is written whole, if it is one to be bucketed."""
-        default = max(2, spark.sparkContext.defaultParallelism // 2)
+    def wanted(spark: SparkSession, spec: TableSpec, day_rows: int = 0) -> "Buckets | None":
+        """The layout for a table that is written whole with up to ``day_rows`` a day, if it is one to be bucketed."""
+        by_size = min(math.ceil(day_rows / _DAY_ROWS_PER_BUCKET), _MOST_BUCKETS)
+        default = max(2, spark.sparkContext.defaultParallelism // 2, by_size)
         return Buckets(spark, spec, int(spark.conf.get(BUCKETS_SETTING, str(default)))) if spec.bucketed_by else None
 
     @staticmethod

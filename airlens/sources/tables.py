@@ -247,7 +247,8 @@ class ParquetTable:
         replaced = _replaced_folders(staged)
         rows = self._typed(_scan(self.spark, self.spec, [staged.uri]))
         is_whole = replaced is None
-        self._write(rows, self._folder, self._buckets(is_whole), "static" if is_whole else "dynamic")
+        buckets = Buckets.found(self.spark, self.spec, staged if is_whole else self._folder)
+        self._write(rows, self._folder, buckets, "static" if is_whole else "dynamic")
         # A dynamic overwrite passes over a day that has no rows left, so such a day is emptied by name.
         for folder in replaced or []:
             if self._folder.has(folder) and not staged.has(folder):
@@ -260,7 +261,10 @@ class ParquetTable:
 
     def _buckets(self, is_whole: bool) -> Buckets | None:
         """A write of the whole table may change its buckets; any other keeps to those it has."""
-        return Buckets.wanted(self.spark, self.spec) if is_whole else Buckets.found(self.spark, self.spec, self._folder)
+        if not (is_whole and self.spec.bucketed_by):
+            return Buckets.found(self.spark, self.spec, self._folder)
+        sizes = self.read().groupBy(utc_day(self.spec.day_column)).count()
+        return Buckets.wanted(self.spark, self.spec, max((rows for _, rows in sizes.collect()), default=0))
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         """Cast to the declared types, and add the day by which the table is partitioned."""

@@ -2,21 +2,50 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlens.jobs.load import merge_exports
+from airlens.jobs.rebuild import rescore_gold
 from airlens.jobs.serving import read_dashboard_rows
 from airlens.operators.merge import WITHDRAWN, upsert
 from airlens.operators.rescoring import scored_changes
 from airlens.schemas import BATCH_ROWS, DAY_FOLDER, GOLD, GOLD_KEY
 from airlens.sources.landing import stream_files
+from airlens.sources.warehouse import Warehouse
 from airlens.streaming.deliveries import maintain_deliveries
 from tests.support import PLACE, assert_same_rows, day, exports, hour, observations, physical_plan, table, values
+from tests.test_layout import generated_gold
 
 
 def suffixes(folder: str) -> set[str]:
     return {"".join(file.suffixes[-2:]) for file in Path(folder).rglob("part-*")}
 
 
+def rows_per_file(warehouse: Warehouse) -> list[int]:
+    return [pq.read_metadata(file).num_rows for file in Path(warehouse.gold.path).rglob("part-*")]
+
+
+@pytest.fixture
+def crowded_day(spark, tmp_path) -> Warehouse:
+    """A warehouse that starts from one hour of 90,000 locations."""
+    rows = generated_gold(spark, 90_000, id="id", geo_id="string(id)", ts=f"timestamp_seconds({hour(0).timestamp()})")
+    rows.write.parquet(str(tmp_path / "observations.parquet"))
+    return Warehouse(spark, str(tmp_path / "crowded"), initial_dir=str(tmp_path))
+
+
+@pytest.fixture
+def many_export_files(spark, tmp_path) -> DataFrame:
+    """24 files, each of which Spark takes for 4 MB of work. A row's ``aqi`` is the task that read it."""
+    rows, folder = exports(spark, *[{"ts": hour(n)} for n in range(24)]).toArrow(), tmp_path / "exports"
+    folder.mkdir()
+    for number in range(24):
+        pq.write_table(rows.slice(number, 1), folder / f"{number}.parquet")
+    return spark.read.parquet(str(folder)).withColumn("aqi", F.spark_partition_id())
+
+
 def test_delivered_rows_are_exported_compressed(spark, warehouse, tmp_path):
     exports(spark, {"aqi": 1}, {"ts": hour(30), "aqi": 2}).write.parquet(inbox := str(tmp_path / "inbox"))
     maintain_deliveries(warehouse, stream_files(spark, inbox, BATCH_ROWS)).finish()
@@ -39,3 +68,15 @@ def test_an_upsert_gathered_by_location_equals_the_joined_one(spark):
     gathered = upsert(stored, incoming, GOLD_KEY, gathered_by="geo_id")
     assert values(gathered, "id", "aqi") == [(0, 1), (1, None), (2, None), (9, None)]
     assert_same_rows(gathered, upsert(stored, incoming, GOLD_KEY))
+
+
+def test_a_fuller_day_gets_more_buckets(crowded_day):
+    rescore_gold(crowded_day)
+    assert sum(rows_per_file(crowded_day)) == 90_000 and max(rows_per_file(crowded_day)) <= 25_000
+    crowded_day.gold.overwrite(crowded_day.gold.read())
+    assert sum(rows_per_file(crowded_day)) == 90_000 and max(rows_per_file(crowded_day)) <= 25_000
+
+
+def test_a_merge_picks_its_winners_from_small_splits(warehouse, many_export_files):
+    merge_exports(warehouse, many_export_files)
+    assert values(warehouse.gold.read().groupBy("aqi").count(), "count") == [4] * 6
