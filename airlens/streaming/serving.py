@@ -55,20 +55,25 @@ LANDED_ITEMS = TableSpec(
 DISPLACED_GOLD = replace(GOLD, name="displaced_gold", bucketed_by=None)
 
 
-def maintain_dashboard(warehouse: Warehouse, answers: DataFrame, every: str | None = None) -> Maintained:
+def maintain_dashboard(
+    warehouse: Warehouse, answers: DataFrame, every: str | None = None, compression: str = "gzip"
+) -> Maintained:
     """Load landed history answers into the raw and gold tables, and export the dashboard to ``dashboard``.
 
     A response that a batch run has stored for the city and window stays. Of the stream's items for a location
     and hour, that of the newest answer wins. The run ledger gets the counts of each load, and any failure. This stream
     writes the tables of the batch jobs, so none of those may run at the same time.
+
+    A day is exported again with every load that changes it, so its rows get this ``compression``, or ``none``.
     """
-    loader = _Loader(warehouse, after_every_batch=bool(every))
+    loader = _Loader(warehouse, compression, after_every_batch=bool(every))
     return maintain(answers, loader.choices.table, loader.take, loader.finish, every, on_failure=loader.fail)
 
 
 class _Loader:
-    def __init__(self, warehouse: Warehouse, after_every_batch: bool):
+    def __init__(self, warehouse: Warehouse, compression: str, after_every_batch: bool):
         self.warehouse = warehouse
+        self.compression = compression
         self.run = standing_run(warehouse, STREAM_SOURCE)
         self.is_own = F.col("run_key") == self.run.key
         self.choices = Pool(warehouse.table(LANDED_CHOICES), _earliest)
@@ -122,7 +127,7 @@ class _Loader:
 
         changes = merge_and_rescore(warehouse, self._gold_changes(sorted({*item_days, *emptied})))
         raw.overwrite(raw.read(raw_days).join(superseded, "id", "left_anti"), raw_days)
-        refresh_dashboard(warehouse, warehouse.folder("dashboard"))
+        refresh_dashboard(warehouse, warehouse.folder("dashboard"), self.compression)
 
         cities, responses = chosen.agg(F.count_distinct("city_id"), F.count("*")).first()
         counts = {"city_count": cities, "raw_response_count": responses, "gold_row_count": changes.loaded}
@@ -164,7 +169,8 @@ def _earliest(choices: DataFrame) -> DataFrame:
 
 
 def _last_listed(items: DataFrame) -> DataFrame:
-    return keep_greatest(items, LANDED_ITEMS.key, ["position"])
+    """A response's items are shuffled together: they are few, and all that they share compresses away."""
+    return keep_greatest(items.repartition("raw_response_id"), LANDED_ITEMS.key, ["position"])
 
 
 def _last_updated(gold: DataFrame) -> DataFrame:

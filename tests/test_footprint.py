@@ -1,6 +1,7 @@
 """What loads cost: the bytes that they shuffle and write, and the rows that one task holds."""
 
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,11 +13,25 @@ from airlens.jobs.rebuild import rescore_gold
 from airlens.jobs.serving import read_dashboard_rows
 from airlens.operators.merge import WITHDRAWN, upsert
 from airlens.operators.rescoring import scored_changes
-from airlens.schemas import BATCH_ROWS, DAY_FOLDER, GOLD, GOLD_KEY
-from airlens.sources.landing import stream_files
+from airlens.schemas import BATCH_ROWS, CITIES, DAY_FOLDER, GEOCODING_CACHE, GOLD, GOLD_KEY, HISTORY_RESPONSES
+from airlens.sources.buckets import Buckets
+from airlens.sources.landing import land_answers, stream_answers, stream_files
 from airlens.sources.warehouse import Warehouse
 from airlens.streaming.deliveries import maintain_deliveries
-from tests.support import PLACE, assert_same_rows, day, exports, hour, observations, physical_plan, table, values
+from airlens.streaming.serving import maintain_dashboard
+from tests.support import (
+    PLACE,
+    assert_same_rows,
+    day,
+    exports,
+    hour,
+    item,
+    observations,
+    payload,
+    physical_plan,
+    table,
+    values,
+)
 from tests.test_layout import generated_gold
 
 
@@ -80,3 +95,31 @@ def test_a_fuller_day_gets_more_buckets(crowded_day):
 def test_a_merge_picks_its_winners_from_small_splits(warehouse, many_export_files):
     merge_exports(warehouse, many_export_files)
     assert values(warehouse.gold.read().groupBy("aqi").count(), "count") == [4] * 6
+
+
+@pytest.mark.parametrize(("hours_apart", "shuffles"), [(1, 1), (0.01, 2)])
+def test_rescoring_hourly_series_takes_one_shuffle_and_dense_ones_two(spark, warehouse, hours_apart, shuffles):
+    rows = [{"geo_id": place, "ts": hour(n * hours_apart), "pm2_5": 2 * n} for place in "abcde" for n in range(26)]
+    warehouse.gold.append(table(spark, GOLD, rows))
+    plans, write = [], Buckets.write
+
+    def noting(buckets, rows, *target):
+        plans.append(physical_plan(rows))
+        write(buckets, rows, *target)
+
+    with mock.patch.object(Buckets, "write", noting):
+        rescore_gold(warehouse)
+    assert "".join(plans).count("Exchange") == shuffles
+    assert values(warehouse.gold.read(), "pm2_5_24h_avg") == sorted([*range(24), 25, 27] * 5)
+
+
+def test_landed_answers_are_stored_and_exported_compressed(spark, warehouse, tmp_path):
+    warehouse.cities.append(table(spark, CITIES, [PLACE], id=1, is_active=True))
+    warehouse.geocoding_cache.append(table(spark, GEOCODING_CACHE, [PLACE], id=1))
+    answer = {"response_id": 1, "fetched_at": hour(9), "status_code": 200, "payload_json": payload(item(0, aqi=3))}
+    answers = table(spark, HISTORY_RESPONSES, [answer], start_epoch=0, end_epoch=3600, **PLACE)
+    inbox = land_answers(answers, str(tmp_path / "inbox"))
+    maintain_dashboard(warehouse, stream_answers(spark, inbox, HISTORY_RESPONSES)).finish()
+    assert suffixes(warehouse.gold.path) == suffixes(warehouse.raw_responses.path) == {".zstd.parquet"}
+    assert suffixes(warehouse.folder("dashboard/rows")) == {".json.gz"}
+    assert values(read_dashboard_rows(spark, warehouse.folder("dashboard")), "aqi") == [3]
