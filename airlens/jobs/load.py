@@ -74,9 +74,12 @@ def conform_exports(warehouse: Warehouse, exports: DataFrame, load: str) -> Data
     Storable rows are written to ``conformed_rows``. The others are quarantined as they came.
     """
     checked = conform.with_problem(exports).distinct()
-    accepted, refused = conform.to_gold_types(conform.accepted_rows(checked)), checkpoint(conform.refused_rows(checked))
+    accepted = conform.to_gold_types(conform.accepted_rows(checked))
     folder = warehouse.load_folder("conformed_rows", load)
-    export_parquet(accepted, folder)
+    # To drop copies before the shuffle, a task holds every distinct row that it reads.
+    with small_splits(exports.sparkSession):
+        refused = checkpoint(conform.refused_rows(checked))
+        export_parquet(accepted, folder)
     warehouse.quarantine(refused, "exported_rows", load)
     written = warehouse.spark.read.schema(accepted.schema).parquet(folder)
     return written.unionByName(conform.to_gold_types(refused), allowMissingColumns=True)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.jobs.load import merge_exports
+from airlens.jobs.load import conform_exports, merge_exports
 from airlens.jobs.rebuild import rescore_gold
 from airlens.jobs.serving import read_dashboard_rows
 from airlens.operators.merge import WITHDRAWN, upsert
@@ -123,3 +123,10 @@ def test_landed_answers_are_stored_and_exported_compressed(spark, warehouse, tmp
     assert suffixes(warehouse.gold.path) == suffixes(warehouse.raw_responses.path) == {".zstd.parquet"}
     assert suffixes(warehouse.folder("dashboard/rows")) == {".json.gz"}
     assert values(read_dashboard_rows(spark, warehouse.folder("dashboard")), "aqi") == [3]
+
+
+def test_conforming_drops_copies_from_small_splits(spark, warehouse, many_export_files):
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    conformed = conform_exports(warehouse, many_export_files, "first")
+    assert values(conformed.groupBy("aqi").count(), "count") == [4] * 6
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
