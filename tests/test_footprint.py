@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlens.jobs.etl import _in_portions
 from airlens.jobs.load import conform_exports, merge_exports
 from airlens.jobs.rebuild import rescore_gold
 from airlens.jobs.serving import read_dashboard_rows
@@ -15,6 +16,7 @@ from airlens.operators.merge import WITHDRAWN, upsert
 from airlens.operators.rescoring import scored_changes
 from airlens.schemas import BATCH_ROWS, CITIES, DAY_FOLDER, GEOCODING_CACHE, GOLD, GOLD_KEY, HISTORY_RESPONSES
 from airlens.sources.buckets import Buckets
+from airlens.sources.files import Location
 from airlens.sources.landing import land_answers, stream_answers, stream_files
 from airlens.sources.warehouse import Warehouse
 from airlens.streaming.deliveries import maintain_deliveries
@@ -130,3 +132,19 @@ def test_conforming_drops_copies_from_small_splits(spark, warehouse, many_export
     conformed = conform_exports(warehouse, many_export_files, "first")
     assert values(conformed.groupBy("aqi").count(), "count") == [4] * 6
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
+
+
+def test_the_responses_of_a_large_run_are_transformed_in_portions(spark):
+    responses = _in_portions(spark.range(20_000, numPartitions=1).toDF("raw_response_id"), 20_000)
+    per_task = values(responses.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 20_000 and max(per_task) < 2200
+
+
+def test_a_first_load_sizes_the_buckets_and_a_merge_into_overgrown_ones_is_shuffled(spark, crowded_day):
+    merge_exports(crowded_day, exports(spark, {"aqi": 1}))
+    assert max(rows_per_file(crowded_day)) <= 25_000
+    with mock.patch.object(Buckets, "scan", autospec=True, side_effect=Buckets.scan) as in_place:
+        with mock.patch.object(Location, "size", return_value=2**30):
+            merge_exports(crowded_day, exports(spark, {"aqi": 2}))
+    assert not in_place.called
+    assert values(crowded_day.gold.read().groupBy("aqi").count(), "aqi", "count") == [(None, 90_000), (2, 1)]
