@@ -14,6 +14,8 @@ from airlens.jobs.rebuild import rescore_gold
 from airlens.jobs.serving import read_dashboard_rows
 from airlens.operators.merge import WITHDRAWN, upsert
 from airlens.operators.rescoring import scored_changes
+from airlens.operators.series import STRETCH, with_stretch
+from airlens.plans.gold import gold_location_rekey
 from airlens.schemas import BATCH_ROWS, CITIES, DAY_FOLDER, GEOCODING_CACHE, GOLD, GOLD_KEY, HISTORY_RESPONSES
 from airlens.sources.buckets import Buckets
 from airlens.sources.files import Location
@@ -31,8 +33,10 @@ from tests.support import (
     observations,
     payload,
     physical_plan,
+    settings,
     table,
     values,
+    write_data_folder,
 )
 from tests.test_layout import generated_gold
 
@@ -148,3 +152,23 @@ def test_a_first_load_sizes_the_buckets_and_a_merge_into_overgrown_ones_is_shuff
             merge_exports(crowded_day, exports(spark, {"aqi": 2}))
     assert not in_place.called
     assert values(crowded_day.gold.read().groupBy("aqi").count(), "aqi", "count") == [(None, 90_000), (2, 1)]
+
+
+@pytest.mark.parametrize("seconds_apart", [3600, 60])
+def test_a_stretch_has_24_times_however_dense_the_series(spark, seconds_apart):
+    rows = spark.range(2880).selectExpr("'aby' AS geo_id", f"timestamp_seconds(id * {seconds_apart}) AS ts")
+    assert values(with_stretch(rows).groupBy(STRETCH).count(), "count") == [24] * 120
+
+
+def test_rekeyed_rows_meet_their_changes_without_being_scattered_by_id(spark, tmp_path):
+    rows = [{"id": 1, "ts": hour(0)}, {"id": 2, "ts": hour(1), "geo_id": "older"}, {"id": 3, "ts": hour(1)}]
+    settled = {"id": 4, "ts": hour(2), "geo_id": "Aby,SE:3.0000,4.0000"}
+    tables = {
+        "cities": table(spark, CITIES, [{"id": 1, "city": "Aby", "country_code": "SE"}]),
+        "geocoding_cache": table(spark, GEOCODING_CACHE, [{"id": 1, "city_id": 1, "lat": 3, "lon": 4}]),
+        "observations": observations(spark, [*rows, settled], updated_at=hour(5)),
+    }
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        rekeyed = gold_location_rekey(spark, write_data_folder(spark, tmp_path, tables))
+        assert "hashpartitioning(id" not in physical_plan(rekeyed)
+        assert values(rekeyed, "id", "previous_geo_id", "merged_rows") == [(1, "aby", 1), (3, "aby", 2), (4, None, 1)]
