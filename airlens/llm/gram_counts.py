@@ -1,63 +1,166 @@
-"""The counts of a Kneser-Ney model, as grouped sums over rows of n-grams.
+"""The counts of a Kneser-Ney model, with one shuffle of rows for each order.
 
-An n-gram is a row of token numbers, ``token_0`` onwards. Every sum is grouped by the whole n-gram and combined in
-each task first, so a frequent word or context burdens no task.
+An n-gram is a row of token numbers, ``token_0`` onwards, and Spark partitions these rows by their shard. A shard's task
+has to sort them for its array anyway, so it adds up equal neighbours too: most n-grams occur once, and grouping them
+beforehand would shuffle nearly all of them twice. No frequent word decides a shard, and n-grams of such words are
+summed before they are sent, so a frequent word or context burdens no task.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlens.llm.hash_arrays import SEED, hash_order, key_hashes, shard_content
+from airlens.llm.shard_files import CONTENTS, packed, unpacked
+from airlens.llm.workers import narrowed
 from airlens.session import shared_folder, temporarily
 from airlens.sources.files import Location, OwnFolder
 
 # Token number 0 is any unknown word.
 START_NUMBER, FIRST_WORD_NUMBER = 1, 2
+# So many of the most frequent words in each shard of the vocabulary count as frequent, and all others as rare.
+FREQUENT_WORDS = 4
 # Of an n-gram as a context: the sum of its followers' counts, and how many of them have counts of one, two and more.
 CONTEXT_FIGURES = ["total", "once", "twice", "more"]
-# A corpus has nearly as many distinct n-grams as words, and their shuffle is three times its size. So they are summed
-# in this many parts, one after the other, of which only one is on the executors' disks.
-_PARTS = 2
-# Bit-packed numbers are smaller than a dictionary of so many values, and quicker to write.
-_PARQUET_OPTIONS = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false", "compression": "none"}
+# A corpus has nearly as many distinct n-grams as words, and their shuffle is three times its size. So the shards are
+# summed in this many parts, one after the other, of which only one is on the executors' disks.
+PARTS = 2
+# A task sums what it holds whenever so many more rows have arrived, which only very frequent n-grams bring about.
+ROWS_AT_ONCE = 3 * 2**20
+_FIGURES = ["count", *CONTEXT_FIGURES]
+_SUMMED_SHARDS = f"{CONTENTS}, spectrum array<long>, kept binary, sent binary"
+# Hashes and packed arrays neither repeat nor shrink. Long binary values do not come back intact from version 2.
+_PARQUET_OPTIONS = {"parquet.writer.version": "v1", "parquet.enable.dictionary": "false", "compression": "none"}
+
+
+class Placement(NamedTuple):
+    """An n-gram lies in the shard of its last rare word, and without one in the shard of its own hash.
+
+    Most n-grams thus share a shard with their tail, whose predecessors can be counted without a row being sent.
+    """
+
+    shards: int
+    first_rare_number: int
+
+    def homes(self, numbers: np.ndarray) -> np.ndarray:
+        """The shard of each token if it is a rare word, and otherwise -1."""
+        numbers = numbers.astype(np.uint64 if numbers.itemsize > 4 else np.uint32)
+        remainders = (numbers - numbers // self.shards * self.shards).astype(np.int32)
+        return (remainders + 1) * (numbers >= self.first_rare_number) - 1
+
+    def moved(self, hashes: np.ndarray, homes: np.ndarray) -> np.ndarray:
+        """For each hash, one beside it that belongs to its home."""
+        signed = hashes.view(np.int64)
+        inner = signed.clip(self.shards - 2**63, 2**63 - 1 - self.shards)
+        return np.where(homes < 0, signed, inner // self.shards * self.shards + homes).view(np.uint64)
+
+    def shards_of(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes.view(np.int64) % self.shards).astype(np.int32)
+
+
+class Grams(NamedTuple):
+    """Some n-grams within a task. ``figures`` are their counts and, below the highest order, ``CONTEXT_FIGURES``."""
+
+    hashes: np.ndarray
+    tokens: Sequence[np.ndarray]
+    figures: Sequence[np.ndarray]
+
+    @staticmethod
+    def of(pieces: Iterable[Iterable[np.ndarray]], length: int, placement: Placement) -> "Grams":
+        """From some pieces of the same columns, of which the first ``length`` are tokens."""
+        columns, hashes, homes = [np.concatenate(column) for column in zip(*pieces)], SEED, -1
+        for numbers in columns[:length]:
+            hashes, homes = key_hashes(numbers, hashes), last_home(placement.homes(numbers), homes)
+        return Grams(placement.moved(hashes, homes), columns[:length], columns[length:])
+
+    def columns(self) -> dict[str, np.ndarray]:
+        return dict(zip([*token_columns(len(self.tokens)), *_FIGURES], [*self.tokens, *self.figures]))
+
+    def rows(self, placement: Placement) -> pa.RecordBatch:
+        return gram_rows(placement.shards_of(self.hashes), self.columns())
+
+    def take(self, places: np.ndarray) -> "Grams":
+        tokens, figures = ([column.take(places) for column in columns] for columns in (self.tokens, self.figures))
+        return Grams(self.hashes.take(places), tokens, figures)
+
+    def in_part(self, part: int, placement: Placement) -> "Grams":
+        return self.take(np.flatnonzero(placement.shards_of(self.hashes) % PARTS == part))
+
+    def summed(self) -> "Grams":
+        """Each n-gram once, in the order of the hashes. Different n-grams with the same hash stay apart."""
+        ordered = self.take(hash_order(self.hashes))
+        lasts = _run_ends(ordered.tokens)
+        if (np.diff(ordered.hashes.take(lasts)) == 0).any():
+            ordered = self.take(np.lexsort([*self.tokens, self.hashes]))
+            lasts = _run_ends(ordered.tokens)
+        totals = (np.diff(column.cumsum(dtype=np.int64).take(lasts), prepend=0) for column in ordered.figures)
+        return ordered._replace(figures=[]).take(lasts)._replace(figures=list(map(_compact, totals)))
+
+    def shorter(self, placement: Placement) -> "Grams":
+        """What these distinct n-grams add to the counts and ``CONTEXT_FIGURES`` of the order below.
+
+        Each is one more predecessor for its tail, and one more follower for its head. At the highest order, where
+        counts are occurrences, half of those rows can be spared, as a context is followed exactly as often as it
+        occurs. Each occurrence of a tail is then credited with a follower of its own, and only the few repeated n-grams
+        have to take that back from their heads. Start symbols alone are no tail, and so get no such credit.
+        """
+        count = self.figures[0]
+        if not count.all():
+            return self.take(np.flatnonzero(count)).shorter(placement)
+        nothing = np.zeros(len(count), np.int8)
+        credit = count if len(self.figures) == 1 else nothing
+        credited = credit * (self.tokens[-2] != START_NUMBER)
+        tails = [*self.tokens[1:], nothing + 1, credit, credit, nothing, nothing]
+        heads = [*self.tokens[:-1], nothing, count - credited, (count == 1) - credited, count == 2, count > 2]
+        wanted = np.flatnonzero(credited != 1)
+        return Grams.of([tails, [column.take(wanted) for column in heads]], len(self.tokens) - 1, placement)
 
 
 class CountTable(NamedTuple):
-    """Distinct n-grams with their counts, stored in the shared folder."""
+    """Rows of counts, stored in the shared folder until the model has them."""
 
     rows: DataFrame
     folder: OwnFolder
 
     @staticmethod
-    def of(counts: DataFrame, keys: Sequence[str]) -> "CountTable":
-        """Sum all other columns of ``counts`` by ``keys``. Single words are few enough to be summed at once."""
-        spark, parts = counts.sparkSession, _PARTS if len(keys) > 1 else 1
+    def of(*parts: DataFrame) -> "CountTable":
+        """Compute and store one part after the other."""
+        spark = parts[0].sparkSession
         folder = OwnFolder(Location.at(spark, shared_folder(spark)))
-        totals = [F.sum(name).alias(name) for name in counts.drop(*keys).columns]
-        for part in range(parts):
-            sums = counts.filter(F.pmod(F.xxhash64(*keys), parts) == part).groupBy(*keys).agg(*totals)
-            sums.write.options(**_PARQUET_OPTIONS).parquet(folder.uri, mode="append")
-        return CountTable(spark.read.schema(sums.schema).parquet(folder.uri), folder)
-
-    def spectrum(self) -> tuple[int, list[int]]:
-        """The sum of all counts, and how many n-grams have a count of one, two, three, four and more."""
-        kinds = self.rows.groupBy(F.least("count", F.lit(5))).agg(F.count("*"), F.sum("count")).collect()
-        entries = {kind: number for kind, number, _ in kinds}
-        return sum(total for _, _, total in kinds), [entries.get(kind, 0) for kind in range(1, 6)]
+        for part in parts:
+            part.write.options(**_PARQUET_OPTIONS).parquet(folder.uri, mode="append")
+        return CountTable(spark.read.schema(parts[0].schema).parquet(folder.uri), folder)
 
 
 def token_columns(length: int) -> list[str]:
     return [f"token_{place}" for place in range(length)]
 
 
+def gram_schema(length: int, figures: Sequence[str] = ("count",)) -> str:
+    return ", ".join(["shard int", *(f"{name} long" for name in [*token_columns(length), *figures])])
+
+
+def gram_rows(shards: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch({"shard": shards} | {name: column.astype(np.int64) for name, column in columns.items()})
+
+
+def last_home(homes: np.ndarray, before: np.ndarray | int) -> np.ndarray:
+    """The homes of n-grams, given those of their last tokens and those of the tokens ``before``."""
+    return homes + (homes < 0) * (before + 1)
+
+
 @contextmanager
 def counting_settings(spark: SparkSession, tasks: int) -> Iterator[None]:
     """Sum in so many ``tasks``, whose groups fit in memory, and free each shuffle once its sums are stored.
 
-    Most n-grams occur once, so a small first-level map of frequent groups would only be one more place to look.
+    Rows come summed by slice, so a small first-level map of frequent groups would only be one more place to look.
     """
     settings = {
         "spark.sql.shuffle.partitions": str(tasks),
@@ -71,23 +174,85 @@ def counting_settings(spark: SparkSession, tasks: int) -> Iterator[None]:
         yield
 
 
-def shorter_grams(grams: DataFrame, length: int, are_occurrences: bool) -> CountTable:
-    """The order below ``length``: after how many distinct tokens each n-gram stands, and its ``CONTEXT_FIGURES``.
+def count_orders(parts: Sequence[DataFrame], order: int, placement: Placement) -> list[CountTable]:
+    """A table for each order, lowest first, from the rows of the longest n-grams in each of the ``PARTS``.
 
-    Each longer n-gram is one more predecessor for its tail, and one more follower for its head. Where their counts
-    ``are_occurrences``, half of those rows can be spared, as a context is followed exactly as often as it occurs.
-    Each occurrence of a tail is then credited with a follower of its own, and only the few repeated n-grams have to
-    take that back from their heads. Start symbols alone are no tail, and so get no such credit.
+    Its rows are the ``CONTENTS`` of the shards, each with its ``spectrum`` and with what it adds to the order below:
+    ``kept`` for the same shard, and ``sent`` for the others.
     """
-    tokens, count, nothing = token_columns(length), F.col("count"), F.lit(0)
-    credit = count if are_occurrences else nothing
-    credited = F.when(F.col(tokens[-2]) != START_NUMBER, credit).otherwise(0)
-    once, twice, more = (kind.cast("long") for kind in (count == 1, count == 2, count > 2))
-    keys, figures = token_columns(length - 1), ["count", *CONTEXT_FIGURES]
-
-    def shares(wanted: Column, *columns: Column | str) -> DataFrame:
-        return grams.filter((count > 0) & wanted).select(*columns).toDF(*keys, *figures)
-
-    tails = shares(F.lit(True), *tokens[1:], F.lit(1), credit, credit, nothing, nothing)
-    heads = shares(credited != 1, *tokens[:-1], nothing, count - credited, once - credited, twice, more)
-    return CountTable.of(tails.union(heads), keys)
+    tasks, task = math.ceil(placement.shards / PARTS), (F.col("shard") / PARTS).cast("int")
+    tables = []
+    for length in range(order, 0, -1):
+        if tables:
+            parts = [_rows_below(tables[-1].rows, length, placement, part) for part in range(PARTS)]
+        by_shard = (rows.repartitionById(tasks, task).drop("shard") for rows in parts)
+        summed = (rows.mapInArrow(partial(_summed_shard, length, placement), _SUMMED_SHARDS) for rows in by_shard)
+        tables.append(CountTable.of(*summed))
+    return tables[::-1]
+
+
+def spectrum(shards: DataFrame) -> tuple[int, list[int]]:
+    """The sum of an order's counts, and how many n-grams have a count of one, two, three, four and more."""
+    sums = shards.agg(*(F.sum(F.col("spectrum")[kind]) for kind in range(6))).first()
+    total, *entries = (each or 0 for each in sums)
+    return total, entries
+
+
+def summed_rows(batches: Iterable[pa.RecordBatch], length: int, placement: Placement) -> Grams | None:
+    """The distinct n-grams of some rows and of their ``kept`` arrays, with the sums of their figures; else None."""
+    held, arrived = [], 0
+    for batch in batches:
+        if arrived >= ROWS_AT_ONCE:
+            held, arrived = [Grams.of(held, length, placement).summed().columns().values()], 0
+        if "kept" in batch.column_names:
+            held += [unpacked(content.as_buffer()).values() for content in batch["kept"].drop_null()]
+            batch = batch.drop_columns("kept").drop_null()
+        held.append([_compact(column.to_numpy()) for column in batch.columns])
+        arrived += len(batch)
+    return Grams.of(held, length, placement).summed() if held else None
+
+
+def _summed_shard(length: int, placement: Placement, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    grams = summed_rows(batches, length, placement)
+    if grams is None or not len(grams.hashes):
+        return
+    count, shard = grams.figures[0], placement.shards_of(grams.hashes[:1])
+    row = {
+        "shard": shard,
+        "content": [shard_content(grams.hashes, list(map(narrowed, grams.figures)))],
+        "spectrum": [[count.sum(), *np.bincount(np.minimum(count, 5), minlength=6)[1:]]],
+        "kept": [b""],
+        "sent": [b""],
+    }
+    if length > 1:
+        grams = grams.shorter(placement)
+        stays = placement.shards_of(grams.hashes) == shard
+        for name, wanted in (("kept", stays), ("sent", ~stays)):
+            row[name] = [packed(grams.take(np.flatnonzero(wanted)).summed().columns(), compression="zstd")]
+    yield pa.record_batch(row)
+
+
+def _rows_below(shards: DataFrame, length: int, placement: Placement, part: int) -> DataFrame:
+    """What the ``shards`` of an order add to one part of the order below it, whose n-grams have this ``length``."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in (content for batch in batches for content in batch["sent"]):
+            grams = Grams.of([unpacked(content.as_buffer()).values()], length, placement)
+            yield grams.in_part(part, placement).rows(placement)
+
+    sent = shards.select("sent").mapInArrow(rows, gram_schema(length, _FIGURES))
+    kept = shards.select("shard", "kept").filter(F.col("shard") % PARTS == part)
+    return sent.unionByName(kept, allowMissingColumns=True)
+
+
+def _run_ends(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The last place of each run of equal rows."""
+    is_last = np.ones(len(columns[0]), bool)
+    is_last[:-1] = reduce(np.logical_or, (column[1:] != column[:-1] for column in columns))
+    return np.flatnonzero(is_last)
+
+
+def _compact(values: np.ndarray) -> np.ndarray:
+    """Integers in the smallest signed type that holds them, and also their negatives."""
+    largest = max(int(values.max(initial=0)), -int(values.min(initial=0)))
+    return values.astype(np.min_scalar_type(-largest - 1))

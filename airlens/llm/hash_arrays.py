@@ -25,29 +25,49 @@ COPIED_BYTES = 8 * 2**30
 _BUCKET_KEYS = 16
 # Few enough searches for their buckets to stay in the processor's cache from one step to the next.
 _SEARCHES_AT_ONCE = 2**13
+# Likewise for the steps of a hash.
+_HASHES_AT_ONCE = 2**13
 # The five primes of XXH64, and the seed with which Spark starts it.
 _PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
-_SEED = 42
+SEED = 42
 
 # Gives a table's columns of counts for some hashes, with zeros for those that are not stored.
 Lookup = Callable[[str, np.ndarray], np.ndarray]
 
 
-def key_hashes(column: np.ndarray, before: np.ndarray | int = _SEED) -> np.ndarray:
+def key_hashes(column: np.ndarray, before: np.ndarray | int = SEED) -> np.ndarray:
     """Spark's ``xxhash64`` of keys that end in a ``column`` of longs, given the hashes of the columns ``before``."""
 
     def rotated(values: np.ndarray, bits: int) -> np.ndarray:
         return values << bits | values >> 64 - bits
 
-    state = rotated(column.astype(np.uint64) * _PRIMES[1], 31) * _PRIMES[0]
-    state ^= before + (_PRIMES[4] + 8)
-    state = rotated(state, 27) * _PRIMES[0] + _PRIMES[3]
-    state ^= state >> 33
-    state *= _PRIMES[1]
-    state ^= state >> 29
-    state *= _PRIMES[2]
-    state ^= state >> 32
-    return state
+    hashes = np.full(len(column), before, np.uint64)
+    for start in range(0, len(column), _HASHES_AT_ONCE):
+        state = hashes[start : start + _HASHES_AT_ONCE]
+        state += _PRIMES[4] + 8
+        state ^= rotated(column[start : start + len(state)].astype(np.uint64) * _PRIMES[1], 31) * _PRIMES[0]
+        np.add(rotated(state, 27) * _PRIMES[0], _PRIMES[3], out=state)
+        state ^= state >> 33
+        state *= _PRIMES[1]
+        state ^= state >> 29
+        state *= _PRIMES[2]
+        state ^= state >> 32
+    return hashes
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The places that sort ``hashes``.
+
+    Numpy sorts values several times faster than places. So the places first stand in for the hashes' last bits, which
+    leaves next to nothing for the exact sort to do.
+    """
+    last_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    marked = hashes & ~last_bits
+    marked |= np.arange(len(hashes), dtype=np.uint64)
+    marked.sort()
+    marked &= last_bits
+    rough = marked.view(np.int64)
+    return rough.take(np.argsort(hashes.take(rough), kind="stable"))
 
 
 class Table(NamedTuple):
@@ -73,13 +93,11 @@ class HashArrays:
         keys: Sequence[str],
         key_type: type = np.uint32,
         derived: Sequence[Callable[..., np.ndarray]] = (),
-        parts: int = 1,
     ) -> "HashArrays":
         """Store rows with distinct ``keys``, whose other columns are counts. All columns are longs.
 
         Each of ``derived`` adds a column, given a shard's number and its counts. With 32-bit keys, an absent hash is
-        mistaken for a stored one less than once in 250 million lookups; 64-bit keys are exact. The shards are
-        written in so many ``parts``, one after the other, which makes each shuffle that much smaller.
+        mistaken for a stored one less than once in 250 million lookups; 64-bit keys are exact.
         """
         shards = self.shards
 
@@ -87,20 +105,22 @@ class HashArrays:
             if received := list(batches):
                 signed, *counts = (column.to_numpy() for column in pa.Table.from_batches(received).columns)
                 shard, hashes = int(signed[0]) % shards, signed.view(np.uint64)
-                order = np.argsort(hashes)
+                order = hash_order(hashes)
                 counts = [narrowed(column)[order] for column in counts]
                 counts += [narrowed(derive(shard, *counts)) for derive in derived]
-                content = packed(_laid_out(hashes[order], counts, np.dtype(key_type)))
+                content = shard_content(hashes[order], counts, key_type)
                 yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "content": [content]})
 
         ship_library(rows.sparkSession)
         entries = rows.select(F.xxhash64(*keys).alias("hash"), *rows.drop(*keys).columns)
-        home = F.pmod("hash", shards).cast("int")
-        by_part = (entries.filter(home % parts == part).repartitionById(shards, home) for part in range(parts))
-        contents, subfolder = [part.mapInArrow(pack, CONTENTS) for part in by_part], f"{name}-{uuid.uuid4().hex}"
-        size = ShardFiles.write(*contents, path=f"{self.folder}/{subfolder}").size
-        table = Table(subfolder, size, len(rows.columns) - len(keys) + len(derived))
-        return replace(self, tables={**self.tables, name: table})
+        contents = entries.repartitionById(shards, F.pmod("hash", shards).cast("int")).mapInArrow(pack, CONTENTS)
+        return self.with_shards(name, contents, len(rows.columns) - len(keys) + len(derived))
+
+    def with_shards(self, name: str, contents: DataFrame, width: int) -> "HashArrays":
+        """Store rows of ``CONTENTS`` that :func:`shard_content` has made from ``width`` columns of counts."""
+        subfolder = f"{name}-{uuid.uuid4().hex}"
+        size = ShardFiles.write(contents, path=f"{self.folder}/{subfolder}").size
+        return replace(self, tables={**self.tables, name: Table(subfolder, size, width)})
 
     def files(self, table: str) -> ShardFiles:
         return ShardFiles(f"{self.folder}/{self.tables[table].subfolder}", self.tables[table].size)
@@ -119,7 +139,8 @@ class HashArrays:
         return narrowed(hashes.view(np.int64) % self.shards)
 
     def _lookup(self, table: str, hashes: np.ndarray) -> np.ndarray:
-        counts = np.zeros((self.tables[table].width, len(hashes)), np.uint64)
+        # Columns are widened only as far as their counts need, so that they stay in the cache while they are filled.
+        counts = [np.zeros(len(hashes), np.uint8) for _ in range(self.tables[table].width)]
         files, homes = self.files(table), self.homes(hashes)
         order = np.argsort(homes, kind="stable")
         runs = [order[start:end] for start, end in pairwise([*run_starts(homes[order]), len(order)])]
@@ -127,8 +148,11 @@ class HashArrays:
         for group in batched(stored, 1 + _SEARCHES_AT_ONCE * len(runs) // max(len(hashes), 1)):
             shards, parts = zip(*group)
             asked = np.concatenate(parts)
-            counts[:, asked] = _search(shards, list(map(len, parts)), hashes[asked])
-        return counts
+            for number, found in enumerate(_search(shards, list(map(len, parts)), hashes.take(asked))):
+                kind = np.promote_types(counts[number].dtype, found.dtype)
+                counts[number] = counts[number].astype(kind, copy=False)
+                counts[number][asked] = found.astype(kind, copy=False)
+        return np.stack(counts, dtype=np.uint64)
 
 
 class Shard(NamedTuple):
@@ -149,16 +173,16 @@ class Shard(NamedTuple):
         return np.array(_search([self], [len(hashes)], hashes), np.uint64)
 
 
-def _laid_out(hashes: np.ndarray, counts: Sequence[np.ndarray], key_type: np.dtype) -> Arrays:
-    """The arrays of a shard with these sorted hashes."""
+def shard_content(hashes: np.ndarray, counts: Sequence[np.ndarray], key_type: type = np.uint32) -> bytes:
+    """The file of a shard with these sorted hashes."""
     bits = max(1, (len(hashes) // _BUCKET_KEYS).bit_length())
-    buckets, keys = _split(hashes, bits, key_type)
+    buckets, keys = _split(hashes, bits, np.dtype(key_type))
     encoded = pa.array(hash_rows(counts)).dictionary_encode()
     codes, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.intp)
     examples[codes] = np.arange(len(codes))
     directory = narrowed(np.searchsorted(buckets, np.arange(2**bits + 1)))
     arrays = {"directory": directory, "keys": keys, "codes": narrowed(codes)}
-    return arrays | {f"counts_{number}": column[examples] for number, column in enumerate(counts)}
+    return packed(arrays | {f"counts_{number}": column[examples] for number, column in enumerate(counts)})
 
 
 def _search(shards: Sequence[Shard], sizes: Sequence[int], hashes: np.ndarray) -> list[np.ndarray]:

@@ -8,7 +8,7 @@ contexts of its first tokens. The model is a folder of sorted hash arrays:
   tokens at the others. Below the highest order it also describes the k-gram as a context, by the sum of
   its followers' counts and the numbers of followers with counts of one, two and more.
 
-Python only splits the texts and lays out the arrays; Spark does all the summing, in :mod:`airlens.llm.gram_counts`.
+Spark sums the words, and shuffles each order's n-grams once, to their shards; see :mod:`airlens.llm.gram_counts`.
 Scoring takes no shuffle, as every worker maps the model. A model that is too large for that gives the same results
 through :mod:`airlens.llm.excerpts`.
 """
@@ -17,6 +17,7 @@ import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +27,23 @@ from pyspark.sql import functions as F
 from airlens.llm.columns import unused_name, with_fields
 from airlens.llm.excerpts import Excerpts
 from airlens.llm.gram_counts import (
+    CONTEXT_FIGURES,
     FIRST_WORD_NUMBER,
+    FREQUENT_WORDS,
+    PARTS,
     START_NUMBER,
     CountTable,
+    Grams,
+    Placement,
+    count_orders,
     counting_settings,
-    shorter_grams,
-    token_columns,
+    gram_rows,
+    gram_schema,
+    last_home,
+    spectrum,
 )
 from airlens.llm.hash_arrays import HashArrays, Lookup, Table, key_hashes
-from airlens.llm.workers import hashed_words, ship_library, slices, with_computed
+from airlens.llm.workers import hashed_words, narrowed, ship_library, slices, with_computed
 from airlens.session import scratch_folder, written_out
 from airlens.sources.files import Location
 
@@ -51,7 +60,10 @@ _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``discounts`` has three values per order, lowest order first; ``root`` describes the empty context."""
+    """``discounts`` has three values per order, lowest order first; ``root`` describes the empty context.
+
+    A model that was saved without a ``first_rare_number`` has placed all its n-grams by their own hashes.
+    """
 
     arrays: HashArrays
     order: int
@@ -59,6 +71,11 @@ class LanguageModel:
     distinct_tokens: int
     discounts: list[list[float]]
     root: list[int]
+    first_rare_number: int = 2**63 - 1
+
+    @property
+    def placement(self) -> Placement:
+        return Placement(self.arrays.shards, self.first_rare_number)
 
     @staticmethod
     def load(spark: SparkSession, folder: str) -> "LanguageModel":
@@ -107,7 +124,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def wanted_grams(texts: pa.Array, lookup: Lookup) -> Iterator[np.ndarray]:
         stream = _TokenStream(texts, model.order)
         _, numbers = stream.counts_and_numbers(lookup)
-        return stream.gram_hashes(numbers, model.order)
+        return stream.gram_hashes(numbers, model.order, model.placement)
 
     def score(batch: pa.Table, lookup: Lookup) -> pa.Table:
         scores = _scores(model, batch["text"].combine_chunks(), lookup)
@@ -144,19 +161,36 @@ class _TokenStream:
         numbers[-1] = START_NUMBER
         return counts, numbers
 
-    def grams(self, numbers: np.ndarray, length: int) -> pa.RecordBatch:
-        """A row for the n-gram that ends at each token."""
-        stream, ends = numbers.view(np.int64)[self.codes], np.flatnonzero(self.is_token)
-        return pa.record_batch([stream[ends - back] for back in reversed(range(length))], token_columns(length))
+    def grams(self, numbers: np.ndarray, length: int, placement: Placement, part: int) -> pa.RecordBatch:
+        """Rows that count the n-gram which ends at each token, if it belongs to this ``part`` of the shards.
+
+        Only those without a rare word can be frequent, so only they are summed here.
+        """
+        stream, word_homes = narrowed(numbers).take(self.codes), placement.homes(numbers).take(self.codes)
+        homes = word_homes
+        for _ in range(1, length):
+            homes = last_home(word_homes, before=np.roll(homes, 1))
+
+        def occurrences(wanted: np.ndarray) -> list[np.ndarray]:
+            ends = np.flatnonzero(self.is_token & wanted)
+            tokens = [stream.take(ends - back) for back in reversed(range(length))]
+            return [homes.take(ends), *tokens, np.ones(len(ends), np.int8)]
 
-    def gram_hashes(self, numbers: np.ndarray, order: int) -> Iterator[np.ndarray]:
+        _, *frequent = occurrences(homes < 0)
+        sums = Grams.of([frequent], length, placement).in_part(part, placement).summed()
+        shards, *rare = occurrences((homes >= 0) & (homes % PARTS == part))
+        return pa.concat_batches([sums.rows(placement), gram_rows(shards, dict(zip(sums.columns(), rare)))])
+
+    def gram_hashes(self, numbers: np.ndarray, order: int, placement: Placement) -> Iterator[np.ndarray]:
         """By rising length, the hash of the n-gram at each place; for single tokens, one for each of ``hashes``."""
-        singles = key_hashes(numbers)
-        yield singles
-        stream, hashes = numbers[self.codes], singles[self.codes]
+        hashes, homes = key_hashes(numbers), placement.homes(numbers)
+        yield placement.moved(hashes, homes)
+        stream, hashes, word_homes = (column.take(self.codes) for column in (numbers, hashes, homes))
+        homes = word_homes
         for _ in range(1, order):
             hashes = key_hashes(stream, before=np.roll(hashes, 1))
-            yield hashes
+            homes = last_home(word_homes, before=np.roll(homes, 1))
+            yield placement.moved(hashes, homes)
 
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values[self.is_token], np.cumsum(self.n_tokens) - self.n_tokens)
@@ -174,23 +208,22 @@ def _trained(texts: DataFrame, order: int, arrays: HashArrays) -> LanguageModel:
         """Frequent words get low numbers, which compress well."""
         return FIRST_WORD_NUMBER + np.argsort(np.argsort(counts, kind="stable")[::-1]) * shards + shard
 
-    words = CountTable.of(_words(texts), ["word"])
+    words = CountTable.of(_words(texts).groupBy("word").agg(F.sum("count").alias("count")))
     arrays = arrays.with_table("words", words.rows, ["word"], np.uint64, derived=[word_numbers])
-    tokens, words_by_count = words.spectrum()
+    tokens, distinct_tokens = words.rows.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     words.folder.discard()
 
-    grams = {order: CountTable.of(_grams(texts, order, arrays).withColumn("count", F.lit(1)), token_columns(order))}
-    for length in range(order, 1, -1):
-        grams[length - 1] = shorter_grams(grams[length].rows, length, are_occurrences=length == order)
-    spectra = []
-    for length, table in sorted(grams.items()):
-        arrays = arrays.with_table(f"grams{length}", table.rows, token_columns(length), parts=length)
-        spectra.append(table.spectrum())
+    placement, spectra = Placement(shards, FIRST_WORD_NUMBER + FREQUENT_WORDS * shards), []
+    for length, table in enumerate(count_orders(_grams(texts, order, arrays, placement), order, placement), 1):
+        width = 1 if length == order else 1 + len(CONTEXT_FIGURES)
+        arrays = arrays.with_shards(f"grams{length}", table.rows, width)
+        spectra.append(spectrum(table.rows))
         table.folder.discard()
 
     total, (once, twice, *more) = spectra[0]
     discounts = [_discounts(entries[:4]) for _, entries in spectra]
-    return LanguageModel(arrays, order, tokens, sum(words_by_count), discounts, [total, once, twice, sum(more)])
+    root = [total, once, twice, sum(more)]
+    return LanguageModel(arrays, order, tokens, distinct_tokens, discounts, root, placement.first_rare_number)
 
 
 def _rows_of(texts: DataFrame, split: Callable[[pa.Array], pa.RecordBatch], schema: str) -> DataFrame:
@@ -208,21 +241,24 @@ def _words(texts: DataFrame) -> DataFrame:
     return _rows_of(texts, split, "word long, count long")
 
 
-def _grams(texts: DataFrame, order: int, words: HashArrays) -> DataFrame:
-    """A row for every occurrence of an n-gram of the highest order."""
-    schema = ", ".join(f"{name} long" for name in token_columns(order))
+def _grams(texts: DataFrame, order: int, words: HashArrays, placement: Placement) -> list[DataFrame]:
+    """For each of the ``PARTS``, the n-grams of the highest order in each slice of the texts, with their ``count``."""
+    schema = gram_schema(order)
 
-    def split(part: pa.Array, lookup: Lookup) -> pa.RecordBatch:
-        stream = _TokenStream(part, order)
+    def split(part: int, lookup: Lookup, some_texts: pa.Array) -> pa.RecordBatch:
+        stream = _TokenStream(some_texts, order)
         _, numbers = stream.counts_and_numbers(lookup)
-        return stream.grams(numbers, order)
+        return stream.grams(numbers, order, placement, part)
+
+    def split_batch(part: int) -> Callable[[pa.Table, Lookup], pa.Table]:
+        return lambda batch, lookup: pa.table(split(part, lookup, batch["text"].combine_chunks()))
 
     if words.can_be_mapped_whole():
         mapped = words.shared_lookup(texts.sparkSession)
-        return _rows_of(texts, lambda part: split(part, mapped), schema)
+        return [_rows_of(texts, partial(split, part, mapped), schema) for part in range(PARTS)]
     numbered = written_out(texts.withColumn("serial", F.monotonically_increasing_id()))
     excerpts = Excerpts.of(numbered, words).fetch(["words"], _wanted_words)
-    return excerpts.apply(lambda batch, lookup: pa.table(split(batch["text"].combine_chunks(), lookup)), schema)
+    return [excerpts.apply(split_batch(part), schema) for part in range(PARTS)]
 
 
 def _discounts(entries: list[int]) -> list[float]:
@@ -238,17 +274,21 @@ def _scores(model: LanguageModel, texts: pa.Array, lookup: Lookup) -> tuple:
     stream = _TokenStream(texts, model.order)
     word_counts, numbers = stream.counts_and_numbers(lookup)
 
-    probabilities = np.full(len(stream.codes), 1 / (model.distinct_tokens + 1))
+    probabilities = np.full(len(stream.hashes), 1 / (model.distinct_tokens + 1))
     contexts = np.array(model.root)[:, None]
-    for length, (discounts, hashes) in enumerate(zip(model.discounts, stream.gram_hashes(numbers, model.order)), 1):
+    by_length = stream.gram_hashes(numbers, model.order, model.placement)
+    for length, (discounts, hashes) in enumerate(zip(model.discounts, by_length), 1):
         entries = lookup(f"grams{length}", hashes)
-        if length == 1:
-            entries = entries.take(stream.codes, axis=1)
+        totals, set_aside = contexts[0], sum(discount * each for discount, each in zip(discounts, contexts[1:]))
+        # Single tokens are worked out once for each distinct one.
+        if length == 2:
+            totals, set_aside = totals.take(stream.codes), set_aside.take(stream.codes)
         # A token's context is the shorter n-gram that ends just before it.
-        totals = np.roll(contexts[0], 1)
-        set_aside = np.roll(sum(discount * followers for discount, followers in zip(discounts, contexts[1:])), 1)
-        discounted = entries[0] - np.array([0, *discounts])[np.minimum(entries[0], 3)]
+        totals, set_aside = np.roll(totals, 1), np.roll(set_aside, 1)
+        discounted = entries[0] - np.array([0, *discounts]).take(entries[0].view(np.int64), mode="clip")
         np.divide(discounted + set_aside * probabilities, totals, out=probabilities, where=totals > 0)
+        if length == 1:
+            probabilities = probabilities.take(stream.codes)
         contexts = entries[1:]
 
     scores = stream.sum_by_text(np.log10(probabilities))

@@ -26,11 +26,11 @@ MAPPED_FILES = 2**15
 Arrays = Mapping[str, np.ndarray]
 
 
-def packed(arrays: Arrays) -> bytes:
-    """The content of a shard's file: an Arrow stream of one row."""
+def packed(arrays: Arrays, compression: str | None = None) -> bytes:
+    """The content of a shard's file: an Arrow stream of one row. Arrays to be mapped take no ``compression``."""
     row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(each)], each) for name, each in arrays.items()})
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, row.schema) as writer:
+    with pa.ipc.new_stream(sink, row.schema, options=pa.ipc.IpcWriteOptions(compression=compression)) as writer:
         writer.write(row)
     return sink.getvalue().to_pybytes()
 

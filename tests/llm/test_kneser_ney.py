@@ -1,14 +1,17 @@
+import json
 import math
 from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from airlens.llm import hash_arrays, kneser_ney, queries_sql, workers
 from airlens.llm.hash_arrays import HashArrays, key_hashes
 from airlens.llm.kneser_ney import LanguageModel, score_texts, train_language_model
 from airlens.llm.queries import document_perplexities
+from airlens.sources.files import Location
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -85,6 +88,34 @@ def test_the_model_does_not_depend_on_shards_or_partitions(spark, monkeypatch):
     assert [row["score"] for row in rows] == pytest.approx([textbook.score(text) for text in tested])
 
 
+def test_one_more_order_takes_one_shuffle_for_each_half_of_the_shards(spark, monkeypatch):
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def noting_plan(writer, rows):
+        plans.append(physical_plan(rows))
+        make_writer(writer, rows)
+
+    def shuffles(order):
+        plans.clear()
+        train_language_model(documents(spark, [prose(seed, 50) for seed in range(4)]), order)
+        return sum(plan.count("Exchange") for plan in plans)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting_plan)
+    assert shuffles(3) - shuffles(2) == 2
+
+
+def test_a_model_that_was_saved_without_rare_words_is_still_read(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(kneser_ney, "FREQUENT_WORDS", 10**6)
+    training, tested = [prose(seed, 150, vocabulary=3000) for seed in range(40)], prose(99, 80)
+    train_language_model(documents(spark, training), 2, str(tmp_path / "model"))
+    description = Location.at(spark, str(tmp_path / "model" / "model.json"))
+    described = json.loads(description.read_text())
+    del described["first_rare_number"]
+    description.write_text(json.dumps(described))
+    scored = score_texts(documents(spark, [tested]), LanguageModel.load(spark, str(tmp_path / "model")))
+    assert values(scored, "score") == pytest.approx([TextbookModel(training, 2).score(tested)])
+
+
 def test_keys_hash_alike_in_spark_and_in_numpy(spark):
     keys = [(0, 1), (-1, 2**63 - 1), (-(2**63), 12345)]
     first, second = np.array(keys).T
